@@ -32,10 +32,18 @@ def lookup(
     would prevent that, as would grouping by it afterwards. Joining on a copy of the key that the
     optimizer does not see through gives the join shuffles of its own.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.greatest(key, key) == F.greatest(other, other) for key, other in renamed.items()]
+    theirs = [f"_their_{key}" for key in keys]
+    ours = ["_our_key", *keys[1:]]
+    rows = rows.withColumn(ours[0], _fresh_copy(keys[0]))
+    dimension = dimension.withColumnsRenamed(dict(zip(keys, theirs, strict=True)))
+    dimension = dimension.withColumn(theirs[0], _fresh_copy(theirs[0]))
+    matches = [F.col(our) == F.col(their) for our, their in zip(ours, theirs, strict=True)]
     matches += [] if condition is None else [condition]
-    return rows.join(dimension.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return rows.join(dimension, matches, how).drop(ours[0], *theirs)
+
+
+def _fresh_copy(column: str) -> Column:
+    return F.explode(F.array(column))
 
 
 def as_of(rows: DataFrame, periods: DataFrame, key: str, day: str) -> DataFrame:

@@ -75,19 +75,12 @@ def merge_customer_changes(changes: DataFrame, dimension: Table) -> Snapshot:
     return target.overwrite(merge_rows(stored, batch, ["customer_id"], CHANGE_ORDER))
 
 
-def daily_versions(customers: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """Return each customer's history of ``tracked``, going by the last change of each day."""
-    timed = with_customer(customers).where(F.col("changed_at").isNotNull())
-    days = latest(
-        timed.withColumn("day", day_of("changed_at")), ["customer_id", "day"], CHANGE_ORDER
-    )
-    history = versions(days, ["customer_id"], "day", tracked)
-    return history.select("customer_id", *tracked, "start_at", "end_at")
-
-
 def load_customer_history(customers: DataFrame, dimension: Table) -> Snapshot:
-    """Rebuild the type 2 dimension of names and emails from bronze customer rows."""
-    history = daily_versions(customers, _IDENTITY)
+    """Rebuild the type 2 dimension of names and emails from each day's last bronze change."""
+    timed = with_customer(customers).where(F.col("changed_at").isNotNull())
+    timed = timed.withColumn("day", day_of("changed_at"))
+    days = latest(timed, ["customer_id", "day"], CHANGE_ORDER)
+    history = versions(days, ["customer_id"], "day", _IDENTITY)
     keyed = number_rows(history, ["customer_id", "start_at"], CUSTOMER_KEY)
     return dimension.overwrite(
         keyed.select(
