@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starworks.functions.amounts import unit_sum
-from starworks.plans.star import dated
-from starworks.reports.revenue import with_category
+from starworks.plans.star import dated, with_category
 
 _WEEKS_PER_YEAR = 365.2425 / 7
 

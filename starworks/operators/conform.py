@@ -1,56 +1,19 @@
-"""Fitting drifted rows into a saved schema, and widening a schema to take them."""
+"""Fitting drifted rows into a saved schema without losing a value."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ByteType,
     DataType,
     DecimalType,
-    DoubleType,
-    FloatType,
-    IntegerType,
     IntegralType,
-    LongType,
     NumericType,
-    ShortType,
     StringType,
-    StructField,
     StructType,
 )
 
 from starworks.functions.text import quoted
 from starworks.schemas import RESCUED
 
-# Types that Parquet files can be read as without being rewritten, from narrow to wide.
-_WIDENINGS = (
-    (ByteType(), ShortType(), IntegerType(), LongType()),
-    (FloatType(), DoubleType()),
-)
-_MAX_PRECISION = 38
-
-
-def widened(saved: StructType, incoming: StructType) -> StructType:
-    """Extend ``saved`` by the new columns and wider types of ``incoming``.
-
-    A column whose types clash, such as a number arriving as text, keeps its saved type.
-    """
-    fields = {field.name.lower(): field for field in saved}
-    for field in incoming:
-        known = fields.get(field.name.lower(), field)
-        fields[field.name.lower()] = StructField(known.name, _wider(known.dataType, field.dataType))
-    return StructType(list(fields.values()))
-
-
-def _wider(saved: DataType, incoming: DataType) -> DataType:
-    if isinstance(saved, DecimalType) and isinstance(incoming, DecimalType):
-        scale = max(saved.scale, incoming.scale)
-        digits = max(saved.precision - saved.scale, incoming.precision - incoming.scale)
-        return DecimalType(digits + scale, scale) if digits + scale <= _MAX_PRECISION else saved
-    for family in _WIDENINGS:
-        if saved in family and incoming in family:
-            return max(saved, incoming, key=family.index)
-    return saved
-
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give the rows exactly the columns of ``schema`` and ``_rescued_data``, losing no value.

@@ -50,31 +50,29 @@ def as_of(rows: DataFrame, periods: DataFrame, key: str, day: str) -> DataFrame:
     """Add to each row the columns of its key's period that covers ``day``, or nulls.
 
     A period runs from ``from_day`` up to, but not including, ``until_day``, which is null for one
-    that has not ended. Periods of a key must not overlap. Ended periods are filed under each block
-    of days that they touch, so a row is compared with one block's periods, not a whole history.
+    that has not ended. Periods of a key must not overlap, so it has few long ones, and those are
+    joined by key alone. Short ones are filed under the one or two blocks of days that they touch.
+    A row is thus never compared with a whole history, and no period is copied more than twice.
     """
     names = [name for name in periods.columns if name not in (key, "from_day", "until_day")]
-    begun = F.col(day) >= F.col("from_day")
+    length = F.datediff("until_day", "from_day")
+    covers = (F.col(day) >= F.col("from_day")) & (
+        F.isnull("until_day") | (F.col(day) < F.col("until_day"))
+    )
 
-    running = periods.where(F.col("until_day").isNull())
-    running = running.select(key, "from_day", F.struct(*names).alias("_running"))
-    rows = lookup(rows, running, [key], condition=begun).drop("from_day")
+    long = periods.where(length.isNull() | (length > _BLOCK_DAYS))
+    long = long.select(key, "from_day", "until_day", F.struct(*names).alias("_long"))
+    rows = lookup(rows, long, [key], condition=covers).drop("from_day", "until_day")
 
     blocks = F.sequence(_block(F.col("from_day")), _block(F.date_sub("until_day", 1)))
-    ended = periods.where(F.col("until_day") > F.col("from_day")).select(
-        key,
-        "from_day",
-        "until_day",
-        F.struct(*names).alias("_ended"),
-        F.explode(blocks).alias("_block"),
-    )
-    covered = begun & (F.col(day) < F.col("until_day"))
+    short = periods.where(length.between(1, _BLOCK_DAYS)).withColumn("_block", F.explode(blocks))
+    short = short.select(key, "_block", "from_day", "until_day", F.struct(*names).alias("_short"))
     rows = rows.withColumn("_block", _block(F.col(day)))
-    rows = lookup(rows, ended, [key, "_block"], condition=covered)
+    rows = lookup(rows, short, [key, "_block"], condition=covers)
 
-    found = F.coalesce("_running", "_ended")
+    found = F.coalesce("_long", "_short")
     rows = rows.withColumns({name: found[name] for name in names})
-    return rows.drop("_running", "_ended", "_block", "from_day", "until_day")
+    return rows.drop("_long", "_short", "_block", "from_day", "until_day")
 
 
 def _block(day: Column) -> Column:

@@ -16,11 +16,15 @@ def max_key(rows: DataFrame, surrogate_key: str) -> int:
     return rows.agg(F.coalesce(F.max(surrogate_key), F.lit(0))).first()[0]
 
 
-def new_keys(
-    source: DataFrame, stored: DataFrame, natural_key: Sequence[str], surrogate_key: str, after: int
+def new_members(
+    source: DataFrame,
+    stored: DataFrame | None,
+    natural_key: Sequence[str],
+    surrogate_key: str,
+    after: int,
 ) -> DataFrame:
-    """Give the source's members that are not stored consecutive keys, in natural key order."""
-    fresh = source.select(*natural_key).join(stored, list(natural_key), "left_anti")
+    """Return the source rows that are not stored, with consecutive keys in natural key order."""
+    fresh = source if stored is None else source.join(stored, list(natural_key), "left_anti")
     return number_rows(fresh, natural_key, surrogate_key, after)
 
 
@@ -41,16 +45,17 @@ def merge_dimension(
     source gets ``run_time`` as ``update_date``. ``stored`` is None on the first load. The column
     ``action`` is that of :func:`merge_rows`.
     """
+    if last_key is None:
+        last_key = 0 if stored is None else max_key(stored, surrogate_key)
     now = wall_time(run_time)
     stamps = {"update_date": now, "create_date": now}
+    added = new_members(source, stored, natural_key, surrogate_key, last_key)
+    added = added.withColumns({**stamps, "action": F.lit("insert")})
     if stored is None:
-        members = number_rows(source, natural_key, surrogate_key, last_key or 0)
-        return members.withColumns({**stamps, "action": F.lit("insert")})
+        return added
 
-    if last_key is None:
-        last_key = max_key(stored, surrogate_key)
-    keys = new_keys(source, stored, natural_key, surrogate_key, last_key)
-    batch = source.join(keys, list(natural_key), "left").withColumns(stamps)
-    merged = merge_rows(stored, batch, natural_key, order_by, [surrogate_key, *stamps, *keep])
-    seen = F.col("action") != "absent"
-    return merged.withColumn("update_date", F.when(seen, now).otherwise(F.col("update_date")))
+    batch = source.withColumns({surrogate_key: F.lit(None).cast("bigint"), **stamps})
+    kept = [surrogate_key, *stamps, *keep]
+    known = merge_rows(stored, batch, natural_key, order_by, kept, insert=False)
+    update_date = F.when(F.col("action") == "absent", F.col("update_date")).otherwise(now)
+    return known.withColumn("update_date", update_date).unionByName(added)

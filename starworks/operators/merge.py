@@ -1,12 +1,12 @@
 """Merging a batch into stored rows: update what matches, insert the rest, keep what it lacks.
 
 Both sides have one row per non-null key. ``order_by`` tells which of two rows is the later one, so
-a late or replayed batch never overwrites newer values.
+a late or replayed batch never overwrites newer values; without it, the batch always wins.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starworks.operators.joins import within_range
@@ -22,91 +22,73 @@ def require_unique(batch: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"Cannot merge a null or repeated key: {fault.asDict()}")
 
 
+def _fields(row: str, names: Sequence[str]) -> Column:
+    """Pick fields of a struct column as one value that compares null-safely, nulls first."""
+    return F.struct(F.lit(0), *(f"{row}.{name}" for name in names))
+
+
 def merge_rows(
     stored: DataFrame,
     batch: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str] = (),
     keep: Sequence[str] = (),
+    insert: bool = True,
 ) -> DataFrame:
     """Return all rows after the merge, each with the ``action`` taken on it.
 
     The action is 'insert', 'absent' (not in the batch), 'stale' (the stored row is later), 'same'
     or 'update'. Columns in ``keep`` are set on insert only; neither they nor the ordering columns
-    count as a difference.
+    count as a difference. Without ``insert``, keys that are not stored are left out.
     """
     names = [name for name in batch.columns if name not in keys]
     compared = [name for name in names if name not in (*order_by, *keep)]
     old, new = F.col("_old"), F.col("_new")
-
-    def fields(row, chosen):
-        return F.struct(F.lit(0), *(row[name].alias(name) for name in chosen))
-
     action = (
         F.when(old.isNull(), "insert")
         .when(new.isNull(), "absent")
-        .when(fields(old, order_by) > fields(new, order_by), "stale")
-        .when(fields(old, compared) == fields(new, compared), "same")
+        .when(_fields("_old", order_by) > _fields("_new", order_by), "stale")
+        .when(_fields("_old", compared) == _fields("_new", compared), "same")
         .otherwise("update")
     )
     pairs = stored.select(*keys, F.struct(*names).alias("_old")).join(
-        batch.select(*keys, F.struct(*names).alias("_new")), list(keys), "full"
+        batch.select(*keys, F.struct(*names).alias("_new")),
+        list(keys),
+        "full" if insert else "left",
     )
     later = F.when(F.col("action").isin("absent", "stale"), old).otherwise(new)
     values = [(F.coalesce(old, new) if name in keep else later)[name].alias(name) for name in names]
     return pairs.withColumn("action", action).select(*keys, *values, "action")
 
 
-def find_changes(
-    target: Snapshot, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
-    """Return the batch rows that a merge would write, with the stored row as ``previous``.
+def stored_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the stored rows whose key is in the batch.
 
-    The batch and the result are staged, so Spark knows their sizes. If the batch is small enough
-    to broadcast, the stored table is only scanned, never shuffled.
+    The batch should be staged. If it is small enough to broadcast, the stored rows are then only
+    scanned, never shuffled.
     """
-    row = F.struct(*batch.columns)
-    if not target.exists:
-        return batch.withColumn("previous", F.when(F.lit(False), row))
-    batch = staged(batch)
-    matched = within_range(target.read(), batch, keys[0]).join(batch, list(keys), "left_semi")
-    pairs = batch.join(matched.select(*keys, row.alias("previous")), list(keys), "left")
-    previous = F.col("previous")
-    not_older = F.struct(*order_by) >= F.struct(*(previous[name].alias(name) for name in order_by))
-    changes = pairs.where(previous.isNull() | (not_older & (row != previous)))
-    return staged(changes.select(*batch.columns, "previous"))
-
-
-def apply_changes(
-    target: Snapshot, changes: DataFrame, keys: Sequence[str], mark: Mark | None = None
-) -> Snapshot:
-    """Write changes as one new version, rewriting only partitions that a row enters or leaves."""
-    rows = changes.drop("previous")
-    if not target.exists:
-        return target.overwrite(rows, mark)
-    if changes.isEmpty():
-        return target.advance(mark)
+    return within_range(stored, batch, keys[0]).join(batch, list(keys), "left_semi")
 
-    merged = rows.unionByName(target.read().join(rows, list(keys), "left_anti"))
-    column = target.table.partition_by
-    if column is None:
-        return target.overwrite(merged, mark)
 
-    left = changes.where(F.col("previous").isNotNull()).select(f"previous.{column}")
-    touched = [value for (value,) in rows.select(column).union(left).distinct().collect()]
-    is_touched = F.col(column).isin(touched) | (F.col(column).isNull() & F.lit(None in touched))
-    return target.replace_partitions(merged.where(is_touched), touched, mark)
+def later_rows(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """Keep the batch rows that are new or later than the stored row, added as ``previous``."""
+    previous = stored.select(*keys, F.struct(*batch.columns).alias("previous"))
+    is_later = F.struct(F.lit(0), *order_by) > _fields("previous", order_by)
+    pairs = batch.join(previous, list(keys), "left")
+    return pairs.where(F.isnull("previous") | is_later).select(*batch.columns, "previous")
 
 
 def upsert(
     target: Snapshot,
     batch: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[str],
+    order_by: Sequence[str] = (),
     mark: Mark | None = None,
     known_unique: bool = False,
 ) -> Snapshot:
-    """Create a stored table from the batch, or merge the batch into it.
+    """Create a stored table from the batch, or merge the batch into it, as one new version.
 
     Pass ``known_unique`` to skip the check of the keys if the batch was just deduplicated.
     """
@@ -114,21 +96,45 @@ def upsert(
         return target
     if not known_unique:
         require_unique(batch, keys)
-    return apply_changes(target, find_changes(target, batch, keys, order_by), keys, mark)
-
-
-def signed_rows(changes: DataFrame) -> DataFrame:
-    """Split changes into new rows with ``sign`` 1 and the rows that they replace with -1."""
-    added = changes.drop("previous").withColumn("sign", F.lit(1))
-    replaced = changes.where(F.col("previous").isNotNull())
-    return added.unionByName(replaced.select("previous.*", F.lit(-1).alias("sign")))
+    if not target.exists:
+        return target.overwrite(batch, mark)
+    with staged(batch) as rows:
+        return upsert_staged(target, rows, keys, order_by, mark)
 
 
-def add_to_totals(
-    totals: Snapshot, delta: DataFrame, keys: Sequence[str], count: str, mark: Mark
+def upsert_staged(
+    target: Snapshot,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str] = (),
+    mark: Mark | None = None,
 ) -> Snapshot:
-    """Add signed measures to stored totals, once per mark; groups whose ``count`` is 0 vanish."""
-    measures = [field for field in delta.schema if field.name not in keys]
-    rows = delta.unionByName(totals.read()) if totals.exists else delta
-    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures]
-    return totals.overwrite(rows.groupBy(*keys).agg(*sums).where(F.col(count) != 0), mark)
+    """Merge a staged batch into an existing table, rewriting only partitions that lose a row.
+
+    A first join, of keys and ordering columns alone, finds the keys on both sides. Those are few
+    where most of a batch is new, so whole rows usually reach the write without being shuffled.
+    """
+    if batch.isEmpty():
+        return target.note(mark) if mark else target
+    stored, keys, column = target.read(), list(keys), target.table.partition_by
+    order = F.struct(F.lit(0), *order_by)
+    offers = batch.select(*keys, order.alias("_offered"))
+    verdicts = (
+        within_range(stored, batch, keys[0])
+        .join(offers, keys)
+        .select(
+            *keys,
+            (F.col(column) if column else F.lit(0)).alias("_partition"),
+            (order <= F.col("_offered")).alias("_is_replaced"),
+        )
+    )
+    with staged(verdicts) as matches:
+        replaced = matches.where("_is_replaced")
+        touched = [value for (value,) in replaced.select("_partition").distinct().collect()]
+        accepted = batch.join(matches.where("NOT _is_replaced"), keys, "left_anti")
+        survivors = stored.join(replaced, keys, "left_anti").select(*stored.columns)
+        if column is None:
+            return target.overwrite(survivors.unionByName(accepted), mark)
+        is_touched = F.col(column).isin(touched) | (F.isnull(column) & F.lit(None in touched))
+        merged = survivors.where(is_touched).unionByName(accepted)
+        return target.replace_partitions(merged, touched, mark)

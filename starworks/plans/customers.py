@@ -13,12 +13,15 @@ from starworks.operators.joins import stacked
 from starworks.operators.keys import max_key, merge_dimension
 from starworks.operators.merge import merge_rows
 from starworks.operators.ordering import number_rows
-from starworks.plans.star import CHANGE_ORDER, current_customers, with_customer
+from starworks.plans.star import (
+    CHANGE_ORDER,
+    CUSTOMER_KEY,
+    CUSTOMER_VALUES,
+    current_customers,
+    with_customer,
+)
 from starworks.sources.tables import Mark, Snapshot, Table
 
-CUSTOMER_KEY = "dim_customer_key"
-CUSTOMER_VALUES = ["email", "city", "state", "domains", "full_name"]
-
 _IDENTITY = ["first_name", "last_name", "email"]
 
 

@@ -11,13 +11,20 @@ from starworks.functions.amounts import MONEY, extended_amount
 from starworks.functions.dates import day_of, first_midnight, parse_day
 from starworks.operators.history import current
 from starworks.operators.joins import as_of, lookup
-from starworks.operators.merge import apply_changes, find_changes, upsert
-from starworks.plans.customers import CUSTOMER_KEY
-from starworks.plans.products import PRODUCT_KEY
-from starworks.plans.star import DELIVERY_ORDER, LINE_KEY, LINE_VALUES, order_lines
+from starworks.operators.merge import later_rows, stored_matches, upsert, upsert_staged
+from starworks.plans.star import (
+    CUSTOMER_KEY,
+    DELIVERY_ORDER,
+    LINE_KEY,
+    LINE_VALUES,
+    PRODUCT_KEY,
+    order_lines,
+)
+from starworks.sources.scratch import staged
 from starworks.sources.tables import Mark, Snapshot, Table
 
 UNKNOWN_MEMBER = -1
+FOREIGN_KEYS = [CUSTOMER_KEY, PRODUCT_KEY]
 
 _LINE_COLUMNS = [*LINE_KEY, *DELIVERY_ORDER, *LINE_VALUES, "year"]
 
@@ -32,22 +39,36 @@ def lacks_member(unknown_key: int | None) -> Column:
     return F.col(CUSTOMER_KEY).eqNullSafe(unknown_key) | F.col(PRODUCT_KEY).eqNullSafe(unknown_key)
 
 
+def _with_keys(
+    lines: DataFrame, dim_customers: DataFrame, dim_products: DataFrame, unknown_key: int | None
+) -> DataFrame:
+    """Look up both keys. Only a product's current version counts, so no line is multiplied."""
+    customers = dim_customers.select("customer_id", CUSTOMER_KEY)
+    products = current(dim_products).select("product_id", F.col("product_id").alias(PRODUCT_KEY))
+    keyed = lookup(lookup(lines, customers, ["customer_id"]), products, ["product_id"])
+    return keyed.withColumns({key: F.coalesce(key, F.lit(unknown_key)) for key in FOREIGN_KEYS})
+
+
 def fact_rows(
     orders: DataFrame,
     dim_customers: DataFrame,
     dim_products: DataFrame,
     unknown_key: int | None = None,
 ) -> DataFrame:
-    """Reduce silver orders to lines and look up both dimension keys.
-
-    Only a product's current version is looked up, so its history never multiplies a line.
-    """
-    customers = dim_customers.select("customer_id", CUSTOMER_KEY)
-    products = current(dim_products).select("product_id", F.col("product_id").alias(PRODUCT_KEY))
+    """Reduce silver orders to lines with both dimension keys and the extended amount."""
     lines = order_lines(orders.select(*_LINE_COLUMNS))
-    keyed = lookup(lookup(lines, customers, ["customer_id"]), products, ["product_id"])
-    keys = {key: F.coalesce(key, F.lit(unknown_key)) for key in (CUSTOMER_KEY, PRODUCT_KEY)}
-    return keyed.withColumns({**keys, "extended_amount": extended_amount().cast(MONEY)})
+    keyed = _with_keys(lines, dim_customers, dim_products, unknown_key)
+    return keyed.withColumn("extended_amount", extended_amount().cast(MONEY))
+
+
+def _repairs(
+    stored: DataFrame, dim_customers: DataFrame, dim_products: DataFrame, unknown_key: int | None
+) -> DataFrame:
+    """Return the stored lines for which an unknown member has arrived, with their new keys."""
+    keys = F.struct(*FOREIGN_KEYS)
+    unresolved = stored.where(lacks_member(unknown_key)).withColumn("_stored_keys", keys)
+    retried = _with_keys(unresolved.drop(*FOREIGN_KEYS), dim_customers, dim_products, unknown_key)
+    return retried.where(keys != F.col("_stored_keys")).select(*stored.columns)
 
 
 def load_fact(
@@ -66,8 +87,8 @@ def load_fact(
     target = fact.snapshot()
     rows = orders.select(*_LINE_COLUMNS)
     if target.exists:
-        unresolved = target.read().where(lacks_member(unknown_key))
-        rows = rows.unionByName(unresolved.select(*_LINE_COLUMNS))
+        repairs = _repairs(target.read(), dim_customers, dim_products, unknown_key)
+        rows = rows.unionByName(repairs.select(*_LINE_COLUMNS))
     return upsert_lines(target, fact_rows(rows, dim_customers, dim_products, unknown_key), mark)
 
 
@@ -76,8 +97,7 @@ def repair_fact(
 ) -> Snapshot:
     """Look up the stored lines with ``unknown_key`` again, without reading any orders."""
     target = fact.snapshot()
-    unresolved = target.read().where(lacks_member(unknown_key))
-    return upsert_lines(target, fact_rows(unresolved, dim_customers, dim_products, unknown_key))
+    return upsert_lines(target, _repairs(target.read(), dim_customers, dim_products, unknown_key))
 
 
 def backfill_year(newest_lines: DataFrame, fact: Table, year: int) -> Snapshot:
@@ -95,24 +115,27 @@ def backfill_year(newest_lines: DataFrame, fact: Table, year: int) -> Snapshot:
     return upsert_lines(target, affected.select(*target.schema.names))
 
 
-def merge_delivery(
-    bronze: DataFrame, fact: Table, delivery: int, change_log: Table | None = None
-) -> Snapshot:
-    """Merge one numbered delivery of bronze order rows, and append its effects to ``change_log``.
+def delivered_lines(bronze: DataFrame) -> DataFrame:
+    """Reduce bronze order rows to lines that keep their date as the text that was delivered."""
+    rows = bronze.withColumn("year", F.year(parse_day("order_date")))
+    return order_lines(rows.select(*_LINE_COLUMNS))
+
+
+def merge_and_publish(lines: DataFrame, fact: Table, change_log: Table, delivery: int) -> Snapshot:
+    """Merge the lines of one numbered delivery, and append what that alters to ``change_log``.
 
-    Dates stay text, so correcting one unreadable date to another is reported too. A line that was
-    only sent again is not. The log is written first: after a failure between the two writes, the
-    same delivery finds the same changes and completes the fact without logging them twice.
+    A line that was only sent again is not logged. The log is written first: after a failure between
+    the two writes, the same delivery completes the fact without being logged twice.
     """
     mark = Mark("delivery", delivery)
-    target = fact.snapshot()
+    target = fact.create(lines.schema)
     if target.has_applied(mark):
         return target
-    rows = bronze.withColumn("year", F.year(parse_day("order_date"))).select(*_LINE_COLUMNS)
-    changes = find_changes(target, order_lines(rows), LINE_KEY, DELIVERY_ORDER)
-    if change_log:
-        change_log.append(_effects(changes).withColumn("delivery", F.lit(delivery)), mark)
-    return apply_changes(target, changes, LINE_KEY, mark)
+    with staged(lines) as batch:
+        matches = stored_matches(target.read(), batch, LINE_KEY)
+        effects = _effects(later_rows(matches, batch, LINE_KEY, DELIVERY_ORDER))
+        change_log.append(effects.withColumn("delivery", F.lit(delivery)), mark)
+        return upsert_staged(target, batch, LINE_KEY, DELIVERY_ORDER, mark)
 
 
 def _effects(changes: DataFrame) -> DataFrame:
@@ -133,3 +156,28 @@ def with_version_at_order(lines: DataFrame, dim_products: DataFrame) -> DataFram
         {"from_day": first_midnight("start_at"), "until_day": first_midnight("end_at")}
     )
     return as_of(lines.withColumn("day", day_of("order_date")), periods, "product_id", "day")
+
+
+def with_history_keys(
+    lines: DataFrame, customer_history: DataFrame, product_history: DataFrame
+) -> DataFrame:
+    """Key each line to the customer and product versions of its order day, for a type 2 star.
+
+    A key is null if the date is unreadable or the member had no version yet.
+    """
+    products = product_history.select("product_id", "start_at", "end_at", PRODUCT_KEY)
+    customers = customer_history.select(
+        "customer_id",
+        F.col("effective_date").alias("from_day"),
+        F.col("end_date").alias("until_day"),
+        CUSTOMER_KEY,
+    )
+    keyed = as_of(with_version_at_order(lines, products), customers, "customer_id", "day")
+    return keyed.select(
+        *LINE_KEY,
+        *FOREIGN_KEYS,
+        F.col("day").alias("order_date"),
+        "quantity",
+        "unit_price",
+        extended_amount().cast(MONEY).alias("extended_amount"),
+    )

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from starworks.operators.dedupe import latest
 from starworks.operators.history import record_status, versions_from_dumps
-from starworks.operators.keys import max_key, new_keys
-from starworks.operators.ordering import number_rows
-from starworks.plans.star import DELIVERY_ORDER, PRODUCT_RULES, PRODUCT_VALUES, product_versions
+from starworks.operators.keys import max_key, new_members
+from starworks.plans.star import (
+    DELIVERY_ORDER,
+    PRODUCT_KEY,
+    PRODUCT_RULES,
+    PRODUCT_VALUES,
+    product_versions,
+)
 from starworks.sources.scratch import checkpointed
 from starworks.sources.tables import Snapshot, Table
 
-PRODUCT_KEY = "dim_product_key"
-
 _VERSION = ["product_id", "start_at"]
 
 
@@ -29,10 +32,10 @@ def load_keyed_versions(products: DataFrame, dimension: Table) -> Snapshot:
     if target.exists:
         history = checkpointed(product_versions(products))
         stored = target.read().select(*_VERSION, PRODUCT_KEY)
-        added = new_keys(history, stored, _VERSION, PRODUCT_KEY, last_key)
-        keyed = history.join(stored.unionByName(added), _VERSION)
+        added = new_members(history, stored, _VERSION, PRODUCT_KEY, last_key)
+        keyed = history.join(stored, _VERSION).unionByName(added)
     else:
-        keyed = added = number_rows(product_versions(products), _VERSION, PRODUCT_KEY)
+        keyed = added = new_members(product_versions(products), None, _VERSION, PRODUCT_KEY, 0)
     rows = keyed.select(
         PRODUCT_KEY, *_VERSION, "end_at", *PRODUCT_VALUES, record_status().alias("record_status")
     )

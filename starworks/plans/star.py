@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from starworks.functions.dates import day_of
 from starworks.operators.dedupe import latest
 from starworks.operators.history import versions
+from starworks.operators.joins import lookup
 from starworks.plans.silver import CLEANERS
 from starworks.sources.feeds import read_feed
 
 LINE_KEY = ["order_id", "product_id"]
 LINE_VALUES = ["customer_id", "order_date", "quantity", "unit_price", "total_amount"]
+CUSTOMER_KEY = "dim_customer_key"
+CUSTOMER_VALUES = ["email", "city", "state", "domains", "full_name"]
+PRODUCT_KEY = "dim_product_key"
 PRODUCT_VALUES = ["product_name", "category", "brand", "price"]
 
 # A later delivery of an order line corrects it. Master data goes by the time of the change instead.
@@ -73,6 +77,16 @@ def product_versions(products: DataFrame) -> DataFrame:
     return history.select("product_id", *PRODUCT_VALUES, "discounted_price", "start_at", "end_at")
 
 
+def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the current category of each line's product, null if it is unknown."""
+    return lookup(lines, products.select("product_id", "category"), ["product_id"])
+
+
+def with_state(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the current state of each line's customer, null if they are unknown."""
+    return lookup(lines, customers.select("customer_id", "state"), ["customer_id"])
+
+
 class FeedStar:
     """The star's tables, derived on the fly from a folder of feed exports.
 
@@ -84,20 +98,25 @@ class FeedStar:
         self._data_dir = data_dir
 
     def silver(self, entity: str) -> DataFrame:
+        """Return all cleaned rows of an entity."""
         return CLEANERS[entity](read_feed(self._spark, self._data_dir, entity))
 
     @cached_property
     def lines(self) -> DataFrame:
+        """One row per order line."""
         return order_lines(self.silver("orders"))
 
     @cached_property
     def customers(self) -> DataFrame:
+        """One row per customer."""
         return current_customers(self.silver("customers"))
 
     @cached_property
     def products(self) -> DataFrame:
+        """One row per product."""
         return current_products(self.silver("products"))
 
     @cached_property
     def product_versions(self) -> DataFrame:
+        """One row per version of a product."""
         return product_versions(self.silver("products"))

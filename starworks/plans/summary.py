@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starworks.functions.amounts import money_sum
 from starworks.functions.dates import month_start
+from starworks.operators.history import differences
 from starworks.operators.joins import lookup
-from starworks.operators.merge import add_to_totals, apply_changes, find_changes, signed_rows
+from starworks.operators.ledger import plus_totals, post
 from starworks.plans.star import (
     CHANGE_ORDER,
     DELIVERY_ORDER,
@@ -14,76 +15,66 @@ from starworks.plans.star import (
     current_customers,
     dated,
     order_lines,
+    with_state,
 )
 from starworks.session import side_by_side
-from starworks.sources.tables import Mark, Snapshot, Table
+from starworks.sources.tables import Snapshot, Table
 
-_LINE_COLUMNS = [*LINE_KEY, *DELIVERY_ORDER, "customer_id", "order_date", "total_amount", "year"]
+_FIGURES = ["order_date", "total_amount"]
 
 
 class RevenueSummary:
-    """The summary, with the lines and customer states that it needs to take figures back."""
+    """The summary, with the ledger of lines and the customer states that it was counted from."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.totals = Table(spark, f"{path}/totals")
-        self._lines = Table(spark, f"{path}/lines", partition_by="year")
+        self._ledger = Table(spark, f"{path}/ledger")
         self._states = Table(spark, f"{path}/states")
 
-    def refresh(self, orders: DataFrame, customers: DataFrame, delivery: int) -> Snapshot:
-        """Apply one numbered delivery of silver rows; applying it again changes nothing.
+    def refresh(self, orders: DataFrame, customers: DataFrame) -> Snapshot:
+        """Apply a delivery of silver rows; applying it again changes no figure.
 
-        The totals are written first, while the other tables still show what they counted before.
-        After a failure, refresh with the same delivery before going on to the next.
+        The totals remember which versions of the ledger and the states they reflect, so a refresh
+        that failed between its writes is completed by the next one.
         """
-        mark = Mark("delivery", delivery)
-        tables = (self.totals, self._lines, self._states)
-        totals, lines, states = (table.snapshot() for table in tables)
-        applied = {snapshot.counters.get(mark.source) for snapshot in (totals, lines, states)}
-        if len(applied) > 1 and delivery != totals.counters[mark.source]:
-            raise ValueError(f"Delivery {totals.counters[mark.source]} is unfinished; repeat it.")
-
-        new_lines = order_lines(orders.select(*_LINE_COLUMNS))
-        new_states = current_customers(customers.select("customer_id", "state", *CHANGE_ORDER))
-        line_changes, state_changes = side_by_side(
-            self.totals.spark,
-            lambda: find_changes(lines, new_lines, LINE_KEY, DELIVERY_ORDER),
-            lambda: find_changes(states, new_states, ["customer_id"], CHANGE_ORDER),
+        ledger, states = side_by_side(
+            self.totals.spark, lambda: self._post(orders), lambda: self._update_states(customers)
         )
-        delta = _delta(lines, states, line_changes, state_changes)
-        totals = add_to_totals(totals, delta, ["month", "state"], "line_count", mark)
-        side_by_side(
-            self.totals.spark,
-            lambda: apply_changes(lines, line_changes, LINE_KEY, mark),
-            lambda: apply_changes(states, state_changes, ["customer_id"], mark),
+        totals = self.totals.snapshot()
+        counted = totals.counters
+        entries = with_state(ledger.read_appended(counted.get("ledger", 0)), states.read())
+        entries = entries.select(*_FIGURES, "state", "sign")
+        if totals.exists:
+            earlier = self._ledger.read(counted["ledger"])
+            moved = _moved(earlier, self._states.read(counted["states"]), states.read())
+            entries = entries.unionByName(moved)
+
+        delta = (
+            dated(entries)
+            .groupBy(month_start("day").alias("month"), "state")
+            .agg(
+                F.sum("sign").alias("line_count"),
+                money_sum(F.col("sign") * F.col("total_amount")).alias("revenue"),
+            )
         )
-        return totals
+        rows = plus_totals(totals, delta, ["month", "state"], "line_count")
+        return totals.overwrite(rows, ledger=ledger.version, states=states.version)
 
+    def _post(self, orders: DataFrame) -> Snapshot:
+        lines = order_lines(orders.select(*LINE_KEY, *DELIVERY_ORDER, "customer_id", *_FIGURES))
+        return post(self._ledger.snapshot(), lines, LINE_KEY, DELIVERY_ORDER)
 
-def _delta(
-    lines: Snapshot, states: Snapshot, line_changes: DataFrame, state_changes: DataFrame
-) -> DataFrame:
-    """Move the stored lines of customers who moved, then count changed lines in the new states."""
-    states_now = state_changes.drop("previous")
-    if states.exists:
-        unchanged = states.read().join(state_changes, "customer_id", "left_anti")
-        states_now = states_now.unionByName(unchanged)
-    states_now = states_now.select("customer_id", "state")
-    signed = lookup(signed_rows(line_changes), states_now, ["customer_id"])
+    def _update_states(self, customers: DataFrame) -> Snapshot:
+        stored = self._states.snapshot()
+        changes = customers.select("customer_id", "state", *CHANGE_ORDER)
+        if stored.exists:
+            changes = changes.unionByName(stored.read())
+        return stored.overwrite(current_customers(changes))
 
-    if lines.exists:
-        was = F.col("previous.state")
-        leaves = F.struct(was.alias("state"), F.lit(-1).alias("sign"))
-        enters = F.struct("state", F.lit(1).alias("sign"))
-        moves = state_changes.where(~F.col("state").eqNullSafe(was))
-        moves = moves.select("customer_id", F.array(leaves, enters).alias("move"))
-        moved = lookup(lines.read(), moves, ["customer_id"], "inner")
-        signed = signed.unionByName(moved.select(*_LINE_COLUMNS, F.inline("move")))
 
-    return (
-        dated(signed)
-        .groupBy(month_start("day").alias("month"), "state")
-        .agg(
-            F.sum("sign").alias("line_count"),
-            money_sum(F.col("sign") * F.col("total_amount")).alias("revenue"),
-        )
+def _moved(entries: DataFrame, states_before: DataFrame, states_now: DataFrame) -> DataFrame:
+    """Take the entries of customers who moved out of their old state and into their new one."""
+    moves = differences(states_before, states_now, ["customer_id"], ["state"])
+    return lookup(entries, moves, ["customer_id"], "inner").selectExpr(
+        *_FIGURES, "stack(2, old.state, -sign, new.state, sign) AS (state, sign)"
     )

@@ -1,6 +1,5 @@
 """The whole warehouse, and the load that takes new files through bronze, silver and gold."""
 
-from collections.abc import Mapping
 from datetime import datetime
 from typing import NamedTuple
 
@@ -19,7 +18,7 @@ from starworks.sources.catalog import ensure_namespace
 from starworks.sources.folders import Folder
 from starworks.sources.tables import Snapshot, Table
 from starworks.streaming.ingest import ingest_into
-from starworks.streaming.products import apply_product_changes, stage_products
+from starworks.streaming.products import apply_product_changes, stage_products, violations
 
 
 class GoldStar(NamedTuple):
@@ -31,7 +30,7 @@ class GoldStar(NamedTuple):
 
 
 class Warehouse:
-    """The tables under one folder, named ``<prefix><layer>.<table>`` in SQL.
+    """The tables under one folder. Opening it names them ``<prefix><layer>.<table>`` in SQL.
 
     Every step reads only what was added since it last ran, and stores how far it got together with
     its result. A load that failed at any point is therefore restarted by running it again.
@@ -41,30 +40,23 @@ class Warehouse:
         self.spark = spark
         self.path = Folder(spark, path).path
         self.prefix = prefix
+        register_discount(spark)
         for layer in ("bronze", "silver", "gold"):
             ensure_namespace(spark, f"{prefix}{layer}", f"{self.path}/_namespaces/{layer}")
 
-        self.bronze = {entity: self._table("bronze", entity) for entity in ENTITIES}
-        self.silver = {entity: self._table("silver", entity) for entity in ENTITIES}
-        self.dim_customers = self._table("gold", "dim_customers")
-        self.product_stage = self._table("gold", "product_stage")
-        self.dim_products = self._table("gold", "dim_products")
-        self.fact_orders = self._table("gold", "fact_orders", partition_by="year")
-        self.load_log = self._table("gold", "load_log")
+        self.bronze = {entity: self._open("bronze", entity) for entity in ENTITIES}
+        self.silver = {entity: self._open("silver", entity) for entity in ENTITIES}
+        self.dim_customers = self._open("gold", "dim_customers")
+        self.product_stage = self._open("gold", "product_stage")
+        self.dim_products = self._open("gold", "dim_products")
+        self.fact_orders = self._open("gold", "fact_orders", partition_by="year")
+        self.load_log = self._open("gold", "load_log")
 
-    def _table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
+    def _open(self, layer: str, name: str, partition_by: str | None = None) -> Table:
         path = f"{self.path}/{layer}/{name}"
-        return Table(self.spark, path, f"{self.prefix}{layer}.{name}", partition_by)
-
-    @property
-    def tables(self) -> list[Table]:
-        gold = [self.dim_customers, self.product_stage, self.dim_products, self.fact_orders]
-        return [*self.bronze.values(), *self.silver.values(), *gold, self.load_log]
-
-    def register(self) -> None:
-        """Make the stored tables and the discount rule usable from SQL in this session."""
-        register_discount(self.spark)
-        side_by_side(self.spark, *(table.snapshot().register for table in self.tables))
+        table = Table(self.spark, path, f"{self.prefix}{layer}.{name}", partition_by)
+        table.snapshot().register()
+        return table
 
     def load(self, source_dir: str, run_time: datetime, evolve: bool = False) -> DataFrame:
         """Run every layer on the files that are new in ``source_dir``, and return the report."""
@@ -73,12 +65,11 @@ class Warehouse:
             self.refine("customers", source_dir, evolve)
             self.load_customers(run_time)
 
-        def products() -> Mapping[str, int]:
+        def products() -> None:
             self.refine("products", source_dir, evolve)
-            return self.load_products()
+            self.load_products()
 
-        self.register()
-        violations, *_ = side_by_side(
+        side_by_side(
             self.spark,
             products,
             customers,
@@ -86,14 +77,16 @@ class Warehouse:
             lambda: self.refine("regions", source_dir, evolve),
         )
         self.load_orders()
-        return self.publish(run_time, violations)
+        return self.publish(run_time)
+
+    def ingest(self, entity: str, source_dir: str, evolve: bool = False) -> Snapshot:
+        """Append the new files in ``source_dir/<entity>`` to bronze, under the declared schema."""
+        folder = f"{source_dir}/{entity}"
+        return ingest_into(self.bronze[entity], folder, schema=ENTITIES[entity], evolve=evolve)
 
     def refine(self, entity: str, source_dir: str, evolve: bool = False) -> Snapshot:
         """Take an entity's new files through bronze into silver."""
-        bronze = ingest_into(
-            self.bronze[entity], f"{source_dir}/{entity}", schema=ENTITIES[entity], evolve=evolve
-        )
-        return extend_silver(entity, bronze, self.silver[entity])
+        return extend_silver(entity, self.ingest(entity, source_dir, evolve), self.silver[entity])
 
     def rebuild_silver(self, entity: str) -> Snapshot:
         """Replace a silver table as a whole, for example after a cleaning rule changed.
@@ -109,11 +102,10 @@ class Warehouse:
         rows, mark = self.silver["customers"].snapshot().pending_for(self.dim_customers.snapshot())
         return load_dim_customers(rows, self.dim_customers, run_time, mark)
 
-    def load_products(self) -> Mapping[str, int]:
-        """Apply new silver products to the type 2 dimension, and return violations per rule."""
-        violations = stage_products(self.silver["products"], self.product_stage)
-        apply_product_changes(self.product_stage, self.dim_products)
-        return violations
+    def load_products(self) -> Snapshot:
+        """Take new silver products through the expectations into the type 2 dimension."""
+        stage_products(self.silver["products"], self.product_stage)
+        return apply_product_changes(self.product_stage, self.dim_products)
 
     def load_orders(self) -> Snapshot:
         """Merge new silver orders into the fact, and fill keys whose members have now arrived."""
@@ -128,12 +120,13 @@ class Warehouse:
         """Reload one year of the fact from all silver orders, and return the report."""
         dimensions = self.dim_customers.read(), self.dim_products.read()
         backfill_year(fact_rows(self.silver["orders"].read(), *dimensions), self.fact_orders, year)
-        return self.publish(run_time, {})
+        return self.publish(run_time)
 
-    def publish(self, run_time: datetime, violations: Mapping[str, int]) -> DataFrame:
+    def publish(self, run_time: datetime) -> DataFrame:
         """Validate the gold tables, log the result, and make their versions the current star."""
         gold = {name: getattr(self, name).snapshot() for name in GoldStar._fields}
-        per_rule = F.create_map(*(F.lit(part) for entry in violations.items() for part in entry))
+        broken = violations(self.product_stage.snapshot())
+        per_rule = F.create_map(*(F.lit(part) for entry in broken.items() for part in entry))
         report = validate_star(*(snapshot.read() for snapshot in gold.values())).select(
             wall_time(run_time).alias("run_time"),
             "*",
@@ -143,12 +136,21 @@ class Warehouse:
         log = self.load_log.snapshot().append(report, **versions)
         return log.read_appended(log.version - 1)
 
-    def star(self) -> GoldStar:
-        """Return the gold tables of the last finished load, even while the next one is running."""
-        log = self.load_log.snapshot()
+    def star(self, load_no: int | None = None) -> GoldStar:
+        """Return the gold tables of the last or a given finished load, even while one is running.
+
+        Loads are numbered from 1.
+        """
+        log = self.load_log.snapshot(load_no)
         if not log.exists:
             raise FileNotFoundError(f"No load has finished at {self.path}.")
-        return GoldStar(*(getattr(self, name).read(log.counters[name]) for name in GoldStar._fields))
+        tables = {name: getattr(self, name).read(log.counters[name]) for name in GoldStar._fields}
+        return GoldStar(**tables)
+
+    def compact(self) -> None:
+        """Rewrite the tables that grow by a few files with each load into large files."""
+        for table in (*self.bronze.values(), *self.silver.values(), self.product_stage):
+            table.snapshot().compact()
 
 
 def load_warehouse(

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from starworks.operators.history import with_earlier_max
 from starworks.operators.joins import lookup
 from starworks.operators.ordering import lower_median
-from starworks.plans.customers import CUSTOMER_KEY
 from starworks.plans.star import (
+    CUSTOMER_KEY,
     LINE_KEY,
     LINE_VALUES,
     PRODUCT_VALUES,
@@ -18,8 +18,14 @@ from starworks.sources.scratch import checkpointed
 
 
 def line_conflicts(bronze: DataFrame) -> DataFrame:
-    """Class each order line that came more than once as 'copy', 'resent' or 'conflict'."""
-    records = bronze.where(has_line_key()).groupBy(*LINE_KEY, *LINE_VALUES, "record_id").count()
+    """Class each order line that came more than once as 'copy', 'resent' or 'conflict'.
+
+    Most lines come once, so a count of the keys alone picks the rows that need a closer look.
+    """
+    keyed = bronze.where(has_line_key())
+    repeated = keyed.groupBy(*LINE_KEY).count().where(F.col("count") > 1)
+    suspects = lookup(keyed, repeated, LINE_KEY, "left_semi")
+    records = suspects.groupBy(*LINE_KEY, *LINE_VALUES, "record_id").count()
     variants = records.groupBy(*LINE_KEY, *LINE_VALUES).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("records"),
@@ -32,7 +38,7 @@ def line_conflicts(bronze: DataFrame) -> DataFrame:
         F.max("record_id").alias("last_record_id"),
     )
     kind = F.when(F.col("variants") > 1, "conflict").when(F.col("records") > 1, "resent")
-    return lines.where(F.col("row_count") > 1).select(
+    return lines.select(
         *LINE_KEY,
         "row_count",
         "records",

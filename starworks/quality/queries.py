@@ -1,12 +1,11 @@
 """The checks and audits, run on a folder of feed exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starworks.operators.expectations import Rules, rule_metrics
-from starworks.operators.ordering import number_rows
-from starworks.plans.customers import CUSTOMER_KEY
 from starworks.plans.facts import fact_rows
-from starworks.plans.star import PRODUCT_RULES, FeedStar
+from starworks.plans.star import CUSTOMER_KEY, PRODUCT_RULES, FeedStar
 from starworks.quality import audits, profiles, quarantine, rescued, validation
 from starworks.schemas import ENTITIES, RESCUED
 from starworks.sources.feeds import read_export, read_feed
@@ -17,7 +16,8 @@ from starworks.sources.tables import Table
 def star_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the three gold tables, and the fact's null foreign keys."""
     star = FeedStar(spark, data_dir)
-    customers = number_rows(star.customers.select("customer_id"), ["customer_id"], CUSTOMER_KEY)
+    # The counts do not depend on which key a customer has, so no keys are handed out here.
+    customers = star.customers.withColumn(CUSTOMER_KEY, F.col("customer_id"))
     fact = fact_rows(star.silver("orders"), customers, star.product_versions)
     return validation.validate_star(customers, star.product_versions, fact)
 
@@ -33,7 +33,8 @@ def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order rows that break a rule, with every reason, read from the written quarantine."""
     folder = scratch_folder(spark)
     accepted, held = Table(spark, f"{folder}/accepted"), Table(spark, f"{folder}/quarantine")
-    quarantine.screen(read_feed(spark, data_dir, "orders"), quarantine.order_rules(), accepted, held)
+    orders = read_feed(spark, data_dir, "orders")
+    quarantine.screen(orders, quarantine.order_rules(), accepted, held)
     return held.read().drop("landed_at", "unit_price", RESCUED)
 
 
@@ -102,7 +103,8 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the files of the newer and the older order exporter differ from the saved schema."""
     saved = read_export(spark, data_dir, "raw_orders").drop(RESCUED).schema
-    sources = {name: read_export(spark, data_dir, f"raw_orders_{name}") for name in ("wide", "text")}
+    exporters = ("wide", "text")
+    sources = {name: read_export(spark, data_dir, f"raw_orders_{name}") for name in exporters}
     return profiles.drift_report(saved, sources)
 
 

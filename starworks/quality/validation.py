@@ -6,23 +6,27 @@ from pyspark.sql import functions as F
 from starworks.functions.amounts import extended_amount, money_sum
 from starworks.functions.dates import day_of, month_start
 from starworks.operators.joins import lookup, stacked
-from starworks.plans.customers import CUSTOMER_KEY
-from starworks.plans.products import PRODUCT_KEY
-from starworks.plans.star import LINE_KEY, has_line_key, order_lines
+from starworks.plans.star import CUSTOMER_KEY, LINE_KEY, PRODUCT_KEY, has_line_key, order_lines
 
 
 def validate_star(
-    dim_customers: DataFrame, dim_products: DataFrame, fact_orders: DataFrame
+    dim_customers: DataFrame,
+    dim_products: DataFrame,
+    fact_orders: DataFrame,
+    unknown_key: int | None = None,
 ) -> DataFrame:
-    """Return one row with the size of each gold table and the fact's null foreign keys."""
+    """Return one row with the size of each gold table and the fact's null foreign keys.
+
+    For a fact that stores ``unknown_key`` in place of null, that key is counted.
+    """
     counts = stacked(
         [
             dim_customers.agg(F.count("*").alias("dim_customers")),
             dim_products.agg(F.count("*").alias("dim_products")),
             fact_orders.agg(
                 F.count("*").alias("fact_orders"),
-                F.count_if(F.isnull(CUSTOMER_KEY)).alias("null_customer_fk"),
-                F.count_if(F.isnull(PRODUCT_KEY)).alias("null_product_fk"),
+                F.count_if(F.col(CUSTOMER_KEY).eqNullSafe(unknown_key)).alias("null_customer_fk"),
+                F.count_if(F.col(PRODUCT_KEY).eqNullSafe(unknown_key)).alias("null_product_fk"),
             ),
         ]
     )

@@ -15,8 +15,6 @@ from starworks.sources.feeds import read_export
 from starworks.sources.scratch import scratch_folder
 from starworks.streaming.ingest import ingest
 
-_SMALL_FILE_ROWS = 10_000
-
 
 def _folders(spark: SparkSession) -> tuple[str, str]:
     root = scratch_folder(spark)
@@ -96,16 +94,21 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly totals of a bronze table that was compacted between two ingest runs."""
+    """Monthly totals of a bronze table that was compacted between two ingest runs.
+
+    The first delivery comes as separate files for each month, which leaves bronze fragmented.
+    """
     source_dir, bronze_dir = _folders(spark)
     first, second = deliveries(spark, data_dir)
-    first.land(source_dir, "orders")
-    ingest(spark, "orders", source_dir, bronze_dir).compact()
+    landed_month = month_start(day_of("landed_at")).alias("landed_month")
+    monthly = first.bronze("orders").select("*", landed_month)
+    monthly.write.parquet(f"{source_dir}/orders", partitionBy="landed_month")
+    ingest(spark, "orders", source_dir, bronze_dir, schema=ENTITIES["orders"]).compact()
     second.land(source_dir, "orders")
     return (
         ingest(spark, "orders", source_dir, bronze_dir)
         .read()
-        .groupBy(month_start(day_of("landed_at")).alias("landed_month"))
+        .groupBy(landed_month)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("record_id").alias("records"),

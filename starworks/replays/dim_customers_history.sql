@@ -1,15 +1,2 @@
-WITH days AS (
-    SELECT customer_id, first_name, last_name, email, changed_at::DATE AS effective_date
-    FROM raw_customers WHERE customer_id IS NOT NULL AND changed_at IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY customer_id, changed_at::DATE ORDER BY changed_at DESC, record_id DESC) = 1
-),
-starts AS (
-    SELECT * FROM days
-    QUALIFY [first_name, last_name, email] IS DISTINCT FROM
-        lag([first_name, last_name, email]) OVER (PARTITION BY customer_id ORDER BY effective_date)
-)
-SELECT row_number() OVER (ORDER BY customer_id, effective_date) AS dim_customer_key, *,
-       lead(effective_date) OVER (PARTITION BY customer_id ORDER BY effective_date) AS end_date,
-       if(end_date IS NULL, 'ACTIVE', 'EXPIRED') AS record_status
-FROM starts
+SELECT *, if(end_date IS NULL, 'ACTIVE', 'EXPIRED') AS record_status
+FROM customer_versions

@@ -1,13 +1,6 @@
-WITH early_changes AS (
-    SELECT * FROM product_rows WHERE landed_at < TIMESTAMP '2024-01-01'
-    QUALIFY row_number() OVER (PARTITION BY product_id, changed_at ORDER BY record_id DESC) = 1
-),
-early_starts AS (
-    SELECT product_id, changed_at AS start_at FROM early_changes
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY product_id ORDER BY changed_at)
-),
-early_keys AS (
-    SELECT *, row_number() OVER (ORDER BY product_id, start_at) AS early_key FROM early_starts
+WITH early_keys AS (
+    SELECT *, row_number() OVER (ORDER BY product_id, start_at) AS early_key
+    FROM early_product_versions
 )
 SELECT coalesce(
            early_key,

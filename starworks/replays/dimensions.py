@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from starworks.operators.history import differences
 from starworks.plans import customers, products
-from starworks.plans.customers import CUSTOMER_KEY
-from starworks.plans.products import PRODUCT_KEY
-from starworks.plans.star import CHANGE_ORDER, PRODUCT_VALUES, FeedStar
+from starworks.plans.star import CHANGE_ORDER, CUSTOMER_KEY, PRODUCT_KEY, PRODUCT_VALUES, FeedStar
 from starworks.replays.deliveries import LAST_RUN, deliveries, scratch_warehouse
 from starworks.sources.feeds import read_export, read_feed
 
@@ -42,8 +40,8 @@ def dim_customers_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 2 customer dimension with keys, effective and end dates and a record status."""
-    dimension = scratch_warehouse(spark).dim_customers
-    return customers.load_customer_history(read_feed(spark, data_dir, "customers"), dimension).read()
+    changes = read_feed(spark, data_dir, "customers")
+    return customers.load_customer_history(changes, scratch_warehouse(spark).dim_customers).read()
 
 
 def customer_keys_extend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,20 +9,19 @@ from starworks.functions.amounts import money_sum, unit_sum
 from starworks.functions.dates import day_of
 from starworks.operators.joins import lookup, stacked
 from starworks.plans import facts
-from starworks.plans.customers import CUSTOMER_KEY, load_dim_customers
-from starworks.plans.facts import UNKNOWN_MEMBER
-from starworks.plans.products import PRODUCT_KEY
+from starworks.plans.customers import load_customer_history, load_dim_customers
+from starworks.plans.facts import FOREIGN_KEYS, UNKNOWN_MEMBER
+from starworks.plans.products import load_keyed_versions
 from starworks.plans.sample import write_sample
 from starworks.plans.star import LINE_KEY, FeedStar, order_lines, product_versions
 from starworks.plans.summary import RevenueSummary
 from starworks.plans.warehouse import Warehouse
 from starworks.replays.deliveries import Delivery, deliveries, scratch_warehouse
 from starworks.session import side_by_side
+from starworks.sources.feeds import read_feed
 from starworks.sources.scratch import scratch_folder
 from starworks.sources.tables import Table
 
-_KEYS = [CUSTOMER_KEY, PRODUCT_KEY]
-
 
 def _dimensions(warehouse: Warehouse, *so_far: Delivery) -> list[DataFrame]:
     """Bring both dimensions up to the last of these deliveries, and return them."""
@@ -38,14 +37,26 @@ def _dimensions(warehouse: Warehouse, *so_far: Delivery) -> list[DataFrame]:
 
 
 def gold_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order fact with its dimension keys, created from one delivery and merged with the next."""
+    """The keyed order fact, created from one delivery and merged with the next."""
     warehouse = scratch_warehouse(spark)
     fact = warehouse.fact_orders
     first, second = deliveries(spark, data_dir)
     facts.load_fact(first.silver("orders"), *_dimensions(warehouse, first), fact)
     facts.load_fact(second.silver("orders"), *_dimensions(warehouse, first, second), fact)
     measures = ["quantity", "unit_price", "extended_amount", "total_amount"]
-    return fact.read().select(*LINE_KEY, *_KEYS, "order_date", "year", *measures)
+    return fact.read().select(*LINE_KEY, *FOREIGN_KEYS, "order_date", "year", *measures)
+
+
+def fact_orders_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact of a type 2 star: each line with the keys of the versions of its order day."""
+    warehouse, star = scratch_warehouse(spark), FeedStar(spark, data_dir)
+    changes = read_feed(spark, data_dir, "customers")
+    customers, products = side_by_side(
+        spark,
+        partial(load_customer_history, changes, warehouse.dim_customers),
+        partial(load_keyed_versions, star.silver("products"), warehouse.dim_products),
+    )
+    return facts.with_history_keys(star.lines, customers.read(), products.read())
 
 
 def fact_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +69,12 @@ def fact_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     repaired = facts.repair_fact(*_dimensions(warehouse, first, second), fact, UNKNOWN_MEMBER)
 
     unresolved = loaded.read().where(facts.lacks_member(UNKNOWN_MEMBER))
-    before = unresolved.select(*LINE_KEY, F.struct(*_KEYS).alias("before"))
-    changed = sum((F.col(key) != F.col("before")[key]).cast("int") for key in _KEYS)
+    before = unresolved.select(*LINE_KEY, F.struct(*FOREIGN_KEYS).alias("before"))
+    changed = sum((F.col(key) != F.col("before")[key]).cast("int") for key in FOREIGN_KEYS)
     return (
         repaired.read()
         .join(before, LINE_KEY)
-        .select(*LINE_KEY, "customer_id", *_KEYS, changed.alias("repaired"))
+        .select(*LINE_KEY, "customer_id", *FOREIGN_KEYS, changed.alias("repaired"))
     )
 
 
@@ -73,8 +84,9 @@ def fact_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = Table(spark, f"{root}/fact", partition_by="year")
     change_log = Table(spark, f"{root}/changes")
     first, second = deliveries(spark, data_dir)
-    facts.merge_delivery(first.bronze("orders"), fact, first.number)
-    facts.merge_delivery(second.bronze("orders"), fact, second.number, change_log)
+    fact.overwrite(facts.delivered_lines(first.bronze("orders")))
+    batch = facts.delivered_lines(second.bronze("orders"))
+    facts.merge_and_publish(batch, fact, change_log, second.number)
     return change_log.read().drop("delivery")
 
 
@@ -91,7 +103,7 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """Revenue by month and state, before and after a refresh from the second delivery alone."""
     summary = RevenueSummary(spark, scratch_folder(spark))
     before, after = (
-        summary.refresh(delivery.silver("orders"), delivery.silver("customers"), delivery.number)
+        summary.refresh(delivery.silver("orders"), delivery.silver("customers"))
         for delivery in deliveries(spark, data_dir)
     )
     old = before.read().withColumnsRenamed({"line_count": "old_lines", "revenue": "old_revenue"})

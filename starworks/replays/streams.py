@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starworks.functions.dates import day_of
-from starworks.plans.customers import CUSTOMER_KEY, CUSTOMER_VALUES
-from starworks.plans.star import LINE_KEY, FeedStar
+from starworks.plans.star import CUSTOMER_KEY, CUSTOMER_VALUES, LINE_KEY, FeedStar
 from starworks.replays.deliveries import Delivery, deliveries
 from starworks.schemas import ENTITIES
 from starworks.sources.files import stream_rows
@@ -28,7 +27,8 @@ def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in deliveries(spark, data_dir):
         orders.maintain_silver_orders(_landed(delivery, root, "orders"), silver)
     ids = ["record_id", "order_id", "customer_id", "product_id"]
-    return silver.read().select(*ids, "order_date", "year", "quantity", "unit_price", "total_amount")
+    measures = ["quantity", "unit_price", "total_amount"]
+    return silver.read().select(*ids, "order_date", "year", *measures)
 
 
 def stream_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +56,9 @@ def stream_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per order day, kept current through late rows and corrections."""
     root = scratch_folder(spark)
-    lines = Table(spark, f"{root}/lines", partition_by="year")
-    totals = Table(spark, f"{root}/totals")
+    ledger, totals = Table(spark, f"{root}/ledger"), Table(spark, f"{root}/totals")
     for delivery in deliveries(spark, data_dir):
-        orders.maintain_daily_revenue(_landed(delivery, root, "orders"), lines, totals)
+        orders.maintain_daily_revenue(_landed(delivery, root, "orders"), ledger, totals)
     return totals.read()
 
 
@@ -78,6 +77,4 @@ def stream_orders_await_customer(spark: SparkSession, data_dir: str) -> DataFram
     room = WaitingRoom(spark, f"{root}/waiting_room")
     for delivery in deliveries(spark, data_dir):
         room.admit(_landed(delivery, root, "orders"), _landed(delivery, root, "customers"))
-    return room.close().read().select(
-        "record_id", "order_id", "customer_id", "status", "released_at"
-    )
+    return room.close().read().drop("landed_at")

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from starworks.functions.amounts import MONEY, money_sum, ratio, unit_sum
 from starworks.functions.dates import month_number, month_start
 from starworks.operators.ordering import number_rows, running_total
-from starworks.plans.star import dated, with_customer
-from starworks.reports.revenue import with_category
+from starworks.plans.star import dated, with_category, with_customer
 from starworks.sources.scratch import checkpointed
 
 # 2**14 registers per sketch: at most 16 KiB, with a standard error of 0.8%.

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from starworks.functions.rules import UPPER_CASE_RULE, register_text_rule
 from starworks.operators.ordering import preview, rank_within
-from starworks.plans.customers import CUSTOMER_VALUES
 from starworks.plans.facts import with_version_at_order
-from starworks.plans.star import LINE_KEY, FeedStar, current_customers
+from starworks.plans.star import CUSTOMER_VALUES, LINE_KEY, FeedStar, current_customers
 from starworks.reports import customers, products, revenue
 from starworks.schemas import RESCUED
 from starworks.sources.feeds import read_feed
@@ -136,6 +135,11 @@ def products_brand_upper(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def products_brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current products per brand, with spellings merged by a Python rule called from SQL."""
+    return products.brand_spellings(FeedStar(spark, data_dir).products)
+
+
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each category and year."""
     star = FeedStar(spark, data_dir)

@@ -1,11 +1,14 @@
-"""Declared layouts of the feeds that the warehouse loads."""
+"""Declared layouts of the feeds that the warehouse loads, and how a layout may grow."""
 
 from pyspark.sql.types import (
+    ByteType,
     DataType,
     DecimalType,
     DoubleType,
+    FloatType,
     IntegerType,
     LongType,
+    ShortType,
     StringType,
     StructField,
     StructType,
@@ -24,6 +27,13 @@ INGEST_STAMPS = StructType(
     [StructField("run_no", IntegerType()), StructField("source_file", _TEXT)]
 )
 
+# Types that Parquet files can be read as without being rewritten, from narrow to wide.
+_WIDENINGS = (
+    (ByteType(), ShortType(), IntegerType(), LongType()),
+    (FloatType(), DoubleType()),
+)
+_MAX_PRECISION = 38
+
 
 def _feed(**columns: DataType) -> StructType:
     fields = [StructField(name, data_type) for name, data_type in columns.items()]
@@ -70,3 +80,26 @@ ENTITIES = {
 def storable(schema: StructType) -> StructType:
     """Return the schema as it reads back from Parquet: nullable, without column metadata."""
     return StructType([StructField(field.name, field.dataType) for field in schema]).toNullable()
+
+
+def widened(saved: StructType, incoming: StructType) -> StructType:
+    """Extend ``saved`` by the new columns and wider types of ``incoming``.
+
+    A column whose types clash, such as a number arriving as text, keeps its saved type.
+    """
+    fields = {field.name.lower(): field for field in saved}
+    for field in incoming:
+        known = fields.get(field.name.lower(), field)
+        fields[field.name.lower()] = StructField(known.name, _wider(known.dataType, field.dataType))
+    return StructType(list(fields.values()))
+
+
+def _wider(saved: DataType, incoming: DataType) -> DataType:
+    if isinstance(saved, DecimalType) and isinstance(incoming, DecimalType):
+        scale = max(saved.scale, incoming.scale)
+        digits = max(saved.precision - saved.scale, incoming.precision - incoming.scale)
+        return DecimalType(digits + scale, scale) if digits + scale <= _MAX_PRECISION else saved
+    for family in _WIDENINGS:
+        if saved in family and incoming in family:
+            return max(saved, incoming, key=family.index)
+    return saved

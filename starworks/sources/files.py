@@ -1,21 +1,27 @@
 """Reading delivered Parquet files: as a stream, or grouped by their differing schemas."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from starworks.schemas import storable
-from starworks.sources.folders import literal_path
+from starworks.sources.folders import Folder, literal_path
 
 MAX_FILES_PER_BATCH = 10_000
 
+_FOOTER_READERS = 32
 
-def _watch(spark: SparkSession, max_files_per_batch: int):
+
+def _watch(spark: SparkSession, max_files_per_batch: int) -> DataStreamReader:
+    # By default Spark would skip a late file whose modification time is over a week old.
     return spark.readStream.options(
-        recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch
+        recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d"
     )
 
 
@@ -39,21 +45,30 @@ def stream_paths(
 
 
 def read_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """Read Parquet files as few frames, each over files whose column types agree."""
+    """Read one batch of Parquet files as few frames, each over files whose column types agree.
+
+    Spark merges the footers in one job. Only if types clash are the files sorted into groups.
+    """
     if not paths:
         return []
-    groups: dict[StructType, list[str]] = {}
-    for schema, agreeing in _agreeing_runs(spark, sorted(map(literal_path, paths))):
-        groups.setdefault(schema, []).extend(agreeing)
-    return [spark.read.schema(schema).parquet(*files) for schema, files in groups.items()]
-
-
-def _agreeing_runs(spark: SparkSession, paths: list[str]) -> list[tuple[StructType, list[str]]]:
-    """Merge the files' footers in one Spark job; where types clash, try each half by itself."""
     try:
-        return [(storable(spark.read.parquet(*paths, mergeSchema=True).schema), paths)]
+        return [spark.read.parquet(*map(literal_path, paths), mergeSchema=True)]
     except (Py4JJavaError, PySparkException) as error:
-        if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
+        if "CANNOT_MERGE" not in str(error):
             raise
-    middle = len(paths) // 2
-    return _agreeing_runs(spark, paths[:middle]) + _agreeing_runs(spark, paths[middle:])
+    return [spark.read.parquet(*map(literal_path, alike)) for alike in _by_layout(spark, paths)]
+
+
+def _by_layout(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """Group files by the columns and types in their footers, the commonest layout first."""
+    folder_at = cache(partial(Folder, spark))
+
+    def layout_of(path: str) -> str:
+        parent, _, name = path.rpartition("/")
+        return folder_at(parent).parquet_layout(name)
+
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
+        for path, layout in zip(paths, pool.map(layout_of, paths), strict=True):
+            groups[layout].append(path)
+    return sorted(groups.values(), key=len, reverse=True)

@@ -1,6 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,42 +17,59 @@ class Folder:
     """A folder that may not exist yet. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._new_path(path)
-        self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = root.getFileSystem(self._settings)
         self.path: str = self._files.makeQualified(root).toString()
 
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
     def exists(self, name: str = "") -> bool:
+        """Return whether the folder, or something in it, exists."""
         return self._files.exists(self._at(name))
 
     def children(self, name: str = "") -> list[str]:
+        """Return the sorted names of what lies directly in a folder."""
         if not self.exists(name):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
 
     def size(self, name: str = "") -> int:
+        """Return the bytes of all files below a folder."""
         return self._files.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._at(name))
-        try:
+        """Return the content of a small text file."""
+        with closing(self._files.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        stream = self._files.create(self._at(name), False)
-        try:
+        """Write a new text file; an existing one is never replaced."""
+        with closing(self._files.create(self._at(name), False)) as stream:
             stream.write(text.encode())
+
+    def parquet_layout(self, name: str) -> str:
+        """Return the column names and types in a Parquet file's footer, as text."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._settings, self._at(name))
+        return footer.getFileMetaData().getSchema().toString()
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """Make a child folder with a fresh name, and remove it again unless it was claimed."""
+        name = f"_draft-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._at(name))
+        try:
+            yield name
         finally:
-            stream.close()
+            self._files.delete(self._at(name), True)
 
     def claim(self, draft: str, name: str) -> bool:
         """Rename the child ``draft`` to ``name`` in one step; false if the name is taken."""
         if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
             return False
-        # If the name appeared in the meantime, Hadoop moves the draft inside it and reports success.
+        # If the name appeared meanwhile, Hadoop moves the draft inside it and reports success.
         return not self.exists(f"{name}/{draft}")

@@ -5,10 +5,13 @@ Nothing here lives on an executor's disk or in its memory, so losing an executor
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starworks.schemas import storable
+from starworks.sources.folders import Folder, literal_path
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -34,9 +37,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into Parquet, so that later joins are planned from their true size."""
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once into Parquet files that last as long as the ``with`` block.
+
+    Unlike with a checkpoint, joins with these rows are planned from their true size.
+    """
     spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(storable(rows.schema)).parquet(path)
+    shared = Folder(spark, _shared_folder(spark))
+    with shared.draft() as draft:
+        path = f"{shared.path}/{draft}/rows"
+        # Without dictionaries the files are quicker to write and close to their size in memory.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
+        yield spark.read.schema(storable(rows.schema)).parquet(literal_path(path))

@@ -15,22 +15,21 @@ from __future__ import annotations
 
 import json
 import math
-import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from starworks.functions.text import quoted
-from starworks.operators.conform import widened
-from starworks.schemas import storable
+from starworks.schemas import storable, widened
 from starworks.sources import catalog
 from starworks.sources.folders import Folder, literal_path
 
 _CONTENTS = "_contents.json"
-_APPEND, _REWRITE = "append", "rewrite"
+_APPEND, _REWRITE = "_write=append", "_write=rewrite"
 _LAYOUT = [StructField("_version", IntegerType()), StructField("_write", StringType())]
 
 
@@ -49,11 +48,6 @@ class Mark(NamedTuple):
     position: int
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """Return a typed frame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 class Table:
     """A versioned Parquet table, optionally divided by one integer column and named in SQL."""
 
@@ -78,38 +72,36 @@ class Table:
         if version == 0:
             return Snapshot(self, 0, StructType(), (), {})
         contents = json.loads(self.folder.read_text(f"_version={version}/{_CONTENTS}"))
+        if contents["partition_by"] != self.partition_by:
+            raise ValueError(f"Open {self.path} with partition_by={contents['partition_by']!r}.")
         schema = StructType.fromJson(contents["schema"])
         return Snapshot(self, version, schema, tuple(contents["folders"]), contents["counters"])
 
     def read(self, version: int | None = None) -> DataFrame:
+        """Read the given or the newest version."""
         return self.snapshot(version).read()
 
     def create(self, schema: StructType) -> Snapshot:
         """Create the table without rows, unless it exists."""
         snapshot = self.snapshot()
-        return snapshot if snapshot.exists else snapshot._publish(_draft(), storable(schema), [], {})
+        return snapshot if snapshot.exists else replace(snapshot, schema=storable(schema)).note()
 
     def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> Snapshot:
+        """Replace all rows of the newest version."""
         return self.snapshot().overwrite(rows, mark)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Snapshot:
+        """Add rows to the newest version."""
         return self.snapshot().append(rows, mark)
 
-    def stream_appends(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """Stream the rows of the first write and of every append; rewrites are skipped."""
-        reader = self.spark.readStream
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self.snapshot()._scan(reader, [f"_version=*/_write={_APPEND}"])
-
-
-def _draft() -> str:
-    return f"_draft-{uuid.uuid4().hex}"
-
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table. A write through it fails unless it is still the newest."""
+    """One version of a table. A write through it fails unless it is still the newest.
+
+    ``counters`` holds the applied marks and other numbers that a job stored with its rows. Each is
+    carried on to later versions until a write sets it anew.
+    """
 
     table: Table
     version: int
@@ -119,12 +111,15 @@ class Snapshot:
 
     @property
     def exists(self) -> bool:
+        """Whether the table has been written or created."""
         return self.version > 0
 
     def has_applied(self, mark: Mark | None) -> bool:
+        """Return whether this or a later position of the mark's source has been written."""
         return mark is not None and self.counters.get(mark.source, -1) >= mark.position
 
     def read(self) -> DataFrame:
+        """Read this version's rows."""
         return self._scan(self.table.spark.read, self.folders)
 
     def read_appended(self, after: int) -> DataFrame:
@@ -133,7 +128,7 @@ class Snapshot:
             folder
             for version in range(after + 1, self.version + 1)
             for folder in self.table.snapshot(version).folders
-            if folder.startswith(f"_version={version}/_write={_APPEND}")
+            if folder.startswith(f"_version={version}/{_APPEND}")
         ]
         return self._scan(self.table.spark.read, folders)
 
@@ -142,38 +137,50 @@ class Snapshot:
         mark = Mark("upstream_version", self.version)
         return self.read_appended(target.counters.get(mark.source, 0)), mark
 
+    def stream_appends(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """Stream the rows of the first write and of every append; rewrites are skipped."""
+        reader = self.table.spark.readStream
+        if max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        return self._scan(reader, [f"_version=*/{_APPEND}"])
+
     def overwrite(self, rows: DataFrame, mark: Mark | None = None, **counters: int) -> Snapshot:
-        """Replace all rows. ``counters`` are stored with this version and carried to later ones."""
+        """Replace all rows."""
         return self._write(rows, _REWRITE, [], mark, counters)
 
-    def append(self, rows: DataFrame, mark: Mark | None = None, **counters: int) -> Snapshot:
-        """Add rows. They may bring new columns and wider types, which older rows then take on."""
-        schema = storable(rows.schema)
-        if set(widened(self.schema, schema)) != set(schema):
-            raise ValueError(
-                f"Cannot append {schema.simpleString()} to {self.schema.simpleString()}."
-            )
-        return self._write(rows, _APPEND, self.folders, mark, counters)
+    def append(
+        self,
+        rows: DataFrame,
+        mark: Mark | None = None,
+        tally: Observation | None = None,
+        **counters: int,
+    ) -> Snapshot:
+        """Add rows. They may bring new columns and wider types, which older rows then take on.
+
+        The counts that ``tally`` observes during the write are added to the counters of their name.
+        """
+        return self._write(rows, _APPEND, self.folders, mark, counters, tally)
 
     def replace_partitions(
         self, rows: DataFrame, values: Collection[int | None], mark: Mark | None = None
     ) -> Snapshot:
-        """Replace the partitions with these values by ``rows``; the others keep their files."""
+        """Drop the partitions with these values and add ``rows``; the others keep their files."""
         replaced = {catalog.partition_folder(self.table.partition_by, value) for value in values}
         kept = [folder for folder in self.folders if folder.rpartition("/")[2] not in replaced]
         return self._write(rows, _REWRITE, kept, mark, {})
 
-    def advance(self, mark: Mark | None) -> Snapshot:
-        """Record that ``mark`` was applied and changed no row."""
-        if mark is None or self.has_applied(mark):
-            return self
-        return self._publish(_draft(), self.schema, self.folders, dict([mark]))
-
     def compact(self, file_bytes: int = 256 * 1024 * 1024) -> Snapshot:
         """Rewrite the same rows into files of about ``file_bytes``, without a shuffle."""
+        if not self.folders:
+            return self
         size = sum(self.table.folder.size(folder) for folder in self.folders)
         return self.overwrite(self.read().coalesce(max(1, math.ceil(size / file_bytes))))
 
+    def note(self, mark: Mark | None = None) -> Snapshot:
+        """Add a version with the same rows, to record that ``mark`` changed none."""
+        with self.table.folder.draft() as draft:
+            return self._publish(draft, mark)
+
     def register(self) -> None:
         """Point the table's SQL name, if it has one, at this version."""
         table = self.table
@@ -184,15 +191,18 @@ class Snapshot:
             files = catalog.register_files(table.spark, table.name, table.path, schema, layout)
             catalog.show_folders(table.spark, table.name, files, self.schema.names, self.folders)
 
-    def _scan(self, reader, folders: Collection[str]) -> DataFrame:
+    def _scan(
+        self, reader: DataFrameReader | DataStreamReader, folders: Collection[str]
+    ) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"No table has been written at {self.table.path}.")
         if not folders:
-            return no_rows(self.table.spark, self.schema)
+            # The limit tells the optimizer that there are no rows.
+            return self.table.spark.createDataFrame([], self.schema).limit(0)
         reader = reader.schema(StructType([*self.schema, *_LAYOUT]))
         paths = [f"{literal_path(self.table.path)}/{folder}" for folder in folders]
         rows = reader.option("basePath", self.table.path).parquet(*paths)
-        return rows.select(*map(quoted, self.schema.names))
+        return rows.selectExpr(*map(quoted, self.schema.names))
 
     def _write(
         self,
@@ -201,30 +211,42 @@ class Snapshot:
         kept: Collection[str],
         mark: Mark | None,
         counters: Mapping[str, int],
+        tally: Observation | None = None,
     ) -> Snapshot:
         if self.has_applied(mark):
             return self
-        table, draft = self.table, _draft()
-        data = f"_write={kind if self.exists else _APPEND}"
-        rows.write.parquet(f"{table.path}/{draft}/{data}", partitionBy=table.partition_by)
-        written = [data]
-        if table.partition_by:
-            children = table.folder.children(f"{draft}/{data}")
-            written = [f"{data}/{name}" for name in children if "=" in name]
-        folders = [*kept, *(f"_version={self.version + 1}/{name}" for name in written)]
-        counters = {**counters, **dict([mark] if mark else [])}
-        return self._publish(draft, storable(rows.schema), folders, counters)
-
-    def _publish(
-        self, draft: str, schema: StructType, folders: Collection[str], counters: Mapping[str, int]
-    ) -> Snapshot:
-        counters = {**self.counters, **counters}
-        contents = {"schema": schema.jsonValue(), "folders": list(folders), "counters": counters}
+        table, schema = self.table, storable(rows.schema)
+        if kept and set(widened(self.schema, schema)) != set(schema):
+            raise ValueError(f"Cannot add {schema.simpleString()} to {self.schema.simpleString()}.")
+
+        data = kind if self.exists else _APPEND
+        with table.folder.draft() as draft:
+            rows.write.parquet(f"{table.path}/{draft}/{data}", partitionBy=table.partition_by)
+            written = [data]
+            if table.partition_by:
+                children = table.folder.children(f"{draft}/{data}")
+                written = [f"{data}/{name}" for name in children if "=" in name]
+            folders = (*kept, *(f"_version={self.version + 1}/{name}" for name in written))
+            counters = {**self.counters, **counters}
+            for name, count in (tally.get if tally else {}).items():
+                counters[name] = counters.get(name, 0) + count
+            changed = replace(self, schema=schema, folders=folders, counters=counters)
+            return changed._publish(draft, mark)
+
+    def _publish(self, draft: str, mark: Mark | None) -> Snapshot:
+        """Describe this snapshot in the draft folder, and rename that to the next version."""
+        counters = {**self.counters, **dict([mark] if mark else [])}
+        published = replace(self, version=self.version + 1, counters=counters)
+        contents = {
+            "schema": self.schema.jsonValue(),
+            "partition_by": self.table.partition_by,
+            "folders": self.folders,
+            "counters": counters,
+        }
         self.table.folder.write_text(f"{draft}/{_CONTENTS}", json.dumps(contents, indent=1))
-        if not self.table.folder.claim(draft, f"_version={self.version + 1}"):
+        if not self.table.folder.claim(draft, f"_version={published.version}"):
             raise ConcurrentWriteError(
-                f"Version {self.version + 1} of {self.table.path} is taken; run the job again."
+                f"Version {published.version} of {self.table.path} is taken; run the job again."
             )
-        published = Snapshot(self.table, self.version + 1, schema, tuple(folders), counters)
         published.register()
         return published

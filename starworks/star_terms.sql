@@ -51,6 +51,21 @@ customer_numbers AS (
     FROM customer_rows WHERE customer_id IS NOT NULL
     GROUP BY customer_id
 ),
+customer_days AS (
+    SELECT customer_id, first_name, last_name, email, changed_at::DATE AS effective_date
+    FROM raw_customers WHERE customer_id IS NOT NULL AND changed_at IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id, changed_at::DATE ORDER BY changed_at DESC, record_id DESC) = 1
+),
+customer_versions AS (
+    SELECT row_number() OVER (ORDER BY customer_id, effective_date) AS dim_customer_key, *,
+           lead(effective_date) OVER (PARTITION BY customer_id ORDER BY effective_date) AS end_date
+    FROM (
+        SELECT * FROM customer_days
+        QUALIFY [first_name, last_name, email] IS DISTINCT FROM lag([first_name, last_name, email])
+            OVER (PARTITION BY customer_id ORDER BY effective_date)
+    )
+),
 product_rows AS (
     SELECT *, {'name': product_name, 'category': category, 'brand': brand, 'price': price} AS tracked
     FROM raw_products
@@ -64,6 +79,14 @@ products AS (
     SELECT * FROM product_changes
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY changed_at DESC) = 1
 ),
+early_product_changes AS (
+    SELECT * FROM product_rows WHERE landed_at < TIMESTAMP '2024-01-01'
+    QUALIFY row_number() OVER (PARTITION BY product_id, changed_at ORDER BY record_id DESC) = 1
+),
+early_product_versions AS (
+    SELECT product_id, changed_at AS start_at FROM early_product_changes
+    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY product_id ORDER BY changed_at)
+),
 product_versions AS (
     SELECT *,
            changed_at AS start_at,

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from starworks.sources.tables import Mark, Table
+from starworks.sources.tables import Mark, Snapshot, Table
 
 
 def run_batches(
@@ -12,8 +12,8 @@ def run_batches(
     target: Table,
     apply: Callable[[DataFrame, Mark], object],
     output_mode: str = "append",
-) -> None:
-    """Call ``apply`` for every batch that is available, and return when all are done.
+) -> Snapshot:
+    """Call ``apply`` for every batch that is available, and return the target as they left it.
 
     Progress is kept inside the target's folder, so the two are moved and reset together. ``apply``
     must write the target last, with the mark that it is given: Spark repeats a batch that it did
@@ -41,3 +41,4 @@ def run_batches(
     finally:
         if query.isActive:
             query.stop()
+    return target.snapshot()

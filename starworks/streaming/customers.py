@@ -16,5 +16,4 @@ def maintain_dim_customers(bronze: DataFrame, dimension: Table, run_time: dateti
     def merge_batch(batch: DataFrame, mark: Mark) -> None:
         load_dim_customers(batch, dimension, run_time, mark)
 
-    run_batches(clean_customers(bronze), dimension, merge_batch)
-    return dimension.snapshot()
+    return run_batches(clean_customers(bronze), dimension, merge_batch)

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starworks.operators.conform import conform, widened
+from starworks.operators.conform import conform
 from starworks.operators.joins import stacked
-from starworks.schemas import INGEST_STAMPS
+from starworks.schemas import INGEST_STAMPS, widened
 from starworks.sources.files import MAX_FILES_PER_BATCH, read_by_schema, stream_paths
 from starworks.sources.folders import Folder
 from starworks.sources.tables import Mark, Snapshot, Table
@@ -50,7 +50,8 @@ def ingest_into(
     stamps = {"run_no": F.lit(run_no), "source_file": F.col("_metadata.file_path")}
 
     def append_files(batch: DataFrame, mark: Mark) -> None:
-        paths = [row.path for row in batch.collect()]
+        # A batch holds no data, only the names of at most max_files_per_batch files.
+        paths = sorted(row.path for row in batch.collect())
         frames = [frame.withColumns(stamps) for frame in read_by_schema(spark, paths)]
         target = bronze.snapshot()
         saved = target.schema
@@ -59,5 +60,4 @@ def ingest_into(
         if frames:
             target.append(stacked(conform(frame, saved) for frame in frames), mark, run_no=run_no)
 
-    run_batches(stream_paths(spark, folder, max_files_per_batch), bronze, append_files)
-    return bronze.snapshot()
+    return run_batches(stream_paths(spark, folder, max_files_per_batch), bronze, append_files)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starworks.functions.amounts import money_sum, unit_sum
 from starworks.functions.dates import day_of, parse_day, week_start
 from starworks.operators.joins import lookup, within_range
-from starworks.operators.merge import add_to_totals, apply_changes, find_changes, signed_rows
+from starworks.operators.ledger import plus_totals, post
 from starworks.plans.facts import upsert_lines
 from starworks.plans.silver import clean_orders
 from starworks.plans.star import DELIVERY_ORDER, LINE_KEY, dated, has_line_key, order_lines
@@ -18,7 +18,7 @@ from starworks.schemas import RESCUED
 from starworks.sources.tables import Mark, Snapshot, Table
 from starworks.streaming.batches import run_batches
 
-_LINE_COLUMNS = [*LINE_KEY, *DELIVERY_ORDER, "order_date", "year", "quantity", "total_amount"]
+_LINE_COLUMNS = [*LINE_KEY, *DELIVERY_ORDER, "order_date", "quantity", "total_amount"]
 
 
 def unseen_records(batch: DataFrame, target: Snapshot) -> DataFrame:
@@ -39,8 +39,7 @@ def maintain_silver_orders(bronze: DataFrame, silver: Table) -> Snapshot:
         target = silver.snapshot()
         target.append(unseen_records(batch, target), mark)
 
-    run_batches(clean_orders(bronze), silver, append_unseen)
-    return silver.snapshot()
+    return run_batches(clean_orders(bronze), silver, append_unseen)
 
 
 def maintain_flat_orders(
@@ -54,22 +53,22 @@ def maintain_flat_orders(
         lines = lookup(order_lines(batch), states, ["customer_id"])
         upsert_lines(flat.snapshot(), lookup(lines, labels, ["product_id"]), mark)
 
-    run_batches(clean_orders(bronze).select(*_LINE_COLUMNS, "customer_id"), flat, upsert_enriched)
-    return flat.snapshot()
+    orders = clean_orders(bronze).select(*_LINE_COLUMNS, "year", "customer_id")
+    return run_batches(orders, flat, upsert_enriched)
 
 
-def maintain_daily_revenue(bronze: DataFrame, lines: Table, totals: Table) -> Snapshot:
+def maintain_daily_revenue(bronze: DataFrame, ledger: Table, totals: Table) -> Snapshot:
     """Keep line count, units and revenue per order day in ``totals``.
 
-    ``lines`` remembers what each line has contributed, so that a correction can take it back.
+    ``ledger`` remembers what each line has contributed, so that a correction can take it back.
     """
 
     def update_totals(batch: DataFrame, mark: Mark) -> None:
-        counted = lines.snapshot()
-        changes = find_changes(counted, order_lines(batch), LINE_KEY, DELIVERY_ORDER)
+        posted = post(ledger.snapshot(), order_lines(batch), LINE_KEY, DELIVERY_ORDER, mark)
+        stored = totals.snapshot()
         sign = F.col("sign").cast("bigint")
         delta = (
-            dated(signed_rows(changes))
+            dated(posted.read_appended(stored.counters.get("ledger", 0)))
             .groupBy(F.col("day").alias("order_date"))
             .agg(
                 F.sum(sign).alias("line_count"),
@@ -77,11 +76,10 @@ def maintain_daily_revenue(bronze: DataFrame, lines: Table, totals: Table) -> Sn
                 money_sum(sign * F.col("total_amount")).alias("revenue"),
             )
         )
-        add_to_totals(totals.snapshot(), delta, ["order_date"], "line_count", mark)
-        apply_changes(counted, changes, LINE_KEY, mark)
+        rows = plus_totals(stored, delta, ["order_date"], "line_count")
+        stored.overwrite(rows, mark, ledger=posted.version)
 
-    run_batches(clean_orders(bronze).select(*_LINE_COLUMNS), lines, update_totals)
-    return totals.snapshot()
+    return run_batches(clean_orders(bronze).select(*_LINE_COLUMNS), totals, update_totals)
 
 
 def weekly_quality(bronze: DataFrame, late_after_days: int = 7) -> DataFrame:
@@ -104,5 +102,5 @@ def weekly_quality(bronze: DataFrame, late_after_days: int = 7) -> DataFrame:
 
 def monitor_deliveries(bronze: DataFrame, metrics: Table, late_after_days: int = 7) -> Snapshot:
     """Write the weekly quality figures after each batch. The stream's state is one row per week."""
-    run_batches(weekly_quality(bronze, late_after_days), metrics, metrics.overwrite, "complete")
-    return metrics.snapshot()
+    weeks = weekly_quality(bronze, late_after_days)
+    return run_batches(weeks, metrics, metrics.overwrite, "complete")

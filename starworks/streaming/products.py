@@ -1,7 +1,5 @@
 """The type 2 product dimension: silver appends, through expectations and a stage, into versions."""
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 
 from starworks.operators.expectations import Rules, expect_all_or_drop
@@ -16,22 +14,25 @@ def stage_products(
     stage: Table,
     rules: Rules = PRODUCT_RULES,
     max_files_per_batch: int | None = None,
-) -> dict[str, int]:
+) -> Snapshot:
     """Append newly appended silver rows that meet all rules to the stage table.
 
-    Rewrites of the silver table are skipped. Returns this run's number of violations per rule.
+    Rewrites of the silver table are skipped. Violations are counted in the same pass and stored
+    with the rows, so a restart neither loses nor repeats them; see :func:`violations`.
     """
-    stream = silver.stream_appends(max_files_per_batch)
+    stream = silver.snapshot().stream_appends(max_files_per_batch)
     stage.create(stream.schema)
-    violations = Counter(dict.fromkeys(rules, 0))
 
     def append_passing(batch: DataFrame, mark: Mark) -> None:
-        passing, observed = expect_all_or_drop(batch, rules)
-        stage.append(passing, mark)
-        violations.update(observed.get)
+        passing, broken = expect_all_or_drop(batch, rules)
+        stage.snapshot().append(passing, mark, tally=broken)
+
+    return run_batches(stream, stage, append_passing)
+
 
-    run_batches(stream, stage, append_passing)
-    return dict(violations)
+def violations(stage: Snapshot, rules: Rules = PRODUCT_RULES) -> dict[str, int]:
+    """Return how many rows have broken each rule since the stage table was created."""
+    return {name: stage.counters.get(name, 0) for name in rules}
 
 
 def apply_product_changes(
@@ -43,7 +44,8 @@ def apply_product_changes(
     versions would be wrong: a row that changed nothing, and so left no version, starts one as soon
     as a late change lands before it.
     """
-    dimension.create(product_versions(stage.read()).schema)
+    if not dimension.snapshot().exists:
+        dimension.create(product_versions(stage.read()).schema)
 
     def rebuild_touched(batch: DataFrame, mark: Mark) -> None:
         target = dimension.snapshot()
@@ -52,6 +54,5 @@ def apply_product_changes(
         untouched = lookup(target.read(), touched, ["product_id"], "left_anti")
         target.overwrite(untouched.unionByName(rebuilt), mark)
 
-    changed_ids = stage.stream_appends(max_files_per_batch).select("product_id")
-    run_batches(changed_ids, dimension, rebuild_touched)
-    return dimension.snapshot()
+    changed_ids = stage.snapshot().stream_appends(max_files_per_batch).select("product_id")
+    return run_batches(changed_ids, dimension, rebuild_touched)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starworks.operators.joins import lookup, stacked
-from starworks.sources.scratch import staged
 from starworks.sources.tables import Mark, Snapshot, Table
 from starworks.streaming.batches import run_batches
 from starworks.streaming.orders import unseen_records
@@ -60,9 +59,9 @@ class WaitingRoom:
         records = events.where("is_order").select(*_RECORD)
         if waiting.exists:
             records = records.unionByName(waiting.read())
-        decided = staged(self._decide(unseen_records(records, released), arrivals))
-        released.append(decided.where(F.col("status").isNotNull()), mark)
-        waiting.overwrite(decided.where(F.col("status").isNull()).select(*_RECORD), mark)
+        decided = self._decide(records, arrivals)
+        released.append(unseen_records(decided.where(F.isnotnull("status")), released), mark)
+        waiting.overwrite(decided.where(F.isnull("status")).select(*_RECORD).distinct(), mark)
 
     def _note_arrivals(self, customers: DataFrame, mark: Mark) -> DataFrame:
         known = self._arrivals.snapshot()
