@@ -1,6 +1,6 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,5 +40,7 @@ def month_number(day: Column | str) -> Column:
 
 
 def wall_time(moment: datetime) -> Column:
-    """Return a literal time without a zone."""
-    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    """Return a literal time without a zone; a time that has one is given in UTC."""
+    if moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -53,9 +53,9 @@ class Outage(Exception):
 
 def frame(spark, columns, rows):
     """Build a frame from tuples and a list of columns such as 'id long, name string'."""
-    schema = to_arrow_schema(StructType.fromDDL(columns))
+    schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def feed(entity, *records):
@@ -66,7 +66,7 @@ def feed(entity, *records):
 
 def bronze(spark, entity, *records):
     """Build a frame of raw rows."""
-    return spark.createDataFrame(feed(entity, *records))
+    return spark.createDataFrame(feed(entity, *records), ENTITIES[entity])
 
 
 def silver(spark, entity, *records):
