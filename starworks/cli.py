@@ -3,12 +3,12 @@
 import argparse
 from collections.abc import Sequence
 from datetime import UTC, datetime
-
-from pyspark.sql import DataFrame
+from typing import get_args
 
 from starworks.plans.warehouse import Warehouse
 from starworks.schemas import ENTITIES
 from starworks.session import build_session
+from starworks.streaming.ingest import Drift
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -21,7 +21,15 @@ def _parser() -> argparse.ArgumentParser:
         default=datetime.now(UTC),
         help="time for audit columns and the load log (default: now, in UTC)",
     )
-    parser.add_argument("--rows", type=int, default=100, help="how many result rows to print")
+    parser.add_argument(
+        "--drift",
+        choices=get_args(Drift),
+        default="rescue",
+        help="what to do with files that differ from the saved schema (default: rescue)",
+    )
+    parser.add_argument(
+        "--infer-schemas", action="store_true", help="take each feed's schema from its first files"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     load = commands.add_parser("load", help="take new files through all layers and validate")
@@ -29,38 +37,39 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("entity", choices=ENTITIES)
     for command in (load, ingest):
         command.add_argument("source", help="folder with one subfolder of Parquet files per entity")
-        command.add_argument("--evolve", action="store_true", help="let new columns widen bronze")
 
     rebuild = commands.add_parser("rebuild-silver", help="replace a silver table as a whole")
     rebuild.add_argument("entity", choices=ENTITIES)
     backfill = commands.add_parser("backfill", help="reload one year of the fact")
     backfill.add_argument("year", type=int)
     commands.add_parser("compact", help="rewrite small files into large ones")
+    unused = commands.add_parser("unused", help="list the folders that are safe to delete")
+    unused.add_argument("--keep-loads", type=int, default=2, help="loads that must stay readable")
     sql = commands.add_parser("sql", help="run a statement over the named tables")
     sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=100, help="how many result rows to print")
     return parser
 
 
-def _run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command and print its result, if it has one."""
+    options = _parser().parse_args(arguments)
+    schemas = {} if options.infer_schemas else ENTITIES
+    spark = build_session()
+    warehouse = Warehouse(spark, options.warehouse, options.prefix, schemas, options.drift)
     match options.command:
         case "load":
-            return warehouse.load(options.source, options.run_time, options.evolve)
-        case "backfill":
-            return warehouse.backfill(options.year, options.run_time)
-        case "sql":
-            return warehouse.spark.sql(options.statement)
+            warehouse.load(options.source, options.run_time).show(truncate=False)
         case "ingest":
-            warehouse.ingest(options.entity, options.source, options.evolve)
+            warehouse.ingest(options.entity, options.source)
         case "rebuild-silver":
             warehouse.rebuild_silver(options.entity)
+        case "backfill":
+            warehouse.backfill(options.year, options.run_time).show(truncate=False)
         case "compact":
             warehouse.compact()
-    return None
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print its result, if it has one."""
-    options = _parser().parse_args(arguments)
-    result = _run(Warehouse(build_session(), options.warehouse, options.prefix), options)
-    if result is not None:
-        result.show(options.rows, truncate=False)
+        case "unused":
+            for folder in warehouse.unused_folders(options.keep_loads):
+                print(folder)
+        case "sql":
+            spark.sql(options.statement).show(options.rows, truncate=False)

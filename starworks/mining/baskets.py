@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from starworks.operators.itemsets import frequent_pairs, frequent_sets, item_counts
 from starworks.operators.joins import lookup
 from starworks.plans.star import LINE_KEY, has_line_key
-from starworks.sources.scratch import checkpointed
+from starworks.sources.scratch import materialized
 
 
 def _baskets(orders: DataFrame) -> tuple[DataFrame, int]:
     """Return the distinct products of each order, and the number of such orders."""
     items = orders.where(has_line_key()).select(*LINE_KEY).toDF("basket", "item")
-    items = checkpointed(items.distinct())
+    items = materialized(items.distinct())
     return items, items.select("basket").distinct().count()
 
 

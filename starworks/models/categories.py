@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starworks.functions.text import comparable
 from starworks.operators.joins import lookup
-from starworks.sources.scratch import checkpointed
+from starworks.sources.scratch import materialized
 
 _WORD = r"[\p{L}\p{M}]+"
 
@@ -23,7 +23,7 @@ def predict_categories(products: DataFrame, is_held_out: Column) -> DataFrame:
     role = F.when(label.isNull(), "unlabelled").when(is_held_out, "test").otherwise("train")
     words = F.regexp_extract_all(F.lower("product_name"), F.lit(_WORD), 0)
     brand = F.concat(F.lit("brand "), comparable("brand"))
-    described = checkpointed(
+    described = materialized(
         products.withColumn("label", comparable("category")).select(
             "product_id",
             "label",

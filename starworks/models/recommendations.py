@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starworks.operators.joins import lookup, stacked
 from starworks.operators.ordering import rank_within, top_ranked
 from starworks.plans.star import dated, with_customer
-from starworks.sources.scratch import checkpointed
+from starworks.sources.scratch import materialized
 
 # The list of all products, which serves the groups that a customer has never bought from.
 _EVERYTHING = -1
@@ -28,9 +28,9 @@ _PLACES_PER_PAGE = 1000
 def recommend(
     lines: DataFrame, cutoff: date, offers: int = 10, groups: int = 24, passes: int = 3
 ) -> DataFrame:
-    """Rank, for each buyer before ``cutoff``, the best products that they had not bought by then."""
+    """Rank, for each buyer before ``cutoff``, the best products that were still new to them."""
     history = with_customer(dated(lines)).where(F.col("day") < cutoff)
-    history = checkpointed(history.select("customer_id", "product_id").distinct())
+    history = materialized(history.select("customer_id", "product_id").distinct())
     products = _taste_groups(history, groups, passes)
 
     listed = products.withColumn("group", F.explode(F.array("group", F.lit(_EVERYTHING))))
@@ -83,7 +83,7 @@ def _regroup(
         own = F.lit(0) if keeps_own_vote else F.col("group").eqNullSafe(group).cast("int")
         return F.sum((F.col("bought_in")[group] - own) / F.col("bought"))
 
-    polled = checkpointed(
+    polled = materialized(
         lookup(purchases, tastes, ["customer_id"], "inner")
         .groupBy("product_id")
         .agg(F.count("*").alias("buyers"), F.array(*map(votes, range(groups))).alias("votes"))
@@ -110,6 +110,7 @@ def _regroup(
 
 def _places_to_score(history: DataFrame, products: DataFrame, offers: int) -> DataFrame:
     """List the places in each ranking that could hold one of a customer's offers."""
+    # One row per taste group, which is why it can be broadcast.
     shares = products.groupBy("group").agg(F.sum("buyers").alias("buyers"))
     shares = shares.select(
         "group", (F.col("buyers") / products.agg(F.sum("buyers")).scalar()).alias("share")
@@ -125,7 +126,8 @@ def _places_to_score(history: DataFrame, products: DataFrame, offers: int) -> Da
     taste = F.coalesce(F.col("bought") / F.col("share"), F.lit(0)) + _PRIOR_PURCHASES
     depth = F.col("bought") + offers
     # An account that bought most of the catalogue has its long lists spread over tasks in pages.
-    pages = bought.withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_PAGE))))
+    page_starts = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_PAGE))
+    pages = bought.withColumn("page", F.explode(page_starts))
     places = F.sequence("page", F.least(F.col("page") + _PLACES_PER_PAGE - 1, depth))
     return pages.repartition("customer_id", "page").select(
         "customer_id", "group", taste.alias("taste"), F.explode(places).alias("row_number")

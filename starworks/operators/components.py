@@ -46,5 +46,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Return whether every node that has a smaller neighbour has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, is_larger)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.max("is_larger").alias("leaf"))
+    degrees = ends.groupBy("node").agg(
+        F.count("*").alias("edges"), F.max("is_larger").alias("leaf")
+    )
     return degrees.where(F.col("leaf") & (F.col("edges") > 1)).isEmpty()

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 def latest(
@@ -11,11 +12,13 @@ def latest(
 ) -> DataFrame:
     """Keep each key's last row in ``order_by`` order, with any further ``aggregates`` of its rows.
 
-    The last ordering column must be filled and tell different rows apart; nulls in the others
-    sort first. This is an aggregation, so every task reduces a key to one row before the shuffle,
-    and columns that nobody uses afterwards are never read.
+    Nulls sort first; of rows that tie, any one survives. This is an aggregation, so every task
+    reduces a key to one row before the shuffle, and columns that nobody uses are never read.
     """
-    order = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
+    order = F.struct(*order_by)
+    if len(order_by) == 1 and isinstance(rows.schema[order_by[0]].dataType, IntegralType):
+        # Spark can aggregate by a plain number in a hash table, but has to sort for a struct.
+        order = F.coalesce(order_by[0], F.lit(-(2**63)))
     survivors = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
     extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return rows.groupBy(*keys).agg(*survivors, *extras)

@@ -26,28 +26,27 @@ def versions(
     values = F.struct(*tracked)
     is_change = ~values.eqNullSafe(F.col("previous"))
     in_day = Window.partitionBy(*keys, "_day").orderBy("start_at")
-    across_days = Window.partitionBy(*keys).orderBy("start_at")
-
     daily = (
         changes.withColumn("_day", day_of(time))
         .withColumnRenamed(time, "start_at")
         .withColumn("previous", F.lag(values).over(in_day))
         .where(is_change)
         .withColumn("end_at", F.lead("start_at").over(in_day))
-        .drop("_day")
     )
-    settled = F.col("previous").isNotNull() & F.col("end_at").isNotNull()
 
+    # Rows that found both neighbours stay with their day, where the second pass alters nothing.
+    is_settled = F.isnotnull("previous") & F.isnotnull("end_at")
+    across_days = Window.partitionBy(*keys, "_settled_day").orderBy("start_at")
     # A day's first row that repeats the day before starts nothing; its end is the next change.
     next_change = F.when(is_change, F.col("start_at")).otherwise(F.col("end_at"))
-    edges = (
-        daily.where(~settled)
+    return (
+        daily.withColumn("_settled_day", F.when(is_settled, F.col("_day")))
         .withColumn("previous", F.coalesce("previous", F.lag(values).over(across_days)))
         .where(next_change.isNotNull())
         .withColumn("end_at", F.coalesce("end_at", F.lead(next_change).over(across_days)))
         .where(is_change)
+        .drop("_day", "_settled_day")
     )
-    return daily.where(settled).unionByName(edges)
 
 
 def record_status(end: str = "end_at") -> Column:
@@ -90,7 +89,7 @@ def versions_from_dumps(
 
 
 def with_earlier_max(rows: DataFrame, key: str, time: str, value: str, name: str) -> DataFrame:
-    """Add ``name``, the greatest ``value`` among the key's rows with a strictly earlier ``time``."""
+    """Add ``name``, the greatest ``value`` of the key's rows with a strictly earlier ``time``."""
 
     def earlier(*partition_by: str, order_by: str) -> Column:
         window = Window.partitionBy(*partition_by).orderBy(order_by)

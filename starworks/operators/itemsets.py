@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starworks.operators.joins import lookup, stacked
 from starworks.operators.ordering import top_ranked
-from starworks.sources.scratch import checkpointed
+from starworks.sources.scratch import materialized
 
 _BLOCK_ITEMS = 64
 _MAX_SET_ASIDE = 16
@@ -31,7 +31,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int) -> DataFrame:
     """
     items = lookup(items, item_counts(items, min_baskets), ["item"], "left_semi")
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    items = checkpointed(lookup(items, sizes.where(F.col("size") > _BLOCK_ITEMS), ["basket"]))
+    items = materialized(lookup(items, sizes.where(F.col("size") > _BLOCK_ITEMS), ["basket"]))
     in_large = items.where(F.col("size").isNotNull())
     largest_first = [F.desc("size"), F.desc("basket")]
     places = min(min_baskets - 1, _MAX_SET_ASIDE)
@@ -78,17 +78,17 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
 
     Sets grow by one item per pass, and only along frequent pairs within the same basket.
     """
-    pairs = checkpointed(frequent_pairs(items, min_baskets))
-    links = checkpointed(_pairs_by_basket(items, pairs, min_baskets))
+    pairs = materialized(frequent_pairs(items, min_baskets))
+    links = materialized(_pairs_by_basket(items, pairs, min_baskets))
     levels = [pairs.select(F.array("item_a", "item_b"), "together").toDF("items", "baskets")]
     holders = links.select("basket", F.array("item_a", "item_b").alias("items"))
     while not levels[-1].isEmpty():
         ends = holders.withColumn("item_a", F.element_at("items", -1))
         grown = lookup(ends, links, ["basket", "item_a"], "inner")
         grown = grown.select("basket", F.array_append("items", F.col("item_b")).alias("items"))
-        grown = checkpointed(grown)
+        grown = materialized(grown)
         counts = grown.groupBy("items").agg(F.count("*").alias("baskets"))
-        levels.append(checkpointed(counts.where(F.col("baskets") >= min_baskets)))
+        levels.append(materialized(counts.where(F.col("baskets") >= min_baskets)))
         holders = lookup(grown, levels[-1], ["items"], "left_semi")
 
     sets = stacked(levels)

@@ -29,7 +29,7 @@ def post(
     if not ledger.exists:
         return ledger.append(batch.withColumn("sign", F.lit(1)), mark)
     with staged(batch) as rows:
-        counted = latest(stored_matches(ledger.read(), rows, keys), keys, order_by)
+        counted = latest(stored_matches(ledger.read(), rows, keys, order_by), keys, order_by)
         added = F.struct(*rows.columns, F.lit(1).alias("sign"))
         taken_back = F.struct("previous.*", F.lit(-1).alias("sign"))
         entries = F.when(F.isnull("previous"), F.array(added)).otherwise(F.array(added, taken_back))

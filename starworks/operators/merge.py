@@ -61,13 +61,18 @@ def merge_rows(
     return pairs.withColumn("action", action).select(*keys, *values, "action")
 
 
-def stored_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the stored rows whose key is in the batch.
+def stored_matches(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """Keep the stored rows whose key is in the batch, and add whether each ``is_replaced``.
 
     The batch should be staged. If it is small enough to broadcast, the stored rows are then only
     scanned, never shuffled.
     """
-    return within_range(stored, batch, keys[0]).join(batch, list(keys), "left_semi")
+    order = F.struct(F.lit(0), *order_by)
+    offers = batch.select(*keys, order.alias("_offered"))
+    pairs = within_range(stored, batch, keys[0]).join(offers, list(keys))
+    return pairs.withColumn("is_replaced", order <= F.col("_offered")).drop("_offered")
 
 
 def later_rows(
@@ -90,6 +95,8 @@ def upsert(
 ) -> Snapshot:
     """Create a stored table from the batch, or merge the batch into it, as one new version.
 
+    A first join, of keys and ordering columns alone, finds the keys on both sides. Those are few
+    where most of a batch is new, so whole rows usually reach the write without being shuffled.
     Pass ``known_unique`` to skip the check of the keys if the batch was just deduplicated.
     """
     if target.has_applied(mark):
@@ -99,42 +106,29 @@ def upsert(
     if not target.exists:
         return target.overwrite(batch, mark)
     with staged(batch) as rows:
-        return upsert_staged(target, rows, keys, order_by, mark)
+        if rows.isEmpty():
+            return target.note(mark) if mark else target
+        unused = set(target.schema.names) - {*keys, target.table.partition_by}
+        with staged(stored_matches(target.read(), rows, keys, order_by).drop(*unused)) as matches:
+            return write_merged(target, rows, matches, keys, mark)
 
 
-def upsert_staged(
+def write_merged(
     target: Snapshot,
     batch: DataFrame,
+    matches: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[str] = (),
     mark: Mark | None = None,
 ) -> Snapshot:
-    """Merge a staged batch into an existing table, rewriting only partitions that lose a row.
-
-    A first join, of keys and ordering columns alone, finds the keys on both sides. Those are few
-    where most of a batch is new, so whole rows usually reach the write without being shuffled.
-    """
-    if batch.isEmpty():
-        return target.note(mark) if mark else target
-    stored, keys, column = target.read(), list(keys), target.table.partition_by
-    order = F.struct(F.lit(0), *order_by)
-    offers = batch.select(*keys, order.alias("_offered"))
-    verdicts = (
-        within_range(stored, batch, keys[0])
-        .join(offers, keys)
-        .select(
-            *keys,
-            (F.col(column) if column else F.lit(0)).alias("_partition"),
-            (order <= F.col("_offered")).alias("_is_replaced"),
-        )
-    )
-    with staged(verdicts) as matches:
-        replaced = matches.where("_is_replaced")
-        touched = [value for (value,) in replaced.select("_partition").distinct().collect()]
-        accepted = batch.join(matches.where("NOT _is_replaced"), keys, "left_anti")
-        survivors = stored.join(replaced, keys, "left_anti").select(*stored.columns)
-        if column is None:
-            return target.overwrite(survivors.unionByName(accepted), mark)
-        is_touched = F.col(column).isin(touched) | (F.isnull(column) & F.lit(None in touched))
-        merged = survivors.where(is_touched).unionByName(accepted)
-        return target.replace_partitions(merged, touched, mark)
+    """Write a batch given its :func:`stored_matches`, rewriting only partitions that lose a row."""
+    stored, column = target.read(), target.table.partition_by
+    replaced = matches.where("is_replaced")
+    accepted = batch.join(matches.where("NOT is_replaced"), list(keys), "left_anti")
+    survivors = stored.join(replaced, list(keys), "left_anti").select(*stored.columns)
+    if column is None:
+        return target.overwrite(survivors.unionByName(accepted), mark)
+
+    touched = [value for (value,) in replaced.select(column).distinct().collect()]
+    is_touched = F.col(column).isin(touched) | (F.isnull(column) & F.lit(None in touched))
+    merged = survivors.where(is_touched).unionByName(accepted)
+    return target.replace_partitions(merged, touched, mark)

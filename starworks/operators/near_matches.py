@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starworks.operators.joins import lookup, stacked
-from starworks.sources.scratch import checkpointed
+from starworks.sources.scratch import materialized
 
 _BLOCK_ROWS = 1000
 
@@ -18,7 +18,7 @@ def near_pairs(rows: DataFrame, id_column: str, text: str, within: Sequence[str]
     pairs of a very common text are produced by many tasks. No column may be null.
     """
     entry = F.struct(F.struct(*within).alias("scope"), F.col(text).alias("text"))
-    members = checkpointed(rows.select(F.col(id_column).alias("id"), entry.alias("entry")))
+    members = materialized(rows.select(F.col(id_column).alias("id"), entry.alias("entry")))
     entries = members.groupBy("entry").agg(F.count("*").alias("rows"))
 
     repeated = entries.where(F.col("rows") > 1)
@@ -61,7 +61,7 @@ def _one_edit_apart(entries: DataFrame) -> DataFrame:
     variants = variants.withColumn("variant", F.xxhash64("entry.scope", shortened))
 
     shared = variants.groupBy("variant").count().where(F.col("count") > 1).select("variant")
-    variants = checkpointed(variants.join(shared, "variant", "left_semi"))
+    variants = materialized(variants.join(shared, "variant", "left_semi"))
     probes = variants.where(gap > 0).withColumn("gap", F.explode(F.array(gap, F.lit(0))))
     met = probes.join(variants.withColumnRenamed("entry", "other"), ["variant", "gap"])
     is_match = (

@@ -11,7 +11,7 @@ from starworks.functions.amounts import MONEY, extended_amount
 from starworks.functions.dates import day_of, first_midnight, parse_day
 from starworks.operators.history import current
 from starworks.operators.joins import as_of, lookup
-from starworks.operators.merge import later_rows, stored_matches, upsert, upsert_staged
+from starworks.operators.merge import later_rows, stored_matches, upsert, write_merged
 from starworks.plans.star import (
     CUSTOMER_KEY,
     DELIVERY_ORDER,
@@ -131,11 +131,13 @@ def merge_and_publish(lines: DataFrame, fact: Table, change_log: Table, delivery
     target = fact.create(lines.schema)
     if target.has_applied(mark):
         return target
-    with staged(lines) as batch:
-        matches = stored_matches(target.read(), batch, LINE_KEY)
+    with (
+        staged(lines) as batch,
+        staged(stored_matches(target.read(), batch, LINE_KEY, DELIVERY_ORDER)) as matches,
+    ):
         effects = _effects(later_rows(matches, batch, LINE_KEY, DELIVERY_ORDER))
         change_log.append(effects.withColumn("delivery", F.lit(delivery)), mark)
-        return upsert_staged(target, batch, LINE_KEY, DELIVERY_ORDER, mark)
+        return write_merged(target, batch, matches, LINE_KEY, mark)
 
 
 def _effects(changes: DataFrame) -> DataFrame:

@@ -9,14 +9,23 @@ from starworks.functions.text import email_domain, full_name
 from starworks.schemas import INGEST_STAMPS, RESCUED
 from starworks.sources.tables import Snapshot, Table
 
+_FROM_FILE_TIME = {
+    "record_id": "unix_micros(source_time)",
+    "changed_at": "timestampadd(MICROSECOND, unix_micros(source_time), TIMESTAMP_NTZ '1970-01-01')",
+}
+
 
-def _business_columns(bronze: DataFrame) -> DataFrame:
-    return bronze.drop(RESCUED, *INGEST_STAMPS.names)
+def _business_columns(bronze: DataFrame, *sequence: str) -> DataFrame:
+    """Drop what ingest added. ``sequence`` columns that the feed lacks follow its files' times."""
+    for name in sequence:
+        if name not in bronze.columns:
+            bronze = bronze.withColumn(name, F.expr(_FROM_FILE_TIME[name]))
+    return bronze.drop(RESCUED, *INGEST_STAMPS)
 
 
 def clean_orders(bronze: DataFrame) -> DataFrame:
     """Turn ``order_date`` into midnight of that day, or null if unreadable, and add ``year``."""
-    dated = _business_columns(bronze).withColumn("order_date", parse_day("order_date"))
+    dated = _business_columns(bronze, "record_id").withColumn("order_date", parse_day("order_date"))
     return dated.withColumns(
         {"order_date": F.col("order_date").cast("timestamp_ntz"), "year": F.year("order_date")}
     )
@@ -25,12 +34,14 @@ def clean_orders(bronze: DataFrame) -> DataFrame:
 def clean_customers(bronze: DataFrame) -> DataFrame:
     """Add the email's domain as ``domains``, and replace both names by ``full_name``."""
     derived = {"domains": email_domain("email"), "full_name": full_name("first_name", "last_name")}
-    return _business_columns(bronze).withColumns(derived).drop("first_name", "last_name")
+    changes = _business_columns(bronze, "record_id", "changed_at")
+    return changes.withColumns(derived).drop("first_name", "last_name")
 
 
 def clean_products(bronze: DataFrame) -> DataFrame:
     """Add ``discounted_price``."""
-    return _business_columns(bronze).withColumn("discounted_price", discounted_price())
+    changes = _business_columns(bronze, "record_id", "changed_at")
+    return changes.withColumn("discounted_price", discounted_price())
 
 
 def clean_regions(bronze: DataFrame) -> DataFrame:

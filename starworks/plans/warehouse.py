@@ -1,10 +1,12 @@
 """The whole warehouse, and the load that takes new files through bronze, silver and gold."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starworks.functions.dates import wall_time
 from starworks.functions.rules import register_discount
@@ -17,7 +19,7 @@ from starworks.session import side_by_side
 from starworks.sources.catalog import ensure_namespace
 from starworks.sources.folders import Folder
 from starworks.sources.tables import Snapshot, Table
-from starworks.streaming.ingest import ingest_into
+from starworks.streaming.ingest import Drift, ingest_into
 from starworks.streaming.products import apply_product_changes, stage_products, violations
 
 
@@ -29,64 +31,80 @@ class GoldStar(NamedTuple):
     fact_orders: DataFrame
 
 
+_STAR = [f"gold.{name}" for name in GoldStar._fields]
+
+
 class Warehouse:
     """The tables under one folder. Opening it names them ``<prefix><layer>.<table>`` in SQL.
 
     Every step reads only what was added since it last ran, and stores how far it got together with
     its result. A load that failed at any point is therefore restarted by running it again.
+
+    ``schemas`` declares the feeds; that of an entity not named there is inferred from its first
+    files. ``drift`` says what ingest does with files that differ from it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, prefix: str = ""):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        prefix: str = "",
+        schemas: Mapping[str, StructType] = ENTITIES,
+        drift: Drift = "rescue",
+    ):
         self.spark = spark
         self.path = Folder(spark, path).path
         self.prefix = prefix
+        self.schemas = schemas
+        self.drift = drift
         register_discount(spark)
         for layer in ("bronze", "silver", "gold"):
             ensure_namespace(spark, f"{prefix}{layer}", f"{self.path}/_namespaces/{layer}")
 
-        self.bronze = {entity: self._open("bronze", entity) for entity in ENTITIES}
-        self.silver = {entity: self._open("silver", entity) for entity in ENTITIES}
-        self.dim_customers = self._open("gold", "dim_customers")
-        self.product_stage = self._open("gold", "product_stage")
-        self.dim_products = self._open("gold", "dim_products")
-        self.fact_orders = self._open("gold", "fact_orders", partition_by="year")
-        self.load_log = self._open("gold", "load_log")
-
-    def _open(self, layer: str, name: str, partition_by: str | None = None) -> Table:
-        path = f"{self.path}/{layer}/{name}"
-        table = Table(self.spark, path, f"{self.prefix}{layer}.{name}", partition_by)
+        self._tables: dict[str, Table] = {}
+        self.bronze = {entity: self._open(f"bronze.{entity}") for entity in ENTITIES}
+        self.silver = {entity: self._open(f"silver.{entity}") for entity in ENTITIES}
+        self.dim_customers = self._open("gold.dim_customers")
+        self.product_stage = self._open("gold.product_stage")
+        self.dim_products = self._open("gold.dim_products")
+        self.fact_orders = self._open("gold.fact_orders", partition_by="year")
+        self.load_log = self._open("gold.load_log")
+
+    def _open(self, name: str, partition_by: str | None = None) -> Table:
+        path = f"{self.path}/{name.replace('.', '/')}"
+        table = self._tables[name] = Table(self.spark, path, self.prefix + name, partition_by)
         table.snapshot().register()
         return table
 
-    def load(self, source_dir: str, run_time: datetime, evolve: bool = False) -> DataFrame:
+    def load(self, source_dir: str, run_time: datetime) -> DataFrame:
         """Run every layer on the files that are new in ``source_dir``, and return the report."""
 
         def customers() -> None:
-            self.refine("customers", source_dir, evolve)
+            self.refine("customers", source_dir)
             self.load_customers(run_time)
 
         def products() -> None:
-            self.refine("products", source_dir, evolve)
+            self.refine("products", source_dir)
             self.load_products()
 
         side_by_side(
             self.spark,
             products,
             customers,
-            lambda: self.refine("orders", source_dir, evolve),
-            lambda: self.refine("regions", source_dir, evolve),
+            lambda: self.refine("orders", source_dir),
+            lambda: self.refine("regions", source_dir),
         )
         self.load_orders()
-        return self.publish(run_time)
+        return self._publish(run_time, *self._tables)
 
-    def ingest(self, entity: str, source_dir: str, evolve: bool = False) -> Snapshot:
-        """Append the new files in ``source_dir/<entity>`` to bronze, under the declared schema."""
+    def ingest(self, entity: str, source_dir: str) -> Snapshot:
+        """Append the new files in ``source_dir/<entity>`` to bronze."""
         folder = f"{source_dir}/{entity}"
-        return ingest_into(self.bronze[entity], folder, schema=ENTITIES[entity], evolve=evolve)
+        return ingest_into(self.bronze[entity], folder, self.drift, self.schemas.get(entity))
 
-    def refine(self, entity: str, source_dir: str, evolve: bool = False) -> Snapshot:
+    def refine(self, entity: str, source_dir: str) -> Snapshot:
         """Take an entity's new files through bronze into silver."""
-        return extend_silver(entity, self.ingest(entity, source_dir, evolve), self.silver[entity])
+        return extend_silver(entity, self.ingest(entity, source_dir), self.silver[entity])
 
     def rebuild_silver(self, entity: str) -> Snapshot:
         """Replace a silver table as a whole, for example after a cleaning rule changed.
@@ -120,38 +138,50 @@ class Warehouse:
         """Reload one year of the fact from all silver orders, and return the report."""
         dimensions = self.dim_customers.read(), self.dim_products.read()
         backfill_year(fact_rows(self.silver["orders"].read(), *dimensions), self.fact_orders, year)
-        return self.publish(run_time)
+        return self._publish(run_time, *_STAR)
 
-    def publish(self, run_time: datetime) -> DataFrame:
-        """Validate the gold tables, log the result, and make their versions the current star."""
-        gold = {name: getattr(self, name).snapshot() for name in GoldStar._fields}
+    def _publish(self, run_time: datetime, *finished: str) -> DataFrame:
+        """Validate the gold tables, and log that with the versions of the ``finished`` tables."""
         broken = violations(self.product_stage.snapshot())
         per_rule = F.create_map(*(F.lit(part) for entry in broken.items() for part in entry))
-        report = validate_star(*(snapshot.read() for snapshot in gold.values())).select(
+        report = validate_star(*(self._tables[name].read() for name in _STAR)).select(
             wall_time(run_time).alias("run_time"),
             "*",
             per_rule.cast("map<string,bigint>").alias("product_violations"),
         )
-        versions = {name: snapshot.version for name, snapshot in gold.items()}
+        versions = {name: self._tables[name].snapshot().version for name in finished}
         log = self.load_log.snapshot().append(report, **versions)
         return log.read_appended(log.version - 1)
 
     def star(self, load_no: int | None = None) -> GoldStar:
         """Return the gold tables of the last or a given finished load, even while one is running.
 
-        Loads are numbered from 1.
+        Loads and backfills are numbered together, from 1.
         """
         log = self.load_log.snapshot(load_no)
         if not log.exists:
             raise FileNotFoundError(f"No load has finished at {self.path}.")
-        tables = {name: getattr(self, name).read(log.counters[name]) for name in GoldStar._fields}
-        return GoldStar(**tables)
+        return GoldStar(*(self._tables[name].read(log.counters[name]) for name in _STAR))
 
     def compact(self) -> None:
-        """Rewrite the tables that grow by a few files with each load into large files."""
+        """Rewrite the small files of the tables that each load appends to."""
         for table in (*self.bronze.values(), *self.silver.values(), self.product_stage):
             table.snapshot().compact()
 
+    def unused_folders(self, keep_loads: int = 2) -> list[str]:
+        """List the folders that neither the last ``keep_loads`` loads nor any later one needs.
+
+        Nothing is deleted: only the operator knows when the last reader has finished.
+        """
+        if keep_loads < 1:
+            raise ValueError("At least the last load must be kept.")
+        oldest = self.load_log.snapshot(max(0, self.load_log.snapshot().version - keep_loads + 1))
+        return [
+            folder
+            for name, version in oldest.counters.items()
+            for folder in self._tables[name].unused_folders(version)
+        ]
+
 
 def load_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str, run_time: datetime, prefix: str = ""

@@ -14,7 +14,7 @@ from starworks.plans.star import (
     has_line_key,
     usable_products,
 )
-from starworks.sources.scratch import checkpointed
+from starworks.sources.scratch import materialized
 
 
 def line_conflicts(bronze: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def line_conflicts(bronze: DataFrame) -> DataFrame:
 def sequence_faults(products: DataFrame) -> DataFrame:
     """List products with different changes at one time, or with changes that arrived too late."""
     columns = ["product_id", "record_id", "landed_at", "changed_at", *PRODUCT_VALUES]
-    records = checkpointed(usable_products(products).select(*columns).distinct())
+    records = materialized(usable_products(products).select(*columns).distinct())
     records = with_earlier_max(records, "product_id", "landed_at", "changed_at", "known_until")
     values = F.struct(*PRODUCT_VALUES)
     moments = records.groupBy("product_id", "changed_at").agg(
@@ -94,7 +94,7 @@ def amount_outliers(lines: DataFrame, factor: int = 10, min_lines: int = 5) -> D
     """List lines whose cents per unit are over ``factor`` times off their product's median."""
     priced = lines.where((F.col("quantity") > 0) & (F.col("total_amount") > 0))
     unit_cents = F.expr("bigint(total_amount * 100) div quantity").alias("unit_cents")
-    priced = checkpointed(priced.select(*LINE_KEY, unit_cents))
+    priced = materialized(priced.select(*LINE_KEY, unit_cents))
     medians = lower_median(priced, "product_id", "unit_cents")
     medians = medians.where(F.col("row_count") >= min_lines)
     cents, median = F.col("unit_cents"), F.col("median")

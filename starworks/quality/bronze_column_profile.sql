@@ -17,7 +17,8 @@ cells AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_customers) UNPIVOT (cell FOR column_name IN (*))
     UNION ALL
     SELECT 'products', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM (SELECT * REPLACE (price + 0.0 AS price) FROM raw_products))
+    FROM (SELECT COLUMNS(*)::VARCHAR
+          FROM (SELECT * REPLACE (price + 0.0 AS price) FROM raw_products))
         UNPIVOT (cell FOR column_name IN (*))
 ),
 counts AS (

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructType
 from starworks.functions.amounts import unit_sum
 from starworks.functions.text import quoted
 from starworks.operators.joins import stacked
+from starworks.operators.sketches import for_sketching
 from starworks.schemas import storable
 
 
@@ -93,10 +94,12 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.005) -> D
         )
         for name in columns
     ]
+    estimates = F.inline("frequent").alias("key_value", "row_estimate")
     return (
-        rows.agg(F.array(*sketches).alias("sketches"), F.count("*").alias("total_rows"))
+        for_sketching(rows)
+        .agg(F.array(*sketches).alias("sketches"), F.count("*").alias("total_rows"))
         .select(F.inline("sketches"), "total_rows")
-        .select("column_name", F.inline("frequent").alias("key_value", "row_estimate"), "total_rows")
+        .select("column_name", estimates, "total_rows")
         .where(F.col("key_value").isNotNull())
         .where(F.col("row_estimate") >= F.col("total_rows") * 0.9 * share)
     )

@@ -24,10 +24,11 @@ def _folders(spark: SparkSession) -> tuple[str, str]:
 def bronze_ingest(spark: SparkSession, data_dir: str, entity: str = "orders") -> DataFrame:
     """The bronze rows after two deliveries and an idle third run, each with its ``run_no``."""
     source_dir, bronze_dir = _folders(spark)
+    run = partial(ingest, spark, entity, source_dir, bronze_dir, drift="ignore")
     for delivery in deliveries(spark, data_dir):
         delivery.land(source_dir, entity)
-        ingest(spark, entity, source_dir, bronze_dir)
-    return ingest(spark, entity, source_dir, bronze_dir).read().drop("source_file")
+        run()
+    return run().read().drop("source_file", "source_time")
 
 
 def bronze_ingest_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def bronze_ingest_entities(spark: SparkSession, data_dir: str) -> DataFrame:
         for run_no, delivery in enumerate([*deliveries(spark, data_dir), None], start=1):
             if delivery:
                 delivery.land(source_dir, entity)
-            bronze = ingest(spark, entity, source_dir, bronze_dir)
+            bronze = ingest(spark, entity, source_dir, bronze_dir, drift="ignore")
             added = (F.col("run_no") == bronze.counters["run_no"]) & F.lit(bronze.version > version)
             counts.append(
                 bronze.read().agg(
@@ -64,8 +65,9 @@ def bronze_rescue_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.write.parquet(f"{source_dir}/orders/{exporter}")
 
     side_by_side(spark, partial(land, "wide"), partial(land, "text"))
-    bronze = ingest(spark, "orders", source_dir, bronze_dir, schema=ENTITIES["orders"])
-    return bronze.read().select(
+    ingest(spark, "orders", source_dir, bronze_dir, drift="rescue", schema=ENTITIES["orders"])
+    rerun = ingest(spark, "orders", source_dir, bronze_dir, drift="rescue")
+    return rerun.read().select(
         F.split_part("source_file", F.lit("/"), F.lit(-2)).alias("source"),
         *ENTITIES["orders"].names,
         F.array_join(F.sort_array(F.json_object_keys(RESCUED)), ",").alias("rescued_columns"),
@@ -77,7 +79,7 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     source_dir, bronze_dir = _folders(spark)
     for export in ("raw_orders", "raw_orders_wide"):
         read_export(spark, data_dir, export).write.parquet(f"{source_dir}/orders", mode="append")
-        bronze = ingest(spark, "orders", source_dir, bronze_dir, evolve=True)
+        bronze = ingest(spark, "orders", source_dir, bronze_dir, drift="evolve")
     return bronze.read().select(
         "record_id",
         "order_id",

@@ -11,13 +11,12 @@ from starworks.sources.feeds import read_export, read_feed
 
 
 def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type 1 customer dimension, created from the first delivery and merged with all rows."""
-    dimension = scratch_warehouse(spark).dim_customers
-    first, last = deliveries(spark, data_dir)
-    customers.load_dim_customers(first.silver("customers"), dimension, first.run_time)
-    everything = FeedStar(spark, data_dir).silver("customers")
-    customers.load_dim_customers(everything, dimension, last.run_time)
-    return dimension.read().drop(*CHANGE_ORDER)
+    """The type 1 customer dimension after two runs, each of which reads all silver customers."""
+    warehouse = scratch_warehouse(spark)
+    for delivery in deliveries(spark, data_dir):
+        silver = warehouse.silver["customers"].append(delivery.silver("customers"))
+        customers.load_dim_customers(silver.read(), warehouse.dim_customers, delivery.run_time)
+    return warehouse.dim_customers.read().drop(*CHANGE_ORDER)
 
 
 def dim_customers_merge_delta(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,12 +39,17 @@ def _dimensions(warehouse: Warehouse, *so_far: Delivery) -> list[DataFrame]:
 def gold_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed order fact, created from one delivery and merged with the next."""
     warehouse = scratch_warehouse(spark)
-    fact = warehouse.fact_orders
-    first, second = deliveries(spark, data_dir)
-    facts.load_fact(first.silver("orders"), *_dimensions(warehouse, first), fact)
-    facts.load_fact(second.silver("orders"), *_dimensions(warehouse, first, second), fact)
-    measures = ["quantity", "unit_price", "extended_amount", "total_amount"]
-    return fact.read().select(*LINE_KEY, *FOREIGN_KEYS, "order_date", "year", *measures)
+    so_far = []
+    for delivery in deliveries(spark, data_dir):
+        so_far.append(delivery)
+        side_by_side(
+            spark,
+            partial(_dimensions, warehouse, *so_far),
+            partial(warehouse.silver["orders"].append, delivery.silver("orders")),
+        )
+        warehouse.load_orders()
+    values = ["order_date", "year", "quantity", "unit_price", "extended_amount", "total_amount"]
+    return warehouse.fact_orders.read().select(*LINE_KEY, *FOREIGN_KEYS, *values)
 
 
 def fact_orders_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,9 +58,10 @@ def value_scores(habits: DataFrame, grades: int = 5) -> DataFrame:
     counts = habits.select(values.alias("merit", "value")).groupBy("merit", "value").count()
     # Every earlier merit has counted each customer once.
     worse = f"through - count - merit * {customers}L"
+    earned = F.expr(f"1 + {grades} * ({worse}) div {max(customers, 1)}")
     starts = (
         running_total(counts, ["merit", "value"], "count", "through")
-        .groupBy("merit", F.expr(f"1 + {grades} * ({worse}) div {max(customers, 1)}").alias("grade"))
+        .groupBy("merit", earned.alias("grade"))
         .agg(F.min("value").alias("value"))
         .collect()
     )

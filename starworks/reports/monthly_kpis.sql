@@ -4,7 +4,8 @@ WITH months AS (
            count(DISTINCT customer_id) AS buyers,
            count(DISTINCT customer_id) FILTER (order_month = first_month) AS new_buyers,
            coalesce(sum(total_amount), 0) AS revenue
-    FROM (SELECT *, min(order_month) OVER (PARTITION BY customer_id) AS first_month FROM dated_lines)
+    FROM (SELECT *, min(order_month) OVER (PARTITION BY customer_id) AS first_month
+          FROM dated_lines)
     GROUP BY order_month
 )
 SELECT m.*,

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 RESCUED = "_rescued_data"
@@ -23,9 +24,7 @@ _TIME = TimestampNTZType()
 _AMOUNT = DecimalType(12, 2)
 
 # What ingest adds to each bronze row: the run that took it in and the file that it came from.
-INGEST_STAMPS = StructType(
-    [StructField("run_no", IntegerType()), StructField("source_file", _TEXT)]
-)
+INGEST_STAMPS = {"run_no": IntegerType(), "source_file": _TEXT, "source_time": TimestampType()}
 
 # Types that Parquet files can be read as without being rewritten, from narrow to wide.
 _WIDENINGS = (
@@ -82,6 +81,11 @@ def storable(schema: StructType) -> StructType:
     return StructType([StructField(field.name, field.dataType) for field in schema]).toNullable()
 
 
+def bronze_schema(feed: StructType) -> StructType:
+    """Return a feed's columns followed by those that ingest adds."""
+    return widened(feed, _feed(**INGEST_STAMPS))
+
+
 def widened(saved: StructType, incoming: StructType) -> StructType:
     """Extend ``saved`` by the new columns and wider types of ``incoming``.
 

@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from starworks.schemas import widened
 from starworks.sources.folders import Folder, literal_path
 
 MAX_FILES_PER_BATCH = 10_000
@@ -44,6 +45,17 @@ def stream_paths(
     return listing.load(literal_path(folder)).select("path")
 
 
+def infer_schema(spark: SparkSession, folder: str) -> StructType | None:
+    """Return a schema that covers a folder's oldest batch of files, or None if it has no files.
+
+    Where types clash, the commonest layout decides.
+    """
+    listing = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
+    oldest = listing.orderBy("modificationTime", "path").select("path").take(MAX_FILES_PER_BATCH)
+    frames = read_by_schema(spark, [row.path for row in oldest])
+    return reduce(widened, (frame.schema for frame in frames)) if frames else None
+
+
 def read_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
     """Read one batch of Parquet files as few frames, each over files whose column types agree.
 

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,13 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+class Usage(NamedTuple):
+    """How much a folder holds."""
+
+    files: int
+    bytes: int
+
+
 class Folder:
     """A folder that may not exist yet. All names are relative to it."""
 
@@ -37,9 +45,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
 
-    def size(self, name: str = "") -> int:
-        """Return the bytes of all files below a folder."""
-        return self._files.getContentSummary(self._at(name)).getLength()
+    def usage(self, name: str = "") -> Usage:
+        """Return the number and the total size of the files below a folder."""
+        summary = self._files.getContentSummary(self._at(name))
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def read_text(self, name: str) -> str:
         """Return the content of a small text file."""
@@ -57,16 +66,26 @@ class Folder:
         footer = reader.readFooter(self._settings, self._at(name))
         return footer.getFileMetaData().getSchema().toString()
 
+    def _fresh_child(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._at(name))
+        return name
+
     @contextmanager
     def draft(self) -> Iterator[str]:
         """Make a child folder with a fresh name, and remove it again unless it was claimed."""
-        name = f"_draft-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._at(name))
+        name = self._fresh_child("_draft")
         try:
             yield name
         finally:
             self._files.delete(self._at(name), True)
 
+    def draft_until_exit(self) -> str:
+        """Make a child folder with a fresh name that is removed when the application ends."""
+        name = self._fresh_child("_interim")
+        self._files.deleteOnExit(self._at(name))
+        return name
+
     def claim(self, draft: str, name: str) -> bool:
         """Rename the child ``draft`` to ``name`` in one step; false if the name is taken."""
         if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):

@@ -37,16 +37,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows once into Parquet files that last as long as the ``with`` block.
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
+    # Without dictionaries the files are quicker to write and closer to their size in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    return rows.sparkSession.read.schema(storable(rows.schema)).parquet(literal_path(path))
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into Parquet files that last until the application ends.
 
-    Unlike with a checkpoint, joins with these rows are planned from their true size.
+    Unlike a checkpoint, the files are read by column, and joins are planned from their true size.
     """
-    spark = rows.sparkSession
-    shared = Folder(spark, _shared_folder(spark))
+    shared = Folder(rows.sparkSession, _shared_folder(rows.sparkSession))
+    return _through_parquet(rows, f"{shared.path}/{shared.draft_until_exit()}/rows")
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialized`, but only for a ``with`` block, so that streams pile nothing up."""
+    shared = Folder(rows.sparkSession, _shared_folder(rows.sparkSession))
     with shared.draft() as draft:
-        path = f"{shared.path}/{draft}/rows"
-        # Without dictionaries the files are quicker to write and close to their size in memory.
-        rows.write.option("parquet.enable.dictionary", False).parquet(path)
-        yield spark.read.schema(storable(rows.schema)).parquet(literal_path(path))
+        yield _through_parquet(rows, f"{shared.path}/{draft}/rows")

@@ -94,6 +94,12 @@ class Table:
         """Add rows to the newest version."""
         return self.snapshot().append(rows, mark)
 
+    def unused_folders(self, oldest_version: int) -> list[str]:
+        """Return the data folders that only versions before ``oldest_version`` read."""
+        earlier = {name for old in range(oldest_version) for name in self.snapshot(old).folders}
+        unused = earlier - set(self.snapshot(oldest_version).folders)
+        return sorted(f"{self.path}/{name}" for name in unused if self.folder.exists(name))
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -170,11 +176,18 @@ class Snapshot:
         return self._write(rows, _REWRITE, kept, mark, {})
 
     def compact(self, file_bytes: int = 256 * 1024 * 1024) -> Snapshot:
-        """Rewrite the same rows into files of about ``file_bytes``, without a shuffle."""
-        if not self.folders:
+        """Rewrite folders of small files into files of about ``file_bytes``, without a shuffle.
+
+        Folders whose files average a quarter of that or more are left as they are.
+        """
+        usages = {folder: self.table.folder.usage(folder) for folder in self.folders}
+        limit = file_bytes / 4
+        small = {name: usage for name, usage in usages.items() if usage.bytes < usage.files * limit}
+        files = math.ceil(sum(use.bytes for use in small.values()) / file_bytes)
+        if files >= sum(use.files for use in small.values()):
             return self
-        size = sum(self.table.folder.size(folder) for folder in self.folders)
-        return self.overwrite(self.read().coalesce(max(1, math.ceil(size / file_bytes))))
+        rows = self._scan(self.table.spark.read, small).coalesce(files)
+        return self._write(rows, _REWRITE, [name for name in usages if name not in small], None, {})
 
     def note(self, mark: Mark | None = None) -> Snapshot:
         """Add a version with the same rows, to record that ``mark`` changed none."""
@@ -221,7 +234,8 @@ class Snapshot:
 
         data = kind if self.exists else _APPEND
         with table.folder.draft() as draft:
-            rows.write.parquet(f"{table.path}/{draft}/{data}", partitionBy=table.partition_by)
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            writer.parquet(f"{table.path}/{draft}/{data}", partitionBy=table.partition_by)
             written = [data]
             if table.partition_by:
                 children = table.folder.children(f"{draft}/{data}")

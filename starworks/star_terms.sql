@@ -67,7 +67,8 @@ customer_versions AS (
     )
 ),
 product_rows AS (
-    SELECT *, {'name': product_name, 'category': category, 'brand': brand, 'price': price} AS tracked
+    SELECT *,
+           {'name': product_name, 'category': category, 'brand': brand, 'price': price} AS tracked
     FROM raw_products
     WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND changed_at IS NOT NULL
 ),

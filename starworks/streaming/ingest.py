@@ -1,12 +1,17 @@
 """The bronze layer: every row of every delivered file, exactly once.
 
-A Parquet stream with a fixed schema drops unknown columns and fails on a changed type. So the
-stream tracks which files are new, and each batch reads its files under the schemas they really
-have. The bronze table's schema is the saved schema; a wider one is stored in the same write as the
-rows that need it.
+The bronze table's schema is the saved schema. ``drift`` says what to do with files that differ:
+
+* 'rescue' moves whatever does not fit into the JSON column ``_rescued_data``.
+* 'evolve' first widens the saved schema by new columns and wider types, in the same write.
+* 'ignore' is for feeds of a fixed layout: unknown columns are not read, and a changed type fails.
+
+The last is how a Parquet stream behaves by itself. For the other two, the stream only tracks which
+files are new, and each batch reads its files under the schemas that they really have.
 """
 
 from functools import reduce
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,50 +19,82 @@ from pyspark.sql.types import StructType
 
 from starworks.operators.conform import conform
 from starworks.operators.joins import stacked
-from starworks.schemas import INGEST_STAMPS, widened
-from starworks.sources.files import MAX_FILES_PER_BATCH, read_by_schema, stream_paths
+from starworks.schemas import bronze_schema, widened
+from starworks.sources.files import (
+    MAX_FILES_PER_BATCH,
+    infer_schema,
+    read_by_schema,
+    stream_paths,
+    stream_rows,
+)
 from starworks.sources.folders import Folder
 from starworks.sources.tables import Mark, Snapshot, Table
 from starworks.streaming.batches import run_batches
 
+Drift = Literal["rescue", "evolve", "ignore"]
+
 
 def ingest(
-    spark: SparkSession, entity: str, source_dir: str, bronze_dir: str, **options
+    spark: SparkSession,
+    entity: str,
+    source_dir: str,
+    bronze_dir: str,
+    drift: Drift = "rescue",
+    schema: StructType | None = None,
 ) -> Snapshot:
     """Ingest ``source_dir/<entity>`` into ``bronze_dir/<entity>``; see :func:`ingest_into`."""
-    return ingest_into(Table(spark, f"{bronze_dir}/{entity}"), f"{source_dir}/{entity}", **options)
+    bronze = Table(spark, f"{bronze_dir}/{entity}")
+    return ingest_into(bronze, f"{source_dir}/{entity}", drift, schema)
 
 
 def ingest_into(
     bronze: Table,
     folder: str,
-    *,
+    drift: Drift = "rescue",
     schema: StructType | None = None,
-    evolve: bool = False,
     max_files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> Snapshot:
     """Append the Parquet files in ``folder`` that no earlier run took, and return the table.
 
-    The first run saves ``schema``, or infers one from its first batch. Later, whatever does not fit
-    goes to ``_rescued_data``; with ``evolve``, new columns and wider types widen the schema first.
-    Rows are stamped with ``source_file`` and with ``run_no``, which counts runs that found files.
+    The first run saves ``schema``, or infers one from the oldest files. Rows are stamped with their
+    file's path and time, and with ``run_no``, which counts the runs that found files.
     """
-    spark = bronze.spark
-    start = bronze.snapshot() if schema is None else bronze.create(widened(schema, INGEST_STAMPS))
-    if not Folder(spark, folder).exists():
+    if drift not in get_args(Drift):
+        raise ValueError(f"drift must be one of {get_args(Drift)}, not {drift!r}.")
+    spark, start = bronze.spark, bronze.snapshot()
+    is_delivered = Folder(spark, folder).exists()
+    if not start.exists and schema is None and is_delivered:
+        schema = infer_schema(spark, folder)
+    if schema is not None:
+        start = bronze.create(bronze_schema(schema))
+    if not (start.exists and is_delivered):
         return start
     run_no = start.counters.get("run_no", 0) + 1
-    stamps = {"run_no": F.lit(run_no), "source_file": F.col("_metadata.file_path")}
+
+    def append_rows(batch: DataFrame, mark: Mark) -> None:
+        bronze.snapshot().append(batch, mark, run_no=run_no)
 
     def append_files(batch: DataFrame, mark: Mark) -> None:
-        # A batch holds no data, only the names of at most max_files_per_batch files.
+        # This batch holds no data, only the names of at most max_files_per_batch files.
         paths = sorted(row.path for row in batch.collect())
-        frames = [frame.withColumns(stamps) for frame in read_by_schema(spark, paths)]
-        target = bronze.snapshot()
-        saved = target.schema
-        if evolve or not target.exists:
+        frames = [_stamped(frame, run_no) for frame in read_by_schema(spark, paths)]
+        saved = bronze.snapshot().schema
+        if drift == "evolve":
             saved = reduce(widened, (frame.schema for frame in frames), saved)
         if frames:
-            target.append(stacked(conform(frame, saved) for frame in frames), mark, run_no=run_no)
+            append_rows(stacked(conform(frame, saved) for frame in frames), mark)
 
+    if drift == "ignore":
+        rows = stream_rows(spark, folder, start.schema, max_files_per_batch)
+        return run_batches(_stamped(rows, run_no), bronze, append_rows)
     return run_batches(stream_paths(spark, folder, max_files_per_batch), bronze, append_files)
+
+
+def _stamped(rows: DataFrame, run_no: int) -> DataFrame:
+    return rows.withColumns(
+        {
+            "run_no": F.lit(run_no),
+            "source_file": F.col("_metadata.file_path"),
+            "source_time": F.col("_metadata.file_modification_time"),
+        }
+    )

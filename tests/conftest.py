@@ -17,12 +17,15 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(root / "checkpoints"),
         "spark.sql.warehouse.dir": str(root / "catalog"),
         "spark.sql.session.timeZone": "America/Santiago",
+        "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "3",
         # Small inputs would end up in one partition, which hides mistakes at partition borders.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            "-Xms2g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
         ),
     }
     session = local_session(8, settings)

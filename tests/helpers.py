@@ -97,6 +97,11 @@ def bag(*rows):
     return Counter(rows)
 
 
+def plan_of(rows):
+    """Return the physical plan as text; after an action, as adaptive execution left it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def breaks_while_written(rows):
     """Return rows whose tasks fail, so that a write starts and does not finish."""
     return rows.where(F.assert_true(F.spark_partition_id() < 0, "made-up outage").isNull())

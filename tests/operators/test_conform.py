@@ -18,7 +18,8 @@ def test_columns_match_by_name_and_extra_ones_are_rescued(spark):
 
 
 def test_numbers_are_never_rounded_to_fit(spark):
-    rows = frame(spark, "n double, d decimal(9,3)", [(2.0, Decimal("1.5")), (2.5, Decimal("1.505"))])
+    numbers = [(2.0, Decimal("1.5")), (2.5, Decimal("1.505"))]
+    rows = frame(spark, "n double, d decimal(9,3)", numbers)
     assert rows_of(conform(rows, StructType.fromDDL("n int, d decimal(4,2)"))) == bag(
         (2, Decimal("1.50"), None), (None, None, '{"n":2.5,"d":1.505}')
     )

@@ -7,7 +7,7 @@ from itertools import zip_longest
 from pyspark.sql import functions as F
 
 from starworks.operators.joins import as_of, lookup, within_range
-from tests.helpers import bag, frame, rows_of
+from tests.helpers import bag, frame, plan_of, rows_of
 
 
 def test_lookup_keeps_unmatched_rows_and_never_matches_null(spark):
@@ -32,7 +32,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, configure
     dimension = spark.range(5000).groupBy((F.col("id") % 1000).alias("key")).agg(F.max("id"))
     totals = lookup(sales, dimension, ["key"]).groupBy("key").agg(F.max("sale"), F.max("max(id)"))
     totals.collect()
-    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(totals)
 
 
 def test_as_of_finds_the_period_that_a_full_scan_finds(spark):

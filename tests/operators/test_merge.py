@@ -28,7 +28,7 @@ def test_every_action_of_a_merge(spark):
 @pytest.mark.parametrize("partition_by", [None, "year"])
 def test_upsert_updates_inserts_keeps_and_moves_rows(spark, tmp_path, partition_by):
     table = Table(spark, str(tmp_path), partition_by=partition_by)
-    stored = [(1, 5, 2022, "kept"), (2, 5, None, "old"), (3, 5, 2023, "newer"), (4, 5, None, "kept")]
+    stored = [(1, 5, 2022, "kept"), (2, 5, None, "old"), (3, 5, 2023, "kept"), (4, 5, None, "kept")]
     batch = [(2, 6, 2023, "moved"), (3, 4, 2023, "stale"), (9, 1, 2024, "new")]
     for rows in (stored, batch, batch):
         upsert(table.snapshot(), frame(spark, ROW, rows), ["id"], ["seq"])

@@ -76,7 +76,8 @@ def test_lower_median_of_a_key_that_spans_ranges(spark):
 
 
 def test_top_places_keep_ties(spark):
-    rows = frame(spark, "shop string, sales int", [("a", 9), ("a", 5), ("a", 5), ("a", 1), (None, 2)])
+    sales = [("a", 9), ("a", 5), ("a", 5), ("a", 1), (None, 2)]
+    rows = frame(spark, "shop string, sales int", sales)
     assert rows_of(top_ranked(rows, ["shop"], [F.desc("sales")], 2, "place")) == bag(
         ("a", 9, 1), ("a", 5, 2), ("a", 5, 2), (None, 2, 1)
     )
@@ -94,3 +95,4 @@ def test_latest_row_stays_whole_and_null_times_are_oldest(spark):
     )
     survivors = latest(rows, ["key"], ["time", "record"], rows_seen=F.count("*"))
     assert rows_of(survivors) == bag((1, 5, 2, None, 3), (2, None, 3, "only", 1))
+    assert rows_of(latest(rows.where("record > 1"), ["key"], ["time"]), "record") == bag((2,), (3,))

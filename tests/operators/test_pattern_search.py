@@ -44,9 +44,13 @@ def test_no_pair_within_one_edit_is_missed_or_repeated(spark):
     texts = ["".join(draw.choices("ab😀", k=draw.randrange(5))) for _ in range(120)]
     texts += ["x" * 700, "x" * 699, "x" * 350 + "y" + "x" * 349, "y" + "x" * 698 + "y"] * 2
     rows = [(number, draw.choice("NS"), text) for number, text in enumerate(texts)]
-    alike = [(a, b) for a, b in combinations(rows, 2) if a[1] == b[1] and abs(len(a[2]) - len(b[2])) < 2]
-    distances = [(a[0], b[0], edit_distance(a[2], b[2])) for a, b in alike]
-    found = near_pairs(frame(spark, "id long, town string, name string", rows), "id", "name", ["town"])
+    distances = [
+        (id_a, id_b, edit_distance(name_a, name_b))
+        for (id_a, town_a, name_a), (id_b, town_b, name_b) in combinations(rows, 2)
+        if town_a == town_b and abs(len(name_a) - len(name_b)) <= 1
+    ]
+    people = frame(spark, "id long, town string, name string", rows)
+    found = near_pairs(people, "id", "name", ["town"])
     assert rows_of(found) == bag(*(pair for pair in distances if pair[2] <= 1))
 
 
@@ -71,7 +75,7 @@ def test_frequent_sets_of_every_size_and_which_are_maximal(spark):
     baskets = [sorted(draw.sample(range(-2, 8), draw.randrange(1, 6))) for _ in range(60)]
     baskets += [[1, 2, 3, 4, 5, 6]] * 4
     counts = Counter(
-        subset for basket in baskets for size in range(2, 7) for subset in combinations(basket, size)
+        subset for basket in baskets for n in range(2, 7) for subset in combinations(basket, n)
     )
     frequent = {subset: count for subset, count in counts.items() if count >= 4}
     expected = [

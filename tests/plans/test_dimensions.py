@@ -29,7 +29,8 @@ def test_replacing_silver_twice_leaves_the_rows_once(spark, table):
 
 
 def test_a_customer_who_sorts_first_shifts_nobodys_key(spark, table):
-    first = silver(spark, "customers", customer(1, 20, "a"), customer(2, 30, "b"), customer(3, None))
+    nobody = customer(3, None)
+    first = silver(spark, "customers", customer(1, 20, "a"), customer(2, 30, "b"), nobody)
     second = silver(spark, "customers", customer(4, 10, "c"), customer(5, 30))
     load_dim_customers(first, table, FIRST_RUN)
     columns = ["customer_id", "dim_customer_key", "state", "create_date", "update_date"]

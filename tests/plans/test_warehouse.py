@@ -1,6 +1,8 @@
 """The whole load, from Python and from the command line."""
 
-from datetime import datetime
+import os
+import shutil
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pytest
@@ -55,7 +57,7 @@ def test_a_load_that_fails_at_each_step_in_turn_ends_like_one_that_did_not(
     assert rows_of(warehouse.star(load_no=1).fact_orders, "dim_customer_key") == bag((None,))
 
 
-def test_upkeep_between_loads_doubles_nothing(spark, monkeypatch, capsys, tmp_path):
+def test_upkeep_between_loads_loses_and_doubles_nothing(spark, monkeypatch, capsys, tmp_path):
     source, prefix = tmp_path / "source", unique_name()
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
@@ -63,16 +65,53 @@ def test_upkeep_between_loads_doubles_nothing(spark, monkeypatch, capsys, tmp_pa
         cli.main([str(tmp_path / "warehouse"), "--prefix", prefix, *map(str, arguments)])
         return capsys.readouterr().out
 
+    def delete_unused():
+        folders = run("unused", "--keep-loads", 1).splitlines()
+        for folder in folders:
+            assert folder.startswith(f"file:{tmp_path}/warehouse/")
+            shutil.rmtree(folder.removeprefix("file:"))
+        return folders
+
     deliver_night(source, 1, member=1, ordered=1)
     assert "null_customer_fk" in run("load", source)
     drifted = {"record_id": [2], "order_id": [2], "product_id": [1], "quantity": [2**40]}
     deliver(source / "orders", pa.table({**drifted, "channel": ["web"]}))
-    run("ingest", "orders", source, "--evolve")
+    run("--drift", "evolve", "ingest", "orders", source)
     run("compact")
     run("rebuild-silver", "orders")
+    delete_unused()
     run("load", source)
     run("backfill", 2023)
+    assert {folder.split("/warehouse/")[1].split("/_")[0] for folder in delete_unused()} == {
+        "bronze/orders",
+        "silver/orders",
+        "gold/fact_orders",
+    }
 
     assert rows_of(spark.table(f"{prefix}silver.orders"), "channel") == bag((None,), ("web",))
     assert spark.table(f"{prefix}gold.product_stage").count() == 1
     assert str(2**40 + 1) in run("sql", f"SELECT sum(quantity) FROM {prefix}gold.fact_orders")
+
+
+def test_feeds_with_text_ids_and_no_sequence_columns_go_by_the_time_of_their_files(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), unique_name(), schemas={})
+    # A made-up customer.
+    person = {"first_name": "Ada", "last_name": "Test", "email": "a@b.example", "city": "Oldtown"}
+    line = {"order_id": "O1", "customer_id": "C1", "product_id": "P1", "order_date": "2023-05-01"}
+    for night, state, price in [(FIRST_RUN, "North", 2.0), (SECOND_RUN, "South", 3.0)]:
+        records = {
+            "customers": {"customer_id": "C1", **person, "state": state},
+            "products": {"product_id": "P1", "product_name": "Lamp", "price": price}
+            | {"category": "Home", "brand": "Acme"},
+            "orders": {**line, "quantity": 1, "unit_price": price, "total_amount": price},
+            "regions": {"region": state},
+        }
+        for entity, record in records.items():
+            path = deliver(tmp_path / "source" / entity, pa.Table.from_pylist([record]))
+            os.utime(path, (0, night.replace(tzinfo=UTC).timestamp()))
+        warehouse.load(str(tmp_path / "source"), night)
+
+    star = warehouse.star()
+    assert rows_of(star.dim_customers, "customer_id", "state") == bag(("C1", "South"))
+    assert rows_of(star.dim_products, "price", "end_at") == bag((2.0, SECOND_RUN), (3.0, None))
+    assert rows_of(star.fact_orders, "dim_customer_key", "total_amount") == bag((1, 3.0))

@@ -10,6 +10,7 @@ from starworks.models import queries as models
 from starworks.quality import queries as quality
 from starworks.replays import bronze, dimensions, facts, silver, streams, warehouse
 from starworks.reports import queries as reports
+from tests.helpers import plan_of
 
 _MODULES = (warehouse, bronze, silver, dimensions, facts, streams, quality, reports, mining, models)
 
@@ -29,17 +30,18 @@ def on(queries, folders=ALL_FOLDERS):
     return pytest.mark.parametrize(("query", "folder"), cases, ids=names)
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="package")
 def started(request, spark):
-    """Start this module's queries side by side, since on small data each leaves most cores idle."""
+    """Start the selected queries side by side, since on small data each leaves most cores idle."""
 
     def run(query, data_dir):
-        return query(spark, data_dir).toArrow()
+        rows = query(spark, data_dir)
+        return rows.toArrow(), plan_of(rows)
 
     futures = {}
-    pool = ThreadPoolExecutor(6)
+    pool = ThreadPoolExecutor(8)
     for item in request.session.items:
-        if item.module is request.module and "result" in item.fixturenames:
+        if "started" in item.fixturenames:
             query, folder = item.callspec.params["query"], item.callspec.params["folder"]
             if (query, folder) not in futures:
                 futures[query, folder] = pool.submit(run, query, request.getfixturevalue(folder))
@@ -50,7 +52,13 @@ def started(request, spark):
 @pytest.fixture
 def result(started, query, folder):
     """The query's result as an Arrow table."""
-    return started[query, folder].result()
+    return started[query, folder].result()[0]
+
+
+@pytest.fixture
+def plan(started, query, folder):
+    """The physical plan that produced the result."""
+    return started[query, folder].result()[1]
 
 
 @pytest.fixture

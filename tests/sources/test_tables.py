@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starworks.sources.tables import ConcurrentWriteError, Mark, Table
-from tests.helpers import bag, breaks_while_written, frame, rows_of, unique_name
+from tests.helpers import bag, breaks_while_written, frame, plan_of, rows_of, unique_name
 
 
 @pytest.fixture
@@ -79,8 +79,7 @@ def test_partitions_are_replaced_alone_and_pruned_through_the_name(spark, tmp_pa
     first = table.overwrite(frame(spark, columns, [(None, 1), (2023, 2), (2024, 3)]))
     first.replace_partitions(frame(spark, columns, [(None, 4)]), [None, 2023])
     assert rows_of(spark.table(table.name)) == rows_of(table.read()) == bag((None, 4), (2024, 3))
-    scan = spark.table(table.name).where("year = 2024")._jdf.queryExecution().simpleString()
-    assert "DataFilters: []" in scan
+    assert "DataFilters: []" in plan_of(spark.table(table.name).where("year = 2024"))
     with pytest.raises(ValueError, match="partition_by='year'"):
         Table(spark, str(tmp_path)).read()
 
@@ -99,3 +98,12 @@ def test_compaction_keeps_repeated_rows_and_marks_in_fewer_files(spark, table):
     assert (len(before.read().inputFiles()), len(after.read().inputFiles())) == (12, 1)
     assert rows_of(after.read()) == rows_of(before.read())
     assert after.has_applied(Mark("feed", 2))
+    assert after.compact().version == after.version
+
+
+def test_compaction_leaves_large_files_alone(spark, table):
+    large = table.append(spark.range(0, 20_000, 1, 1)).read().inputFiles()
+    compacted = table.append(spark.range(0, 20, 1, 4)).compact(file_bytes=100_000).read()
+    assert len(compacted.inputFiles()) == 2
+    assert set(large) < set(compacted.inputFiles())
+    assert compacted.count() == 20_020

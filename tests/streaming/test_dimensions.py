@@ -48,16 +48,16 @@ def test_batches_in_any_order_give_the_versions_of_one_batch(spark, tables):
         for record in draw.sample(range(40), 40)
     ]
     products.append(silver(spark, "products", *changes).repartition(4))
-    stage_products(products, stage)
-    streamed = apply_product_changes(stage, dimension, max_files_per_batch=1)
+    stage_products(products, stage, max_files_per_batch=1)
+    streamed =apply_product_changes(stage, dimension, max_files_per_batch=1)
     assert streamed.version > 3
     assert rows_of(streamed.read()) == rows_of(product_versions(products.read()))
 
 
 def test_stage_skips_rewrites_and_counts_each_violation_once(spark, monkeypatch, tables):
     products, stage, _ = tables
-    delivery = [{"product_id": 1}, {}, {"product_id": 2, "product_name": None}, {"product_name": None}]
-    products.append(silver(spark, "products", *delivery))
+    mixed = [{"product_id": id, "product_name": name} for id in (1, None) for name in ("", None)]
+    products.append(silver(spark, "products", *mixed))
     stage_products(products, stage)
     products.overwrite(products.read().withColumn("price", F.lit(0.0)))
     products.append(silver(spark, "products", {"product_id": 3}, {}))

@@ -21,10 +21,13 @@ def bronze(spark, tmp_path):
     return Table(spark, str(tmp_path / "bronze"))
 
 
-def test_each_run_takes_only_new_files(spark, tmp_path, source):
+@pytest.mark.parametrize("drift", ["rescue", "ignore"])
+def test_each_run_takes_only_new_files(spark, tmp_path, source, drift):
     def run():
-        return ingest(spark, "orders", str(source.parent), str(tmp_path / "bronze"))
+        return ingest(spark, "orders", str(source.parent), str(tmp_path / "bronze"), drift)
 
+    assert not run().exists
+    source.mkdir(parents=True)
     assert not run().exists
     deliver(source, pa.table({"id": [1, 1]}))
     run()
@@ -42,13 +45,15 @@ def test_a_late_file_with_an_old_timestamp_is_not_skipped(source, bronze):
 
 
 def test_a_batch_that_failed_is_taken_by_the_next_run(monkeypatch, source, bronze):
-    for number in range(3):
+    deliver(source, pa.table({"id": [0]}))
+    ingest_into(bronze, str(source))
+    for number in (1, 2, 3):
         deliver(source, pa.table({"id": [number]}))
     fail_next_write(monkeypatch, bronze)
     with pytest.raises(StreamingQueryException, match="Outage"):
         ingest_into(bronze, str(source), max_files_per_batch=2)
     restarted = ingest_into(bronze, str(source), max_files_per_batch=2)
-    assert rows_of(restarted.read(), "id") == bag((0,), (1,), (2,))
+    assert rows_of(restarted.read(), "id") == bag(*zip(range(4)))
 
 
 def test_a_batch_that_was_written_but_not_acknowledged_is_not_doubled(tmp_path, source, bronze):
@@ -78,7 +83,7 @@ def test_evolution_widens_the_schema_and_still_rescues_a_clash(source, bronze):
     ingest_into(bronze, str(source))
     deliver(source, pa.table({"id": [2**40], "codes": [["A"]]}))
     deliver(source, pa.table({"id": ["x"]}))
-    rows = ingest_into(bronze, str(source), evolve=True).read()
+    rows = ingest_into(bronze, str(source), drift="evolve").read()
     assert rows_of(rows.selectExpr("id", "codes[0]", "_rescued_data")) == bag(
         (1, None, None), (2**40, "A", None), (None, None, '{"id":"x"}')
     )

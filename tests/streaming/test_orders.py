@@ -98,7 +98,8 @@ def test_orders_wait_for_their_customer_across_a_failure(spark, monkeypatch, tmp
         return [{"record_id": id or 0, "customer_id": id, "landed_at": landed} for id in customers]
 
     room = WaitingRoom(spark, str(tmp_path / "room"))
-    room.admit(arrive("orders", *rows(day(0), None, 1, 2, 3)), arrive("customers", *rows(day(0), 1)))
+    orders = arrive("orders", *rows(day(0), None, 1, 2, 3))
+    room.admit(orders, arrive("customers", *rows(day(0), 1)))
     assert rows_of(room.waiting.read(), "customer_id") == bag((2,), (3,))
 
     orders = arrive("orders", *rows(day(0), 1, 2), *rows(day(29), 4))
