@@ -1,75 +1,128 @@
-"""The command line: one command for each job that a scheduler would start."""
+"""The command line: one command for each job that a scheduler or an analyst would start."""
 
-import argparse
-from collections.abc import Sequence
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import get_args
 
 from starworks.plans.warehouse import Warehouse
+from starworks.queries import all_queries
 from starworks.schemas import ENTITIES
 from starworks.session import build_session
 from starworks.streaming.ingest import Drift
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starworks", description="Load and query a warehouse.")
-    parser.add_argument("warehouse", help="folder of the bronze, silver and gold tables")
-    parser.add_argument("--prefix", default="", help="put before the SQL namespaces, such as dev_")
-    parser.add_argument(
-        "--run-time",
-        type=datetime.fromisoformat,
-        default=datetime.now(UTC),
-        help="time for audit columns and the load log (default: now, in UTC)",
-    )
-    parser.add_argument(
+def _open(options: Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.warehouse, options.prefix)
+
+
+def _open_for_ingest(options: Namespace) -> Warehouse:
+    schemas = {} if options.infer_schemas else ENTITIES
+    return Warehouse(build_session(), options.warehouse, options.prefix, schemas, options.drift)
+
+
+def load(options: Namespace) -> None:
+    """Take new files through all layers, and print the validation report."""
+    _open_for_ingest(options).load(options.source, options.run_time).show(truncate=False)
+
+
+def ingest(options: Namespace) -> None:
+    """Take one entity's new files into bronze."""
+    _open_for_ingest(options).ingest(options.entity, options.source)
+
+
+def rebuild(options: Namespace) -> None:
+    """Replace one entity's silver table as a whole."""
+    _open(options).rebuild_silver(options.entity)
+
+
+def backfill(options: Namespace) -> None:
+    """Reload one year of the fact, and print the validation report."""
+    _open(options).backfill(options.year, options.run_time).show(truncate=False)
+
+
+def compact(options: Namespace) -> None:
+    """Rewrite small files into large ones."""
+    _open(options).compact()
+
+
+def unused(options: Namespace) -> None:
+    """List the folders that are safe to delete."""
+    for folder in _open(options).unused_folders(options.keep_loads):
+        print(folder)
+
+
+def sql(options: Namespace) -> None:
+    """Run a statement over the warehouse's named tables."""
+    _open(options).spark.sql(options.statement).show(options.rows, truncate=False)
+
+
+def queries(options: Namespace) -> None:
+    """List the queries."""
+    for name, function in all_queries().items():
+        print(f"{name:32}{function.__doc__.splitlines()[0]}")
+
+
+def query(options: Namespace) -> None:
+    """Run a query on a folder of feed exports."""
+    result = all_queries()[options.name](build_session(), options.exports)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
+def _parser() -> ArgumentParser:
+    stored, delivered, timed, printed = (ArgumentParser(add_help=False) for _ in range(4))
+    stored.add_argument("warehouse", help="folder of the bronze, silver and gold tables")
+    stored.add_argument("--prefix", default="", help="put before the SQL namespaces, such as dev_")
+    delivered.add_argument("source", help="folder with one subfolder of Parquet files per entity")
+    delivered.add_argument(
         "--drift",
         choices=get_args(Drift),
         default="rescue",
         help="what to do with files that differ from the saved schema (default: rescue)",
     )
-    parser.add_argument(
+    delivered.add_argument(
         "--infer-schemas", action="store_true", help="take each feed's schema from its first files"
     )
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    load = commands.add_parser("load", help="take new files through all layers and validate")
-    ingest = commands.add_parser("ingest", help="take one entity's new files into bronze")
-    ingest.add_argument("entity", choices=ENTITIES)
-    for command in (load, ingest):
-        command.add_argument("source", help="folder with one subfolder of Parquet files per entity")
-
-    rebuild = commands.add_parser("rebuild-silver", help="replace a silver table as a whole")
-    rebuild.add_argument("entity", choices=ENTITIES)
-    backfill = commands.add_parser("backfill", help="reload one year of the fact")
-    backfill.add_argument("year", type=int)
-    commands.add_parser("compact", help="rewrite small files into large ones")
-    unused = commands.add_parser("unused", help="list the folders that are safe to delete")
-    unused.add_argument("--keep-loads", type=int, default=2, help="loads that must stay readable")
-    sql = commands.add_parser("sql", help="run a statement over the named tables")
-    sql.add_argument("statement")
-    sql.add_argument("--rows", type=int, default=100, help="how many result rows to print")
+    timed.add_argument(
+        "--run-time",
+        type=datetime.fromisoformat,
+        default=datetime.now(UTC),
+        help="time for audit columns and the load log (default: now, in UTC)",
+    )
+    printed.add_argument("--rows", type=int, default=100, help="how many result rows to print")
+
+    parser = ArgumentParser(prog="starworks", description="Load and query a retail warehouse.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(run: Callable[[Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(run.__name__, help=run.__doc__, parents=parents)
+        added.set_defaults(run=run)
+        return added
+
+    command(load, stored, delivered, timed)
+    command(ingest, stored, delivered).add_argument("entity", choices=ENTITIES)
+    command(rebuild, stored).add_argument("entity", choices=ENTITIES)
+    command(backfill, stored, timed).add_argument("year", type=int)
+    command(compact, stored)
+    command(unused, stored).add_argument(
+        "--keep-loads", type=int, default=2, help="how many loads must stay readable (default: 2)"
+    )
+    command(sql, stored, printed).add_argument("statement")
+    command(queries)
+    one_query = command(query, printed)
+    one_query.add_argument("name", choices=all_queries(), metavar="name")
+    one_query.add_argument("exports", help="folder with raw_orders.parquet and the other exports")
+    one_query.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print its result, if it has one."""
+    """Run one command. Results go to standard output and progress to standard error."""
     options = _parser().parse_args(arguments)
-    schemas = {} if options.infer_schemas else ENTITIES
-    spark = build_session()
-    warehouse = Warehouse(spark, options.warehouse, options.prefix, schemas, options.drift)
-    match options.command:
-        case "load":
-            warehouse.load(options.source, options.run_time).show(truncate=False)
-        case "ingest":
-            warehouse.ingest(options.entity, options.source)
-        case "rebuild-silver":
-            warehouse.rebuild_silver(options.entity)
-        case "backfill":
-            warehouse.backfill(options.year, options.run_time).show(truncate=False)
-        case "compact":
-            warehouse.compact()
-        case "unused":
-            for folder in warehouse.unused_folders(options.keep_loads):
-                print(folder)
-        case "sql":
-            spark.sql(options.statement).show(options.rows, truncate=False)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starworks").setLevel(logging.INFO)
+    options.run(options)

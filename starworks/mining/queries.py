@@ -8,20 +8,36 @@ from starworks.sources.feeds import read_feed
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer with the group of accounts that shared emails connect them to."""
+    """Each customer with the group of accounts that shared emails connect them to.
+
+    For counting people instead of accounts. Old addresses count too; malformed ones and the
+    placeholder for 'no email' link nobody.
+    """
     return identities.email_groups(read_feed(spark, data_dir, "customers"))
 
 
 def customer_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of current customers in the same place with the same or nearly the same name."""
+    """Pairs of current customers in the same place with the same or nearly the same name.
+
+    Candidates for merging accounts that share no email. Case and outer spaces are ignored;
+    ``distance`` is 0 for equal names and 1 for one letter added, dropped or replaced.
+    """
     return identities.similar_names(current_customers(read_feed(spark, data_dir, "customers")))
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that share at least five orders, with their lift."""
+    """Pairs of products that share at least five orders, with their lift.
+
+    For cross-selling: a ``lift`` above 1 means that two products meet more often than their
+    popularity alone would explain.
+    """
     return baskets.pairs_with_lift(read_feed(spark, data_dir, "orders"))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of products, of any size, that are often ordered together."""
+    """Sets of products, of any size, that are often ordered together.
+
+    Candidates for bundles. A set needs ten orders and one in ten thousand of all orders;
+    ``is_maximal`` marks those that no larger frequent set contains.
+    """
     return baskets.bundle_candidates(read_feed(spark, data_dir, "orders"))

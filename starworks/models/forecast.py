@@ -36,6 +36,7 @@ def forecast_demand(
         .groupBy("category", F.greatest(week, F.lit(-history_weeks - 1)).alias("week"))
         .agg(F.sum("quantity").alias("units"))
     )
+    # A few thousand rows, whose number follows from the arguments alone.
     weights = lines.sparkSession.createDataFrame(_weights(weeks, history_weeks, waves))
     units = F.col("units")
     return (

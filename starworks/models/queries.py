@@ -21,30 +21,49 @@ CUTOFF = date(2024, 7, 1)
 def customer_segments(
     spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
 ) -> DataFrame:
-    """Every buyer in one of five segments of similar recency, frequency and spend."""
+    """Every buyer in one of five segments of similar recency, frequency and spend.
+
+    For addressing groups that the data suggests instead of fixed grades. The numbers of the
+    segments carry no order.
+    """
     return segment_customers(buying_habits(FeedStar(spark, data_dir).lines, report_day))
 
 
 def repeat_purchase_model(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, horizon_days: int = 184
 ) -> DataFrame:
-    """Each buyer's chance of ordering again in the next half year, beside whether they did."""
+    """Each buyer's chance of ordering again in the next half year, beside whether they did.
+
+    For spotting customers who are about to lapse. The model sees only orders before ``cutoff``.
+    """
     return repeat_chances(FeedStar(spark, data_dir).lines, cutoff, horizon_days)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Ten products to offer each buyer, best first."""
+    """Ten products to offer each buyer, best first.
+
+    Offers are products that the customer had not bought by ``cutoff``, chosen from what people with
+    similar purchases buy.
+    """
     return recommend(FeedStar(spark, data_dir).lines, cutoff)
 
 
 def category_demand_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Each category's forecast and actual units for 26 weeks."""
+    """Each category's forecast and actual units for 26 weeks.
+
+    For planning stock. Trend and seasons are learned from the three years before ``cutoff``, which
+    should be a Monday.
+    """
     star = FeedStar(spark, data_dir)
     return forecast_demand(star.lines, star.products, cutoff)
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted category for every product; labels of ids divisible by 5 are held out."""
+    """A predicted category for every product; labels of ids divisible by 5 are held out.
+
+    For filling in missing categories. Compare ``predicted`` with ``label`` in the 'test' rows to
+    see how far the 'unlabelled' ones can be trusted.
+    """
     return predict_categories(FeedStar(spark, data_dir).products, F.col("product_id") % 5 == 0)

@@ -11,9 +11,12 @@ from starworks.operators.joins import lookup, stacked
 from starworks.operators.ordering import top_ranked
 from starworks.sources.scratch import materialized
 
+# Both numbers only steer how the work is divided; neither changes a result.
 _BLOCK_ITEMS = 64
 _MAX_SET_ASIDE = 16
 
+_SIDES = ("a", "b")
+
 
 def item_counts(items: DataFrame, min_baskets: int) -> DataFrame:
     """Return the items that lie in at least ``min_baskets``, with that number as ``baskets``."""
@@ -32,24 +35,34 @@ def frequent_pairs(items: DataFrame, min_baskets: int) -> DataFrame:
     items = lookup(items, item_counts(items, min_baskets), ["item"], "left_semi")
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
     items = materialized(lookup(items, sizes.where(F.col("size") > _BLOCK_ITEMS), ["basket"]))
-    in_large = items.where(F.col("size").isNotNull())
-    largest_first = [F.desc("size"), F.desc("basket")]
-    places = min(min_baskets - 1, _MAX_SET_ASIDE)
-    aside = top_ranked(in_large, ["item"], largest_first, places, "place")
-    aside = aside.groupBy("item").agg(F.collect_list("basket").alias("aside"))
-
-    remaining = lookup(in_large, aside, ["item"]).where(
-        F.col("aside").isNull() | ~F.array_contains("aside", F.col("basket"))
-    )
-    met = _count_pairs(items.where(F.col("size").isNull()).unionByName(remaining.drop("aside")))
-    for side in ("a", "b"):
+    in_small, in_large = items.where(F.isnull("size")), items.where(F.isnotnull("size"))
+
+    aside = _largest_baskets(in_large, min(min_baskets - 1, _MAX_SET_ASIDE))
+    is_set_aside = F.array_contains("aside", F.col("basket")).eqNullSafe(True)
+    not_aside = lookup(in_large, aside, ["item"]).where(~is_set_aside).drop("aside")
+    met = _count_pairs(in_small.unionByName(not_aside))
+    return _with_baskets_set_aside(met, aside, in_large, min_baskets)
+
+
+def _largest_baskets(items: DataFrame, count: int) -> DataFrame:
+    """List, as ``aside``, the ``count`` largest baskets of each item."""
+    largest = top_ranked(items, ["item"], [F.desc("size"), F.desc("basket")], count, "place")
+    return largest.groupBy("item").agg(F.collect_list("basket").alias("aside"))
+
+
+def _with_baskets_set_aside(
+    met: DataFrame, aside: DataFrame, items: DataFrame, min_baskets: int
+) -> DataFrame:
+    """Add to each pair the baskets that hold it but were set aside, and keep the frequent pairs."""
+    for side in _SIDES:
         met = lookup(met, aside.toDF(f"item_{side}", f"aside_{side}"), [f"item_{side}"])
-    unseen = F.array_union(*(F.coalesce(f"aside_{side}", F.array()) for side in ("a", "b")))
-    probes = met.where(F.col("together") + F.size(unseen) >= min_baskets).select(
+    unseen = F.array_union(*(F.coalesce(f"aside_{side}", F.array()) for side in _SIDES))
+    could_be_frequent = F.col("together") + F.size(unseen) >= min_baskets
+    probes = met.where(could_be_frequent).select(
         "item_a", "item_b", "together", F.explode_outer(unseen).alias("basket")
     )
-    for side in ("a", "b"):
-        holds = in_large.select(
+    for side in _SIDES:
+        holds = items.select(
             "basket", F.col("item").alias(f"item_{side}"), F.lit(True).alias(f"holds_{side}")
         )
         probes = lookup(probes, holds, ["basket", f"item_{side}"])
@@ -100,7 +113,7 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
 def _pairs_by_basket(items: DataFrame, pairs: DataFrame, min_baskets: int) -> DataFrame:
     """List the baskets that hold each frequent pair, starting from the pair's rarer item."""
     counts = item_counts(items, min_baskets)
-    for side in ("a", "b"):
+    for side in _SIDES:
         pairs = lookup(pairs, counts.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"])
     a, b, a_is_rarer = F.col("item_a"), F.col("item_b"), F.col("baskets_a") < F.col("baskets_b")
     partners = pairs.select(

@@ -38,9 +38,11 @@ def _total_before(ranges: DataFrame, value: Column) -> Column:
     """Return, for each row, the sum of ``value`` over all earlier ranges."""
     per_range = ranges.groupBy("_range").agg(F.sum(value).alias("total"))
     totals = dict(per_range.collect())
+    # By default, Python keeps only 28 digits of a sum of decimals.
     with localcontext(prec=80):
         earlier = (totals.get(number) or 0 for number in range(max(totals, default=0)))
         offsets = ",".join(map(str, accumulate(earlier, initial=0)))
+    # The offsets travel as one text, because a literal each is slow for thousands of ranges.
     as_array = ArrayType(per_range.schema["total"].dataType)
     return F.get(F.split(F.lit(offsets), ",").cast(as_array), F.col("_range"))
 
@@ -104,7 +106,11 @@ def preview(rows: DataFrame, order_by: Order, count: int = 10) -> DataFrame:
 
 
 def lower_median(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Return each non-null key's exact lower ``median`` of ``value`` and its ``row_count``."""
+    """Return each non-null key's exact lower ``median`` of ``value`` and its ``row_count``.
+
+    All distinct values are counted off in one order. A key's median is the value whose rows cover
+    the middle of that key's stretch of the count.
+    """
     counts = rows.groupBy(key, value).agg(F.count("*").alias("_rows"))
     placed = running_total(counts, [key, value], "_rows", "_through")
     middles = placed.groupBy(key).agg(

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from starworks.functions.dates import parse_day
+from starworks.functions.dates import day_of, parse_day
 from starworks.functions.rules import discounted_price
 from starworks.functions.text import email_domain, full_name
 from starworks.schemas import INGEST_STAMPS, RESCUED
@@ -25,7 +26,8 @@ def _business_columns(bronze: DataFrame, *sequence: str) -> DataFrame:
 
 def clean_orders(bronze: DataFrame) -> DataFrame:
     """Turn ``order_date`` into midnight of that day, or null if unreadable, and add ``year``."""
-    dated = _business_columns(bronze, "record_id").withColumn("order_date", parse_day("order_date"))
+    to_day = parse_day if bronze.schema["order_date"].dataType == StringType() else day_of
+    dated = _business_columns(bronze, "record_id").withColumn("order_date", to_day("order_date"))
     return dated.withColumns(
         {"order_date": F.col("order_date").cast("timestamp_ntz"), "year": F.year("order_date")}
     )
@@ -65,5 +67,7 @@ def replace_silver(entity: str, bronze: DataFrame, silver: Table) -> Snapshot:
 def extend_silver(entity: str, bronze: Snapshot, silver: Table) -> Snapshot:
     """Append only the bronze rows that the silver table has not seen, exactly once."""
     target = silver.snapshot()
+    if not bronze.exists:
+        return target
     rows, mark = bronze.pending_for(target)
     return target.append(CLEANERS[entity](rows), mark)

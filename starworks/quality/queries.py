@@ -14,7 +14,11 @@ from starworks.sources.tables import Table
 
 
 def star_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the three gold tables, and the fact's null foreign keys."""
+    """Row counts of the three gold tables, and the fact's null foreign keys.
+
+    The check that follows every load, here on the star that the exports would give. Missing keys
+    are reported and do not stop the job.
+    """
     star = FeedStar(spark, data_dir)
     # The counts do not depend on which key a customer has, so no keys are handed out here.
     customers = star.customers.withColumn(CUSTOMER_KEY, F.col("customer_id"))
@@ -25,12 +29,19 @@ def star_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_expectation_metrics(
     spark: SparkSession, data_dir: str, rules: Rules = PRODUCT_RULES
 ) -> DataFrame:
-    """How many product rows pass and fail each expectation, and all of them together."""
+    """How many product rows pass and fail each expectation, and all of them together.
+
+    Shows what the stage table would drop, so that a new rule can be tried before it is enforced.
+    """
     return rule_metrics(read_feed(spark, data_dir, "products"), rules)
 
 
 def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order rows that break a rule, with every reason, read from the written quarantine."""
+    """The order rows that break a rule, with every reason, read from the written quarantine.
+
+    Faulty rows are held for repair instead of being dropped; all others go to an accepted table.
+    Zero and negative numbers pass, since returns are negative.
+    """
     folder = scratch_folder(spark)
     accepted, held = Table(spark, f"{folder}/accepted"), Table(spark, f"{folder}/quarantine")
     orders = read_feed(spark, data_dir, "orders")
@@ -39,61 +50,105 @@ def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and products that are ordered but unknown, with the revenue at stake."""
+    """Customers and products that are ordered but unknown, with the revenue at stake.
+
+    Tells the owners of the master data which gaps to close first. Lines without a customer id share
+    one row with a null ``natural_key``.
+    """
     star = FeedStar(spark, data_dir)
     return validation.orphan_keys(star.lines, star.customers, star.products)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every bronze order row and its amount ends up on the way to the fact."""
+    """Where every bronze order row and its amount ends up on the way to the fact.
+
+    Explains why the fact is smaller than the feed: a row is a 'copy', has 'no_key', is 'superseded'
+    by a correction or is 'loaded'. Counts and amounts add up to those of the feed.
+    """
     return validation.reconcile(FeedStar(spark, data_dir).silver("orders"))
 
 
 def extended_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly gaps between billed totals and quantity times unit price."""
+    """Monthly gaps between billed totals and quantity times unit price.
+
+    Discounts show up as 'under' and slipped decimal points as large gaps. A line that lacks one of
+    the three values is 'incomplete'.
+    """
     return validation.amount_gaps(FeedStar(spark, data_dir).lines)
 
 
 def fact_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source records behind each fact line."""
+    """The source records behind each fact line.
+
+    For tracing a disputed figure back to its deliveries. ``source_records`` counts how often the
+    line was sent under a new number, and ``last_input`` is when the last record in use landed.
+    """
     star = FeedStar(spark, data_dir)
     return validation.trace_lines(star.silver("orders"), star.customers, star.products)
 
 
 def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines that were delivered more than once, harmlessly or with different values."""
+    """Order lines that were delivered more than once, harmlessly or with different values.
+
+    A plain merge would reject or double these keys. A 'copy' repeats one record, a line that was
+    'resent' has equal values under new numbers, and a 'conflict' has values that differ.
+    """
     return audits.line_conflicts(read_feed(spark, data_dir, "orders"))
 
 
 def product_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products whose changes clash at one time or arrived out of order."""
+    """Products whose changes clash at one time or arrived out of order.
+
+    Both make history fragile: a clash is settled only by the order of delivery, and a late record
+    rewrites versions that reports have already used.
+    """
     return audits.sequence_faults(read_feed(spark, data_dir, "products"))
 
 
 def customer_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null, repeated, doubled and shared keys in the inherited customer key table."""
+    """Null, repeated, doubled and shared keys in the inherited customer key table.
+
+    Run it before adopting another warehouse's keys. A sound table gives no rows; gaps between keys
+    are no fault.
+    """
     return audits.key_faults(read_export(spark, data_dir, "customer_keys"))
 
 
 def order_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines billed at over ten times, or under a tenth of, their product's usual unit amount."""
+    """Lines billed at over ten times, or under a tenth of, their product's usual unit amount.
+
+    Catches slipped decimal points. The usual amount is the exact median, which the outliers cannot
+    drag along; returns and products with fewer than five lines are left out.
+    """
     return audits.amount_outliers(FeedStar(spark, data_dir).lines)
 
 
 def rescued_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields sit in each entity's rescued data, and in what share of its rows."""
+    """Which fields sit in each entity's rescued data, and in what share of its rows.
+
+    Shows what silver is about to drop, and so which columns a schema should gain. Text that is not
+    a JSON object counts under a null ``field_name``.
+    """
     return rescued.rescued_fields({name: read_feed(spark, data_dir, name) for name in ENTITIES})
 
 
 def orders_recover_rescued(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order rows with null quantities and totals filled in from their rescued data."""
+    """Order rows with null quantities and totals filled in from their rescued data.
+
+    Only text that is plainly a number is used, so '3 pcs' and '12,50' stay null. Values that are
+    present never change.
+    """
     return rescued.recover_order_values(read_feed(spark, data_dir, "orders")).select(
         "record_id", "order_id", "product_id", "quantity", "total_amount", "recovered"
     )
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, skew and text lengths of every order, customer and product column."""
+    """Nulls, distinct values, skew and text lengths of every order, customer and product column.
+
+    All figures are exact. A ``top_count`` close to the row count warns of a default value or of a
+    key that would be hot in a join.
+    """
     entities = ("orders", "customers", "products")
     return profiles.column_profiles(
         {entity: read_export(spark, data_dir, f"raw_{entity}") for entity in entities}
@@ -101,7 +156,11 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the files of the newer and the older order exporter differ from the saved schema."""
+    """How the files of the newer and the older order exporter differ from the saved schema.
+
+    For deciding whether to widen the schema or to rescue. ``filled_rows`` and ``first_seen`` tell
+    how many rows a difference touches, and since when.
+    """
     saved = read_export(spark, data_dir, "raw_orders").drop(RESCUED).schema
     exporters = ("wide", "text")
     sources = {name: read_export(spark, data_dir, f"raw_orders_{name}") for name in exporters}
@@ -109,5 +168,8 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and products that hold half a percent or more of all order rows."""
+    """Customers and products that hold half a percent or more of all order rows.
+
+    An early warning of skew and of shared accounts, from one scan without shuffling the rows.
+    """
     return profiles.hot_keys(read_feed(spark, data_dir, "orders"), ["customer_id", "product_id"])

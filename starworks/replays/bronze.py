@@ -22,7 +22,10 @@ def _folders(spark: SparkSession) -> tuple[str, str]:
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, entity: str = "orders") -> DataFrame:
-    """The bronze rows after two deliveries and an idle third run, each with its ``run_no``."""
+    """The bronze rows after two deliveries and an idle third run, each with its ``run_no``.
+
+    Each file is taken exactly once and no value is changed, so bronze can always be reprocessed.
+    """
     source_dir, bronze_dir = _folders(spark)
     run = partial(ingest, spark, entity, source_dir, bronze_dir, drift="ignore")
     for delivery in deliveries(spark, data_dir):
@@ -32,7 +35,11 @@ def bronze_ingest(spark: SparkSession, data_dir: str, entity: str = "orders") ->
 
 
 def bronze_ingest_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each of three runs added to each entity's bronze table; the third is idle."""
+    """The rows that each of three runs added to each entity's bronze table; the third is idle.
+
+    One job serves all feeds, each with its own schema and progress. The counts come from the
+    written tables.
+    """
     source_dir, bronze_dir = _folders(spark)
 
     def account(entity: str) -> DataFrame:
@@ -57,7 +64,11 @@ def bronze_ingest_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_rescue_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files of two drifted exporters, ingested under the saved schema with what was rescued."""
+    """Files of two drifted exporters, ingested under the saved schema with what was rescued.
+
+    A changed export must neither stop the load nor lose values. ``rescued_columns`` names the extra
+    columns and the values that did not fit their type.
+    """
     source_dir, bronze_dir = _folders(spark)
 
     def land(exporter: str) -> None:
@@ -75,7 +86,11 @@ def bronze_rescue_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Old and new order rows as one table, after newer files have widened the saved schema."""
+    """Old and new order rows as one table, after newer files have widened the saved schema.
+
+    Earlier files are neither ingested again nor rewritten. A column that a row's file lacked is
+    null.
+    """
     source_dir, bronze_dir = _folders(spark)
     for export in ("raw_orders", "raw_orders_wide"):
         read_export(spark, data_dir, export).write.parquet(f"{source_dir}/orders", mode="append")

@@ -11,7 +11,11 @@ from starworks.sources.feeds import read_export, read_feed
 
 
 def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type 1 customer dimension after two runs, each of which reads all silver customers."""
+    """The type 1 customer dimension after two runs, each of which reads all silver customers.
+
+    Known customers keep their key and ``create_date`` and take their latest values, so stored facts
+    stay valid. New ones continue the keys in the order of their ids.
+    """
     warehouse = scratch_warehouse(spark)
     for delivery in deliveries(spark, data_dir):
         silver = warehouse.silver["customers"].append(delivery.silver("customers"))
@@ -20,7 +24,11 @@ def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customers_merge_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers after merging only the second delivery, with the action taken on each."""
+    """The customers after merging only the second delivery, with the action taken on each.
+
+    The merge reads only the stored table and the new rows. A change that landed late but is older
+    than the stored one is 'stale' and overwrites nothing.
+    """
     dimension = scratch_warehouse(spark).dim_customers
     for delivery in deliveries(spark, data_dir):
         customers.merge_customer_changes(delivery.bronze("customers"), dimension)
@@ -28,7 +36,11 @@ def dim_customers_merge_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customers_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension with placeholders for buyers that were not delivered in time."""
+    """The customer dimension with placeholders for buyers that were not delivered in time.
+
+    Every buyer has a key from their first order on. A placeholder is 'inferred' until the customer
+    arrives, and then 'resolved' under the same key.
+    """
     dimension = scratch_warehouse(spark).dim_customers
     for delivery in deliveries(spark, data_dir):
         customers.load_with_placeholders(
@@ -38,19 +50,31 @@ def dim_customers_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type 2 customer dimension with keys, effective and end dates and a record status."""
+    """The type 2 customer dimension with keys, effective and end dates and a record status.
+
+    Answers what a customer was called, and how they could be reached, on a given day. A move to
+    another city or state starts no version.
+    """
     changes = read_feed(spark, data_dir, "customers")
     return customers.load_customer_history(changes, scratch_warehouse(spark).dim_customers).read()
 
 
 def customer_keys_extend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inherited customer keys, continued after their maximum for new customers."""
+    """The inherited customer keys, continued after their maximum for new customers.
+
+    For taking over from an earlier warehouse without rekeying its facts. Stored keys never change,
+    and gaps are not filled.
+    """
     inherited = read_export(spark, data_dir, "customer_keys")
     return customers.adopt_keys(inherited, read_feed(spark, data_dir, "customers"), LAST_RUN)
 
 
 def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type 2 product dimension, streamed from silver with a restart between deliveries."""
+    """The type 2 product dimension, streamed from silver with a restart between deliveries.
+
+    One row per version, valid from ``start_at`` until before ``end_at``. The order in which changes
+    arrive does not affect the result.
+    """
     warehouse = scratch_warehouse(spark)
     for delivery in deliveries(spark, data_dir):
         warehouse.silver["products"].append(delivery.silver("products"))
@@ -59,7 +83,11 @@ def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_products_version_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product versions whose surrogate keys survive a rebuild with late changes."""
+    """Product versions whose surrogate keys survive a rebuild with late changes.
+
+    Facts can point at a version for good: new versions continue the keys, and the key of one that
+    vanishes is not used again.
+    """
     dimension = scratch_warehouse(spark).dim_products
     first, _ = deliveries(spark, data_dir)
     products.load_keyed_versions(first.silver("products"), dimension)
@@ -70,13 +98,21 @@ def dim_products_version_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_products_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type 2 history of the catalogue that comes only as full dumps."""
+    """The type 2 history of the catalogue that comes only as full dumps.
+
+    Such a source sends no changes, so they are found by comparing consecutive dumps. A product that
+    is missing from one is 'removed', and starts a new version if it returns.
+    """
     dumps = read_export(spark, data_dir, "product_dumps")
     return products.load_dump_history(dumps, scratch_warehouse(spark).dim_products).read()
 
 
 def product_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changes when the newest dump overwrites the table that held the one before."""
+    """What changes when the newest dump overwrites the table that held the one before.
+
+    Lets consumers of a table that is replaced as a whole process only the inserts, deletes and
+    updates.
+    """
     dumps = read_export(spark, data_dir, "product_dumps")
     days = dumps.select("dump_date").distinct().orderBy(F.desc("dump_date")).take(2)
     newest, before, *_ = [row.dump_date for row in days] + [None, None]

@@ -37,7 +37,11 @@ def _dimensions(warehouse: Warehouse, *so_far: Delivery) -> list[DataFrame]:
 
 
 def gold_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed order fact, created from one delivery and merged with the next."""
+    """The keyed order fact, created from one delivery and merged with the next.
+
+    There is one row per order line. The key of an unknown member is null until that member arrives;
+    the product key is the product's id, which all its versions share.
+    """
     warehouse = scratch_warehouse(spark)
     so_far = []
     for delivery in deliveries(spark, data_dir):
@@ -53,7 +57,10 @@ def gold_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_orders_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact of a type 2 star: each line with the keys of the versions of its order day."""
+    """The fact of a type 2 star: each line with the keys of the versions of its order day.
+
+    Joining by these keys alone gives names and prices as they were, without any condition on dates.
+    """
     warehouse, star = scratch_warehouse(spark), FeedStar(spark, data_dir)
     changes = read_feed(spark, data_dir, "customers")
     customers, products = side_by_side(
@@ -65,7 +72,11 @@ def fact_orders_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that were stored with key -1, after the dimensions have caught up."""
+    """The lines that were stored with key -1, after the dimensions have caught up.
+
+    For tools that cannot join on null keys. The repair reads no orders; ``repaired`` counts the
+    keys of a line that it filled in.
+    """
     warehouse = scratch_warehouse(spark)
     fact = warehouse.fact_orders
     first, second = deliveries(spark, data_dir)
@@ -84,7 +95,11 @@ def fact_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What merging the second delivery inserted into the fact or changed in it."""
+    """What merging the second delivery inserted into the fact or changed in it.
+
+    Downstream systems can follow this log instead of reading the whole fact again. Lines that were
+    only sent again do not appear.
+    """
     root = scratch_folder(spark)
     fact = Table(spark, f"{root}/fact", partition_by="year")
     change_log = Table(spark, f"{root}/changes")
@@ -96,7 +111,10 @@ def fact_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_backfill_year(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
-    """The fact of the first delivery, after one of its years was reloaded from all rows."""
+    """The fact of the first delivery, after one of its years was reloaded from all rows.
+
+    For reopening one year while the others stay as they were reported.
+    """
     columns = [*LINE_KEY, "record_id", day_of("order_date"), "year", "quantity", "total_amount"]
     fact = Table(spark, scratch_folder(spark), partition_by="year")
     first, _ = deliveries(spark, data_dir)
@@ -105,7 +123,11 @@ def fact_backfill_year(spark: SparkSession, data_dir: str, year: int = 2023) ->
 
 
 def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by month and state, before and after a refresh from the second delivery alone."""
+    """Revenue by month and state, before and after a refresh from the second delivery alone.
+
+    Corrected lines are taken back, and customers who moved take their revenue with them, so the
+    result equals a summary made from scratch.
+    """
     summary = RevenueSummary(spark, scratch_folder(spark))
     before, after = (
         summary.refresh(delivery.silver("orders"), delivery.silver("customers"))
@@ -125,7 +147,11 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def star_sample(spark: SparkSession, data_dir: str, rate: float = 0.1, seed: int = 0) -> DataFrame:
-    """Each customer of a written sample of the star, with their lines, products and revenue."""
+    """Each customer of a written sample of the star, with their lines, products and revenue.
+
+    Gives developers a small star whose joins still match. The same seed always picks the same
+    customers.
+    """
     star = FeedStar(spark, data_dir)
     path = scratch_folder(spark)
     sample = write_sample(star.customers, star.lines, star.products, path, rate, seed)

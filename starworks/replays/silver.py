@@ -15,23 +15,36 @@ def _published(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All order rows with a parsed date and its year."""
+    """All order rows with a parsed date and its year.
+
+    A date that is not exactly ``yyyy-MM-dd`` becomes null instead of stopping the job. Repeats and
+    corrections stay; the gold layer resolves them.
+    """
     return _published(spark, data_dir, "orders")
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customer rows with email domain and full name."""
+    """All customer rows with email domain and full name.
+
+    ``domains`` is null for an email without '@', and ``full_name`` is null if either name is.
+    """
     return _published(spark, data_dir, "customers")
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All product rows with a discounted price; SQL gets the same rule as ``discount(price)``."""
+    """All product rows with a discounted price; SQL gets the same rule as ``discount(price)``.
+
+    The price is not rounded, and rows without an id or a name stay until the expectations see them.
+    """
     register_discount(spark)
     return _published(spark, data_dir, "products")
 
 
 def silver_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All region rows, taken from the bronze table by its name."""
+    """All region rows, taken from the bronze table by its name.
+
+    Regions need no cleaning; they only lose their rescued data.
+    """
     warehouse = scratch_warehouse(spark)
     bronze, silver = warehouse.bronze["regions"], warehouse.silver["regions"]
     bronze.append(read_feed(spark, data_dir, "regions"))

@@ -21,7 +21,10 @@ def _landed(delivery: Delivery, root: str, entity: str) -> DataFrame:
 
 
 def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver orders, appended from the stream with retried records removed."""
+    """Silver orders, appended from the stream with retried records removed.
+
+    Keeps silver current without replacing the table. Corrections stay, and no row is too late.
+    """
     root = scratch_folder(spark)
     silver = Table(spark, f"{root}/silver", partition_by="year")
     for delivery in deliveries(spark, data_dir):
@@ -32,7 +35,11 @@ def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type 1 customer dimension, merged batch by batch from the change stream."""
+    """The type 1 customer dimension, merged batch by batch from the change stream.
+
+    A customer gets their key when first seen. A repeated batch or a late, older change alters
+    nothing.
+    """
     root = scratch_folder(spark)
     dimension = Table(spark, f"{root}/dim_customers")
     for delivery in deliveries(spark, data_dir):
@@ -41,7 +48,11 @@ def stream_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat dashboard table of order lines, upserted from the stream."""
+    """The flat dashboard table of order lines, upserted from the stream.
+
+    Each line carries its customer's state and its product's category and brand, so that dashboards
+    need no joins. A correction replaces its line.
+    """
     root, star = scratch_folder(spark), FeedStar(spark, data_dir)
     flat = Table(spark, f"{root}/flat", partition_by="year")
     for delivery in deliveries(spark, data_dir):
@@ -54,7 +65,11 @@ def stream_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per order day, kept current through late rows and corrections."""
+    """Revenue per order day, kept current through late rows and corrections.
+
+    A correction takes back what its line had added, also on another day. Days left without lines
+    disappear.
+    """
     root = scratch_folder(spark)
     ledger, totals = Table(spark, f"{root}/ledger"), Table(spark, f"{root}/totals")
     for delivery in deliveries(spark, data_dir):
@@ -63,7 +78,11 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing keys, bad dates, rescued data and late rows in the order stream, week by week."""
+    """Missing keys, bad dates, rescued data and late rows in the order stream, week by week.
+
+    Shows when an exporter began to misbehave. Weeks go by arrival, and a row is late if it landed
+    more than seven days after its order date.
+    """
     root = scratch_folder(spark)
     metrics = Table(spark, f"{root}/metrics")
     for delivery in deliveries(spark, data_dir):
@@ -72,7 +91,11 @@ def stream_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_orders_await_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order record, released when its customer arrived or given up after 30 days."""
+    """Every order record, released when its customer arrived or given up after 30 days.
+
+    For consumers that must not see an order before its customer. ``status`` says whether it had to
+    wait, and ``released_at`` until when.
+    """
     root = scratch_folder(spark)
     room = WaitingRoom(spark, f"{root}/waiting_room")
     for delivery in deliveries(spark, data_dir):

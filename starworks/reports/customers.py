@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starworks.functions.amounts import MONEY, money_sum, ratio, unit_sum
@@ -48,30 +48,32 @@ def value_scores(habits: DataFrame, grades: int = 5) -> DataFrame:
     they are, without being sorted.
     """
     habits = checkpointed(habits)
-    customers = habits.count()
     merits = {
         "r_score": -F.col("recency_days"),
         "f_score": F.col("order_count"),
         "m_score": F.col("spend"),
     }
-    values = F.posexplode(F.array(*(merit.cast(MONEY) for merit in merits.values())))
+    thresholds = _grade_thresholds(habits, list(merits.values()), grades).collect()
+    scores = {}
+    for index, (name, merit) in enumerate(merits.items()):
+        own = [row for row in thresholds if row.merit == index]
+        reached = [F.when(merit >= row.value, row.grade) for row in own]
+        scores[name] = F.array_max(F.array(F.lit(1), *reached))
+    return habits.withColumns(scores)
+
+
+def _grade_thresholds(habits: DataFrame, merits: Sequence[Column], grades: int) -> DataFrame:
+    """Return the lowest ``value`` that earns each ``grade``, for each ``merit`` by its index."""
+    customers = habits.count()
+    values = F.posexplode(F.array(*(merit.cast(MONEY) for merit in merits)))
     counts = habits.select(values.alias("merit", "value")).groupBy("merit", "value").count()
-    # Every earlier merit has counted each customer once.
-    worse = f"through - count - merit * {customers}L"
-    earned = F.expr(f"1 + {grades} * ({worse}) div {max(customers, 1)}")
-    starts = (
+    # The running total passes through the merits in turn, and each of them counts every customer.
+    worse = F.col("through") - F.col("count") - F.col("merit").cast("bigint") * customers
+    return (
         running_total(counts, ["merit", "value"], "count", "through")
-        .groupBy("merit", earned.alias("grade"))
+        .withColumn("worse", worse)
+        .groupBy("merit", F.expr(f"1 + {grades} * worse div {max(customers, 1)}").alias("grade"))
         .agg(F.min("value").alias("value"))
-        .collect()
-    )
-
-    def grade(index: int, merit):
-        reached = [F.when(merit >= row.value, row.grade) for row in starts if row.merit == index]
-        return F.array_max(F.array(F.lit(1), *reached))
-
-    return habits.withColumns(
-        {name: grade(index, merit) for index, (name, merit) in enumerate(merits.items())}
     )
 
 

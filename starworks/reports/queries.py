@@ -21,30 +21,51 @@ MAIN_DOMAINS = ("postbox.example", "quillmail.example", "inkwire.example")
 
 
 def fact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines, orders, customers, units and revenue by each product's current category."""
+    """Lines, orders, customers, units and revenue by each product's current category.
+
+    The first figures to look at after a load. Every line counts once, whatever its date; lines of
+    unknown products fall under the null category, and only known customers are counted.
+    """
     star = FeedStar(spark, data_dir)
     return revenue.category_summary(star.lines, star.customers, star.products)
 
 
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and revenue by year, region and state, with subtotals and a grand total."""
+    """Orders and revenue by year, region and state, with subtotals and a grand total.
+
+    ``level`` tells a subtotal from a state or region that is really null. Lines without a readable
+    date are left out. Revenue adds up across levels; order counts need not, as an order can span
+    states.
+    """
     star = FeedStar(spark, data_dir)
     return revenue.regional_rollup(star.lines, star.customers, star.silver("regions"))
 
 
 def revenue_by_state_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by where customers lived when they ordered, beside where they live today."""
+    """Revenue by where customers lived when they ordered, beside where they live today.
+
+    Shows how much history the type 1 dimension shifts when it moves a customer's old orders to
+    their new state. A change made on the order's day already counts for that order.
+    """
     star = FeedStar(spark, data_dir)
     return revenue.by_state_then_and_now(star.lines, star.silver("customers"))
 
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's monthly orders, buyers, revenue and growth."""
+    """The dashboard's monthly orders, buyers, revenue and growth.
+
+    A buyer is new in the month of their first line. ``yoy_growth`` compares with the same month a
+    year earlier, and is null if that month had no revenue.
+    """
     return revenue.kpis_by_month(FeedStar(spark, data_dir).lines)
 
 
 def orders_rank_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silver order row with its dense rank, rank and row number by amount in its year."""
+    """Every silver order row with its dense rank, rank and row number by amount in its year.
+
+    Amounts 10, 10 and 5 get ``flag`` 1, 1, 2, ``rank_flag`` 1, 1, 3 and ``row_flag`` 1, 2, 3. Null
+    amounts come last, and rows without a year are ranked among themselves.
+    """
     orders = FeedStar(spark, data_dir).silver("orders")
     orders = orders.select("record_id", "order_id", "year", "total_amount")
     return rank_within(orders, ["year"], "total_amount", ["record_id"]).withColumnsRenamed(
@@ -53,17 +74,29 @@ def orders_rank_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_top_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's ten largest orders, with ties."""
+    """Each year's ten largest orders, with ties.
+
+    For checking the biggest sales by hand. An order whose lines fall into two years competes in
+    each with that year's lines.
+    """
     return revenue.largest_orders(FeedStar(spark, data_dir).lines)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's amount percentiles, estimated without ranking the rows."""
+    """Each year's amount percentiles, estimated without ranking the rows.
+
+    Gives thresholds for alerts and order-size bands in one scan. Each estimate is an amount that
+    occurs, well within a thousandth of the year's rows of its exact rank.
+    """
     return revenue.amount_percentiles(FeedStar(spark, data_dir).silver("orders"))
 
 
 def fact_orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order line with the category and list price that were in force on its order date."""
+    """Each order line with the category and list price that were in force on its order date.
+
+    Keeps later price or category changes out of past sales. The version is the one valid when the
+    order day began; a line without one stays, with nulls.
+    """
     star = FeedStar(spark, data_dir)
     history = star.product_versions.select("product_id", "start_at", "end_at", "category", "price")
     return with_version_at_order(star.lines, history).select(
@@ -76,26 +109,40 @@ def fact_orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's most recent row, and how many other rows it replaces."""
+    """Each customer's most recent row, and how many other rows it replaces.
+
+    Shows what the dimension load will keep. All values come from that one row, so a null in it is
+    not filled from an older one.
+    """
     rows = read_feed(spark, data_dir, "customers").drop("landed_at", RESCUED)
     return current_customers(rows, dropped_rows=F.count("*") - 1)
 
 
 def customers_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten current customers with the smallest ids."""
+    """The ten current customers with the smallest ids.
+
+    A quick look at the cleaned data that shows the same rows on every run.
+    """
     current = FeedStar(spark, data_dir).customers
     return preview(current.select("customer_id", *CUSTOMER_VALUES), ["customer_id"])
 
 
 def customer_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver customer rows per email domain, largest first."""
+    """Silver customer rows per email domain, largest first.
+
+    Shows which mail providers matter and how many addresses are malformed. It counts rows with a
+    customer id, so a customer with several changes counts several times.
+    """
     return customers.domain_counts(FeedStar(spark, data_dir).silver("customers"))
 
 
 def customers_by_domain(
     spark: SparkSession, data_dir: str, domains: Sequence[str] = MAIN_DOMAINS
 ) -> DataFrame:
-    """The silver customer rows of the given email domains."""
+    """The silver customer rows of the given email domains.
+
+    For work that concerns one mail provider. The domain must match exactly, in case and spacing.
+    """
     rows = customers.in_domains(FeedStar(spark, data_dir).silver("customers"), domains)
     return rows.select("record_id", "customer_id", "email", "full_name", "domains")
 
@@ -103,23 +150,39 @@ def customers_by_domain(
 def customer_value_scores(
     spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
 ) -> DataFrame:
-    """Every buyer's recency, frequency and spend, each graded from 1 to 5."""
+    """Every buyer's recency, frequency and spend, each graded from 1 to 5.
+
+    For choosing whom to reward or win back. A grade is the fifth of all buyers that the customer
+    lies in, 5 being the best; equal values get equal grades.
+    """
     habits = customers.buying_habits(FeedStar(spark, data_dir).lines, report_day)
     return customers.value_scores(habits)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's first-time buyers come back in later months."""
+    """How many of each month's first-time buyers come back in later months.
+
+    Separates growth from loyalty. ``age_months`` counts calendar months since the cohort's month,
+    and ``retention`` is the share of the cohort that bought at that age.
+    """
     return customers.retention_by_cohort(FeedStar(spark, data_dir).lines)
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily and trailing 30-day buyers, with trailing revenue."""
+    """Exact daily and trailing 30-day buyers, with trailing revenue.
+
+    A measure of activity without the swings of single days. Days without orders appear too, as long
+    as their window holds a line.
+    """
     return customers.rolling_buyers(FeedStar(spark, data_dir).lines)
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct buyers per category and period, estimated from stored monthly sketches."""
+    """Distinct buyers per category and period, estimated from stored monthly sketches.
+
+    Distinct counts cannot be added up, but sketches can be merged, so years and all time need no
+    second pass over the lines. Estimates are typically within one percent.
+    """
     star = FeedStar(spark, data_dir)
     sketches = Table(spark, scratch_folder(spark))
     sketches.overwrite(customers.buyer_sketches(star.lines, star.products))
@@ -127,7 +190,10 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def products_brand_upper(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product row with its brand in upper case, through a text rule called from SQL."""
+    """Every product row with its brand in upper case, through a text rule called from SQL.
+
+    The full Unicode mapping applies in every locale, so 'ß' becomes 'SS'. A null brand stays null.
+    """
     register_text_rule(spark, "upper_case", UPPER_CASE_RULE)
     return spark.sql(
         "SELECT record_id, product_id, brand, upper_case(brand) AS brand_upper FROM {products}",
@@ -136,24 +202,39 @@ def products_brand_upper(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def products_brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current products per brand, with spellings merged by a Python rule called from SQL."""
+    """Current products per brand, with spellings merged by a Python rule called from SQL.
+
+    Shows which brands a report by brand would split, and the spelling to standardise on.
+    """
     return products.brand_spellings(FeedStar(spark, data_dir).products)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best-selling products of each category and year."""
+    """The five best-selling products of each category and year.
+
+    ``share`` is the product's part of its category's revenue in that year, and shows how much a
+    category depends on a few products. Products count under their current category.
+    """
     star = FeedStar(spark, data_dir)
     return products.best_sellers(star.lines, star.products)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current product, classed by its contribution to revenue."""
+    """Every current product, classed by its contribution to revenue.
+
+    For stocking decisions: the best sellers that make up 80% of revenue are 'A', those up to 95%
+    'B' and the rest 'C'. Products without any line are 'unsold'.
+    """
     star = FeedStar(spark, data_dir)
     return products.abc_classes(star.lines, star.products)
 
 
 def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every list-price change, with the units sold in the four weeks before and after."""
+    """Every list-price change, with the units sold in the four weeks before and after.
+
+    A first view of how demand reacts to price. The day of the change counts in neither period, and
+    changes from or to a missing price are left out.
+    """
     star = FeedStar(spark, data_dir)
     return products.price_change_effects(star.silver("products"), star.lines)
 
@@ -164,6 +245,10 @@ def catalogue_at_month_end(
     first_month: date = date(2021, 1, 1),
     last_month: date = date(2024, 12, 1),
 ) -> DataFrame:
-    """Products and prices per category as they stood at each month's end."""
+    """Products and prices per category as they stood at each month's end.
+
+    Tracks the growth and the price level of the range. It goes by when changes were made, so one
+    that is delivered late corrects the months that it belongs to.
+    """
     changes = FeedStar(spark, data_dir).silver("products")
     return products.catalogue_by_month(changes, first_month, last_month)

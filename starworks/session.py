@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Beyond 2000 shuffle partitions Spark averages block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A load runs several hundred distinct stages, whose compiled code each batch can reuse.

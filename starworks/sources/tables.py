@@ -14,6 +14,7 @@ Written files never change. A reader keeps the version that it opened while load
 from __future__ import annotations
 
 import json
+import logging
 import math
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
@@ -28,6 +29,8 @@ from starworks.schemas import storable, widened
 from starworks.sources import catalog
 from starworks.sources.folders import Folder, literal_path
 
+_log = logging.getLogger(__name__)
+
 _CONTENTS = "_contents.json"
 _APPEND, _REWRITE = "_write=append", "_write=rewrite"
 _LAYOUT = [StructField("_version", IntegerType()), StructField("_write", StringType())]
@@ -191,6 +194,8 @@ class Snapshot:
 
     def note(self, mark: Mark | None = None) -> Snapshot:
         """Add a version with the same rows, to record that ``mark`` changed none."""
+        if self.has_applied(mark):
+            return self
         with self.table.folder.draft() as draft:
             return self._publish(draft, mark)
 
@@ -262,5 +267,6 @@ class Snapshot:
             raise ConcurrentWriteError(
                 f"Version {published.version} of {self.table.path} is taken; run the job again."
             )
+        _log.info("Wrote version %d of %s", published.version, self.table.name or self.table.path)
         published.register()
         return published

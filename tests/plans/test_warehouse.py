@@ -9,7 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starworks import cli
+from starworks.operators.history import current
 from starworks.plans.warehouse import Warehouse, load_warehouse
+from starworks.reports.revenue import category_summary
 from tests.helpers import Outage, bag, deliver, fail_next_write, feed, rows_of, unique_name
 
 FIRST_RUN, SECOND_RUN = datetime(2024, 1, 1), datetime(2024, 2, 1)
@@ -61,8 +63,8 @@ def test_upkeep_between_loads_loses_and_doubles_nothing(spark, monkeypatch, caps
     source, prefix = tmp_path / "source", unique_name()
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
-    def run(*arguments):
-        cli.main([str(tmp_path / "warehouse"), "--prefix", prefix, *map(str, arguments)])
+    def run(command, *arguments):
+        cli.main([command, str(tmp_path / "warehouse"), *map(str, arguments), "--prefix", prefix])
         return capsys.readouterr().out
 
     def delete_unused():
@@ -76,9 +78,9 @@ def test_upkeep_between_loads_loses_and_doubles_nothing(spark, monkeypatch, caps
     assert "null_customer_fk" in run("load", source)
     drifted = {"record_id": [2], "order_id": [2], "product_id": [1], "quantity": [2**40]}
     deliver(source / "orders", pa.table({**drifted, "channel": ["web"]}))
-    run("--drift", "evolve", "ingest", "orders", source)
+    run("ingest", source, "orders", "--drift", "evolve")
     run("compact")
-    run("rebuild-silver", "orders")
+    run("rebuild", "orders")
     delete_unused()
     run("load", source)
     run("backfill", 2023)
@@ -97,14 +99,13 @@ def test_feeds_with_text_ids_and_no_sequence_columns_go_by_the_time_of_their_fil
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), unique_name(), schemas={})
     # A made-up customer.
     person = {"first_name": "Ada", "last_name": "Test", "email": "a@b.example", "city": "Oldtown"}
-    line = {"order_id": "O1", "customer_id": "C1", "product_id": "P1", "order_date": "2023-05-01"}
+    line = {"order_id": "O1", "customer_id": "C1", "product_id": "P1", "order_date": FIRST_RUN}
     for night, state, price in [(FIRST_RUN, "North", 2.0), (SECOND_RUN, "South", 3.0)]:
         records = {
             "customers": {"customer_id": "C1", **person, "state": state},
             "products": {"product_id": "P1", "product_name": "Lamp", "price": price}
             | {"category": "Home", "brand": "Acme"},
             "orders": {**line, "quantity": 1, "unit_price": price, "total_amount": price},
-            "regions": {"region": state},
         }
         for entity, record in records.items():
             path = deliver(tmp_path / "source" / entity, pa.Table.from_pylist([record]))
@@ -114,4 +115,6 @@ def test_feeds_with_text_ids_and_no_sequence_columns_go_by_the_time_of_their_fil
     star = warehouse.star()
     assert rows_of(star.dim_customers, "customer_id", "state") == bag(("C1", "South"))
     assert rows_of(star.dim_products, "price", "end_at") == bag((2.0, SECOND_RUN), (3.0, None))
-    assert rows_of(star.fact_orders, "dim_customer_key", "total_amount") == bag((1, 3.0))
+    assert rows_of(star.fact_orders, "dim_customer_key", "year") == bag((1, 2024))
+    summary = category_summary(star.fact_orders, star.dim_customers, current(star.dim_products))
+    assert rows_of(summary) == bag(("Home", 1, 1, 1, 1, 3, 3))

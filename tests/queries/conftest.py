@@ -1,25 +1,13 @@
 """Running each query once per folder of exports, for all tests that look at its result."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from starworks.mining import queries as mining
-from starworks.models import queries as models
-from starworks.quality import queries as quality
-from starworks.replays import bronze, dimensions, facts, silver, streams, warehouse
-from starworks.reports import queries as reports
+from starworks.queries import all_queries
 from tests.helpers import plan_of
 
-_MODULES = (warehouse, bronze, silver, dimensions, facts, streams, quality, reports, mining, models)
-
-QUERIES = [
-    function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-]
+QUERIES = list(all_queries().values())
 ALL_FOLDERS = ("sample_dir", "odd_dir", "empty_dir")
 
 

@@ -78,6 +78,15 @@ def test_interleaved_files_of_clashing_types_are_fitted_to_the_saved_schema(sour
     )
 
 
+def test_a_file_that_fails_a_fixed_layout_is_taken_once_drift_is_allowed(source, bronze):
+    deliver(source, pa.table({"id": [1]}))
+    ingest_into(bronze, str(source), drift="ignore")
+    deliver(source, pa.table({"id": ["2"]}))
+    with pytest.raises(StreamingQueryException, match="DATA_TYPE_MISMATCH"):
+        ingest_into(bronze, str(source), drift="ignore")
+    assert rows_of(ingest_into(bronze, str(source), drift="rescue").read(), "id") == bag((1,), (2,))
+
+
 def test_evolution_widens_the_schema_and_still_rescues_a_clash(source, bronze):
     deliver(source, pa.table({"id": pa.array([1], pa.int32())}))
     ingest_into(bronze, str(source))
