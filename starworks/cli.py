@@ -60,8 +60,8 @@ def sql(options: Namespace) -> None:
 
 def queries(options: Namespace) -> None:
     """List the queries."""
-    for name, function in all_queries().items():
-        print(f"{name:32}{function.__doc__.splitlines()[0]}")
+    summaries = {name: run.__doc__.splitlines()[0] for name, run in all_queries().items()}
+    print("\n".join(f"{name:32}{summaries[name]}" for name in sorted(summaries)))
 
 
 def query(options: Namespace) -> None:

@@ -97,7 +97,7 @@ def _regroup(
         return F.try_divide(got - expected, F.sqrt(expected))
 
     surprises = F.col("surprises")
-    return (
+    return materialized(
         polled.withColumn("cast", F.aggregate("votes", F.lit(0.0), lambda total, got: total + got))
         .withColumn("surprises", F.zip_with("votes", shares, surprise))
         .select(
@@ -129,6 +129,8 @@ def _places_to_score(history: DataFrame, products: DataFrame, offers: int) -> Da
     page_starts = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_PAGE))
     pages = bought.withColumn("page", F.explode(page_starts))
     places = F.sequence("page", F.least(F.col("page") + _PLACES_PER_PAGE - 1, depth))
-    return pages.repartition("customer_id", "page").select(
+    # The number is fixed, or Spark would merge these small partitions just before they grow.
+    tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(tasks, "customer_id", "page").select(
         "customer_id", "group", taste.alias("taste"), F.explode(places).alias("row_number")
     )

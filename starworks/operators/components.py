@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starworks.operators.joins import lookup
-from starworks.sources.scratch import checkpointed
+from starworks.sources.scratch import materialized
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = checkpointed(edges.where(F.col("node") != F.col("root")).distinct())
+    edges = materialized(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = materialized(_small_star(_large_star(edges)))
     return edges
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from starworks.functions.dates import day_of
 from starworks.operators.joins import lookup
@@ -23,29 +24,31 @@ def versions(
     ``start_at``; ``end_at`` is the next version's start, null for the current one; ``previous``
     holds the tracked values of the version before. Null equals null, and NaN equals NaN.
     """
-    values = F.struct(*tracked)
-    is_change = ~values.eqNullSafe(F.col("previous"))
-    in_day = Window.partitionBy(*keys, "_day").orderBy("start_at")
-    daily = (
-        changes.withColumn("_day", day_of(time))
-        .withColumnRenamed(time, "start_at")
-        .withColumn("previous", F.lag(values).over(in_day))
-        .where(is_change)
-        .withColumn("end_at", F.lead("start_at").over(in_day))
-    )
-
+    values, day = F.struct(*tracked), day_of("start_at")
+    rows = changes.withColumnRenamed(time, "start_at")
+    rows = rows.withColumns({"previous": F.lit(None), "end_at": F.lit(None)})
+    if changes.schema[time].dataType != DateType():
+        rows = _link_neighbours(rows, keys, day, values)
     # Rows that found both neighbours stay with their day, where the second pass alters nothing.
     is_settled = F.isnotnull("previous") & F.isnotnull("end_at")
-    across_days = Window.partitionBy(*keys, "_settled_day").orderBy("start_at")
-    # A day's first row that repeats the day before starts nothing; its end is the next change.
+    return _link_neighbours(rows, keys, F.when(is_settled, day), values)
+
+
+def _link_neighbours(
+    rows: DataFrame, keys: Sequence[str], block: Column, values: Column
+) -> DataFrame:
+    """Fill in ``previous`` and ``end_at`` within each block, and drop rows that change nothing."""
+    in_order = Window.partitionBy(*keys, "_block").orderBy("start_at")
+    is_change = ~values.eqNullSafe(F.col("previous"))
+    # A row that turns out to be a repeat starts nothing, but may know when the next change comes.
     next_change = F.when(is_change, F.col("start_at")).otherwise(F.col("end_at"))
     return (
-        daily.withColumn("_settled_day", F.when(is_settled, F.col("_day")))
-        .withColumn("previous", F.coalesce("previous", F.lag(values).over(across_days)))
+        rows.withColumn("_block", block)
+        .withColumn("previous", F.coalesce("previous", F.lag(values).over(in_order)))
         .where(next_change.isNotNull())
-        .withColumn("end_at", F.coalesce("end_at", F.lead(next_change).over(across_days)))
+        .withColumn("end_at", F.coalesce("end_at", F.lead(next_change).over(in_order)))
         .where(is_change)
-        .drop("_day", "_settled_day")
+        .drop("_block")
     )
 
 

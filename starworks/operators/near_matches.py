@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starworks.operators.joins import lookup, stacked
@@ -14,21 +14,76 @@ _BLOCK_ROWS = 1000
 def near_pairs(rows: DataFrame, id_column: str, text: str, within: Sequence[str]) -> DataFrame:
     """Return ``id_a`` < ``id_b`` and ``distance`` 0 or 1 for rows that agree in ``within``.
 
-    Matching runs on distinct texts. Their rows are paired afterwards, in blocks, so that even the
-    pairs of a very common text are produced by many tasks. No column may be null.
+    Matching runs on distinct texts, whose rows are only paired afterwards. Ids must be unique, and
+    no column may be null.
     """
     entry = F.struct(F.struct(*within).alias("scope"), F.col(text).alias("text"))
     members = materialized(rows.select(F.col(id_column).alias("id"), entry.alias("entry")))
-    entries = members.groupBy("entry").agg(F.count("*").alias("rows"))
-
-    repeated = entries.where(F.col("rows") > 1)
-    matches = stacked(
-        [
-            repeated.select("entry", F.col("entry").alias("other"), F.lit(0).alias("distance")),
-            _one_edit_apart(entries.select("entry")).withColumn("distance", F.lit(1)),
-        ]
+    entries = materialized(
+        members.groupBy("entry").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
     )
+    repeated = entries.where(F.col("rows") > 1)
+    equal = repeated.select("entry", F.col("entry").alias("other"), F.lit(0).alias("distance"))
+    similar = _one_edit_apart(entries.select("id", "entry")).withColumn("distance", F.lit(1))
+    return _member_pairs(stacked([equal, similar]), members, entries)
+
+
+def _one_edit_apart(entries: DataFrame) -> DataFrame:
+    """Pair distinct entries once each, through the texts left by deleting one code point.
+
+    Two texts differ by a replacement if deleting the same position makes them equal, and by an
+    insertion if a deletion from one gives the other. Apart from hash collisions, which the final
+    check removes, only true matches meet in the join.
+    """
+    variants = materialized(_deletions(entries))
+    shared = materialized(variants.groupBy("variant").count().where(F.col("count") > 1))
+    variants = variants.join(shared, "variant", "left_semi")
+
+    # Deleting any letter of a run leaves the same text, so only the first looks for an insertion.
+    wanted = F.when(F.col("starts_run"), F.array("gap", F.lit(0))).otherwise(F.array("gap"))
+    probes = variants.where(F.col("gap") > 0).withColumn("other_gap", F.explode(wanted))
+    others = variants.selectExpr("variant", "id AS other_id", "gap AS other_gap")
+    met = probes.join(others, ["variant", "other_gap"]).where("other_gap = 0 OR id < other_id")
+
+    pairs = lookup(met, entries, ["id"], "inner")
+    pairs = lookup(pairs, entries.toDF("other_id", "other"), ["other_id"], "inner")
+    is_match = _without("entry", "gap") == _without("other", "other_gap")
+    return pairs.where(is_match).select("entry", "other")
+
+
+def _without(entry: str, gap: str) -> Column:
+    text, position = F.col(f"{entry}.text"), F.col(gap)
+    shortened = F.concat(F.left(text, position - 1), F.substr(text, position + 1))
+    return F.struct(f"{entry}.scope", shortened.alias("text"))
 
+
+def _deletions(entries: DataFrame) -> DataFrame:
+    """Hash each entry without the code point at each position ``gap``; gap 0 is the whole text.
+
+    A text's hash is the XOR of a hash of each letter with its position. Running XORs then give all
+    deletions in time linear in the text's length, where building them would be quadratic.
+    """
+    texts = entries.select("id", F.xxhash64("entry.scope").alias("scope"), "entry.text")
+    # A leading space takes position 0, and its row stands for the whole text.
+    numbered = F.posexplode(F.split(F.concat(F.lit(" "), "text"), "")).alias("gap", "letter")
+    letters = texts.repartition("id").select("id", "scope", numbered)
+
+    in_order = Window.partitionBy("id").orderBy("gap")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_place, moved_up = F.xxhash64("letter", "gap"), F.xxhash64("letter", F.col("gap") - 1)
+    before_gap = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    after_gap = F.bit_xor(moved_up).over(whole).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
+    shortened = before_gap.bitwiseXOR(after_gap)
+    variant = F.when(F.col("gap") == 0, F.bit_xor(in_place).over(whole)).otherwise(shortened)
+    starts_run = (F.col("gap") == 1) | (F.col("letter") != F.lag("letter").over(in_order))
+    return letters.withColumns(
+        {"variant": variant.bitwiseXOR(F.col("scope")), "starts_run": starts_run}
+    ).drop("scope", "letter")
+
+
+def _member_pairs(matches: DataFrame, members: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair the rows of matching entries in blocks, so that many tasks share a very common text."""
     blocks = entries.select(
         F.col("entry").alias("other"), F.ceil(F.col("rows") / _BLOCK_ROWS).alias("blocks")
     ).where(F.col("blocks") > 1)
@@ -45,28 +100,3 @@ def near_pairs(rows: DataFrame, id_column: str, text: str, within: Sequence[str]
         F.greatest("id", "other_id").alias("id_b"),
         "distance",
     )
-
-
-def _one_edit_apart(entries: DataFrame) -> DataFrame:
-    """Pair distinct entries once each, through the texts left by deleting one code point.
-
-    Two texts differ by a replacement if deleting the same position makes them equal, and by an
-    insertion if a deletion from one gives the other. Apart from hash collisions, which the final
-    check removes, only true matches meet in the join.
-    """
-    text, gap = F.col("entry.text"), F.col("gap")
-    # Position 0 stands for the whole text.
-    shortened = F.concat(F.left(text, gap - 1), F.substr(text, gap + 1))
-    variants = entries.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
-    variants = variants.withColumn("variant", F.xxhash64("entry.scope", shortened))
-
-    shared = variants.groupBy("variant").count().where(F.col("count") > 1).select("variant")
-    variants = materialized(variants.join(shared, "variant", "left_semi"))
-    probes = variants.where(gap > 0).withColumn("gap", F.explode(F.array(gap, F.lit(0))))
-    met = probes.join(variants.withColumnRenamed("entry", "other"), ["variant", "gap"])
-    is_match = (
-        ((gap == 0) | (text < F.col("other.text")))
-        & (F.col("entry.scope") == F.col("other.scope"))
-        & (F.levenshtein(text, "other.text", 1) == 1)
-    )
-    return met.where(is_match).select("entry", "other").distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from starworks.operators.joins import lookup
-from starworks.sources.scratch import checkpointed
+from starworks.sources.scratch import checkpointed, materialized
 
 Order = Sequence[Column | str]
 
@@ -84,7 +84,8 @@ def rank_within(
         (F.col("_run_row") - F.col("_rows_before")).alias("rank"),
         "_rows_before",
     )
-    ranked = lookup(numbered.withColumn("_run_key", run_key), ranks, ["_run_key"], "inner")
+    keyed = numbered.withColumn("_run_key", run_key)
+    ranked = lookup(keyed, materialized(ranks), ["_run_key"], "inner")
     row_number = (F.col("_row") - F.col("_rows_before")).alias("row_number")
     return ranked.select(*rows.columns, "dense_rank", "rank", row_number)
 

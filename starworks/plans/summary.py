@@ -28,7 +28,7 @@ class RevenueSummary:
 
     def __init__(self, spark: SparkSession, path: str):
         self.totals = Table(spark, f"{path}/totals")
-        self._ledger = Table(spark, f"{path}/ledger")
+        self.ledger = Table(spark, f"{path}/ledger")
         self._states = Table(spark, f"{path}/states")
 
     def refresh(self, orders: DataFrame, customers: DataFrame) -> Snapshot:
@@ -45,7 +45,7 @@ class RevenueSummary:
         entries = with_state(ledger.read_appended(counted.get("ledger", 0)), states.read())
         entries = entries.select(*_FIGURES, "state", "sign")
         if totals.exists:
-            earlier = self._ledger.read(counted["ledger"])
+            earlier = self.ledger.read(counted["ledger"])
             moved = _moved(earlier, self._states.read(counted["states"]), states.read())
             entries = entries.unionByName(moved)
 
@@ -62,7 +62,7 @@ class RevenueSummary:
 
     def _post(self, orders: DataFrame) -> Snapshot:
         lines = order_lines(orders.select(*LINE_KEY, *DELIVERY_ORDER, "customer_id", *_FIGURES))
-        return post(self._ledger.snapshot(), lines, LINE_KEY, DELIVERY_ORDER)
+        return post(self.ledger.snapshot(), lines, LINE_KEY, DELIVERY_ORDER)
 
     def _update_states(self, customers: DataFrame) -> Snapshot:
         stored = self._states.snapshot()

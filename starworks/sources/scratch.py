@@ -32,7 +32,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage, keeping partitions and order as they are."""
+    """Compute the rows once and cut their lineage, keeping partitions and order as they are.
+
+    Not for loops of joins: a checkpoint keeps its plan's size estimate, and multiplying those
+    estimates soon takes longer than the joins.
+    """
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -39,6 +39,11 @@ def test_long_chains_stars_and_cycles_each_get_their_smallest_node(spark):
     }
 
 
+def test_a_chain_that_needs_many_steps_is_still_planned_quickly(spark):
+    links = spark.range(10_000).selectExpr("id", "id + 1 AS next")
+    assert rows_of(component_roots(links), "root") == {(0,): 10_000}
+
+
 def test_no_pair_within_one_edit_is_missed_or_repeated(spark):
     draw = random.Random(7)
     texts = ["".join(draw.choices("ab😀", k=draw.randrange(5))) for _ in range(120)]
@@ -54,6 +59,13 @@ def test_no_pair_within_one_edit_is_missed_or_repeated(spark):
     assert rows_of(found) == bag(*(pair for pair in distances if pair[2] <= 1))
 
 
+def test_very_long_texts_are_compared_to_their_end(spark):
+    long = "abc" * 70_000
+    rows = [(1, "N", long + "x"), (2, "N", long + "y"), (3, "N", long + "zz"), (4, "N", "q" + long)]
+    people = frame(spark, "id long, town string, name string", rows)
+    assert rows_of(near_pairs(people, "id", "name", ["town"])) == bag((1, 2, 1))
+
+
 def test_a_very_common_text_gives_each_pair_once(spark):
     rows = spark.range(1100).withColumns({"name": F.lit("ann"), "town": F.lit("N")})
     assert near_pairs(rows, "id", "name", ["town"]).count() == 1100 * 1099 // 2

@@ -9,6 +9,7 @@ from starworks.schemas import ENTITIES
 from starworks.sources.files import stream_rows
 from starworks.sources.tables import Table
 from starworks.streaming.batches import run_batches
+from starworks.streaming.ingest import ingest_into
 from starworks.streaming.orders import (
     maintain_daily_revenue,
     maintain_flat_orders,
@@ -83,6 +84,16 @@ def test_daily_revenue_follows_corrections_through_a_failure(
     assert rows_of(target.read()) == bag((date(2099, 12, 31), 1, -2, 10))
 
 
+def test_a_stream_can_follow_a_bronze_table_while_both_sides_are_compacted(spark, tmp_path, target):
+    bronze, ledger = (Table(spark, str(tmp_path / name)) for name in ("bronze", "ledger"))
+    for record in (1, 2, 3):
+        deliver(tmp_path / "source", feed("orders", {"record_id": record, "order_id": record % 2}))
+        stream = ingest_into(bronze, str(tmp_path / "source")).compact().stream_appends()
+        maintain_daily_revenue(stream, ledger, target)
+        ledger.snapshot().compact()
+    assert rows_of(target.read()) == bag((date(2023, 5, 1), 2, 2, 20))
+
+
 def test_weekly_figures_survive_a_repeated_batch(tmp_path, arrive, target):
     monitor_deliveries(arrive("orders", {"landed_at": day(6), "order_date": "2023-12-30"}), target)
     for acknowledgement in (tmp_path / "target" / "_checkpoint" / "commits").iterdir():
