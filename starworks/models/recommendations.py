@@ -8,7 +8,7 @@ top offers come from short lists, without scoring every product for every custom
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starworks.operators.joins import lookup, stacked
@@ -22,6 +22,9 @@ _EVERYTHING = -1
 # Each customer counts as having made this many extra purchases of average taste.
 _PRIOR_PURCHASES = 10
 
+# Votes are whole numbers, so their sum does not depend on the order in which they are added.
+_FULL_VOTE = 1_000_000
+
 _PLACES_PER_PAGE = 1000
 
 
@@ -74,14 +77,16 @@ def _regroup(
     """Move each product to the group that its buyers favour most beyond chance.
 
     A buyer has one vote, split like their purchases, so an account that buys everything has no more
-    say than any other.
+    say than any other. The product's own purchase votes only if ``keeps_own_vote``, which lets the
+    best sellers hold on to their groups while no other product has one.
     """
     purchases = lookup(history, products, ["product_id"])
     tastes = _purchases_by_group(purchases, groups)
 
-    def votes(group: int):
+    def votes(group: int) -> Column:
         own = F.lit(0) if keeps_own_vote else F.col("group").eqNullSafe(group).cast("int")
-        return F.sum((F.col("bought_in")[group] - own) / F.col("bought"))
+        share = (F.col("bought_in")[group] - own) / F.col("bought")
+        return F.sum(F.floor(share * _FULL_VOTE))
 
     polled = materialized(
         lookup(purchases, tastes, ["customer_id"], "inner")
@@ -92,7 +97,7 @@ def _regroup(
     all_votes = sum(total or 0 for total in totals)
     shares = F.lit([total / all_votes if total else 0.0 for total in totals])
 
-    def surprise(got, share):
+    def surprise(got: Column, share: Column) -> Column:
         expected = F.col("cast") * share
         return F.try_divide(got - expected, F.sqrt(expected))
 

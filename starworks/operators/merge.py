@@ -22,9 +22,12 @@ def require_unique(batch: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"Cannot merge a null or repeated key: {fault.asDict()}")
 
 
-def _fields(row: str, names: Sequence[str]) -> Column:
-    """Pick fields of a struct column as one value that compares null-safely, nulls first."""
-    return F.struct(F.lit(0), *(f"{row}.{name}" for name in names))
+def _fields(names: Sequence[str], of: str | None = None) -> Column:
+    """Pack columns, or fields ``of`` a struct, into one value that compares with nulls first.
+
+    The constant lets an empty list of names compare as equal.
+    """
+    return F.struct(F.lit(0), *(f"{of}.{name}" if of else name for name in names))
 
 
 def merge_rows(
@@ -47,8 +50,8 @@ def merge_rows(
     action = (
         F.when(old.isNull(), "insert")
         .when(new.isNull(), "absent")
-        .when(_fields("_old", order_by) > _fields("_new", order_by), "stale")
-        .when(_fields("_old", compared) == _fields("_new", compared), "same")
+        .when(_fields(order_by, of="_old") > _fields(order_by, of="_new"), "stale")
+        .when(_fields(compared, of="_old") == _fields(compared, of="_new"), "same")
         .otherwise("update")
     )
     pairs = stored.select(*keys, F.struct(*names).alias("_old")).join(
@@ -69,7 +72,7 @@ def stored_matches(
     The batch should be staged. If it is small enough to broadcast, the stored rows are then only
     scanned, never shuffled.
     """
-    order = F.struct(F.lit(0), *order_by)
+    order = _fields(order_by)
     offers = batch.select(*keys, order.alias("_offered"))
     pairs = within_range(stored, batch, keys[0]).join(offers, list(keys))
     return pairs.withColumn("is_replaced", order <= F.col("_offered")).drop("_offered")
@@ -80,7 +83,7 @@ def later_rows(
 ) -> DataFrame:
     """Keep the batch rows that are new or later than the stored row, added as ``previous``."""
     previous = stored.select(*keys, F.struct(*batch.columns).alias("previous"))
-    is_later = F.struct(F.lit(0), *order_by) > _fields("previous", order_by)
+    is_later = _fields(order_by) > _fields(order_by, of="previous")
     pairs = batch.join(previous, list(keys), "left")
     return pairs.where(F.isnull("previous") | is_later).select(*batch.columns, "previous")
 
@@ -128,6 +131,7 @@ def write_merged(
     if column is None:
         return target.overwrite(survivors.unionByName(accepted), mark)
 
+    # One value per partition folder.
     touched = [value for (value,) in replaced.select(column).distinct().collect()]
     is_touched = F.col(column).isin(touched) | (F.isnull(column) & F.lit(None in touched))
     merged = survivors.where(is_touched).unionByName(accepted)

@@ -1,6 +1,6 @@
 """The silver layer: every bronze row, typed and with derived columns, without rescued data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -65,9 +65,19 @@ def replace_silver(entity: str, bronze: DataFrame, silver: Table) -> Snapshot:
 
 
 def extend_silver(entity: str, bronze: Snapshot, silver: Table) -> Snapshot:
-    """Append only the bronze rows that the silver table has not seen, exactly once."""
+    """Append only the bronze rows that the silver table has not seen, exactly once.
+
+    Rows whose rescued data is dropped here are counted in the same pass; see :func:`rescued_rows`.
+    """
     target = silver.snapshot()
     if not bronze.exists:
         return target
     rows, mark = bronze.pending_for(target)
-    return target.append(CLEANERS[entity](rows), mark)
+    rescued = Observation()
+    rows = rows.observe(rescued, F.count(RESCUED).alias("rescued_rows"))
+    return target.append(CLEANERS[entity](rows), mark, tally=rescued)
+
+
+def rescued_rows(silver: Snapshot) -> int:
+    """Return how many of the rows appended so far had rescued data in bronze."""
+    return silver.counters.get("rescued_rows", 0)

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,7 @@ from starworks.functions.dates import wall_time
 from starworks.functions.rules import register_discount
 from starworks.plans.customers import load_dim_customers
 from starworks.plans.facts import backfill_year, fact_rows, load_fact, repair_fact
-from starworks.plans.silver import extend_silver, replace_silver
+from starworks.plans.silver import extend_silver, replace_silver, rescued_rows
 from starworks.quality.validation import validate_star
 from starworks.schemas import ENTITIES
 from starworks.session import side_by_side
@@ -77,7 +77,11 @@ class Warehouse:
         return table
 
     def load(self, source_dir: str, run_time: datetime) -> DataFrame:
-        """Run every layer on the files that are new in ``source_dir``, and return the report."""
+        """Run every layer on the files that are new in ``source_dir``, and return the report.
+
+        That is one row with the gold tables' sizes, the fact's null foreign keys, and the totals so
+        far of broken product expectations and of rows with rescued data.
+        """
 
         def customers() -> None:
             self.refine("customers", source_dir)
@@ -98,7 +102,12 @@ class Warehouse:
         return self._publish(run_time, *self._tables)
 
     def ingest(self, entity: str, source_dir: str) -> Snapshot:
-        """Append the new files in ``source_dir/<entity>`` to bronze."""
+        """Append the new files in ``source_dir/<entity>`` to bronze.
+
+        An entity may have no folder yet, but a missing ``source_dir`` is taken for a mistake.
+        """
+        if not Folder(self.spark, source_dir).exists():
+            raise FileNotFoundError(f"There is no source folder {source_dir}.")
         folder = f"{source_dir}/{entity}"
         return ingest_into(self.bronze[entity], folder, self.drift, self.schemas.get(entity))
 
@@ -142,12 +151,12 @@ class Warehouse:
 
     def _publish(self, run_time: datetime, *finished: str) -> DataFrame:
         """Validate the gold tables, and log that with the versions of the ``finished`` tables."""
-        broken = violations(self.product_stage.snapshot())
-        per_rule = F.create_map(*(F.lit(part) for entry in broken.items() for part in entry))
+        rescued = {entity: rescued_rows(table.snapshot()) for entity, table in self.silver.items()}
         report = validate_star(*(self._tables[name].read() for name in _STAR)).select(
             wall_time(run_time).alias("run_time"),
             "*",
-            per_rule.cast("map<string,bigint>").alias("product_violations"),
+            _as_map(violations(self.product_stage.snapshot())).alias("product_violations"),
+            _as_map(rescued).alias("rescued_rows"),
         )
         versions = {name: self._tables[name].snapshot().version for name in finished}
         log = self.load_log.snapshot().append(report, **versions)
@@ -165,7 +174,8 @@ class Warehouse:
 
     def compact(self) -> None:
         """Rewrite the small files of the tables that each load appends to."""
-        for table in (*self.bronze.values(), *self.silver.values(), self.product_stage):
+        gold = self.product_stage, self.fact_orders
+        for table in (*self.bronze.values(), *self.silver.values(), *gold):
             table.snapshot().compact()
 
     def unused_folders(self, keep_loads: int = 2) -> list[str]:
@@ -183,6 +193,11 @@ class Warehouse:
         ]
 
 
+def _as_map(counts: Mapping[str, int]) -> Column:
+    entries = (F.lit(part) for entry in counts.items() for part in entry)
+    return F.create_map(*entries).cast("map<string,bigint>")
+
+
 def load_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str, run_time: datetime, prefix: str = ""
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -29,7 +29,7 @@ def _profile(rows: DataFrame) -> DataFrame:
     row_count = F.expr(f"coalesce(sum(_rows), 0) div {len(names)}")
 
     # A column is null in the counts of all other columns, so its figures need no further filter.
-    def figures(name: str, is_text: bool):
+    def figures(name: str, is_text: bool) -> Column:
         value = F.col(quoted(name))
         filled = F.when(value.isNotNull(), times)
         blank_count = unit_sum(F.when(F.trim(value) == "", times)) if is_text else F.lit(None)
@@ -60,7 +60,7 @@ def _drift(saved: StructType, rows: DataFrame) -> DataFrame:
     expected = {field.name: field.dataType for field in storable(saved)}
     found = {field.name: field.dataType for field in storable(rows.schema)}
 
-    def finding(name: str):
+    def finding(name: str) -> Column:
         if name not in found:
             change = "missing"
         elif name not in expected:

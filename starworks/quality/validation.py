@@ -1,6 +1,6 @@
 """Checks that belong after a load: counts, foreign keys and the way from bronze to the fact."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starworks.functions.amounts import extended_amount, money_sum
@@ -63,7 +63,7 @@ def reconcile(orders: DataFrame) -> DataFrame:
     records = rows.distinct()
     record_outcome = F.when(has_line_key(), "superseded").otherwise("no_key")
 
-    def totals(survivors: DataFrame, outcome, taken_from: str | None) -> DataFrame:
+    def totals(survivors: DataFrame, outcome: Column, taken_from: str | None) -> DataFrame:
         return survivors.groupBy("year", outcome.alias("enters")).agg(
             F.lit(taken_from).cast("string").alias("leaves"),
             F.count("*").alias("row_count"),

@@ -186,8 +186,8 @@ class Snapshot:
         usages = {folder: self.table.folder.usage(folder) for folder in self.folders}
         limit = file_bytes / 4
         small = {name: usage for name, usage in usages.items() if usage.bytes < usage.files * limit}
-        files = math.ceil(sum(use.bytes for use in small.values()) / file_bytes)
-        if files >= sum(use.files for use in small.values()):
+        files = math.ceil(sum(usage.bytes for usage in small.values()) / file_bytes)
+        if files >= sum(usage.files for usage in small.values()):
             return self
         rows = self._scan(self.table.spark.read, small).coalesce(files)
         return self._write(rows, _REWRITE, [name for name in usages if name not in small], None, {})

@@ -20,7 +20,7 @@ FIRST_RUN, SECOND_RUN = datetime(2024, 1, 1), datetime(2024, 2, 1)
 def deliver_night(source, night, member, ordered):
     """Deliver one customer and product, a product row without id, and one order line."""
     records = {
-        "customers": [{"customer_id": member}],
+        "customers": [{"customer_id": member, "_rescued_data": "{}"}],
         "products": [{"product_id": member}, {}],
         "orders": [{"order_id": night, "customer_id": ordered, "product_id": ordered}],
     }
@@ -34,7 +34,8 @@ def test_a_load_that_fails_at_each_step_in_turn_ends_like_one_that_did_not(
     source, path, prefix = tmp_path / "source", str(tmp_path / "warehouse"), unique_name()
     deliver_night(source, 1, member=9, ordered=5)
     report = load_warehouse(spark, str(source), path, FIRST_RUN, prefix).first()
-    assert tuple(report) == (FIRST_RUN, 1, 1, 1, 1, 1, {"rule 1": 1, "rule 2": 0})
+    rescued = {"orders": 0, "customers": 1, "products": 0, "regions": 0}
+    assert tuple(report) == (FIRST_RUN, 1, 1, 1, 1, 1, {"rule 1": 1, "rule 2": 0}, rescued)
 
     deliver_night(source, 2, member=5, ordered=9)
     warehouse = Warehouse(spark, path, prefix)
@@ -52,13 +53,21 @@ def test_a_load_that_fails_at_each_step_in_turn_ends_like_one_that_did_not(
         assert [table.count() for table in warehouse.star()] == [1, 1, 1]
 
     report = load_warehouse(spark, str(source), path, SECOND_RUN, prefix).first()
-    assert tuple(report) == (SECOND_RUN, 2, 2, 2, 0, 0, {"rule 1": 2, "rule 2": 0})
+    rescued["customers"] = 2
+    assert tuple(report) == (SECOND_RUN, 2, 2, 2, 0, 0, {"rule 1": 2, "rule 2": 0}, rescued)
     fact = spark.table(f"{prefix}gold.fact_orders")
     assert rows_of(fact, "order_id", "dim_customer_key") == bag((1, 2), (2, 1))
     assert spark.table(f"{prefix}silver.orders").count() == 2
     assert rows_of(warehouse.star(load_no=1).fact_orders, "dim_customer_key") == bag((None,))
 
 
+def test_a_mistyped_source_folder_is_not_taken_for_an_empty_delivery(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), unique_name())
+    with pytest.raises(FileNotFoundError, match="no source folder"):
+        warehouse.load(str(tmp_path / "missing"), FIRST_RUN)
+    assert not warehouse.load_log.snapshot().exists
+
+
 def test_upkeep_between_loads_loses_and_doubles_nothing(spark, monkeypatch, capsys, tmp_path):
     source, prefix = tmp_path / "source", unique_name()
     monkeypatch.setattr(cli, "build_session", lambda: spark)
