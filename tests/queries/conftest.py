@@ -4,19 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from starworks.queries import all_queries
 from tests.helpers import plan_of
 
-QUERIES = list(all_queries().values())
-ALL_FOLDERS = ("sample_dir", "odd_dir", "empty_dir")
-
-
-def on(queries, folders=ALL_FOLDERS):
-    """Run a test for each query and folder; it takes them as ``result`` and ``data_dir``."""
-    cases = [(query, folder) for folder in folders for query in queries]
-    names = [f"{query.__name__}-{folder}" for query, folder in cases]
-    return pytest.mark.parametrize(("query", "folder"), cases, ids=names)
-
 
 @pytest.fixture(scope="package")
 def started(request, spark):

@@ -20,7 +20,7 @@ from starworks.reports.queries import (
     products_brand_upper,
 )
 from tests.helpers import run_sql
-from tests.queries.conftest import on
+from tests.queries.cases import on
 
 # For each number column of the saved order schema: its smallest value, its limit and its decimals.
 NUMBER_COLUMNS = {

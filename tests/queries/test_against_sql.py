@@ -2,7 +2,7 @@
 
 from starworks.plain_sql import has_plain_sql, plain_sql
 from tests.helpers import assert_same_table, run_sql
-from tests.queries.conftest import QUERIES, on
+from tests.queries.cases import QUERIES, on
 
 
 @on([query for query in QUERIES if has_plain_sql(query)])

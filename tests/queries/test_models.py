@@ -17,7 +17,7 @@ from starworks.models.queries import (
 from starworks.plain_sql import with_star_terms
 from tests.helpers import assert_same_table, run_sql
 from tests.odd_feeds import odd_feeds, write_feeds
-from tests.queries.conftest import on
+from tests.queries.cases import on
 
 PAST = "order_day < DATE '2024-07-01'"
 SALES = """(SELECT * FROM dated_lines JOIN products USING (product_id)

@@ -10,7 +10,7 @@ from starworks.reports.queries import orders_top_per_year
 from starworks.sources.scratch import staged
 from starworks.sources.tables import Table
 from tests.helpers import plan_of
-from tests.queries.conftest import QUERIES, on
+from tests.queries.cases import QUERIES, on
 
 ROW_BY_ROW = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 SORT_IN_ONE_TASK = re.compile(r"\bSort .*\n.*Exchange SinglePartition")
