@@ -66,7 +66,10 @@ def _repairs(
 ) -> DataFrame:
     """Return the stored lines for which an unknown member has arrived, with their new keys."""
     keys = F.struct(*FOREIGN_KEYS)
-    unresolved = stored.where(lacks_member(unknown_key)).withColumn("_stored_keys", keys)
+    # A line that names no customer will never find one, however many such lines there are.
+    awaits_customer = F.col(CUSTOMER_KEY).eqNullSafe(unknown_key) & F.isnotnull("customer_id")
+    awaits_product = F.col(PRODUCT_KEY).eqNullSafe(unknown_key)
+    unresolved = stored.where(awaits_customer | awaits_product).withColumn("_stored_keys", keys)
     retried = _with_keys(unresolved.drop(*FOREIGN_KEYS), dim_customers, dim_products, unknown_key)
     return retried.where(keys != F.col("_stored_keys")).select(*stored.columns)
 
