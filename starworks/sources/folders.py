@@ -57,8 +57,12 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a new text file; an existing one is never replaced."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new small file; an existing one is never replaced."""
         with closing(self._files.create(self._at(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def parquet_layout(self, name: str) -> str:
         """Return the column names and types in a Parquet file's footer, as text."""

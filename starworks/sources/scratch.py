@@ -31,6 +31,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/starworks-{uuid.uuid4().hex}"
 
 
+def interim_folder(spark: SparkSession) -> Folder:
+    """Make an empty folder in the shared one that lasts until the application ends."""
+    shared = Folder(spark, _shared_folder(spark))
+    return Folder(spark, f"{shared.path}/{shared.draft_until_exit()}")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, keeping partitions and order as they are.
 
@@ -52,8 +58,7 @@ def materialized(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the files are read by column, and joins are planned from their true size.
     """
-    shared = Folder(rows.sparkSession, _shared_folder(rows.sparkSession))
-    return _through_parquet(rows, f"{shared.path}/{shared.draft_until_exit()}/rows")
+    return _through_parquet(rows, f"{interim_folder(rows.sparkSession).path}/rows")
 
 
 @contextmanager
@@ -62,3 +67,18 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     shared = Folder(rows.sparkSession, _shared_folder(rows.sparkSession))
     with shared.draft() as draft:
         yield _through_parquet(rows, f"{shared.path}/{draft}/rows")
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each step of a ``with`` block as soon as it has ended.
+
+    They would otherwise stay until a garbage collection, and a long job would hold them all.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
