@@ -1,0 +1,23 @@
+"""Remembering the token ids of words, which repeat far more often than they are new."""
+
+
+class WordMemo(dict):
+    """Packed token ids by word, in bounded memory.
+
+    Frequent words are met early, so a full memo forgets its newer half. Long words are not kept.
+    """
+
+    _MAX_WORD_BYTES = 40
+
+    def __init__(self, capacity: int = 1 << 20):
+        super().__init__()
+        self._capacity = capacity
+
+    def remember(self, word: bytes, ids: bytes) -> bytes:
+        """Keep a word's ids if there is room for such a word, and return them."""
+        if len(word) <= self._MAX_WORD_BYTES:
+            if len(self) >= self._capacity:
+                for _ in range(len(self) - self._capacity // 2):
+                    self.popitem()
+            self[word] = ids
+        return ids
