@@ -15,8 +15,12 @@ from starworks.llm.jaccard_join import similarity_groups
 from starworks.llm.language_model import score_texts
 from starworks.llm.lattice import PieceModel
 from starworks.llm.licenses import find_notices, labels_of
+from starworks.llm.secret_examples import starter_findings
+from starworks.llm.secret_scan import SecretFilter, find_secrets
 from starworks.llm.token_counts import count_tokens
 from starworks.llm.token_files import read_token_files, token_index, write_token_files
+from starworks.llm.toxicity import fit_toxicity, score_toxicity
+from starworks.llm.window_classifier import WindowClassifier
 from starworks.sources.scratch import interim_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -68,6 +72,23 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> WindowClassifier:
+    """Train on the corpus's labels, except for the third that is held out to measure accuracy."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity(docs, labels.where(~_label_is_held_out()))
+
+
+def _label_is_held_out() -> Column:
+    return fold(3) == 1
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text for toxicity, and mark those whose labels the model has not seen."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(docs, data_dir))
+    return scored.select("doc_id", _label_is_held_out().alias("held_out"), "score", "predicted")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, and return digests of its ids and of the decoded text."""
     docs = read_table(spark, data_dir, "documents")
@@ -79,6 +100,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the credentials in every text, and give a digest of the text with them masked."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_secrets(docs, SecretFilter(starter_findings(spark)), path_column="source").select(
+        "doc_id",
+        "n_candidates",
+        F.size("secrets").cast("long").alias("n_secrets"),
+        "secrets",
+        F.sha2("redacted", 256).alias("redacted_sha256"),
+    )
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus's token ids as ORC files, and read each document's place back from them."""
     path = f"{interim_folder(spark).path}/tokens"
