@@ -70,8 +70,8 @@ def without_leaks(
     parts = _pattern_parts(benchmark, text_columns, window, max_pattern_bytes)
     if len(parts) == 1:
         return docs.where(F.size(_scan(parts[0]).spans) == 0)
-    keyed = docs.select(F.struct("*").alias("row"), _text_key())
-    return lookup(keyed, _united(docs, parts), ["key"], "left_anti").select("row.*")
+    hit = materialized(_united(docs, parts).select("key"))
+    return docs.join(hit, _text_key() == hit["key"], "left_anti")
 
 
 def _pattern_parts(

@@ -1,12 +1,11 @@
-"""A random forest that Spark ML trains and that then runs as a plain SQL expression."""
+"""A random forest of Spark ML as a plain SQL expression."""
 
 import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starworks.sources.folders import literal_path
@@ -14,34 +13,31 @@ from starworks.sources.scratch import interim_folder
 
 
 class Forest:
-    """Trained on construction from numeric ``features`` and a ``label`` of 0 or 1.
+    """The trees of a model that was fitted on numeric ``features`` and labels of 0 and 1.
 
-    Unlike the fitted Spark ML model, its expression also works on the elements of an array.
+    Unlike the model itself, their expression also works on the elements of an array.
     """
 
-    def __init__(self, examples: DataFrame, features: Sequence[str], trees: int, depth: int):
-        self._features = list(features)
-        vectors = VectorAssembler(inputCols=self._features, outputCol="features").transform(examples)
-        learner = RandomForestClassifier(
-            numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=7
-        )
+    def __init__(
+        self, spark: SparkSession, fitted: RandomForestClassificationModel, features: Sequence[str]
+    ):
         # The saved form is the only one in which Python can see a model's nodes.
-        saved = f"{interim_folder(examples.sparkSession).path}/forest"
-        learner.fit(vectors).save(saved)
-        nodes = examples.sparkSession.read.parquet(literal_path(f"{saved}/data")).collect()
+        saved = f"{interim_folder(spark).path}/forest"
+        fitted.save(saved)
+        nodes = spark.read.parquet(literal_path(f"{saved}/data")).collect()
         self._nodes = {(tree, node.id): node for tree, node in nodes}
-        self._trees = trees
+        self._trees, self._features = fitted.getNumTrees, features
 
     def probability(self, features: Column) -> Column:
         """Return the trees' mean probability of label 1 for a struct of the features."""
-        votes = (self._vote(features, tree, 0) for tree in range(self._trees))
+        values = [features[name] for name in self._features]
+        votes = (self._vote(values, tree, 0) for tree in range(self._trees))
         return reduce(operator.add, votes) / self._trees
 
-    def _vote(self, features: Column, tree: int, number: int) -> Column:
+    def _vote(self, values: Sequence[Column], tree: int, number: int) -> Column:
         node = self._nodes[tree, number]
         if node.leftChild < 0:
             return F.lit(sum(node.impurityStats[1:]) / max(sum(node.impurityStats), 1))
-        value = features[self._features[node.split.featureIndex]]
-        goes_left = value <= node.split.leftCategoriesOrThreshold[0]
-        left = self._vote(features, tree, node.leftChild)
-        return F.when(goes_left, left).otherwise(self._vote(features, tree, node.rightChild))
+        goes_left = values[node.split.featureIndex] <= node.split.leftCategoriesOrThreshold[0]
+        left = self._vote(values, tree, node.leftChild)
+        return F.when(goes_left, left).otherwise(self._vote(values, tree, node.rightChild))

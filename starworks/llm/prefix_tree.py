@@ -66,7 +66,8 @@ def join_sets(
     # Below a last level of sizes nothing remains and all sets are alike, so the bound is exact.
     walk.descend(sizes)
     prune()
-    return _link_counts(walk, copies), _connected(walk)
+    links = _link_counts(walk, copies)
+    return links, np.where(links > 0, _connected(walk), np.arange(count))
 
 
 def _levels(shared: Members, count: int) -> Iterator[np.ndarray]:

@@ -5,11 +5,14 @@ All of it is SQL functions on the arrays of one row, so a scan runs no Python an
 
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starworks.llm.corpus import whole_text
 from starworks.llm.forest import Forest
+from starworks.sources.scratch import materialized
 
 MASK = "[SECRET]"
 
@@ -62,12 +65,17 @@ class SecretFilter:
         longest_first = sorted(dictionary, key=len, reverse=True)
         self._dictionary = "|".join(f"\\Q{word.lower()}\\E" for word in longest_first)
         labelled = findings.where(F.col("is_secret").isNotNull() & (F.length("value") > 0))
-        if labelled.isEmpty():
-            raise ValueError("A secret filter needs labelled findings.")
         features = self._features(*map(whole_text, ("path", "before", "value", "after")))
         label = F.col("is_secret").cast("double").alias("label")
-        examples = labelled.select(label, F.inline(F.array(features)))
-        self._forest = Forest(examples, examples.columns[1:], trees, depth)
+        examples = materialized(labelled.select(label, F.inline(F.array(features))))
+        if examples.isEmpty():
+            raise ValueError("A secret filter needs labelled findings.")
+        names = examples.columns[1:]
+        vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
+        learner = RandomForestClassifier(
+            numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=7
+        )
+        self._forest = Forest(findings.sparkSession, learner.fit(vectors), names)
 
     def probability(self, path: Column, before: Column, value: Column, after: Column) -> Column:
         """Return how likely a candidate is a real secret."""
