@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starworks.operators.joins import lookup
-from starworks.sources.scratch import materialized
+from starworks.sources.scratch import materialized, passes
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialized(edges.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(edges):
-        edges = materialized(_small_star(_large_star(edges)))
-    return edges
+    with passes() as stage:
+        edges = stage(edges.where(F.col("node") != F.col("root")).distinct())
+        while not _are_stars(edges):
+            edges = stage(_small_star(_large_star(edges)))
+        return materialized(edges)
 
 
 def _smallest(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starworks.operators.joins import lookup, stacked
 from starworks.operators.ordering import top_ranked
-from starworks.sources.scratch import materialized
+from starworks.sources.scratch import materialized, passes, staged
 
 # Both numbers only steer how the work is divided; neither changes a result.
 _BLOCK_ITEMS = 64
@@ -92,17 +92,17 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
     Sets grow by one item per pass, and only along frequent pairs within the same basket.
     """
     pairs = materialized(frequent_pairs(items, min_baskets))
-    links = materialized(_pairs_by_basket(items, pairs, min_baskets))
     levels = [pairs.select(F.array("item_a", "item_b"), "together").toDF("items", "baskets")]
-    holders = links.select("basket", F.array("item_a", "item_b").alias("items"))
-    while not levels[-1].isEmpty():
-        ends = holders.withColumn("item_a", F.element_at("items", -1))
-        grown = lookup(ends, links, ["basket", "item_a"], "inner")
-        grown = grown.select("basket", F.array_append("items", F.col("item_b")).alias("items"))
-        grown = materialized(grown)
-        counts = grown.groupBy("items").agg(F.count("*").alias("baskets"))
-        levels.append(materialized(counts.where(F.col("baskets") >= min_baskets)))
-        holders = lookup(grown, levels[-1], ["items"], "left_semi")
+    with staged(_pairs_by_basket(items, pairs, min_baskets)) as links, passes() as stage:
+        holders = links.select("basket", F.array("item_a", "item_b").alias("items"))
+        while not levels[-1].isEmpty():
+            ends = holders.withColumn("item_a", F.element_at("items", -1))
+            onward = lookup(ends, links, ["basket", "item_a"], "inner")
+            longer = F.array_append("items", F.col("item_b")).alias("items")
+            grown = stage(onward.select("basket", longer))
+            counts = grown.groupBy("items").agg(F.count("*").alias("baskets"))
+            levels.append(materialized(counts.where(F.col("baskets") >= min_baskets)))
+            holders = lookup(grown, levels[-1], ["items"], "left_semi")
 
     sets = stacked(levels)
     smaller = F.transform("items", lambda item: F.array_remove("items", item))

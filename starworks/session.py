@@ -4,13 +4,21 @@ The jobs run in any session. They rely on adaptive query execution, which is on
 split skewed joins, and they give the same results in every session time zone.
 """
 
+import io
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from starworks.sources.scratch import interim_folder
+
+_ARCHIVE = "starworks-workers.zip"
+_SHIPPING = Lock()
 _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Beyond 2000 shuffle partitions Spark averages block sizes, which would hide a hot key.
@@ -53,3 +61,21 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, even where it is not installed.
+
+    If it was itself imported from an archive, ``spark-submit`` has distributed that already.
+    """
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _SHIPPING:
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+        folder = interim_folder(spark)
+        folder.write_bytes(_ARCHIVE, content.getvalue())
+        context.addPyFile(f"{folder.path}/{_ARCHIVE}")

@@ -4,9 +4,8 @@ Nothing here lives on an executor's disk or in its memory, so losing an executor
 """
 
 import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +26,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{_shared_folder(spark).rstrip('/')}/starworks-{uuid.uuid4().hex}"
+    """Return an unused path in the shared folder. What is put there lasts until the end."""
+    return f"{interim_folder(spark).path}/scratch"
 
 
 def interim_folder(spark: SparkSession) -> Folder:
@@ -58,7 +57,7 @@ def materialized(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the files are read by column, and joins are planned from their true size.
     """
-    return _through_parquet(rows, f"{interim_folder(rows.sparkSession).path}/rows")
+    return _through_parquet(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
@@ -69,6 +68,21 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _through_parquet(rows, f"{shared.path}/{draft}/rows")
 
 
+@contextmanager
+def passes() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a loop a function that stages each pass's rows and removes those of the pass before."""
+    with ExitStack() as previous:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            with ExitStack() as current:
+                stored = current.enter_context(staged(rows))
+                previous.close()
+                previous.push(current.pop_all())
+            return stored
+
+        yield stage
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop the shuffle files of each step of a ``with`` block as soon as it has ended.

@@ -1,21 +1,32 @@
 """Where intermediate results go."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from starworks.sources.scratch import checkpointed, scratch_folder, staged
+from starworks.sources.scratch import checkpointed, passes, scratch_folder, staged
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    assert scratch_folder(spark).startswith(shared)
+    assert scratch_folder(spark).startswith(f"file:{shared}")
     assert checkpointed(spark.range(3)).count() == 3
     assert shared in spark.sparkContext.getCheckpointDir()
     with staged(spark.range(3)) as rows:
         assert all(shared in path for path in rows.inputFiles())
 
 
+def test_a_loop_keeps_only_its_last_pass(spark):
+    shared, rows = Path(spark.conf.get("spark.checkpoint.dir")), spark.range(1)
+    with passes() as stage:
+        for _ in range(3):
+            rows = stage(rows.union(rows))
+            assert len(list(shared.glob("_draft-*"))) == 1
+        assert rows.count() == 8
+    assert not list(shared.glob("_draft-*"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
