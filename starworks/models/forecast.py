@@ -1,7 +1,7 @@
 """Weekly demand per category, forecast by a straight trend and yearly waves.
 
-Every category is fitted by least squares over the same weeks, so each forecast week is a fixed
-weighted sum of the past weeks. The weights depend on no data, and applying them is one join.
+Lines are first summed by week, so the calendar bounds what one task fits. Each category is fitted
+by weighted least squares on all its weeks from its own first sale, and older weeks weigh less.
 """
 
 from datetime import date
@@ -11,10 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starworks.functions.amounts import unit_sum
 from starworks.plans.star import dated, with_category
+from starworks.session import ship_library
 
 _WEEKS_PER_YEAR = 365.2425 / 7
+# After a year without sales, a category is taken to be off the shelves rather than unwanted.
+_IDLE_WEEKS = 52
+# How many weeks of evidence it takes to believe half of an apparent trend or wave.
+_DAMPING = 1.0
 
 
 def forecast_demand(
@@ -22,49 +26,60 @@ def forecast_demand(
     products: DataFrame,
     cutoff: date,
     weeks: int = 26,
-    history_weeks: int = 156,
+    half_life_weeks: float = 156,
     waves: int = 3,
 ) -> DataFrame:
     """Forecast the units of each category sold before ``cutoff`` for ``weeks`` from that day.
 
-    ``actual_units`` is what was really sold, for evaluation; it does not affect the forecast.
+    A week's weight halves with every ``half_life_weeks`` of its age. Seasons are fitted only to
+    categories with a year of history. ``actual_units`` is what was really sold, for evaluation; it
+    does not affect the forecast.
     """
     sales = with_category(dated(lines).where(F.col("quantity") > 0), products)
     week = F.floor(F.datediff("day", F.lit(cutoff)) / 7)
     weekly = (
-        sales.where(F.col("category").isNotNull())
-        .groupBy("category", F.greatest(week, F.lit(-history_weeks - 1)).alias("week"))
+        sales.where(F.col("category").isNotNull() & (week < weeks))
+        .groupBy("category", week.alias("week"))
         .agg(F.sum("quantity").alias("units"))
     )
-    # A few thousand rows, whose number follows from the arguments alone.
-    weights = lines.sparkSession.createDataFrame(_weights(weeks, history_weeks, waves))
-    units = F.col("units")
-    return (
-        weekly.join(F.broadcast(weights), "week")
-        .groupBy("category", F.date_add(F.lit(cutoff), F.col("ahead") * 7).alias("week_start"))
-        .agg(
-            unit_sum(F.when(F.col("week") == F.col("ahead"), units)).alias("actual_units"),
-            F.greatest(F.sum(units * F.col("weight")), F.lit(0.0)).alias("forecast_units"),
-            F.min("week").alias("first_week"),
-        )
-        .where(F.col("first_week") < 0)
-        .drop("first_week")
-    )
 
+    def forecast(category: pa.Table) -> pa.Table:
+        sold = dict(zip(category["week"].to_pylist(), category["units"].to_pylist(), strict=True))
+        ahead = np.arange(weeks if min(sold) < 0 else 0, dtype=np.int32)
+        columns = {
+            "category": pa.repeat(category["category"][0], len(ahead)),
+            "ahead": ahead,
+            "actual_units": pa.array([sold.get(week, 0) for week in ahead], pa.int64()),
+            "forecast_units": _extrapolated(sold, ahead, half_life_weeks, waves),
+        }
+        return pa.table(columns)
 
-def _weights(weeks: int, history_weeks: int, waves: int) -> pa.Table:
-    """Tabulate what each ``week`` contributes to each week ``ahead``.
+    ship_library(lines.sparkSession)
+    columns = "category string, ahead int, actual_units long, forecast_units double"
+    week_start = F.date_add(F.lit(cutoff), F.col("ahead") * 7).alias("week_start")
+    fitted = weekly.groupBy("category").applyInArrow(forecast, columns)
+    return fitted.select("category", week_start, "actual_units", "forecast_units")
 
-    The forecast weeks, and one week that stands for everything older than the history, weigh 0.
-    """
+
+def _extrapolated(
+    sold: dict[int, int], ahead: np.ndarray, half_life: float, waves: int
+) -> np.ndarray:
+    """Fit the units ``sold`` in weeks below 0, and return the fit's values ``ahead``."""
+    on_sale = {week for sale in sold for week in range(sale, min(sale + _IDLE_WEEKS, 0))}
+    if not on_sale:
+        return np.zeros(len(ahead))
+    past = np.array(sorted(on_sale))
+    weights = 0.5 ** ((past[-1] - past) / half_life)
+    middle = np.average(past, weights=weights)
+    frequencies = np.arange(1, waves + 1 if len(past) > _WEEKS_PER_YEAR else 1)
 
     def terms(week: np.ndarray) -> np.ndarray:
-        years = week / _WEEKS_PER_YEAR
-        angles = 2 * np.pi * np.outer(years, np.arange(1, waves + 1))
+        years = (week - middle) / _WEEKS_PER_YEAR
+        angles = 2 * np.pi * np.outer(years, frequencies)
         return np.column_stack([np.ones_like(years), years, np.sin(angles), np.cos(angles)])
 
-    fitted = terms(np.arange(weeks)) @ np.linalg.pinv(terms(np.arange(-history_weeks, 0)))
-    weight = np.pad(fitted, ((0, 0), (1, weeks)))
-    ahead, column = np.indices(weight.shape, dtype=np.int32)
-    week = column - history_weeks - 1
-    return pa.table({"ahead": ahead.ravel(), "week": week.ravel(), "weight": weight.ravel()})
+    weighted = terms(past).T * weights
+    damping = np.diag([0] + [_DAMPING] * (len(weighted) - 1))
+    units = np.array([sold.get(week, 0) for week in past], float)
+    fit = np.linalg.solve(weighted @ terms(past) + damping, weighted @ units)
+    return np.maximum(terms(ahead) @ fit, 0) * (past[-1] == -1)
