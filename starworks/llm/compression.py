@@ -58,7 +58,7 @@ class Bands:
 def quality_verdicts(
     docs: DataFrame, bands: Bands = Bands(), min_words: int = 50, max_repeat_percent: int = 50
 ) -> DataFrame:
-    """Return each row's word statistics, compression figures, ``reason`` for rejection and ``kept``.
+    """Return each row's word and compression statistics, ``reason`` for rejection and ``kept``.
 
     ``base_failed`` marks texts with fewer than ``min_words`` plain words, or with more than
     ``max_repeat_percent`` of them inside repeated three-word windows. The reason is the first of

@@ -9,7 +9,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starworks.sources.folders import literal_path
-from starworks.sources.scratch import interim_folder
+from starworks.sources.scratch import scratch_folder
 
 
 class Forest:
@@ -22,7 +22,7 @@ class Forest:
         self, spark: SparkSession, fitted: RandomForestClassificationModel, features: Sequence[str]
     ):
         # The saved form is the only one in which Python can see a model's nodes.
-        saved = f"{interim_folder(spark).path}/forest"
+        saved = scratch_folder(spark)
         fitted.save(saved)
         nodes = spark.read.parquet(literal_path(f"{saved}/data")).collect()
         self._nodes = {(tree, node.id): node for tree, node in nodes}

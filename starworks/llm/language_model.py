@@ -177,4 +177,5 @@ def _sum_common_words(texts: DataFrame, common: DataFrame) -> DataFrame:
     columns = "n_words long, n_known long, base_score double, score double"
     summed = text_function(spark, measure, f"{columns}, rare_words array<string>")(whole_text())
     rows = texts.select("doc_id", "held_out", summed.alias("summed"))
-    return rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "summed.*")
+    row = F.monotonically_increasing_id().alias("row")
+    return rows.select(row, "doc_id", "held_out", "summed.*")

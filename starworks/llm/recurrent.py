@@ -72,7 +72,9 @@ class Reading:
 
     def __init__(self, weights: Weights, inputs: np.ndarray, present: np.ndarray):
         self._weights = weights
-        self._sweeps = [(_Sweep(weights, name, inputs[way]), way) for name, way in _DIRECTIONS.items()]
+        self._sweeps = [
+            (_Sweep(weights, name, inputs[way]), way) for name, way in _DIRECTIONS.items()
+        ]
         self._states = np.concatenate([sweep.states[way] for sweep, way in self._sweeps], axis=1)
         relevance = np.where(present[:, None], weights["attention"] @ self._states, -1e9)
         shares = np.exp(relevance - relevance.max(0))
@@ -104,7 +106,7 @@ class Adam:
 
     def __init__(self, weights: Weights, rate: float):
         self._weights, self._rate, self._steps = weights, rate, 0
-        self._moments = {name: np.zeros((2, *own.shape), own.dtype) for name, own in weights.items()}
+        self._moments = {name: np.zeros_like([own, own]) for name, own in weights.items()}
 
     def step(self, gradients: Weights) -> None:
         """Move every weight against its gradient."""

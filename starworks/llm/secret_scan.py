@@ -33,15 +33,16 @@ _CANDIDATE = "|".join(
         # A bare value after a name and an equals sign, up to the next parameter.
         r"""(?<=\w=)[^\s"'=&;,]{8,}+={0,2}""",
         # A long run of key characters that has a digit or a change to upper case.
-        r"(?<![\w+/-])(?=[\w+/-]{12})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++(?:={1,2}(?![\w\"']))?+",
+        r"(?<![\w+/-])(?=[\w+/-]{12})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))"
+        r"[\w+/-]++(?:={1,2}(?![\w\"']))?+",
     ]
 )
 # How many characters on either side of a candidate are searched for these words.
 _NEIGHBOURHOOD = 32
 _SECRET_WORDS = "token|secret|passw|pwd|key|credential|auth(?!or\\b)|bearer"
 _HARMLESS_WORDS = (
-    "commit|sha-?\\d|md5|checksum|digest|etag|hash|integrity|revision|uuid|[\\W_]id\\b|order|version"
-    "|public"
+    "commit|sha-?\\d|md5|checksum|digest|etag|hash|integrity|revision|uuid|[\\W_]id\\b"
+    "|order|version|public"
 )
 _EXAMPLE_WORDS = "example|sample|dummy|placeholder|changeme|your|insert|fake|test"
 _CONFIG_PATHS = "env|config|settings|secret|credential|deploy"
@@ -121,10 +122,10 @@ def find_secrets(
     """
 
     def report(parts: Column) -> Column:
-        return F.struct(
-            (F.size(parts) - 1).cast("long").alias("n_candidates"),
-            _spans(parts, threshold).alias("secrets"),
-            _redacted(parts, threshold).alias("redacted"),
+        return _struct(
+            n_candidates=(F.size(parts) - 1).cast("long"),
+            secrets=_spans(parts, threshold),
+            redacted=_redacted(parts, threshold),
         )
 
     parts = _judged_parts(model, path_column)
@@ -139,6 +140,10 @@ def redact_secrets(
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))
 
 
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often and in whichever loops ``body`` uses it."""
     return F.transform(F.array(value), lambda evaluated: body(evaluated))[0]
@@ -153,8 +158,7 @@ def _judged_parts(model: SecretFilter, path_column: str | None) -> Column:
         def part(before: Column, number: Column) -> Column:
             value, after = F.get(values, number), F.get(between, number + 1)
             probability = F.when(value.isNotNull(), model.probability(path, before, value, after))
-            fields = {"before": before, "value": value, "probability": probability}
-            return F.struct(*(field.alias(name) for name, field in fields.items()))
+            return _struct(before=before, value=value, probability=probability)
 
         return F.transform(between, part)
 
@@ -177,15 +181,12 @@ def _redacted(parts: Column, threshold: float) -> Column:
 def _spans(parts: Column, threshold: float) -> Column:
     """Walk through the parts, adding up their lengths and noting where the secrets are."""
 
-    def state(offset: Column, spans: Column) -> Column:
-        return F.struct(offset.alias("offset"), spans.alias("spans"))
-
     def step(so_far: Column, part: Column) -> Column:
         start = so_far.offset + F.length(part.before)
         end = start + F.length(part.value)
-        span = F.struct(start.alias("start"), end.alias("end"), part.probability.alias("probability"))
+        span = _struct(start=start, end=end, probability=part.probability)
         noted = F.when(part.probability >= threshold, F.concat(so_far.spans, F.array(span)))
-        return state(end, noted.otherwise(so_far.spans))
+        return _struct(offset=end, spans=noted.otherwise(so_far.spans))
 
     none = F.array().cast("array<struct<start: long, end: long, probability: double>>")
-    return F.aggregate(parts, state(F.lit(0).cast("long"), none), step).spans
+    return F.aggregate(parts, _struct(offset=F.lit(0).cast("long"), spans=none), step).spans

@@ -1,4 +1,4 @@
-"""Toxicity: a recurrent network, fitted on a bounded sample of labelled texts, scores all windows."""
+"""Toxicity: a recurrent network, fitted on a bounded labelled sample, scores every window."""
 
 import numpy as np
 import pyarrow as pa

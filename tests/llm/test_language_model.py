@@ -91,7 +91,7 @@ def test_held_out_texts_teach_the_model_nothing(spark):
     assert first_score("aa aa aa") == pytest.approx(first_score("abab b"))
 
 
-def test_query_fits_held_out_texts_better_than_the_vocabulary_alone(spark, sample_dir, sample_texts):
+def test_query_fits_held_out_texts_better_than_unfitted_scores(spark, sample_dir, sample_texts):
     scored = lattice_scores(spark, sample_dir).collect()
     assert_baseline(scored, sample_texts.items(), lambda id_: zlib.crc32(b"%d" % id_) % 10 == 0)
     model = PieceModel.from_sentencepiece(tokenizer_file(PIECE_VOCABULARY))

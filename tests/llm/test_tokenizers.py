@@ -16,7 +16,7 @@ from starworks.llm.token_counts import TokenCounter, count_tokens
 from tests.helpers import bag, frame, plan_of, rows_of
 from tests.llm.texts import documents, odd_rows
 
-_PARTS = ["'", "'s", "'ll", "r", "e", " ", "\n", "<|endoftext|>", "<|end", "the", "1", "!", "é", "😀"]
+_PARTS = [*"'re \n1!é😀", "'s", "'ll", "<|endoftext|>", "<|end", "the"]
 _RUNS = ["ab" * 200, "-" * 333, " " * 300, "語" * 150, "0" * 301]
 TEXTS = st.lists(st.sampled_from(_PARTS + _RUNS) | st.text(max_size=4), max_size=12).map("".join)
 

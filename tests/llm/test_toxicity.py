@@ -109,10 +109,9 @@ def test_held_out_labels_are_never_learnt_from(spark, tmp_path):
     assert {row.text for row in held_out}.isdisjoint(texts.to_pylist())
 
 
-def test_query_is_accurate_on_held_out_documents(spark, sample_dir):
-    larger_dir = sample_dir.replace("sf0.01", "sf0.1")
-    scored = toxicity_scores(spark, larger_dir).where("held_out").toArrow()
-    scored = scored.join(pq.read_table(f"{larger_dir}/labels.parquet"), "doc_id", join_type="inner")
+def test_query_is_accurate_on_held_out_documents(spark, large_dir):
+    scored = toxicity_scores(spark, large_dir).where("held_out").toArrow()
+    scored = scored.join(pq.read_table(f"{large_dir}/labels.parquet"), "doc_id", join_type="inner")
     predicted, toxic = scored["predicted"].to_numpy(), scored["toxic"].to_numpy() == 1
     assert predicted[toxic].mean() > 0.85
     assert predicted[~toxic].mean() < 0.02
