@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
 def parse_day(column: str) -> Column:
@@ -39,6 +40,16 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def micros_of(time: Column | str) -> Column:
+    """Count the microseconds from 1970 to a time without a zone."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), time)
+
+
+def time_from_micros(micros: Column) -> Column:
+    """Return the time without a zone that lies so many microseconds after 1970 began."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
+
+
 def wall_time(moment: datetime) -> Column:
     """Return a literal time without a zone; a time that has one is given in UTC."""
     if moment.tzinfo:

@@ -1,8 +1,8 @@
 """Type 2 history: turning a feed of changes into versions with a start and an end.
 
-One key may hold a large share of all changes, so no window runs over a key's whole feed. Changes
-are first compared within their day; at most two rows per key and day take part in the second pass
-across days.
+One key may hold a large share of all changes, even on one day, so no window runs over a key's whole
+feed. Changes are first compared within their second. At most two rows of each second take part in
+the pass over a day, and at most two of each day in the pass across days.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from starworks.functions.dates import day_of
+from starworks.functions.dates import day_of, micros_of
 from starworks.operators.joins import lookup
 
 
@@ -24,14 +24,21 @@ def versions(
     ``start_at``; ``end_at`` is the next version's start, null for the current one; ``previous``
     holds the tracked values of the version before. Null equals null, and NaN equals NaN.
     """
-    values, day = F.struct(*tracked), day_of("start_at")
     rows = changes.withColumnRenamed(time, "start_at")
     rows = rows.withColumns({"previous": F.lit(None), "end_at": F.lit(None)})
-    if changes.schema[time].dataType != DateType():
-        rows = _link_neighbours(rows, keys, day, values)
-    # Rows that found both neighbours stay with their day, where the second pass alters nothing.
+    is_daily = changes.schema[time].dataType == DateType()
+    # Rows that found both neighbours go on alone, where further passes alter nothing.
     is_settled = F.isnotnull("previous") & F.isnotnull("end_at")
-    return _link_neighbours(rows, keys, F.when(is_settled, day), values)
+    for period in *([] if is_daily else _periods("start_at")), F.lit(0):
+        block = F.struct(period, F.when(is_settled, F.col("start_at")))
+        rows = _link_neighbours(rows, keys, block, F.struct(*tracked))
+    return rows
+
+
+def _periods(time: str) -> list[Column]:
+    """Return the second and the day that a time lies in."""
+    micros = micros_of(F.col(time).cast("timestamp_ntz"))
+    return [micros - F.pmod(micros, F.lit(1_000_000)), day_of(time)]
 
 
 def _link_neighbours(
@@ -94,17 +101,21 @@ def versions_from_dumps(
 def with_earlier_max(rows: DataFrame, key: str, time: str, value: str, name: str) -> DataFrame:
     """Add ``name``, the greatest ``value`` of the key's rows with a strictly earlier ``time``."""
 
-    def earlier(*partition_by: str, order_by: str) -> Column:
-        window = Window.partitionBy(*partition_by).orderBy(order_by)
-        return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    def with_earlier(maxima: DataFrame, *levels: str) -> DataFrame:
+        """Look back within the enclosing period, then over the maxima of the periods before it."""
+        *enclosing, own = levels
+        before = Window.partitionBy(key, *enclosing).orderBy(own)
+        within = F.max(value).over(before.rowsBetween(Window.unboundedPreceding, -1))
+        if not enclosing:
+            return maxima.withColumn(name, within)
+        periods = maxima.groupBy(key, *enclosing).agg(F.max(value).alias(value))
+        joined = maxima.join(with_earlier(periods, *enclosing).drop(value), [key, *enclosing])
+        return joined.withColumn(name, F.greatest(name, within))
 
     moments = rows.groupBy(key, time).agg(F.max(value).alias(value))
-    moments = moments.withColumn("_day", day_of(time))
-    days = moments.groupBy(key, "_day").agg(F.max(value).alias(value))
-    days = days.select(key, "_day", earlier(key, order_by="_day").alias("_earlier_days"))
-    greatest = F.greatest("_earlier_days", earlier(key, "_day", order_by=time))
-    moments = moments.join(days, [key, "_day"]).select(key, time, greatest.alias(name))
-    return lookup(rows, moments, [key, time])
+    moments = moments.withColumns(dict(zip(["_second", "_day"], _periods(time), strict=True)))
+    earlier = with_earlier(moments, "_day", "_second", time)
+    return lookup(rows, earlier.select(key, time, name), [key, time])
 
 
 def differences(

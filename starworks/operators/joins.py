@@ -6,11 +6,15 @@ threshold, and otherwise shuffles and splits the partitions of hot keys.
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BLOCK_DAYS = 128
+_RANGE_CELLS = 1024
+_MAX_RANGES = 16
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -80,6 +84,22 @@ def _block(day: Column) -> Column:
 
 
 def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Keep stored rows between the batch's extremes of ``column``; the scan skips other files."""
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(low, high))
+    """Keep stored rows in a few ranges that cover the batch's values; the scan skips other files.
+
+    Whole numbers are parted at their widest gaps, so that a few late rows do not widen the range
+    of a night to years.
+    """
+    value = F.col(column)
+    extremes = F.min(value).alias("low"), F.max(value).alias("high")
+    low, high = batch.agg(*extremes).first()
+    if not isinstance(low, int) or high - low < _RANGE_CELLS:
+        return stored.where(value.between(low, high))
+
+    width = (high - low) / _RANGE_CELLS
+    cells = batch.where(value.isNotNull()).groupBy(F.floor((value.cast("double") - low) / width))
+    spans = sorted(cells.agg(*extremes).select("low", "high").collect())
+    gaps = {at: spans[at].low - spans[at - 1].high for at in range(1, len(spans))}
+    widest = sorted((at for at in gaps if gaps[at] > width), key=gaps.get)[1 - _MAX_RANGES :]
+    runs = pairwise([0, *sorted(widest), len(spans)])
+    ranges = (value.between(spans[first].low, spans[end - 1].high) for first, end in runs)
+    return stored.where(reduce(or_, ranges))

@@ -1,4 +1,4 @@
-"""Surrogate keys, and the type 1 dimension that hands them out."""
+"""Surrogate keys, and the dimensions that hand them out."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starworks.functions.dates import wall_time
+from starworks.operators.joins import lookup
 from starworks.operators.merge import merge_rows
 from starworks.operators.ordering import number_rows
+from starworks.sources.merged import MergedSnapshot
+from starworks.sources.scratch import staged
+from starworks.sources.tables import Mark
 
 
 def max_key(rows: DataFrame, surrogate_key: str) -> int:
@@ -59,3 +63,32 @@ def merge_dimension(
     known = merge_rows(stored, batch, natural_key, order_by, kept, insert=False)
     update_date = F.when(F.col("action") == "absent", F.col("update_date")).otherwise(now)
     return known.withColumn("update_date", update_date).unionByName(added)
+
+
+def store_versions(
+    target: MergedSnapshot,
+    history: DataFrame,
+    member: str,
+    start: str,
+    surrogate_key: str,
+    mark: Mark | None = None,
+) -> MergedSnapshot:
+    """Replace the stored versions of some members of a type 2 dimension by their whole ``history``.
+
+    A version whose ``member`` and ``start`` are stored keeps its key. Late changes can make one
+    vanish, so the highest key ever given is kept with the table and no key is used twice.
+    """
+    if target.has_applied(mark):
+        return target
+    version, columns = [member, start], [surrogate_key, *history.columns]
+    if not target.exists:
+        added = new_members(history, None, version, surrogate_key, 0)
+        return target.append(added.select(*columns), mark, last_key=max_key(added, surrogate_key))
+
+    with staged(history) as rows:
+        stored = lookup(target.read(), rows.select(member).distinct(), [member], "left_semi")
+        with staged(stored.select(*version, surrogate_key)) as known:
+            added = new_members(rows, known, version, surrogate_key, target.counters["last_key"])
+            keyed = rows.join(known, version).unionByName(added).select(*columns)
+            last_key = max(target.counters["last_key"], max_key(added, surrogate_key))
+            return target.replace(known.select(member).distinct(), keyed, mark, last_key=last_key)

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starworks.operators.joins import within_range
+from starworks.sources.merged import MergedSnapshot
 from starworks.sources.scratch import staged
-from starworks.sources.tables import Mark, Snapshot
+from starworks.sources.tables import Mark
 
 
 def require_unique(batch: DataFrame, keys: Sequence[str]) -> None:
@@ -65,17 +66,24 @@ def merge_rows(
 
 
 def stored_matches(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    derived: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keep the stored rows whose key is in the batch, and add whether each ``is_replaced``.
 
-    The batch should be staged. If it is small enough to broadcast, the stored rows are then only
-    scanned, never shuffled.
+    If only ``derived`` columns can differ between rows that tie in ``order_by``, name them: a row
+    that repeats the stored one then replaces nothing. The batch should be staged. If it is small
+    enough to broadcast, the stored rows are only scanned, never shuffled.
     """
-    order = _fields(order_by)
-    offers = batch.select(*keys, order.alias("_offered"))
+    order, values = _fields(order_by), _fields(derived or ())
+    offers = batch.select(*keys, order.alias("_offered"), values.alias("_values"))
+    wins_tie = F.lit(True) if derived is None else values != F.col("_values")
+    is_replaced = (order < F.col("_offered")) | ((order == F.col("_offered")) & wins_tie)
     pairs = within_range(stored, batch, keys[0]).join(offers, list(keys))
-    return pairs.withColumn("is_replaced", order <= F.col("_offered")).drop("_offered")
+    return pairs.withColumn("is_replaced", is_replaced).drop("_offered", "_values")
 
 
 def later_rows(
@@ -89,50 +97,60 @@ def later_rows(
 
 
 def upsert(
-    target: Snapshot,
+    target: MergedSnapshot,
     batch: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str] = (),
     mark: Mark | None = None,
     known_unique: bool = False,
-) -> Snapshot:
+    derived: Sequence[str] | None = None,
+    **counters: int,
+) -> MergedSnapshot:
     """Create a stored table from the batch, or merge the batch into it, as one new version.
 
-    A first join, of keys and ordering columns alone, finds the keys on both sides. Those are few
-    where most of a batch is new, so whole rows usually reach the write without being shuffled.
+    Only keys and ordering columns of the stored rows are read, and none of them is written again.
     Pass ``known_unique`` to skip the check of the keys if the batch was just deduplicated.
     """
     if target.has_applied(mark):
         return target
     if not known_unique:
         require_unique(batch, keys)
-    if not target.exists:
-        return target.overwrite(batch, mark)
+    if not target.folders:
+        return target.append(_clustered(target, batch, keys), mark, **counters)
     with staged(batch) as rows:
         if rows.isEmpty():
-            return target.note(mark) if mark else target
+            return _unchanged(target, mark, counters)
         unused = set(target.schema.names) - {*keys, target.table.partition_by}
-        with staged(stored_matches(target.read(), rows, keys, order_by).drop(*unused)) as matches:
-            return write_merged(target, rows, matches, keys, mark)
+        found = stored_matches(target.read(), rows, keys, order_by, derived)
+        with staged(found.drop(*unused)) as matches:
+            return write_merged(target, rows, matches, keys, mark, **counters)
 
 
 def write_merged(
-    target: Snapshot,
+    target: MergedSnapshot,
     batch: DataFrame,
     matches: DataFrame,
     keys: Sequence[str],
     mark: Mark | None = None,
-) -> Snapshot:
-    """Write a batch given its :func:`stored_matches`, rewriting only partitions that lose a row."""
-    stored, column = target.read(), target.table.partition_by
-    replaced = matches.where("is_replaced")
+    **counters: int,
+) -> MergedSnapshot:
+    """Write the rows of a batch that its :func:`stored_matches` do not turn away."""
     accepted = batch.join(matches.where("NOT is_replaced"), list(keys), "left_anti")
-    survivors = stored.join(replaced, list(keys), "left_anti").select(*stored.columns)
-    if column is None:
-        return target.overwrite(survivors.unionByName(accepted), mark)
-
-    # One value per partition folder.
-    touched = [value for (value,) in replaced.select(column).distinct().collect()]
-    is_touched = F.col(column).isin(touched) | (F.isnull(column) & F.lit(None in touched))
-    merged = survivors.where(is_touched).unionByName(accepted)
-    return target.replace_partitions(merged, touched, mark)
+    outdated = matches.where("is_replaced").select(*stored_key(target, keys))
+    rows = _clustered(target, accepted.select(*batch.columns), keys)
+    return target.replace(outdated, rows, mark, **counters)
+
+
+def _unchanged(target: MergedSnapshot, mark: Mark | None, counters: dict) -> MergedSnapshot:
+    is_news = mark or not counters.items() <= target.counters.items()
+    return target.note(mark, **counters) if is_news else target
+
+
+def stored_key(target: MergedSnapshot, keys: Sequence[str]) -> list[str]:
+    """Return the columns that locate a stored row: its partition, if there are any, and its key."""
+    return [*filter(None, [target.table.partition_by]), *keys]
+
+
+def _clustered(target: MergedSnapshot, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort each file by the first key, so that later merges skip the pages without their keys."""
+    return rows.sortWithinPartitions(*stored_key(target, keys[:1]))

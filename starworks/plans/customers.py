@@ -1,18 +1,17 @@
 """Jobs that maintain the customer dimension."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starworks.functions.dates import day_of
 from starworks.operators.dedupe import latest
 from starworks.operators.history import record_status, versions
 from starworks.operators.joins import stacked
-from starworks.operators.keys import max_key, merge_dimension
+from starworks.operators.keys import max_key, merge_dimension, store_versions
 from starworks.operators.merge import merge_rows
-from starworks.operators.ordering import number_rows
 from starworks.plans.star import (
     CHANGE_ORDER,
     CUSTOMER_KEY,
@@ -20,6 +19,8 @@ from starworks.plans.star import (
     current_customers,
     with_customer,
 )
+from starworks.sources.merged import MergedSnapshot, MergedTable
+from starworks.sources.scratch import staged
 from starworks.sources.tables import Mark, Snapshot, Table
 
 _IDENTITY = ["first_name", "last_name", "email"]
@@ -29,31 +30,64 @@ def _members(customers: DataFrame) -> DataFrame:
     return current_customers(customers.select("customer_id", *CUSTOMER_VALUES, *CHANGE_ORDER))
 
 
-def _merged(
-    target: Snapshot, members: DataFrame, run_time: datetime, keep: Sequence[str] = ()
-) -> DataFrame:
-    stored = target.read() if target.exists else None
-    return merge_dimension(
-        stored, members, ["customer_id"], CUSTOMER_KEY, run_time, CHANGE_ORDER, keep
-    ).drop("action")
+def _merge_members(
+    target: MergedSnapshot,
+    members: DataFrame,
+    run_time: datetime,
+    mark: Mark | None = None,
+    order_by: Sequence[str] = CHANGE_ORDER,
+    keep: Sequence[str] = (),
+    derived: Mapping[str, Column] | None = None,
+) -> Snapshot:
+    """Write these members alone, after one scan of the stored ones."""
+    if target.has_applied(mark):
+        return target
+    last_key, keys_given = target.counters.get("last_key"), Observation()
+    if last_key is None:
+        last_key = max_key(target.read(), CUSTOMER_KEY) if target.exists else 0
+
+    def merged(known: DataFrame | None, batch: DataFrame) -> DataFrame:
+        rows = merge_dimension(
+            known, batch, ["customer_id"], CUSTOMER_KEY, run_time, order_by, keep, last_key
+        )
+        rows = rows.observe(keys_given, F.count_if(F.col("action") == "insert").alias("last_key"))
+        return rows.drop("action").withColumns(dict(derived or {}))
+
+    if not target.exists:
+        return target.append(merged(None, members), mark, keys_given, last_key=last_key)
+    with (
+        staged(members) as batch,
+        staged(target.read().join(batch, "customer_id", "left_semi")) as known,
+    ):
+        outdated, rows = known.select("customer_id"), merged(known, batch)
+        return target.replace(outdated, rows, mark, keys_given, last_key=last_key)
 
 
 def load_dim_customers(
-    customers: DataFrame, dimension: Table, run_time: datetime, mark: Mark | None = None
+    customers: DataFrame, dimension: MergedTable, run_time: datetime, mark: Mark | None = None
 ) -> Snapshot:
     """Create the type 1 dimension from silver customers, or merge them into it.
 
     ``customers`` may be the whole feed or only its new rows: the dimension remembers which change
     each member reflects, so an older one never overwrites it.
     """
-    target = dimension.snapshot()
-    if target.has_applied(mark):
-        return target
-    return target.overwrite(_merged(target, _members(customers), run_time), mark)
+    return _merge_members(dimension.snapshot(), _members(customers), run_time, mark)
+
+
+def restate_dim_customers(
+    customers: DataFrame, dimension: MergedTable, run_time: datetime, mark: Mark | None = None
+) -> Snapshot:
+    """Give the stored members the values of a rebuilt silver table, under their old keys.
+
+    Only those whose values differ are written, and get ``run_time`` as ``update_date``.
+    """
+    target, members = dimension.snapshot(), _members(customers)
+    changed = members.subtract(target.read().select(*members.columns))
+    return _merge_members(target, changed, run_time, mark, order_by=())
 
 
 def load_with_placeholders(
-    customers: DataFrame, orders: DataFrame, dimension: Table, run_time: datetime
+    customers: DataFrame, orders: DataFrame, dimension: MergedTable, run_time: datetime
 ) -> Snapshot:
     """Load a type 1 dimension in which every buyer has a key, delivered as a customer or not.
 
@@ -64,9 +98,10 @@ def load_with_placeholders(
     is_placeholder = F.col("record_id").isNull()
     members = _members(stacked([customers, buyers])).withColumn("was_inferred", is_placeholder)
     status = F.when(is_placeholder, "inferred").when(F.col("was_inferred"), "resolved")
-    target = dimension.snapshot()
-    merged = _merged(target, members, run_time, keep=["was_inferred"])
-    return target.overwrite(merged.withColumn("status", status.otherwise("regular")))
+    derived = {"status": status.otherwise("regular")}
+    return _merge_members(
+        dimension.snapshot(), members, run_time, keep=["was_inferred"], derived=derived
+    )
 
 
 def merge_customer_changes(changes: DataFrame, dimension: Table) -> Snapshot:
@@ -78,23 +113,26 @@ def merge_customer_changes(changes: DataFrame, dimension: Table) -> Snapshot:
     return target.overwrite(merge_rows(stored, batch, ["customer_id"], CHANGE_ORDER))
 
 
-def load_customer_history(customers: DataFrame, dimension: Table) -> Snapshot:
-    """Rebuild the type 2 dimension of names and emails from each day's last bronze change."""
+def load_customer_history(
+    customers: DataFrame, dimension: MergedTable, mark: Mark | None = None
+) -> Snapshot:
+    """Store the type 2 history of names and emails, from each day's last bronze change.
+
+    ``customers`` holds all changes so far of the customers that it names. Versions that are stored
+    keep their keys, and other customers stay as they are.
+    """
     timed = with_customer(customers).where(F.col("changed_at").isNotNull())
     timed = timed.withColumn("day", day_of("changed_at"))
     days = latest(timed, ["customer_id", "day"], CHANGE_ORDER)
-    history = versions(days, ["customer_id"], "day", _IDENTITY)
-    keyed = number_rows(history, ["customer_id", "start_at"], CUSTOMER_KEY)
-    return dimension.overwrite(
-        keyed.select(
-            CUSTOMER_KEY,
-            "customer_id",
-            *_IDENTITY,
-            F.col("start_at").alias("effective_date"),
-            F.col("end_at").alias("end_date"),
-            record_status().alias("record_status"),
-        )
+    history = versions(days, ["customer_id"], "day", _IDENTITY).select(
+        "customer_id",
+        *_IDENTITY,
+        F.col("start_at").alias("effective_date"),
+        F.col("end_at").alias("end_date"),
+        record_status().alias("record_status"),
     )
+    target = dimension.snapshot()
+    return store_versions(target, history, "customer_id", "effective_date", CUSTOMER_KEY, mark)
 
 
 def adopt_keys(inherited: DataFrame, customers: DataFrame, run_time: datetime) -> DataFrame:

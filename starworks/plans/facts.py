@@ -4,6 +4,8 @@ The fact is merged on its own grain, order and product. Dimension keys are ordin
 line, so a correction or a late dimension row updates the line and never adds a second one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from starworks.functions.amounts import MONEY, extended_amount
 from starworks.functions.dates import day_of, first_midnight, parse_day
 from starworks.operators.history import current
 from starworks.operators.joins import as_of, lookup
-from starworks.operators.merge import later_rows, stored_matches, upsert, write_merged
+from starworks.operators.merge import later_rows, stored_key, stored_matches, upsert, write_merged
 from starworks.plans.star import (
     CUSTOMER_KEY,
     DELIVERY_ORDER,
@@ -20,6 +22,7 @@ from starworks.plans.star import (
     PRODUCT_KEY,
     order_lines,
 )
+from starworks.sources.merged import MergedSnapshot, MergedTable
 from starworks.sources.scratch import staged
 from starworks.sources.tables import Mark, Snapshot, Table
 
@@ -29,9 +32,16 @@ FOREIGN_KEYS = [CUSTOMER_KEY, PRODUCT_KEY]
 _LINE_COLUMNS = [*LINE_KEY, *DELIVERY_ORDER, *LINE_VALUES, "year"]
 
 
-def upsert_lines(target: Snapshot, lines: DataFrame, mark: Mark | None = None) -> Snapshot:
+def upsert_lines(
+    target: MergedSnapshot,
+    lines: DataFrame,
+    mark: Mark | None = None,
+    derived: Sequence[str] | None = None,
+    **counters: int,
+) -> MergedSnapshot:
     """Merge deduplicated order lines into a stored table; the later delivery of a line wins."""
-    return upsert(target, lines, LINE_KEY, DELIVERY_ORDER, mark, known_unique=True)
+    options = {"known_unique": True, "derived": derived}
+    return upsert(target, lines, LINE_KEY, DELIVERY_ORDER, mark, **options, **counters)
 
 
 def lacks_member(unknown_key: int | None) -> Column:
@@ -61,24 +71,53 @@ def fact_rows(
     return keyed.withColumn("extended_amount", extended_amount().cast(MONEY))
 
 
+def unresolved_lines(fact: Table) -> Table:
+    """Return the table with a copy of the fact's lines that still wait for a member."""
+    return Table(fact.spark, f"{fact.path}/_unresolved")
+
+
+def _awaits_member(unknown_key: int | None) -> Column:
+    # A line that names no customer will never find one, however many such lines there are.
+    awaits_customer = F.col(CUSTOMER_KEY).eqNullSafe(unknown_key) & F.isnotnull("customer_id")
+    return awaits_customer | F.col(PRODUCT_KEY).eqNullSafe(unknown_key)
+
+
+def _unresolved(fact: Snapshot, unknown_key: int | None) -> DataFrame:
+    """Read the copy, or search the fact if something other than a load has written it since."""
+    copy = unresolved_lines(fact.table).snapshot()
+    if copy.counters.get("fact") == fact.version:
+        return copy.read()
+    return fact.read().where(_awaits_member(unknown_key))
+
+
+def _note_unresolved(before: Snapshot, after: Snapshot, unknown_key: int | None) -> Snapshot:
+    """Bring the copy up to date from the lines that one write added, and return its result."""
+    copy = unresolved_lines(after.table).snapshot()
+    if copy.counters.get("fact") != after.version:
+        written = after.read_appended(before.version)
+        waiting = written.where(_awaits_member(unknown_key))
+        if before.exists:
+            untouched = _unresolved(before, unknown_key).join(written, LINE_KEY, "left_anti")
+            waiting = waiting.unionByName(untouched)
+        copy.overwrite(waiting, fact=after.version)
+    return after
+
+
 def _repairs(
-    stored: DataFrame, dim_customers: DataFrame, dim_products: DataFrame, unknown_key: int | None
+    fact: Snapshot, dim_customers: DataFrame, dim_products: DataFrame, unknown_key: int | None
 ) -> DataFrame:
     """Return the stored lines for which an unknown member has arrived, with their new keys."""
     keys = F.struct(*FOREIGN_KEYS)
-    # A line that names no customer will never find one, however many such lines there are.
-    awaits_customer = F.col(CUSTOMER_KEY).eqNullSafe(unknown_key) & F.isnotnull("customer_id")
-    awaits_product = F.col(PRODUCT_KEY).eqNullSafe(unknown_key)
-    unresolved = stored.where(awaits_customer | awaits_product).withColumn("_stored_keys", keys)
+    unresolved = _unresolved(fact, unknown_key).withColumn("_stored_keys", keys)
     retried = _with_keys(unresolved.drop(*FOREIGN_KEYS), dim_customers, dim_products, unknown_key)
-    return retried.where(keys != F.col("_stored_keys")).select(*stored.columns)
+    return retried.where(keys != F.col("_stored_keys")).select(*fact.schema.names)
 
 
 def load_fact(
     orders: DataFrame,
     dim_customers: DataFrame,
     dim_products: DataFrame,
-    fact: Table,
+    fact: MergedTable,
     unknown_key: int | None = None,
     mark: Mark | None = None,
 ) -> Snapshot:
@@ -90,20 +129,27 @@ def load_fact(
     target = fact.snapshot()
     rows = orders.select(*_LINE_COLUMNS)
     if target.exists:
-        repairs = _repairs(target.read(), dim_customers, dim_products, unknown_key)
+        repairs = _repairs(target, dim_customers, dim_products, unknown_key)
         rows = rows.unionByName(repairs.select(*_LINE_COLUMNS))
-    return upsert_lines(target, fact_rows(rows, dim_customers, dim_products, unknown_key), mark)
+    lines = fact_rows(rows, dim_customers, dim_products, unknown_key)
+    return _note_unresolved(target, upsert_lines(target, lines, mark, FOREIGN_KEYS), unknown_key)
 
 
 def repair_fact(
-    dim_customers: DataFrame, dim_products: DataFrame, fact: Table, unknown_key: int | None = None
+    dim_customers: DataFrame,
+    dim_products: DataFrame,
+    fact: MergedTable,
+    unknown_key: int | None = None,
 ) -> Snapshot:
-    """Look up the stored lines with ``unknown_key`` again, without reading any orders."""
-    target = fact.snapshot()
-    return upsert_lines(target, _repairs(target.read(), dim_customers, dim_products, unknown_key))
+    """Look up the lines with ``unknown_key`` again, reading neither orders nor the other lines."""
+    repaired = target = fact.snapshot()
+    with staged(_repairs(target, dim_customers, dim_products, unknown_key)) as lines:
+        if not lines.isEmpty():
+            repaired = target.replace(lines.select(*stored_key(target, LINE_KEY)), lines)
+    return _note_unresolved(target, repaired, unknown_key)
 
 
-def backfill_year(newest_lines: DataFrame, fact: Table, year: int) -> Snapshot:
+def backfill_year(newest_lines: DataFrame, fact: MergedTable, year: int) -> Snapshot:
     """Bring every line that lies in ``year``, as stored or by its newest row, up to date.
 
     ``newest_lines`` has the fact's columns. A line that changes its year leaves one partition and
@@ -115,7 +161,7 @@ def backfill_year(newest_lines: DataFrame, fact: Table, year: int) -> Snapshot:
     affected = newest_lines.join(stored, LINE_KEY, "left").where(
         (F.col("year") == year) | F.col("_was_in_year")
     )
-    return upsert_lines(target, affected.select(*target.schema.names))
+    return upsert_lines(target, affected.select(*target.schema.names)).fold()
 
 
 def delivered_lines(bronze: DataFrame) -> DataFrame:
@@ -124,7 +170,9 @@ def delivered_lines(bronze: DataFrame) -> DataFrame:
     return order_lines(rows.select(*_LINE_COLUMNS))
 
 
-def merge_and_publish(lines: DataFrame, fact: Table, change_log: Table, delivery: int) -> Snapshot:
+def merge_and_publish(
+    lines: DataFrame, fact: MergedTable, change_log: Table, delivery: int
+) -> Snapshot:
     """Merge the lines of one numbered delivery, and append what that alters to ``change_log``.
 
     A line that was only sent again is not logged. The log is written first: after a failure between
@@ -185,4 +233,7 @@ def with_history_keys(
         "quantity",
         "unit_price",
         extended_amount().cast(MONEY).alias("extended_amount"),
+        *DELIVERY_ORDER,
+        "customer_id",
+        "year",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starworks.operators.dedupe import latest
 from starworks.operators.history import record_status, versions_from_dumps
-from starworks.operators.keys import max_key, new_members
+from starworks.operators.keys import store_versions
 from starworks.plans.star import (
     DELIVERY_ORDER,
     PRODUCT_KEY,
@@ -15,31 +15,23 @@ from starworks.plans.star import (
     PRODUCT_VALUES,
     product_versions,
 )
-from starworks.sources.scratch import checkpointed
-from starworks.sources.tables import Snapshot, Table
+from starworks.sources.merged import MergedTable
+from starworks.sources.tables import Mark, Snapshot, Table
 
-_VERSION = ["product_id", "start_at"]
 
+def load_keyed_versions(
+    products: DataFrame, dimension: MergedTable, mark: Mark | None = None
+) -> Snapshot:
+    """Store the type 2 history of silver products, with a surrogate key for each version.
 
-def load_keyed_versions(products: DataFrame, dimension: Table) -> Snapshot:
-    """Rebuild the history from all silver products, with a surrogate key for each version.
-
-    A version that is stored keeps its key. Late changes can make a version vanish, so the highest
-    key ever given is stored with the table and no key is used twice.
+    ``products`` holds all changes so far of the products that it names. Versions that are stored
+    keep their keys, and other products stay as they are.
     """
-    target = dimension.snapshot()
-    last_key = target.counters.get("last_key", 0)
-    if target.exists:
-        history = checkpointed(product_versions(products))
-        stored = target.read().select(*_VERSION, PRODUCT_KEY)
-        added = new_members(history, stored, _VERSION, PRODUCT_KEY, last_key)
-        keyed = history.join(stored, _VERSION).unionByName(added)
-    else:
-        keyed = added = new_members(product_versions(products), None, _VERSION, PRODUCT_KEY, 0)
-    rows = keyed.select(
-        PRODUCT_KEY, *_VERSION, "end_at", *PRODUCT_VALUES, record_status().alias("record_status")
+    history = product_versions(products).select(
+        "product_id", "start_at", "end_at", *PRODUCT_VALUES, record_status().alias("record_status")
     )
-    return target.overwrite(rows, last_key=max(last_key, max_key(added, PRODUCT_KEY)))
+    target = dimension.snapshot()
+    return store_versions(target, history, "product_id", "start_at", PRODUCT_KEY, mark)
 
 
 def load_dump_history(dumps: DataFrame, history: Table) -> Snapshot:

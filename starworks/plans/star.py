@@ -5,6 +5,7 @@ resolves that through the definitions here, so that their figures agree.
 """
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,14 @@ def with_state(lines: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(lines, customers.select("customer_id", "state"), ["customer_id"])
 
 
+class GoldStar(NamedTuple):
+    """The three gold tables as one load left them."""
+
+    dim_customers: DataFrame
+    dim_products: DataFrame
+    fact_orders: DataFrame
+
+
 class FeedStar:
     """The star's tables, derived on the fly from a folder of feed exports.
 
@@ -97,9 +106,13 @@ class FeedStar:
         self._spark = spark
         self._data_dir = data_dir
 
+    def bronze(self, entity: str) -> DataFrame:
+        """Return all delivered rows of an entity."""
+        return read_feed(self._spark, self._data_dir, entity)
+
     def silver(self, entity: str) -> DataFrame:
         """Return all cleaned rows of an entity."""
-        return CLEANERS[entity](read_feed(self._spark, self._data_dir, entity))
+        return CLEANERS[entity](self.bronze(entity))
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 from starworks.functions.text import quoted
 
 # The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partition_folder(column: str, value: int | None) -> str:
     """Return the name of the folder that holds a partition."""
-    return f"{column}={_NULL_PARTITION if value is None else value}"
+    return f"{column}={NULL_PARTITION if value is None else value}"
 
 
 def ensure_namespace(spark: SparkSession, name: str, path: str) -> None:
@@ -41,28 +41,37 @@ def register_files(
     return files
 
 
-def show_folders(
-    spark: SparkSession, name: str, files: str, columns: Sequence[str], folders: Collection[str]
-) -> None:
-    """Let the view ``name`` show exactly these folders of the external table ``files``."""
-    condition = "false"
+def in_folders(spark: SparkSession, files: str, folders: Collection[str]) -> str:
+    """Return a SQL relation over exactly these folders of the external table ``files``."""
     if folders:
-        partitions = [dict(level.split("=") for level in folder.split("/")) for folder in folders]
-        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(map(_spec, partitions))}")
-        levels = [f"nvl(string({column}), '{_NULL_PARTITION}')" for column in partitions[0]]
-        shown = [_literal("/".join(partition.values())) for partition in partitions]
-        condition = f"concat_ws('/', {', '.join(levels)}) IN ({', '.join(shown)})"
+        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(map(_spec, folders))}")
+    return f"(SELECT * FROM {files} WHERE {is_in(folders)})"
+
+
+def point_view(spark: SparkSession, name: str, columns: Sequence[str], relation: str) -> None:
+    """Let the view ``name`` show these columns of a SQL relation."""
     verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
-    spark.sql(
-        f"{verb} VIEW {name} AS SELECT {', '.join(map(quoted, columns))} "
-        f"FROM {files} WHERE {condition}"
-    )
+    spark.sql(f"{verb} VIEW {name} AS SELECT {', '.join(map(quoted, columns))} FROM {relation}")
+
+
+def is_in(folders: Collection[str]) -> str:
+    """Return the SQL condition on partition columns that holds exactly in these folders."""
+    if not folders:
+        return "false"
+    partitions = list(map(_partition, folders))
+    levels = [f"nvl(string({column}), '{NULL_PARTITION}')" for column in partitions[0]]
+    shown = [_literal("/".join(partition.values())) for partition in partitions]
+    return f"concat_ws('/', {', '.join(levels)}) IN ({', '.join(shown)})"
+
+
+def _partition(folder: str) -> dict[str, str]:
+    return dict(level.split("=") for level in folder.split("/"))
 
 
-def _spec(partition: dict[str, str]) -> str:
+def _spec(folder: str) -> str:
     values = [
-        f"{column} = {'null' if value == _NULL_PARTITION else _literal(value)}"
-        for column, value in partition.items()
+        f"{column} = {'null' if value == NULL_PARTITION else _literal(value)}"
+        for column, value in _partition(folder).items()
     ]
     return f"PARTITION ({', '.join(values)})"
 

@@ -31,6 +31,8 @@ from starworks.sources.folders import Folder, literal_path
 
 _log = logging.getLogger(__name__)
 
+FILE_BYTES = 256 * 1024 * 1024
+
 _CONTENTS = "_contents.json"
 _APPEND, _REWRITE = "_write=append", "_write=rewrite"
 _LAYOUT = [StructField("_version", IntegerType()), StructField("_write", StringType())]
@@ -69,9 +71,15 @@ class Table:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """Open the given or the newest version. Version 0 is the table before its first write."""
-        if version is None:
-            names = (name.partition("=") for name in self.folder.children())
-            version = max((int(value) for key, _, value in names if key == "_version"), default=0)
+        names = (name.partition("=") for name in self.folder.children())
+        numbers = (int(value) for key, _, value in names if key == "_version")
+        newest = self._open(max(numbers, default=0))
+        if version is None or version == newest.version:
+            return newest
+        newest.require_readable(version)
+        return self._open(version)
+
+    def _open(self, version: int) -> Snapshot:
         if version == 0:
             return Snapshot(self, 0, StructType(), (), {})
         contents = json.loads(self.folder.read_text(f"_version={version}/{_CONTENTS}"))
@@ -99,8 +107,8 @@ class Table:
 
     def unused_folders(self, oldest_version: int) -> list[str]:
         """Return the data folders that only versions before ``oldest_version`` read."""
-        earlier = {name for old in range(oldest_version) for name in self.snapshot(old).folders}
-        unused = earlier - set(self.snapshot(oldest_version).folders)
+        earlier = {name for old in range(oldest_version) for name in self._open(old).folders}
+        unused = earlier - set(self._open(oldest_version).folders)
         return sorted(f"{self.path}/{name}" for name in unused if self.folder.exists(name))
 
 
@@ -109,7 +117,8 @@ class Snapshot:
     """One version of a table. A write through it fails unless it is still the newest.
 
     ``counters`` holds the applied marks and other numbers that a job stored with its rows. Each is
-    carried on to later versions until a write sets it anew.
+    carried on to later versions until a write sets it anew. Setting ``readable_from`` withdraws all
+    versions before that one.
     """
 
     table: Table
@@ -127,36 +136,67 @@ class Snapshot:
         """Return whether this or a later position of the mark's source has been written."""
         return mark is not None and self.counters.get(mark.source, -1) >= mark.position
 
+    def require_readable(self, version: int) -> None:
+        """Raise if that earlier version has been withdrawn."""
+        if version < self.counters.get("readable_from", 0):
+            raise FileNotFoundError(f"Version {version} of {self.table.path} has been withdrawn.")
+
     def read(self) -> DataFrame:
         """Read this version's rows."""
-        return self._scan(self.table.spark.read, self.folders)
+        return self._read(self.folders)
+
+    def appended_folders(self, after: int) -> list[str]:
+        """Return the folders that appends since version ``after`` wrote."""
+        folders = []
+        for version in range(after + 1, self.version + 1):
+            for folder in self.table._open(version).folders:
+                if folder.startswith(f"_version={version}/{_APPEND}"):
+                    self.require_readable(version)
+                    folders.append(folder)
+        return folders
 
     def read_appended(self, after: int) -> DataFrame:
         """Read the rows appended since version ``after``, even if they were compacted later."""
-        folders = [
-            folder
-            for version in range(after + 1, self.version + 1)
-            for folder in self.table.snapshot(version).folders
-            if folder.startswith(f"_version={version}/{_APPEND}")
-        ]
-        return self._scan(self.table.spark.read, folders)
+        return self._read(self.appended_folders(after))
 
     def pending_for(self, target: Snapshot) -> tuple[DataFrame, Mark]:
-        """Return the appended rows that ``target`` has yet to apply, and the mark to write."""
+        """Return the rows that ``target`` has yet to apply, and the mark to write.
+
+        Those are all current rows at first, and from then on the appended ones.
+        """
         mark = Mark("upstream_version", self.version)
-        return self.read_appended(target.counters.get(mark.source, 0)), mark
+        applied = target.counters.get(mark.source)
+        if applied is None:
+            return self.read(), mark
+        folders = self.appended_folders(applied)
+        return self._read(folders), mark if folders else Mark(mark.source, applied)
+
+    def stream_appends(self, start: int, max_files_per_batch: int) -> DataFrame:
+        """Stream the rows of version ``start`` and of every later append; rewrites are skipped.
 
-    def stream_appends(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """Stream the rows of the first write and of every append; rewrites are skipped."""
-        reader = self.table.spark.readStream
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._scan(reader, [f"_version=*/{_APPEND}"])
+        A reader must keep its start for good, which ``streaming.batches.following`` sees to.
+        """
+        first = self.table._open(start).folders
+        patterns = [f"_version=*/{_APPEND}", *(name for name in first if _APPEND not in name)]
+        reader = self.table.spark.readStream.options(
+            maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d"
+        )
+        rows = self._scan(reader, [f"{{{','.join(patterns)}}}"])
+        return self._columns(rows.where(f"_version > {start} OR {catalog.is_in(first)}"))
+
+    def missed_restatement(self, *sources: Snapshot) -> Mark | None:
+        """Return the mark for following a :meth:`restate` of the sources, if that is still due."""
+        mark = Mark("upstream_restated", sum(own.counters.get("restated", 0) for own in sources))
+        return mark if mark.position and not self.has_applied(mark) else None
 
     def overwrite(self, rows: DataFrame, mark: Mark | None = None, **counters: int) -> Snapshot:
-        """Replace all rows."""
+        """Replace all rows. Tables that follow this one's appends take no notice."""
         return self._write(rows, _REWRITE, [], mark, counters)
 
+    def restate(self, rows: DataFrame, mark: Mark | None = None, **counters: int) -> Snapshot:
+        """Replace all rows, and let the tables that follow this one know that theirs are wrong."""
+        return self.overwrite(rows, mark, restated=self.version, **counters)
+
     def append(
         self,
         rows: DataFrame,
@@ -171,14 +211,14 @@ class Snapshot:
         return self._write(rows, _APPEND, self.folders, mark, counters, tally)
 
     def replace_partitions(
-        self, rows: DataFrame, values: Collection[int | None], mark: Mark | None = None
+        self, rows: DataFrame, values: Collection[int | None], **counters: int
     ) -> Snapshot:
         """Drop the partitions with these values and add ``rows``; the others keep their files."""
         replaced = {catalog.partition_folder(self.table.partition_by, value) for value in values}
         kept = [folder for folder in self.folders if folder.rpartition("/")[2] not in replaced]
-        return self._write(rows, _REWRITE, kept, mark, {})
+        return self._write(rows, _REWRITE, kept, None, counters)
 
-    def compact(self, file_bytes: int = 256 * 1024 * 1024) -> Snapshot:
+    def compact(self, file_bytes: int = FILE_BYTES) -> Snapshot:
         """Rewrite folders of small files into files of about ``file_bytes``, without a shuffle.
 
         Folders whose files average a quarter of that or more are left as they are.
@@ -189,37 +229,47 @@ class Snapshot:
         files = math.ceil(sum(usage.bytes for usage in small.values()) / file_bytes)
         if files >= sum(usage.files for usage in small.values()):
             return self
-        rows = self._scan(self.table.spark.read, small).coalesce(files)
+        rows = self._read(small).coalesce(files)
         return self._write(rows, _REWRITE, [name for name in usages if name not in small], None, {})
 
-    def note(self, mark: Mark | None = None) -> Snapshot:
-        """Add a version with the same rows, to record that ``mark`` changed none."""
+    def note(self, mark: Mark | None = None, **counters: int) -> Snapshot:
+        """Add a version with the same rows, to record a mark or counters."""
         if self.has_applied(mark):
             return self
         with self.table.folder.draft() as draft:
-            return self._publish(draft, mark)
+            return replace(self, counters={**self.counters, **counters})._publish(draft, mark)
 
     def register(self) -> None:
         """Point the table's SQL name, if it has one, at this version."""
         table = self.table
         if table.name and self.exists:
-            schema = StructType([*self.schema, *_LAYOUT])
-            layout = [field.name for field in _LAYOUT]
-            layout += [table.partition_by] if table.partition_by else []
-            files = catalog.register_files(table.spark, table.name, table.path, schema, layout)
-            catalog.show_folders(table.spark, table.name, files, self.schema.names, self.folders)
+            catalog.point_view(table.spark, table.name, self.schema.names, self.as_sql(table.name))
+
+    def as_sql(self, name: str) -> str:
+        """Register the files beside the SQL name, and return this version as a relation on them."""
+        table, schema = self.table, StructType([*self.schema, *_LAYOUT])
+        layout = [field.name for field in _LAYOUT]
+        layout += [table.partition_by] if table.partition_by else []
+        files = catalog.register_files(table.spark, name, table.path, schema, layout)
+        return catalog.in_folders(table.spark, files, self.folders)
 
     def _scan(
         self, reader: DataFrameReader | DataStreamReader, folders: Collection[str]
     ) -> DataFrame:
+        """Read folders with the columns that their names hold."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been written at {self.table.path}.")
+        schema = StructType([*self.schema, *_LAYOUT])
         if not folders:
             # The limit tells the optimizer that there are no rows.
-            return self.table.spark.createDataFrame([], self.schema).limit(0)
-        reader = reader.schema(StructType([*self.schema, *_LAYOUT]))
+            return self.table.spark.createDataFrame([], schema).limit(0)
         paths = [f"{literal_path(self.table.path)}/{folder}" for folder in folders]
-        rows = reader.option("basePath", self.table.path).parquet(*paths)
+        return reader.schema(schema).option("basePath", self.table.path).parquet(*paths)
+
+    def _read(self, folders: Collection[str]) -> DataFrame:
+        return self._columns(self._scan(self.table.spark.read, folders))
+
+    def _columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(quoted, self.schema.names))
 
     def _write(

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from itertools import groupby, zip_longest
 
 import pytest
+from pyspark.sql import functions as F
 
 from starworks.operators.history import (
     current,
@@ -23,13 +24,19 @@ def hour(number):
     return datetime(2024, 1, 1) + timedelta(hours=number)
 
 
+def moment(number):
+    """Return times of which four share a second, and five seconds share a day."""
+    return hour(number // 20 * 24) + timedelta(seconds=number % 20 / 4)
+
+
+@pytest.mark.parametrize("clock", [hour, moment])
 @pytest.mark.parametrize("hours", [30, 200, 5000], ids=["same day", "mixed", "sparse"])
-def test_versions_are_the_runs_of_equal_values(spark, hours):
+def test_versions_are_the_runs_of_equal_values(spark, hours, clock):
     draw = random.Random(hours)
     changes, expected = [], []
     for key in range(15):
         times = sorted(draw.sample(range(hours), 2 * key + 1))
-        own = [(key, hour(time), draw.choice([None, 1.0, 1.0, 1.0, 2.0])) for time in times]
+        own = [(key, clock(time), draw.choice([None, 1.0, 1.0, 1.0, 2.0])) for time in times]
         starts = [next(run) for _, run in groupby(own, key=lambda change: change[2])]
         ends = [start[1] for start in starts[1:]]
         changes += own
@@ -39,6 +46,13 @@ def test_versions_are_the_runs_of_equal_values(spark, hours):
     assert rows_of(history, "key", "start_at", "value", "end_at") == bag(*expected)
 
 
+def test_the_changes_of_one_key_and_day_are_shared_by_all_tasks(spark):
+    at = "timestampadd(MILLISECOND, id * 10, TIMESTAMP_NTZ '2024-01-01') AS at"
+    changes = spark.range(30_000).selectExpr("1 AS key", at, "id % 2 AS value")
+    tasks = versions(changes, ["key"], "at", ["value"]).groupBy(F.spark_partition_id()).count()
+    assert [8000 < task["count"] < 12_000 for task in tasks.collect()] == [True] * 3
+
+
 def test_nan_after_nan_is_no_change_and_the_last_version_is_active(spark):
     changes = [(1, hour(0), float("nan")), (1, hour(50), float("nan")), (1, hour(99), 3.0)]
     history = versions(frame(spark, CHANGES, changes), ["key"], "at", ["value"])
@@ -65,9 +79,10 @@ def test_a_key_that_misses_a_dump_is_removed_and_returns_as_a_new_version(spark)
     )
 
 
-def test_earlier_maximum_leaves_out_rows_of_the_same_time(spark):
+@pytest.mark.parametrize("clock", [hour, moment])
+def test_earlier_maximum_leaves_out_rows_of_the_same_time(spark, clock):
     draw = random.Random(4)
-    rows = [(draw.randrange(3), hour(draw.randrange(90)), draw.random()) for _ in range(150)]
+    rows = [(draw.randrange(3), clock(draw.randrange(90)), draw.random()) for _ in range(150)]
 
     def earlier_max(key, time, _):
         return max((value for k, t, value in rows if k == key and t < time), default=None)

@@ -64,3 +64,10 @@ def test_range_of_a_batch_includes_its_ends_and_is_empty_without_rows(spark):
     stored = spark.range(10)
     assert rows_of(within_range(stored, spark.range(3, 6, 2), "id")) == bag((3,), (4,), (5,))
     assert within_range(stored, spark.range(0), "id").isEmpty()
+
+
+def test_a_few_late_values_do_not_widen_the_range_of_a_batch(spark):
+    batch = frame(spark, "id long", zip([7, 40_000, None, *range(99_000, 99_100)]))
+    assert rows_of(within_range(spark.range(100_000), batch, "id")) == rows_of(batch.dropna())
+    scattered = spark.range(-(2**62), 2**62, 2**55)
+    assert within_range(scattered, scattered, "id").count() == 256

@@ -6,8 +6,9 @@ import pytest
 
 from starworks.operators.ledger import plus_totals, post
 from starworks.operators.merge import merge_rows, upsert
+from starworks.sources.merged import MergedTable
 from starworks.sources.tables import Mark, Table
-from tests.helpers import bag, frame, rows_of
+from tests.helpers import Outage, bag, fail_next_write, frame, plan_of, rows_of, unique_name
 
 ROW = "id long, seq int, year int, value string"
 
@@ -27,39 +28,59 @@ def test_every_action_of_a_merge(spark):
 
 @pytest.mark.parametrize("partition_by", [None, "year"])
 def test_upsert_updates_inserts_keeps_and_moves_rows(spark, tmp_path, partition_by):
-    table = Table(spark, str(tmp_path), partition_by=partition_by)
+    table = MergedTable(spark, str(tmp_path), unique_name(), partition_by)
     stored = [(1, 5, 2022, "kept"), (2, 5, None, "old"), (3, 5, 2023, "kept"), (4, 5, None, "kept")]
     batch = [(2, 6, 2023, "moved"), (3, 4, 2023, "stale"), (9, 1, 2024, "new")]
     for rows in (stored, batch, batch):
         upsert(table.snapshot(), frame(spark, ROW, rows), ["id"], ["seq"])
-    assert rows_of(table.read()) == bag(stored[0], batch[0], stored[2], stored[3], batch[2])
+    expected = bag(stored[0], batch[0], stored[2], stored[3], batch[2])
+    assert rows_of(table.read()) == rows_of(spark.table(table.name)) == expected
+    compacted = table.snapshot().compact().read()
+    assert rows_of(compacted) == rows_of(spark.table(table.name)) == expected
+    assert "Join" not in plan_of(compacted)
+
+
+def test_a_failed_merge_replaces_nothing_now_or_later(spark, monkeypatch, tmp_path):
+    table = MergedTable(spark, str(tmp_path))
+
+    def merge(*rows):
+        return upsert(table.snapshot(), frame(spark, "id long, value string", rows), ["id"])
+
+    merge((1, "a"), (2, "a"), (3, "a"))
+    before = merge((1, "b"))
+    fail_next_write(monkeypatch, table)
+    with pytest.raises(Outage):
+        merge((2, "lost"))
+    assert rows_of(merge((3, "c")).read()) == bag((1, "b"), (2, "a"), (3, "c"))
+    assert rows_of(table.read(before.version)) == bag((1, "b"), (2, "a"), (3, "a"))
 
 
 def test_without_an_order_the_batch_wins(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
+    table = MergedTable(spark, str(tmp_path))
     for row in [(1, 5, 2022, "first"), (1, 4, 2022, "second")]:
         upsert(table.snapshot(), frame(spark, ROW, [row]), ["id"])
     assert rows_of(table.read(), "value") == bag(("second",))
 
 
-def test_only_partitions_that_lose_a_row_are_rewritten(spark, tmp_path):
-    table = Table(spark, str(tmp_path), partition_by="year")
+def test_only_partitions_that_lose_a_row_are_rewritten_and_only_when_folded(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), partition_by="year")
     first = table.overwrite(frame(spark, ROW, [(1, 5, 1, "a"), (2, 5, 2, "b"), (3, 5, 3, "c")]))
     batch = frame(spark, ROW, [(1, 4, 1, "stale"), (7, 1, 2, "new"), (3, 6, 3, "changed")])
     second = upsert(first, batch, ["id"], ["seq"])
-    assert [folder[-6:] for folder in set(first.folders) - set(second.folders)] == ["year=3"]
+    assert set(first.folders) < set(second.folders)
+    assert [folder[-6:] for folder in set(first.folders) - set(second.fold().folders)] == ["year=3"]
 
 
 @pytest.mark.parametrize("ids", [[1, 1], [None]], ids=["repeated", "null"])
 def test_ambiguous_keys_are_refused(spark, tmp_path, ids):
-    table = Table(spark, str(tmp_path))
+    table = MergedTable(spark, str(tmp_path))
     with pytest.raises(ValueError, match="null or repeated key"):
         upsert(table.snapshot(), frame(spark, "id int", zip(ids)), ["id"])
     assert not table.snapshot().exists
 
 
 def test_an_empty_batch_only_records_its_mark(spark, tmp_path):
-    first = Table(spark, str(tmp_path)).overwrite(frame(spark, ROW, [(1, 1, 1, "a")]))
+    first = MergedTable(spark, str(tmp_path)).overwrite(frame(spark, ROW, [(1, 1, 1, "a")]))
     second = upsert(first, frame(spark, ROW, []), ["id"], mark=Mark("feed", 3))
     assert second.folders == first.folders
     assert second.has_applied(Mark("feed", 3))
@@ -67,7 +88,7 @@ def test_an_empty_batch_only_records_its_mark(spark, tmp_path):
 
 def test_a_merge_leaves_no_staged_files_behind(spark, tmp_path):
     rows = frame(spark, ROW, [(1, 1, 1, "a")])
-    upsert(Table(spark, str(tmp_path)).overwrite(rows), rows, ["id"])
+    upsert(MergedTable(spark, str(tmp_path)).overwrite(rows), rows, ["id"])
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("_draft-*"))
 
 

@@ -7,7 +7,7 @@ import pytest
 from starworks.plans.customers import load_dim_customers, load_with_placeholders
 from starworks.plans.products import load_keyed_versions
 from starworks.plans.silver import replace_silver
-from starworks.sources.tables import Table
+from starworks.sources.merged import MergedTable
 from tests.helpers import bag, bronze, rows_of, silver, unique_name
 
 FIRST_RUN, SECOND_RUN = datetime(2024, 1, 1), datetime(2024, 2, 1)
@@ -15,7 +15,7 @@ FIRST_RUN, SECOND_RUN = datetime(2024, 1, 1), datetime(2024, 2, 1)
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path), unique_name())
+    return MergedTable(spark, str(tmp_path), unique_name())
 
 
 def customer(record, id, state=None):

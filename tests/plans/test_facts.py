@@ -1,21 +1,24 @@
 """The fact and the tables derived from it, under corrections, late members and failures."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starworks.plans import facts
 from starworks.plans.sample import is_chosen
-from starworks.plans.star import order_lines
+from starworks.plans.star import FeedStar, order_lines
 from starworks.plans.summary import RevenueSummary
 from starworks.quality.validation import validate_star
+from starworks.sources.merged import MergedTable
 from starworks.sources.tables import Table
 from tests.helpers import Outage, bag, bronze, fail_next_write, frame, rows_of, silver
 
 
 @pytest.fixture
 def fact(spark, tmp_path):
-    return Table(spark, str(tmp_path / "fact"), partition_by="year")
+    return MergedTable(spark, str(tmp_path / "fact"), partition_by="year")
 
 
 def line(record, order, **values):
@@ -53,6 +56,44 @@ def test_unknown_members_are_counted_and_a_second_repair_writes_nothing(spark, f
     assert facts.repair_fact(*grown, fact, unknown).version == repaired.version
 
 
+def test_one_night_is_merged_into_years_of_lines_at_the_cost_of_that_night(spark, large_dir, fact):
+    star, night = FeedStar(spark, large_dir), date(2024, 10, 1)
+    customers = star.customers.withColumn("dim_customer_key", F.col("customer_id"))
+    members = customers, star.product_versions
+    orders, landed = star.silver("orders"), F.col("landed_at").cast("date")
+    years = facts.load_fact(orders.where(landed < night), *members, fact)
+    merged = facts.load_fact(orders.where(landed == night), *members, fact)
+
+    stored, written = years.read().count(), merged.read_appended(years.version).count()
+    assert set(merged.folders) == {*years.folders, *merged.appended_folders(years.version)}
+    assert merged.read().count() - stored < written < 0.005 * stored
+    expected, columns = order_lines(orders.where(landed <= night)), ["order_id", "record_id"]
+    assert rows_of(merged.read(), *columns) == rows_of(expected, *columns)
+
+
+def test_a_repair_does_not_read_the_stored_lines(spark, fact):
+    lines = line(1, 1), line(2, 2, customer_id=2), line(3, 3, customer_id=2)
+    facts.load_fact(silver(spark, "orders", *lines), *dimensions(spark, 1), fact)
+    facts.load_fact(silver(spark, "orders", line(4, 3)), *dimensions(spark, 1), fact)
+    files = Path(fact.path.removeprefix("file:")).glob("_version=*/**/*.parquet")
+    contents = {file: file.read_bytes() for file in files}
+    for file in contents:
+        file.write_text("made unreadable for this test")
+    repaired = facts.repair_fact(*dimensions(spark, 1, 2), fact)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    keys = rows_of(repaired.read(), "record_id", "dim_customer_key")
+    assert keys == bag((1, 101), (2, 102), (4, 101))
+
+
+def test_lines_that_another_job_wrote_are_repaired_too(spark, fact):
+    facts.load_fact(silver(spark, "orders", line(1, 1)), *dimensions(spark), fact)
+    corrected = facts.fact_rows(silver(spark, "orders", line(2, 1), line(3, 2)), *dimensions(spark))
+    facts.backfill_year(corrected, fact, 2023)
+    repaired = facts.repair_fact(*dimensions(spark, 1), fact)
+    assert rows_of(repaired.read(), "record_id", "dim_customer_key") == bag((2, 101), (3, 101))
+
+
 def test_backfill_moves_lines_into_and_out_of_its_year_and_leaves_the_rest(spark, fact):
     def lines(record, years):
         rows = [line(record, order, order_date=f"{year}-06-01") for order, year in enumerate(years)]
