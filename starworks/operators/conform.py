@@ -1,11 +1,19 @@
 """Fitting drifted rows into a saved schema without losing a value."""
 
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
     DataType,
+    DateType,
     DecimalType,
     IntegralType,
+    MapType,
     NumericType,
     StringType,
     StructType,
@@ -20,7 +28,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
     Columns match by name, ignoring case, and missing ones are null. Values of extra columns, and
     values that their column's type cannot hold exactly, move into the JSON object
-    ``_rescued_data``. If such a row brought rescued data of its own, that is nested in the object.
+    ``_rescued_data``. A list or struct keeps the parts that fit, and is rescued whole if any does
+    not. If such a row brought rescued data of its own, that is nested in the object.
     """
     unmatched = {field.name.lower(): field for field in rows.schema}
     inherited = F.lit(None).cast("string")
@@ -34,19 +43,60 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
             columns[target.name] = F.lit(None).cast(target.dataType)
             continue
         value = F.col(quoted(found.name))
-        columns[target.name] = _fitted(value, found.dataType, target.dataType)
+        columns[target.name], is_lossy = _fit(value, found.dataType, target.dataType)
         if found.dataType != target.dataType:
-            misfits[found.name] = F.when(columns[target.name].isNull(), value)
+            misfits[found.name] = F.when(is_lossy, value)
     misfits.update({field.name: F.col(quoted(field.name)) for field in unmatched.values()})
 
     columns[RESCUED] = _rescued_object(misfits, inherited)
     return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _fitted(value: Column, found: DataType, target: DataType) -> Column:
-    """Convert a value that ``target`` holds exactly; nothing is trimmed or rounded."""
+class _Fit(NamedTuple):
+    value: Column
+    is_lossy: Column
+
+
+def _fit(value: Column, found: DataType, target: DataType) -> _Fit:
     if found == target:
-        return value
+        return _Fit(value, F.lit(False))
+    if isinstance(found, StructType) and isinstance(target, StructType):
+        return _fit_fields(value, found, target)
+    if isinstance(found, ArrayType) and isinstance(target, ArrayType):
+        return _fit_elements(value, found.elementType, target.elementType)
+    if type(found) is type(target) is MapType and found.keyType == target.keyType:
+        entries = _fit_elements(F.map_values(value), found.valueType, target.valueType)
+        return _Fit(F.map_from_arrays(F.map_keys(value), entries.value), entries.is_lossy)
+    converted = _converted(value, found, target)
+    return _Fit(converted, value.isNotNull() & converted.isNull())
+
+
+def _fit_elements(values: Column, found: DataType, target: DataType) -> _Fit:
+    return _Fit(
+        F.transform(values, lambda element: _fit(element, found, target).value),
+        F.exists(values, lambda element: _fit(element, found, target).is_lossy),
+    )
+
+
+def _fit_fields(value: Column, found: StructType, target: StructType) -> _Fit:
+    unmatched = {field.name.lower(): field for field in found}
+    fields, losses = [], []
+    for wanted in target:
+        own = unmatched.pop(wanted.name.lower(), None)
+        if own is None:
+            fit = _Fit(F.lit(None).cast(wanted.dataType), F.lit(False))
+        else:
+            fit = _fit(value[own.name], own.dataType, wanted.dataType)
+        fields.append(fit.value.alias(wanted.name))
+        losses.append(fit.is_lossy)
+    losses += [value[extra.name].isNotNull() for extra in unmatched.values()]
+    return _Fit(F.when(value.isNotNull(), F.struct(*fields)), reduce(or_, losses))
+
+
+def _converted(value: Column, found: DataType, target: DataType) -> Column:
+    """Convert a value that ``target`` holds exactly; nothing is trimmed or rounded."""
+    if isinstance(found, StringType) and isinstance(target, (DateType, BooleanType)):
+        return F.when(value.try_cast(target).cast(found) == value, value.try_cast(target))
     if isinstance(target, NumericType):
         converted = value.try_cast(target)
         if isinstance(found, NumericType):

@@ -27,11 +27,11 @@ def bronze_ingest(spark: SparkSession, data_dir: str, entity: str = "orders") ->
     Each file is taken exactly once and no value is changed, so bronze can always be reprocessed.
     """
     source_dir, bronze_dir = _folders(spark)
-    run = partial(ingest, spark, entity, source_dir, bronze_dir, drift="ignore")
+    run = partial(ingest, spark, entity, source_dir, bronze_dir, drift="evolve")
     for delivery in deliveries(spark, data_dir):
         delivery.land(source_dir, entity)
         run()
-    return run().read().drop("source_file", "source_time")
+    return run().read().drop("source_file", "source_time", "source_row")
 
 
 def bronze_ingest_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def bronze_ingest_entities(spark: SparkSession, data_dir: str) -> DataFrame:
         for run_no, delivery in enumerate([*deliveries(spark, data_dir), None], start=1):
             if delivery:
                 delivery.land(source_dir, entity)
-            bronze = ingest(spark, entity, source_dir, bronze_dir, drift="ignore")
+            bronze = ingest(spark, entity, source_dir, bronze_dir, drift="evolve")
             added = (F.col("run_no") == bronze.counters["run_no"]) & F.lit(bronze.version > version)
             counts.append(
                 bronze.read().agg(
@@ -113,13 +113,14 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of a bronze table that was compacted between two ingest runs.
 
-    The first delivery comes as separate files for each month, which leaves bronze fragmented.
+    The first delivery comes as many small files, which leaves bronze fragmented.
     """
     source_dir, bronze_dir = _folders(spark)
     first, second = deliveries(spark, data_dir)
     landed_month = month_start(day_of("landed_at")).alias("landed_month")
-    monthly = first.bronze("orders").select("*", landed_month)
-    monthly.write.parquet(f"{source_dir}/orders", partitionBy="landed_month")
+    files = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fragmented = first.bronze("orders").repartitionByRange(files, "landed_at", "record_id")
+    fragmented.write.parquet(f"{source_dir}/orders")
     ingest(spark, "orders", source_dir, bronze_dir, schema=ENTITIES["orders"]).compact()
     second.land(source_dir, "orders")
     return (

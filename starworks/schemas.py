@@ -1,6 +1,7 @@
 """Declared layouts of the feeds that the warehouse loads, and how a layout may grow."""
 
 from pyspark.sql.types import (
+    ArrayType,
     ByteType,
     DataType,
     DecimalType,
@@ -8,6 +9,7 @@ from pyspark.sql.types import (
     FloatType,
     IntegerType,
     LongType,
+    MapType,
     ShortType,
     StringType,
     StructField,
@@ -23,8 +25,13 @@ _TEXT = StringType()
 _TIME = TimestampNTZType()
 _AMOUNT = DecimalType(12, 2)
 
-# What ingest adds to each bronze row: the run that took it in and the file that it came from.
-INGEST_STAMPS = {"run_no": IntegerType(), "source_file": _TEXT, "source_time": TimestampType()}
+# What ingest adds to each bronze row: the run that took it in, its file and its place in that.
+INGEST_STAMPS = {
+    "run_no": IntegerType(),
+    "source_file": _TEXT,
+    "source_time": TimestampType(),
+    "source_row": LongType(),
+}
 
 # Types that Parquet files can be read as without being rewritten, from narrow to wide.
 _WIDENINGS = (
@@ -87,7 +94,7 @@ def bronze_schema(feed: StructType) -> StructType:
 
 
 def widened(saved: StructType, incoming: StructType) -> StructType:
-    """Extend ``saved`` by the new columns and wider types of ``incoming``.
+    """Extend ``saved`` by the new columns, nested fields and wider types of ``incoming``.
 
     A column whose types clash, such as a number arriving as text, keeps its saved type.
     """
@@ -99,6 +106,12 @@ def widened(saved: StructType, incoming: StructType) -> StructType:
 
 
 def _wider(saved: DataType, incoming: DataType) -> DataType:
+    if isinstance(saved, StructType) and isinstance(incoming, StructType):
+        return widened(saved, incoming)
+    if isinstance(saved, ArrayType) and isinstance(incoming, ArrayType):
+        return ArrayType(_wider(saved.elementType, incoming.elementType))
+    if isinstance(saved, MapType) and isinstance(incoming, MapType):
+        return MapType(saved.keyType, _wider(saved.valueType, incoming.valueType))
     if isinstance(saved, DecimalType) and isinstance(incoming, DecimalType):
         scale = max(saved.scale, incoming.scale)
         digits = max(saved.precision - saved.scale, incoming.precision - incoming.scale)

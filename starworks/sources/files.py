@@ -1,28 +1,36 @@
 """Reading delivered Parquet files: as a stream, or grouped by their differing schemas."""
 
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache, partial, reduce
+from functools import cache, partial
+from itertools import islice
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
 
-from starworks.schemas import widened
+from starworks.sources.catalog import NULL_PARTITION
 from starworks.sources.folders import Folder, literal_path
 
+DATA_FILES = "*.parquet"
 MAX_FILES_PER_BATCH = 10_000
 
 _FOOTER_READERS = 32
 
 
-def _watch(spark: SparkSession, max_files_per_batch: int) -> DataStreamReader:
-    # By default Spark would skip a late file whose modification time is over a week old.
+def _watch(spark: SparkSession, file_filter: str, max_files_per_batch: int) -> DataStreamReader:
     return spark.readStream.options(
-        recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d"
+        recursiveFileLookup=True,
+        pathGlobFilter=file_filter,
+        maxFilesPerTrigger=max_files_per_batch,
+        # By default Spark would skip a late file whose modification time is over a week old.
+        maxFileAge="36500d",
     )
 
 
@@ -31,48 +39,92 @@ def stream_rows(
     folder: str,
     schema: StructType,
     max_files_per_batch: int = MAX_FILES_PER_BATCH,
+    file_filter: str = DATA_FILES,
 ) -> DataFrame:
     """Stream the rows of a folder's Parquet files under a declared schema, oldest file first."""
-    return _watch(spark, max_files_per_batch).schema(schema).parquet(literal_path(folder))
-
-
-def stream_paths(
-    spark: SparkSession, folder: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """Stream the paths of a folder's files, oldest first, without opening them."""
-    listing = _watch(spark, max_files_per_batch).format("binaryFile")
-    listing = listing.schema("path string, modificationTime timestamp, length long, content binary")
-    return listing.load(literal_path(folder)).select("path")
-
-
-def infer_schema(spark: SparkSession, folder: str) -> StructType | None:
-    """Return a schema that covers a folder's oldest batch of files, or None if it has no files.
-
-    Where types clash, the commonest layout decides.
-    """
-    listing = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
-    oldest = listing.orderBy("modificationTime", "path").select("path").take(MAX_FILES_PER_BATCH)
-    frames = read_by_schema(spark, [row.path for row in oldest])
-    return reduce(widened, (frame.schema for frame in frames)) if frames else None
-
-
-def read_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """Read one batch of Parquet files as few frames, each over files whose column types agree.
-
-    Spark merges the footers in one job. Only if types clash are the files sorted into groups.
-    """
-    if not paths:
-        return []
-    try:
-        return [spark.read.parquet(*map(literal_path, paths), mergeSchema=True)]
-    except (Py4JJavaError, PySparkException) as error:
-        if "CANNOT_MERGE" not in str(error):
-            raise
-    return [spark.read.parquet(*map(literal_path, alike)) for alike in _by_layout(spark, paths)]
+    reader = _watch(spark, file_filter, max_files_per_batch)
+    return reader.schema(schema).parquet(literal_path(folder))
+
+
+class AlikeFiles(NamedTuple):
+    """The rows of files whose column types agree, and the columns that their folders name."""
+
+    rows: DataFrame
+    folder_columns: tuple[StructField, ...]
+
+
+class LandingFolder:
+    """The files below a folder whose names match the glob ``file_filter``, in bounded batches."""
+
+    def __init__(self, spark: SparkSession, path: str, file_filter: str, max_files_per_batch: int):
+        self._spark, self._filter, self._batch_files = spark, file_filter, max_files_per_batch
+        self.folder = Folder(spark, path)
+
+    def stream(self) -> DataFrame:
+        """Stream the files' times and paths, oldest first, without opening them."""
+        listing = _watch(self._spark, self._filter, self._batch_files).format("binaryFile")
+        columns = "path string, modificationTime timestamp, length long, content binary"
+        files = listing.schema(columns).load(literal_path(self.folder.path))
+        return files.select("modificationTime", "path")
+
+    def batches(self) -> Iterator[list[str]]:
+        """Yield the paths of all files that are there now, oldest first."""
+        reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=self._filter)
+        listing = reader.load(literal_path(self.folder.path), "binaryFile")
+        files = listing.orderBy("modificationTime", "path").select("path").toLocalIterator()
+        while batch := [file.path for file in islice(files, self._batch_files)]:
+            yield batch
+
+    def read(self, paths: Sequence[str], schema: StructType | None = None) -> list[AlikeFiles]:
+        """Read one batch under ``schema`` or else the files' own, in the order of first paths."""
+        groups = defaultdict(list)
+        for path in paths:
+            groups[self._folder_columns(path)].append(path)
+        return [
+            AlikeFiles(rows, columns)
+            for columns, group in groups.items()
+            for rows in self._read_by_schema(group, schema)
+        ]
+
+    def _folder_columns(self, path: str) -> tuple[StructField, ...]:
+        named = dict(re.findall("/([^/=]+)=([^/]*)(?=/)", path.removeprefix(self.folder.path)))
+        return tuple(
+            StructField(name, _type_of(value))
+            for name, value in named.items()
+            if value != NULL_PARTITION
+        )
+
+    def _read_by_schema(self, paths: Sequence[str], schema: StructType | None) -> list[DataFrame]:
+        """Let Spark merge the footers in one job. Only if types clash are the files grouped."""
+        if schema is not None:
+            return [self._spark.read.schema(schema).parquet(*map(literal_path, paths))]
+        try:
+            return [self._spark.read.parquet(*map(literal_path, paths), mergeSchema=True)]
+        except (Py4JJavaError, PySparkException) as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+        layouts = _by_layout(self._spark, paths)
+        return [self._spark.read.parquet(*map(literal_path, alike)) for alike in layouts]
+
+
+def _type_of(value: str) -> DataType:
+    """Take a folder's value for a number only if writing that number gives the same text."""
+    if not re.fullmatch("0|-?[1-9][0-9]{0,17}", value):
+        return StringType()
+    return IntegerType() if abs(int(value)) < 2**31 else LongType()
+
+
+def folder_value(file_uri: Column, name: str) -> Column:
+    """Return the text after the equals sign of a file's innermost folder ``name=...``."""
+
+    def unescaped(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    return unescaped(F.regexp_extract(unescaped(file_uri), rf".*/\Q{name}\E=([^/]*)/", 1))
 
 
 def _by_layout(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
-    """Group files by the columns and types in their footers, the commonest layout first."""
+    """Group files by the columns and types in their footers."""
     folder_at = cache(partial(Folder, spark))
 
     def layout_of(path: str) -> str:
@@ -83,4 +135,4 @@ def _by_layout(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
     with ThreadPoolExecutor(_FOOTER_READERS) as pool:
         for path, layout in zip(paths, pool.map(layout_of, paths), strict=True):
             groups[layout].append(path)
-    return sorted(groups.values(), key=len, reverse=True)
+    return list(groups.values())

@@ -3,36 +3,43 @@
 The bronze table's schema is the saved schema. ``drift`` says what to do with files that differ:
 
 * 'rescue' moves whatever does not fit into the JSON column ``_rescued_data``.
-* 'evolve' first widens the saved schema by new columns and wider types, in the same write.
+* 'evolve' first widens the saved schema by new columns, nested fields and wider types.
 * 'ignore' is for feeds of a fixed layout: unknown columns are not read, and a changed type fails.
 
-The last is how a Parquet stream behaves by itself. For the other two, the stream only tracks which
-files are new, and each batch reads its files under the schemas that they really have.
+The stream only tracks which files are new, so that each batch can read its files under the schemas
+that they really have. Folders named ``column=value`` give their files that column. A delivered
+column whose name ingest uses itself, such as ``source_file``, is kept as ``sent_source_file``.
 """
 
+import re
+from collections.abc import Callable
 from functools import reduce
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from starworks.functions.text import quoted
 from starworks.operators.conform import conform
 from starworks.operators.joins import stacked
-from starworks.schemas import bronze_schema, widened
+from starworks.schemas import INGEST_STAMPS, bronze_schema, widened
 from starworks.sources.files import (
+    DATA_FILES,
     MAX_FILES_PER_BATCH,
-    infer_schema,
-    read_by_schema,
-    stream_paths,
-    stream_rows,
+    AlikeFiles,
+    LandingFolder,
+    folder_value,
 )
-from starworks.sources.folders import Folder
 from starworks.sources.tables import Mark, Snapshot, Table
 from starworks.streaming.batches import run_batches
 
 Drift = Literal["rescue", "evolve", "ignore"]
 
+_SENT = "sent_"
+# Names that already have the prefix get one more, so that no two delivered names become one.
+_CLASHING = re.compile(f"({_SENT})*({'|'.join(INGEST_STAMPS)})", re.IGNORECASE)
+
 
 def ingest(
     spark: SparkSession,
@@ -41,10 +48,11 @@ def ingest(
     bronze_dir: str,
     drift: Drift = "rescue",
     schema: StructType | None = None,
+    file_filter: str = DATA_FILES,
 ) -> Snapshot:
     """Ingest ``source_dir/<entity>`` into ``bronze_dir/<entity>``; see :func:`ingest_into`."""
     bronze = Table(spark, f"{bronze_dir}/{entity}")
-    return ingest_into(bronze, f"{source_dir}/{entity}", drift, schema)
+    return ingest_into(bronze, f"{source_dir}/{entity}", drift, schema, file_filter)
 
 
 def ingest_into(
@@ -52,49 +60,77 @@ def ingest_into(
     folder: str,
     drift: Drift = "rescue",
     schema: StructType | None = None,
+    file_filter: str = DATA_FILES,
     max_files_per_batch: int = MAX_FILES_PER_BATCH,
+    screen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Snapshot:
-    """Append the Parquet files in ``folder`` that no earlier run took, and return the table.
+    """Append the files in ``folder`` that match the glob ``file_filter`` and no earlier run took.
 
-    The first run saves ``schema``, or infers one from the oldest files. Rows are stamped with their
-    file's path and time, and with ``run_no``, which counts the runs that found files.
+    The first run saves ``schema``, or infers one from all files; where their types clash, the
+    oldest file decides. Rows are stamped with their file's path and time, their position in it,
+    and ``run_no``, which counts the runs that found files. ``screen`` may blank values that must
+    never be stored.
     """
     if drift not in get_args(Drift):
         raise ValueError(f"drift must be one of {get_args(Drift)}, not {drift!r}.")
-    spark, start = bronze.spark, bronze.snapshot()
-    is_delivered = Folder(spark, folder).exists()
+    landing = LandingFolder(bronze.spark, folder, file_filter, max_files_per_batch)
+    start, is_delivered = bronze.snapshot(), landing.folder.exists()
     if not start.exists and schema is None and is_delivered:
-        schema = infer_schema(spark, folder)
-    if schema is not None:
+        found = (_schema_of(files) for batch in landing.batches() for files in landing.read(batch))
+        schema = reduce(widened, found, StructType())
+    if schema:
         start = bronze.create(bronze_schema(schema))
     if not (start.exists and is_delivered):
         return start
     run_no = start.counters.get("run_no", 0) + 1
 
-    def append_rows(batch: DataFrame, mark: Mark) -> None:
-        bronze.snapshot().append(batch, mark, run_no=run_no)
-
     def append_files(batch: DataFrame, mark: Mark) -> None:
         # This batch holds no data, only the names of at most max_files_per_batch files.
-        paths = sorted(row.path for row in batch.collect())
-        frames = [_stamped(frame, run_no) for frame in read_by_schema(spark, paths)]
-        saved = bronze.snapshot().schema
+        paths = [file.path for file in sorted(batch.collect())]
+        target = bronze.snapshot()
+        saved = bronze_schema(target.schema)
+        groups = landing.read(paths, _as_delivered(saved) if drift == "ignore" else None)
         if drift == "evolve":
-            saved = reduce(widened, (frame.schema for frame in frames), saved)
-        if frames:
-            append_rows(stacked(conform(frame, saved) for frame in frames), mark)
-
-    if drift == "ignore":
-        rows = stream_rows(spark, folder, start.schema, max_files_per_batch)
-        return run_batches(_stamped(rows, run_no), bronze, append_rows)
-    return run_batches(stream_paths(spark, folder, max_files_per_batch), bronze, append_files)
-
-
-def _stamped(rows: DataFrame, run_no: int) -> DataFrame:
-    return rows.withColumns(
-        {
-            "run_no": F.lit(run_no),
-            "source_file": F.col("_metadata.file_path"),
-            "source_time": F.col("_metadata.file_modification_time"),
-        }
+            saved = reduce(widened, map(_schema_of, groups), saved)
+        if groups:
+            rows = stacked(conform(_stamped(files, run_no), saved) for files in groups)
+            target.append(screen(rows), mark, run_no=run_no)
+
+    return run_batches(landing.stream(), bronze, append_files)
+
+
+def _stored_name(delivered: str) -> str:
+    return _SENT + delivered if _CLASHING.fullmatch(delivered) else delivered
+
+
+def _as_delivered(saved: StructType) -> StructType:
+    def delivered_name(name: str) -> str:
+        return name[len(_SENT) :] if _CLASHING.fullmatch(name) else name
+
+    own = (field for field in saved if field.name not in INGEST_STAMPS)
+    return StructType([StructField(delivered_name(field.name), field.dataType) for field in own])
+
+
+def _schema_of(files: AlikeFiles) -> StructType:
+    fields = widened(files.rows.schema, StructType(list(files.folder_columns)))
+    return StructType([StructField(_stored_name(field.name), field.dataType) for field in fields])
+
+
+def _stamped(files: AlikeFiles, run_no: int) -> DataFrame:
+    """Add the stamps, and the folders' values as text. A file's own value goes before those."""
+    file = files.rows.metadataColumn("_metadata")
+    columns = {name: F.col(quoted(name)) for name in files.rows.columns}
+    in_files = {field.name.lower(): field for field in files.rows.schema}
+    for field in files.folder_columns:
+        value, own = folder_value(file.file_path, field.name), in_files.get(field.name.lower())
+        if own is None:
+            columns[field.name] = value
+        else:
+            columns[own.name] = F.coalesce(columns[own.name], value.try_cast(own.dataType))
+    return files.rows.select(
+        *(value.alias(_stored_name(name)) for name, value in columns.items()),
+        F.lit(run_no).alias("run_no"),
+        file.file_path.alias("source_file"),
+        file.file_modification_time.alias("source_time"),
+        file.row_index.alias("source_row"),
     )

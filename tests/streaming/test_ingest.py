@@ -1,10 +1,13 @@
 """Bronze ingest: each file once, whatever its schema."""
 
+import json
 import os
+from datetime import date
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from starworks.sources.tables import Table
 from starworks.streaming.ingest import ingest, ingest_into
@@ -104,3 +107,74 @@ def test_ingest_goes_on_after_compaction(source, bronze):
     ingest_into(bronze, str(source)).compact()
     deliver(source, pa.table({"id": [3]}))
     assert rows_of(ingest_into(bronze, str(source)).read(), "id") == bag(*zip(range(4)))
+
+
+@pytest.mark.parametrize("drift", ["rescue", "ignore"])
+def test_the_schema_covers_a_column_of_the_last_of_many_files(source, bronze, drift):
+    for columns in {}, {}, {"channel": ["web"]}:
+        deliver(source, pa.table({"id": [1], **columns}))
+    rows = ingest_into(bronze, str(source), drift, max_files_per_batch=2).read()
+    assert rows_of(rows, "channel") == bag((None,), (None,), ("web",))
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+@pytest.mark.parametrize("drift", ["rescue", "evolve"])
+def test_a_nested_field_costs_no_file_its_values(source, bronze, drift, files_per_batch):
+    def order(id, **more):
+        place = {"city": f"c{id}", **more}
+        return pa.table({"id": [id, -id], "ship_to": [place, None], "stops": [[place], None]})
+
+    deliver(source, order(1))
+    ingest_into(bronze, str(source))
+    deliver(source, order(2))
+    deliver(source, order(3, zip="z"))
+    rows = ingest_into(bronze, str(source), drift, max_files_per_batch=files_per_batch).read()
+    assert rows_of(rows.where("ship_to IS NULL"), "id") == bag((-1,), (-2,), (-3,))
+    cities = rows.where("id > 0").selectExpr("ship_to.city", "stops[0].city")
+    assert rows_of(cities) == bag(("c1", "c1"), ("c2", "c2"), ("c3", "c3"))
+
+    rescued = [json.loads(text) for (text,) in rows.select("_rescued_data").dropna().collect()]
+    drifted = rescued.pop() if drift == "rescue" else rows.where("id = 3").first().asDict(True)
+    assert [drifted["ship_to"]] == drifted["stops"] == [{"city": "c3", "zip": "z"}]
+    assert not rescued
+
+
+@pytest.mark.parametrize("drift", ["rescue", "ignore"])
+def test_delivered_columns_named_like_the_stamps_are_kept(source, bronze, drift):
+    sent = {"source_file": ["erp.csv"], "sent_source_file": ["x"], "RUN_NO": [77], "_metadata": [5]}
+    deliver(source, pa.table(sent))
+    rows = ingest_into(bronze, str(source), drift).read()
+    kept = "sent_source_file", "sent_sent_source_file", "sent_RUN_NO", "_metadata", "run_no"
+    assert rows_of(rows, *kept) == bag(("erp.csv", "x", 77, 5, 1))
+
+
+def test_such_a_column_is_rescued_if_the_schema_lacks_it(source, bronze):
+    deliver(source, pa.table({"id": [1], "run_no": [77]}))
+    rows = ingest_into(bronze, str(source), schema=StructType.fromDDL("id long")).read()
+    assert rows_of(rows, "run_no", "_rescued_data") == bag((1, '{"sent_run_no":77}'))
+
+
+@pytest.mark.parametrize("drift", ["rescue", "ignore"])
+def test_folder_names_give_columns_and_stray_files_are_left_alone(tmp_path, bronze, drift):
+    source = tmp_path / "stage=outer" / "orders"
+    data = deliver(source / "shop=7" / "zip=007 a+b%2Fé", pa.table({"id": [1]}))
+    deliver(source / "shop=__HIVE_DEFAULT_PARTITION__", pa.table({"id": [2]}))
+    deliver(source / "shop=8" / "late", pa.table({"id": [3], "zip": ["own"]}))
+    (source / "manifest.json").write_text("{}")
+    data.with_suffix(".tmp").write_bytes(data.read_bytes())
+    rows = ingest_into(bronze, str(source), drift).read()
+    assert "stage" not in rows.columns
+    assert rows_of(rows, "id", "shop", "zip") == bag(
+        (1, 7, "007 a+b/é"), (2, None, None), (3, 8, "own")
+    )
+
+
+def test_folder_values_are_fitted_to_a_declared_schema_under_any_file_filter(source, bronze):
+    for day in "2024-01-05", "soon":
+        data = deliver(source / f"order_date={day}", pa.table({"id": [1]}))
+        data.with_suffix(".pq").write_bytes(data.read_bytes())
+    schema = StructType.fromDDL("id long, order_date date")
+    rows = ingest_into(bronze, str(source), schema=schema, file_filter="*.pq").read()
+    assert rows_of(rows, "order_date", "_rescued_data") == bag(
+        (date(2024, 1, 5), None), (None, '{"order_date":"soon"}')
+    )
