@@ -7,6 +7,7 @@ from starworks.plans.star import CUSTOMER_KEY, CUSTOMER_VALUES, LINE_KEY, FeedSt
 from starworks.replays.deliveries import Delivery, deliveries
 from starworks.schemas import ENTITIES
 from starworks.sources.files import stream_rows
+from starworks.sources.merged import MergedTable
 from starworks.sources.scratch import scratch_folder
 from starworks.sources.tables import Table
 from starworks.streaming import orders
@@ -41,7 +42,7 @@ def stream_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing.
     """
     root = scratch_folder(spark)
-    dimension = Table(spark, f"{root}/dim_customers")
+    dimension = MergedTable(spark, f"{root}/dim_customers")
     for delivery in deliveries(spark, data_dir):
         maintain_dim_customers(_landed(delivery, root, "customers"), dimension, delivery.run_time)
     return dimension.read().select("customer_id", CUSTOMER_KEY, *CUSTOMER_VALUES, "changed_at")
@@ -54,7 +55,7 @@ def stream_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     need no joins. A correction replaces its line.
     """
     root, star = scratch_folder(spark), FeedStar(spark, data_dir)
-    flat = Table(spark, f"{root}/flat", partition_by="year")
+    flat = MergedTable(spark, f"{root}/flat", partition_by="year")
     for delivery in deliveries(spark, data_dir):
         stream = _landed(delivery, root, "orders")
         orders.maintain_flat_orders(stream, star.customers, star.products, flat)

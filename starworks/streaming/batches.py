@@ -1,12 +1,37 @@
 """Running a stream into a stored table, one marked batch at a time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from starworks.sources.files import MAX_FILES_PER_BATCH
 from starworks.sources.tables import Mark, Snapshot, Table
 
 
+@contextmanager
+def following(
+    source: Table, reader: Table, max_files_per_batch: int = MAX_FILES_PER_BATCH
+) -> Iterator[DataFrame]:
+    """Stream a table into ``reader`` within a ``with`` block: all its rows first, then its appends.
+
+    Later rewrites, such as compactions, are skipped. If a folder was deleted before the reader had
+    finished with it, this raises instead of going on without those rows.
+    """
+    newest, log = source.snapshot(), Table(reader.spark, f"{reader.path}/_following")
+    if not newest.exists:
+        raise FileNotFoundError(f"No table has been written at {source.path}.")
+    progress = log.snapshot()
+    progress = progress if progress.exists else progress.note(start=newest.version)
+    start, finished = progress.counters["start"], progress.counters.get("finished")
+    needed = newest.appended_folders(finished or start)
+    needed += () if finished else source.snapshot(start).folders
+    if gone := [name for name in needed if not source.folder.exists(name)]:
+        raise FileNotFoundError(f"{reader.path} has not read {gone} of {source.path}; reset it.")
+    yield newest.stream_appends(start, max_files_per_batch)
+    progress.note(Mark("finished", newest.version))
+
+
 def run_batches(
     stream: DataFrame,
     target: Table,

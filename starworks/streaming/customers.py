@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 
 from starworks.plans.customers import load_dim_customers
 from starworks.plans.silver import clean_customers
-from starworks.sources.tables import Mark, Snapshot, Table
+from starworks.sources.merged import MergedTable
+from starworks.sources.tables import Mark, Snapshot
 from starworks.streaming.batches import run_batches
 
 
-def maintain_dim_customers(bronze: DataFrame, dimension: Table, run_time: datetime) -> Snapshot:
+def maintain_dim_customers(
+    bronze: DataFrame, dimension: MergedTable, run_time: datetime
+) -> Snapshot:
     """Merge each batch of a bronze customer stream; a repeated batch hands out no new keys."""
 
     def merge_batch(batch: DataFrame, mark: Mark) -> None:

@@ -15,6 +15,8 @@ from starworks.plans.facts import upsert_lines
 from starworks.plans.silver import clean_orders
 from starworks.plans.star import DELIVERY_ORDER, LINE_KEY, dated, has_line_key, order_lines
 from starworks.schemas import RESCUED
+from starworks.sources.merged import MergedTable
+from starworks.sources.scratch import staged
 from starworks.sources.tables import Mark, Snapshot, Table
 from starworks.streaming.batches import run_batches
 
@@ -27,7 +29,7 @@ def unseen_records(batch: DataFrame, target: Snapshot) -> DataFrame:
     Record numbers rise from delivery to delivery, so the check skips nearly all stored files.
     """
     records = batch.distinct()
-    if not target.exists:
+    if not target.folders:
         return records
     return records.join(within_range(target.read(), batch, "record_id"), "record_id", "left_anti")
 
@@ -43,18 +45,20 @@ def maintain_silver_orders(bronze: DataFrame, silver: Table) -> Snapshot:
 
 
 def maintain_flat_orders(
-    bronze: DataFrame, customers: DataFrame, products: DataFrame, flat: Table
+    bronze: DataFrame, customers: DataFrame, products: DataFrame, flat: MergedTable
 ) -> Snapshot:
     """Upsert order lines with the current customer's state and product's category and brand."""
-    states = customers.select("customer_id", "state")
-    labels = products.select("product_id", "category", "brand")
+    orders = clean_orders(bronze).select(*_LINE_COLUMNS, "year", "customer_id")
+    with (
+        staged(customers.select("customer_id", "state")) as states,
+        staged(products.select("product_id", "category", "brand")) as labels,
+    ):
 
-    def upsert_enriched(batch: DataFrame, mark: Mark) -> None:
-        lines = lookup(order_lines(batch), states, ["customer_id"])
-        upsert_lines(flat.snapshot(), lookup(lines, labels, ["product_id"]), mark)
+        def upsert_enriched(batch: DataFrame, mark: Mark) -> None:
+            lines = lookup(order_lines(batch), states, ["customer_id"])
+            upsert_lines(flat.snapshot(), lookup(lines, labels, ["product_id"]), mark)
 
-    orders = clean_orders(bronze).select(*_LINE_COLUMNS, "year", "customer_id")
-    return run_batches(orders, flat, upsert_enriched)
+        return run_batches(orders, flat, upsert_enriched)
 
 
 def maintain_daily_revenue(bronze: DataFrame, ledger: Table, totals: Table) -> Snapshot:

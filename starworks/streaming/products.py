@@ -1,58 +1,88 @@
 """The type 2 product dimension: silver appends, through expectations and a stage, into versions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starworks.operators.expectations import Rules, expect_all_or_drop
+from starworks.operators.expectations import Rules, expect_all_or_drop, passes_all, rule_metrics
 from starworks.operators.joins import lookup
 from starworks.plans.star import PRODUCT_RULES, product_versions
+from starworks.sources.files import MAX_FILES_PER_BATCH
+from starworks.sources.merged import MergedTable
+from starworks.sources.scratch import staged
 from starworks.sources.tables import Mark, Snapshot, Table
-from starworks.streaming.batches import run_batches
+from starworks.streaming.batches import following, run_batches
+
+STAGE_PARTS = 16
 
 
 def stage_products(
     silver: Table,
     stage: Table,
     rules: Rules = PRODUCT_RULES,
-    max_files_per_batch: int | None = None,
+    max_files_per_batch: int = MAX_FILES_PER_BATCH,
+    parts: int = STAGE_PARTS,
 ) -> Snapshot:
     """Append newly appended silver rows that meet all rules to the stage table.
 
-    Rewrites of the silver table are skipped. Violations are counted in the same pass and stored
-    with the rows, so a restart neither loses nor repeats them; see :func:`violations`.
+    Rewrites of the silver table are skipped, but if it was restated, so is the stage. Violations
+    are counted in the same pass and stored with the rows, so a restart neither loses nor repeats
+    them; see :func:`violations`. A stage with a partition column is divided by product, into as
+    many ``parts`` as its first run chose.
     """
-    stream = silver.snapshot().stream_appends(max_files_per_batch)
-    stage.create(stream.schema)
+    parts = stage.snapshot().counters.get("parts", parts)
+
+    def divided(rows: DataFrame) -> DataFrame:
+        part = F.pmod(F.hash(F.col("product_id").cast("string")), F.lit(parts))
+        return rows.withColumn(stage.partition_by, part) if stage.partition_by else rows
 
     def append_passing(batch: DataFrame, mark: Mark) -> None:
         passing, broken = expect_all_or_drop(batch, rules)
-        stage.snapshot().append(passing, mark, tally=broken)
+        stage.snapshot().append(divided(passing), mark, tally=broken, parts=parts)
+
+    with following(silver, stage, max_files_per_batch) as stream:
+        stage.create(divided(stream).schema)
+        current = run_batches(stream, stage, append_passing)
 
-    return run_batches(stream, stage, append_passing)
+    source = silver.snapshot()
+    if mark := current.missed_restatement(source):
+        metrics = dict(rule_metrics(source.read(), rules).select("rule_name", "failed").collect())
+        rows = divided(source.read().where(passes_all(rules)))
+        return current.restate(rows, mark, parts=parts, **{name: metrics[name] for name in rules})
+    return current
 
 
 def violations(stage: Snapshot, rules: Rules = PRODUCT_RULES) -> dict[str, int]:
-    """Return how many rows have broken each rule since the stage table was created."""
+    """Return how many silver rows have broken each rule."""
     return {name: stage.counters.get(name, 0) for name in rules}
 
 
 def apply_product_changes(
-    stage: Table, dimension: Table, max_files_per_batch: int | None = None
+    stage: Table, dimension: MergedTable, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> Snapshot:
     """Bring the dimension up to date with the stage table, creating it empty if need be.
 
-    The products of each batch get their versions anew from all their staged rows. Patching stored
-    versions would be wrong: a row that changed nothing, and so left no version, starts one as soon
-    as a late change lands before it.
+    The products of each batch get their versions anew from their own parts of the stage, and no
+    other product is written. Patching stored versions would be wrong: a row that changed nothing,
+    and so left no version, starts one as soon as a late change lands before it.
     """
     if not dimension.snapshot().exists:
         dimension.create(product_versions(stage.read()).schema)
+    part = stage.partition_by
 
     def rebuild_touched(batch: DataFrame, mark: Mark) -> None:
-        target = dimension.snapshot()
-        touched = batch.distinct()
-        rebuilt = product_versions(lookup(stage.read(), touched, ["product_id"], "left_semi"))
-        untouched = lookup(target.read(), touched, ["product_id"], "left_anti")
-        target.overwrite(untouched.unionByName(rebuilt), mark)
-
-    changed_ids = stage.snapshot().stream_appends(max_files_per_batch).select("product_id")
-    return run_batches(changed_ids, dimension, rebuild_touched)
+        with staged(batch.distinct()) as touched:
+            changes = stage.read()
+            if part:
+                parts = [value for (value,) in touched.select(part).distinct().collect()]
+                changes = changes.where(F.col(part).isin(parts))
+            ids = touched.select("product_id")
+            rebuilt = product_versions(lookup(changes, ids, ["product_id"], "left_semi"))
+            dimension.snapshot().replace(ids, rebuilt, mark)
+
+    with following(stage, dimension, max_files_per_batch) as stream:
+        changed = stream.select("product_id", *filter(None, [part]))
+        current = run_batches(changed, dimension, rebuild_touched)
+
+    source = stage.snapshot()
+    mark = current.missed_restatement(source)
+    return current.restate(product_versions(source.read()), mark) if mark else current

@@ -9,7 +9,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starworks.functions.dates import micros_of, time_from_micros
 from starworks.operators.joins import lookup, stacked
+from starworks.operators.merge import upsert
+from starworks.plans.star import with_customer
+from starworks.sources.merged import MergedTable
+from starworks.sources.scratch import staged
 from starworks.sources.tables import Mark, Snapshot, Table
 from starworks.streaming.batches import run_batches
 from starworks.streaming.orders import unseen_records
@@ -21,25 +26,30 @@ class WaitingRoom:
     """Releases each order record once, with a ``status`` and the time ``released_at``.
 
     The status is 'no_customer', 'ready' (the customer was there), 'waited' (they came within
-    ``patience``) or 'expired'. The customer stream must come in ``landed_at`` order; the order
-    stream may run ahead of it or behind.
+    ``patience``) or 'expired'. Customer deliveries must be complete, and follow each other in
+    ``landed_at`` order from run to run. Within a run, files may come in any order and batches, and
+    the order stream may be ahead or behind.
     """
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = timedelta(days=30)):
         self.released = Table(spark, f"{path}/released")
         self.waiting = Table(spark, f"{path}/waiting")
-        self._arrivals = Table(spark, f"{path}/arrivals")
+        self.arrivals = MergedTable(spark, f"{path}/arrivals")
         self._deadline = F.col("landed_at") + F.make_dt_interval(
             secs=F.lit(patience.total_seconds())
         )
 
     def admit(self, orders: DataFrame, customers: DataFrame) -> None:
-        """Work through what is new in the two bronze streams."""
-        events = [
-            orders.select(*_RECORD, F.lit(True).alias("is_order")),
-            customers.select("customer_id", "landed_at", F.lit(False).alias("is_order")),
-        ]
-        run_batches(stacked(events), self.waiting, self._apply)
+        """Work through what is new in the two bronze streams.
+
+        All available customers are read first, so that no decision rests on half a delivery.
+        """
+        sightings = customers.select("customer_id", (-micros_of("landed_at")).alias("earliness"))
+        self.arrivals.create(sightings.schema)
+        arrivals = run_batches(sightings, self.arrivals, self._note_arrivals)
+        waiting = run_batches(orders.select(*_RECORD), self.waiting, self._settle)
+        if waiting.exists and waiting.counters["arrivals"] < arrivals.version:
+            self._settle(waiting.read().limit(0))
 
     def close(self) -> Snapshot:
         """Give up on the records that still wait, once both streams have ended."""
@@ -53,38 +63,41 @@ class WaitingRoom:
         waiting.overwrite(waiting.read().limit(0))
         return released
 
-    def _apply(self, events: DataFrame, mark: Mark) -> None:
-        arrivals = self._note_arrivals(events.where(~F.col("is_order")), mark)
-        waiting, released = self.waiting.snapshot(), self.released.snapshot()
-        records = events.where("is_order").select(*_RECORD)
-        if waiting.exists:
-            records = records.unionByName(waiting.read())
-        decided = self._decide(records, arrivals)
-        released.append(unseen_records(decided.where(F.isnotnull("status")), released), mark)
-        waiting.overwrite(decided.where(F.isnull("status")).select(*_RECORD).distinct(), mark)
+    def _note_arrivals(self, sightings: DataFrame, mark: Mark) -> None:
+        """Store the customers that are new or came earlier than known, and how far was read."""
+        known = self.arrivals.snapshot()
+        latest = sightings.agg(-F.min("earliness")).first()[0]
+        if latest is not None:
+            first = F.max("earliness").alias("earliness")
+            batch = with_customer(sightings).groupBy("customer_id").agg(first)
+            until = max(latest, known.counters.get("read_until", latest))
+            keys, order_by = ["customer_id"], ["earliness"]
+            upsert(known, batch, keys, order_by, mark, known_unique=True, read_until=until)
 
-    def _note_arrivals(self, customers: DataFrame, mark: Mark) -> DataFrame:
-        known = self._arrivals.snapshot()
-        rows = customers.select("customer_id", F.col("landed_at").alias("arrived_at"))
-        if known.exists:
-            rows = rows.unionByName(known.read())
-        earliest = rows.groupBy("customer_id").agg(F.min("arrived_at").alias("arrived_at"))
-        return known.overwrite(earliest, mark).read()
+    def _settle(self, records: DataFrame, mark: Mark | None = None) -> None:
+        """Release those of the new and the waiting records whose outcome is known by now."""
+        arrivals = self.arrivals.snapshot()
+        waiting, released = self.waiting.snapshot(), self.released.snapshot()
+        records = stacked([records, waiting.read()]) if waiting.exists else records
+        with staged(self._decide(records, arrivals)) as decided:
+            released.append(unseen_records(decided.where(F.isnotnull("status")), released), mark)
+            undecided = decided.where(F.isnull("status")).select(*_RECORD).distinct()
+            waiting.overwrite(undecided, mark, arrivals=arrivals.version)
 
-    def _decide(self, records: DataFrame, arrivals: DataFrame) -> DataFrame:
+    def _decide(self, records: DataFrame, arrivals: Snapshot) -> DataFrame:
         """Add the outcome, or a null status while the customer could still come in time."""
-        arrived = F.col("arrived_at")
-        customers_read_until = arrivals.agg(F.max(arrived)).scalar()
+        arrived = time_from_micros(-F.col("earliness"))
+        read_until = time_from_micros(F.lit(arrivals.counters.get("read_until")).cast("long"))
         status = (
             F.when(F.col("customer_id").isNull(), "no_customer")
             .when(arrived <= F.col("landed_at"), "ready")
             .when(arrived <= self._deadline, "waited")
-            .when(customers_read_until > self._deadline, "expired")
+            .when(read_until > self._deadline, "expired")
         )
         released_at = (
             F.when(F.col("status") == "waited", arrived)
             .when(F.col("status") == "expired", self._deadline)
             .otherwise(F.col("landed_at"))
         )
-        matched = lookup(records, arrivals, ["customer_id"]).withColumn("status", status)
+        matched = lookup(records, arrivals.read(), ["customer_id"]).withColumn("status", status)
         return matched.select(*_RECORD, "status", released_at.alias("released_at"))

@@ -7,18 +7,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from starworks.plans.silver import replace_silver
 from starworks.plans.star import product_versions
 from starworks.schemas import ENTITIES
 from starworks.sources.files import stream_rows
+from starworks.sources.merged import MergedTable
 from starworks.sources.tables import Table
 from starworks.streaming.customers import maintain_dim_customers
 from starworks.streaming.products import apply_product_changes, stage_products, violations
-from tests.helpers import bag, deliver, fail_next_write, feed, rows_of, silver
+from tests.helpers import bag, bronze, deliver, fail_next_write, feed, rows_of, silver
 
 
 @pytest.fixture
 def tables(spark, tmp_path):
-    return [Table(spark, str(tmp_path / name)) for name in ("silver", "stage", "dimension")]
+    stage = Table(spark, str(tmp_path / "stage"), partition_by="part")
+    return Table(spark, str(tmp_path / "silver")), stage, MergedTable(spark, str(tmp_path / "gold"))
 
 
 def day(number):
@@ -70,6 +73,50 @@ def test_stage_skips_rewrites_and_counts_each_violation_once(spark, monkeypatch,
     assert violations(staged) == {"rule 1": 3, "rule 2": 2}
 
 
+def test_one_product_is_applied_from_its_own_part_and_written_alone(spark, tmp_path, tables):
+    products, stage, dimension = tables
+    products.append(silver(spark, "products", *(change(id, id, 1, 1.0) for id in range(60))))
+    stage_products(products, stage)
+    before = apply_product_changes(stage, dimension)
+    own_part = stage.read().where("product_id = 7").first().part
+    for file in (tmp_path / "stage").glob("_version=*/*/*/*.parquet"):
+        if file.parent.name != f"part={own_part}":
+            file.write_text("made unreadable for this test")
+
+    products.append(silver(spark, "products", change(99, 7, 2, 2.0)))
+    stage_products(products, stage)
+    after = apply_product_changes(stage, dimension)
+    assert set(before.folders) < set(after.folders)
+    assert rows_of(after.read_appended(before.version), "product_id") == bag((7,), (7,))
+    assert after.read().count() == 61
+
+
+def test_a_replaced_silver_table_reaches_the_stage_and_the_dimension(spark, tables):
+    products, stage, dimension = tables
+    for changes in [change(1, 7, 1, 1.0)], [change(1, 7, 1, 5.0), change(2, 8, 1, 2.0), {}]:
+        replace_silver("products", bronze(spark, "products", *changes), products)
+        staged = stage_products(products, stage)
+        applied = apply_product_changes(stage, dimension)
+    assert rows_of(applied.read(), "product_id", "price") == bag((7, 5.0), (8, 2.0))
+    assert violations(staged) == {"rule 1": 1, "rule 2": 0}
+    assert stage_products(products, stage) == staged
+    assert apply_product_changes(stage, dimension) == applied
+
+
+def test_one_customer_is_written_alone(spark, tmp_path):
+    dimension, snapshots = MergedTable(spark, str(tmp_path / "dimension")), []
+    for record, ids in enumerate([range(60), [7], [99]]):
+        batch = ({"record_id": record, "customer_id": id} for id in ids)
+        deliver(tmp_path / "bronze", feed("customers", *batch))
+        stream = stream_rows(spark, str(tmp_path / "bronze"), ENTITIES["customers"])
+        snapshots.append(maintain_dim_customers(stream, dimension, day(9)))
+    before, _, after = snapshots
+    assert set(before.folders) < set(after.folders)
+    written = after.read_appended(before.version)
+    assert rows_of(written, "customer_id", "dim_customer_key") == bag((7, 8), (99, 61))
+    assert after.read().count() == 61
+
+
 def test_customers_keep_their_key_and_ignore_older_changes(spark, tmp_path):
     batches = [
         [{"record_id": 1, "customer_id": 9, "state": "now", "changed_at": day(5)}],
@@ -78,7 +125,7 @@ def test_customers_keep_their_key_and_ignore_older_changes(spark, tmp_path):
             {"record_id": 3, "customer_id": 1, "state": "new"},
         ],
     ]
-    dimension = Table(spark, str(tmp_path / "dimension"))
+    dimension = MergedTable(spark, str(tmp_path / "dimension"))
     for batch in batches:
         deliver(tmp_path / "bronze", feed("customers", *batch))
         stream = stream_rows(spark, str(tmp_path / "bronze"), ENTITIES["customers"])

@@ -7,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from starworks.schemas import ENTITIES
 from starworks.sources.files import stream_rows
+from starworks.sources.merged import MergedTable
 from starworks.sources.tables import Table
-from starworks.streaming.batches import run_batches
+from starworks.streaming.batches import following, run_batches
 from starworks.streaming.ingest import ingest_into
 from starworks.streaming.orders import (
     maintain_daily_revenue,
@@ -33,7 +34,7 @@ def arrive(spark, tmp_path):
 
 @pytest.fixture
 def target(spark, tmp_path):
-    return Table(spark, str(tmp_path / "target"))
+    return MergedTable(spark, str(tmp_path / "target"))
 
 
 def day(number):
@@ -88,8 +89,9 @@ def test_a_stream_can_follow_a_bronze_table_while_both_sides_are_compacted(spark
     bronze, ledger = (Table(spark, str(tmp_path / name)) for name in ("bronze", "ledger"))
     for record in (1, 2, 3):
         deliver(tmp_path / "source", feed("orders", {"record_id": record, "order_id": record % 2}))
-        stream = ingest_into(bronze, str(tmp_path / "source")).compact().stream_appends()
-        maintain_daily_revenue(stream, ledger, target)
+        ingest_into(bronze, str(tmp_path / "source")).compact()
+        with following(bronze, target) as stream:
+            maintain_daily_revenue(stream, ledger, target)
         ledger.snapshot().compact()
     assert rows_of(target.read()) == bag((date(2023, 5, 1), 2, 2, 20))
 
@@ -126,3 +128,27 @@ def test_orders_wait_for_their_customer_across_a_failure(spark, monkeypatch, tmp
         (3, "expired", day(30)),
         (4, "expired", day(59)),
     )
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, 100])
+def test_outcomes_depend_neither_on_file_order_nor_on_batches(spark, tmp_path, files_per_batch):
+    def stream(entity, *files):
+        for file in files:
+            rows = ({"record_id": id, "customer_id": id, "landed_at": day(at)} for id, at in file)
+            deliver(tmp_path / entity, feed(entity, *rows))
+        return stream_rows(spark, str(tmp_path / entity), ENTITIES[entity], files_per_batch)
+
+    room = WaitingRoom(spark, str(tmp_path / "room"))
+    orders = stream("orders", [(1, 5), (2, 5), (3, 5), (4, 95)])
+    room.admit(orders, stream("customers", [(3, 99), (1, 20)], [(1, 0)], [(2, 9)]))
+    known = room.arrivals.snapshot()
+    room.admit(orders, stream("customers", [(4, 100), (1, 100)]))
+    assert rows_of(room.released.read(), "customer_id", "status", "released_at") == bag(
+        (1, "ready", day(5)),
+        (2, "waited", day(9)),
+        (3, "expired", day(35)),
+        (4, "waited", day(100)),
+    )
+    arrivals = room.arrivals.snapshot()
+    assert set(known.folders) < set(arrivals.folders)
+    assert rows_of(arrivals.read_appended(known.version), "customer_id") == bag((4,))
