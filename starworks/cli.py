@@ -6,10 +6,15 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import get_args
 
+from pyspark.sql import DataFrame
+
+from starworks.plans.stored import export_report, gold_report
 from starworks.plans.warehouse import Warehouse
+from starworks.quality.warehouse_audit import audit_warehouse
 from starworks.queries import all_queries
 from starworks.schemas import ENTITIES
 from starworks.session import build_session
+from starworks.sources.files import DATA_FILES
 from starworks.streaming.ingest import Drift
 
 
@@ -19,7 +24,15 @@ def _open(options: Namespace) -> Warehouse:
 
 def _open_for_ingest(options: Namespace) -> Warehouse:
     schemas = {} if options.infer_schemas else ENTITIES
-    return Warehouse(build_session(), options.warehouse, options.prefix, schemas, options.drift)
+    feeds = schemas, options.drift, options.files
+    return Warehouse(build_session(), options.warehouse, options.prefix, *feeds)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
 
 
 def load(options: Namespace) -> None:
@@ -33,8 +46,38 @@ def ingest(options: Namespace) -> None:
 
 
 def rebuild(options: Namespace) -> None:
-    """Replace one entity's silver table as a whole."""
-    _open(options).rebuild_silver(options.entity)
+    """Clean one entity's bronze rows again, and carry the new values into gold."""
+    changed = {options.entity: dict(options.rule)}
+    _open(options).rebuild(changed, options.run_time).show(truncate=False)
+
+
+def erase(options: Namespace) -> None:
+    """Erase customers' personal data, and list the folders that must then be deleted."""
+    warehouse = _open(options)
+    for folder in warehouse.erase(warehouse.spark.read.parquet(options.requests), options.run_time):
+        print(folder)
+
+
+def validate(options: Namespace) -> None:
+    """Audit the stored tables, and fail on dangling keys and on doubled or missing lines."""
+    audit = audit_warehouse(build_session(), options.warehouse)
+    audit.counts.show()
+    checks = audit.checks.collect()
+    for name, failed, amount in checks:
+        print(f"{name:24}{failed:>14} rows{amount:>22}")
+    # A null key only waits for its member.
+    if broken := [name for name, failed, _ in checks if failed and not name.startswith("null_")]:
+        raise SystemExit(f"Failed checks: {', '.join(broken)}")
+
+
+def report(options: Namespace) -> None:
+    """Run a query over the gold tables of the last finished load, or export its result."""
+    arguments = build_session(), options.warehouse, options.query
+    if options.export:
+        exported = export_report(*arguments, options.export)
+        print(f"{exported.table.path}/{exported.folders[0]}")
+    else:
+        gold_report(*arguments).show(options.rows, truncate=False)
 
 
 def backfill(options: Namespace) -> None:
@@ -55,7 +98,7 @@ def unused(options: Namespace) -> None:
 
 def sql(options: Namespace) -> None:
     """Run a statement over the warehouse's named tables."""
-    _open(options).spark.sql(options.statement).show(options.rows, truncate=False)
+    _deliver(_open(options).spark.sql(options.statement), options)
 
 
 def queries(options: Namespace) -> None:
@@ -65,16 +108,12 @@ def queries(options: Namespace) -> None:
 
 
 def query(options: Namespace) -> None:
-    """Run a query on a folder of feed exports."""
-    result = all_queries()[options.name](build_session(), options.exports)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
+    """Run one of the listed queries."""
+    _deliver(all_queries()[options.name](build_session(), options.folder), options)
 
 
 def _parser() -> ArgumentParser:
-    stored, delivered, timed, printed = (ArgumentParser(add_help=False) for _ in range(4))
+    stored, delivered, timed, printed, written = (ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("warehouse", help="folder of the bronze, silver and gold tables")
     stored.add_argument("--prefix", default="", help="put before the SQL namespaces, such as dev_")
     delivered.add_argument("source", help="folder with one subfolder of Parquet files per entity")
@@ -87,6 +126,9 @@ def _parser() -> ArgumentParser:
     delivered.add_argument(
         "--infer-schemas", action="store_true", help="take each feed's schema from its first files"
     )
+    delivered.add_argument(
+        "--files", default=DATA_FILES, help=f"glob for the files to take (default: {DATA_FILES})"
+    )
     timed.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
@@ -94,6 +136,7 @@ def _parser() -> ArgumentParser:
         help="time for audit columns and the load log (default: now, in UTC)",
     )
     printed.add_argument("--rows", type=int, default=100, help="how many result rows to print")
+    written.add_argument("--output", help="new folder to write the whole result to, as Parquet")
 
     parser = ArgumentParser(prog="starworks", description="Load and query a retail warehouse.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -105,18 +148,31 @@ def _parser() -> ArgumentParser:
 
     command(load, stored, delivered, timed)
     command(ingest, stored, delivered).add_argument("entity", choices=ENTITIES)
-    command(rebuild, stored).add_argument("entity", choices=ENTITIES)
+    rebuilding = command(rebuild, stored, timed)
+    rebuilding.add_argument("entity", choices=ENTITIES)
+    rebuilding.add_argument(
+        "--rule",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("COLUMN", "SQL"),
+        help="clean a bronze column by this expression from now on",
+    )
+    command(erase, stored, timed).add_argument("requests", help="Parquet files with a customer_id")
+    command(validate, stored)
     command(backfill, stored, timed).add_argument("year", type=int)
     command(compact, stored)
     command(unused, stored).add_argument(
         "--keep-loads", type=int, default=2, help="how many loads must stay readable (default: 2)"
     )
-    command(sql, stored, printed).add_argument("statement")
+    reporting = command(report, stored, printed)
+    reporting.add_argument("query", help="SQL over fact_orders, dim_customers and dim_products")
+    reporting.add_argument("--export", help="folder of a table that the whole result replaces")
+    command(sql, stored, printed, written).add_argument("statement")
     command(queries)
-    one_query = command(query, printed)
+    one_query = command(query, printed, written)
     one_query.add_argument("name", choices=all_queries(), metavar="name")
-    one_query.add_argument("exports", help="folder with raw_orders.parquet and the other exports")
-    one_query.add_argument("--output", help="new folder to write the whole result to, as Parquet")
+    one_query.add_argument("folder", help="a loaded warehouse, or a folder of feed exports")
     return parser
 
 

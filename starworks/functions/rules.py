@@ -11,8 +11,13 @@ DISCOUNT_FACTOR = 0.90
 
 _DISCOUNT_RULE = f"price * {DISCOUNT_FACTOR}D"
 
-# The UNICODE collation pins the case mapping, which otherwise follows the JVM's locale.
-UPPER_CASE_RULE = "collate(upper(collate(text, 'UNICODE')), 'UTF8_BINARY')"
+
+def upper_case(text: str) -> str:
+    """Return SQL that puts a SQL expression into upper case, whatever the JVM's locale."""
+    return f"collate(upper(collate({text}, 'UNICODE')), 'UTF8_BINARY')"
+
+
+UPPER_CASE_RULE = upper_case("text")
 
 
 def discounted_price() -> Column:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from starworks.functions.text import comparable, full_name
 from starworks.operators.components import component_roots
 from starworks.operators.joins import lookup
-from starworks.operators.near_matches import near_pairs
-from starworks.plans.star import with_customer
+from starworks.operators.near_matches import near_links, near_pairs
+from starworks.plans.star import current_customers, with_customer
 
 # Addresses that stand for "no email" and so link nobody.
 PLACEHOLDER_EMAILS = ("none@nomail.example",)
 
 _ADDRESS = r"\A[^@]+@[^@]+\z"
+_PLACE = ["city", "state"]
 
 
 def email_groups(changes: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_EMAILS) -> DataFrame:
@@ -32,21 +33,34 @@ def email_groups(changes: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_E
     )
     shared = users.where(F.col("first_user") < F.col("last_user"))
     links = lookup(uses, shared, ["email"], "inner").select("customer_id", "first_user")
+    return _grouped(accounts.select("customer_id").distinct(), links)
 
+
+def _grouped(ids: DataFrame, links: DataFrame) -> DataFrame:
     linked = component_roots(links).toDF("customer_id", "group_id")
     sizes = linked.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    members = accounts.select("customer_id").distinct().join(linked, "customer_id", "left")
+    members = ids.join(linked, "customer_id", "left")
     members = members.withColumn("group_id", F.coalesce("group_id", "customer_id"))
     return lookup(members, sizes, ["group_id"]).fillna({"group_size": 1})
 
 
-def similar_names(customers: DataFrame) -> DataFrame:
-    """Pair customers of one city and state whose names are equal or one typing error apart."""
-    people = customers.select(
+def _people(customers: DataFrame) -> DataFrame:
+    return customers.select(
         "customer_id",
         full_name(comparable("first_name"), comparable("last_name")).alias("name"),
         comparable("city").alias("city"),
         comparable("state").alias("state"),
-    )
-    pairs = near_pairs(people.dropna(), "customer_id", "name", ["city", "state"])
+    ).dropna()
+
+
+def similar_names(changes: DataFrame) -> DataFrame:
+    """Pair customers of one city and state whose names are now equal or one typing error apart."""
+    pairs = near_pairs(_people(current_customers(changes)), "customer_id", "name", _PLACE)
     return pairs.toDF("customer_a", "customer_b", "distance")
+
+
+def name_groups(changes: DataFrame) -> DataFrame:
+    """Group customers by chains of :func:`similar_names`. ``group_id`` is the smallest id."""
+    customers = current_customers(changes)
+    links = near_links(_people(customers), "customer_id", "name", _PLACE)
+    return _grouped(customers.select("customer_id"), links)

@@ -1,10 +1,9 @@
-"""The pattern searches, run on a folder of feed exports."""
+"""The pattern searches, run on a loaded warehouse or a folder of feed exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starworks.mining import baskets, identities
-from starworks.plans.star import current_customers
-from starworks.sources.feeds import read_feed
+from starworks.plans.stored import open_star
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +12,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     For counting people instead of accounts. Old addresses count too; malformed ones and the
     placeholder for 'no email' link nobody.
     """
-    return identities.email_groups(read_feed(spark, data_dir, "customers"))
+    return identities.email_groups(open_star(spark, data_dir).bronze("customers"))
 
 
 def customer_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +21,15 @@ def customer_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     Candidates for merging accounts that share no email. Case and outer spaces are ignored;
     ``distance`` is 0 for equal names and 1 for one letter added, dropped or replaced.
     """
-    return identities.similar_names(current_customers(read_feed(spark, data_dir, "customers")))
+    return identities.similar_names(open_star(spark, data_dir).bronze("customers"))
+
+
+def customer_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer with the group of accounts in their place that typing errors connect them to.
+
+    Unlike the list of pairs, this stays one row per customer however many share a name and place.
+    """
+    return identities.name_groups(open_star(spark, data_dir).bronze("customers"))
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +38,7 @@ def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     For cross-selling: a ``lift`` above 1 means that two products meet more often than their
     popularity alone would explain.
     """
-    return baskets.pairs_with_lift(read_feed(spark, data_dir, "orders"))
+    return baskets.pairs_with_lift(open_star(spark, data_dir).bronze("orders"))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,4 +47,4 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     Candidates for bundles. A set needs ten orders and one in ten thousand of all orders;
     ``is_maximal`` marks those that no larger frequent set contains.
     """
-    return baskets.bundle_candidates(read_feed(spark, data_dir, "orders"))
+    return baskets.bundle_candidates(open_star(spark, data_dir).bronze("orders"))

@@ -10,7 +10,7 @@ from starworks.models.forecast import forecast_demand
 from starworks.models.recommendations import recommend
 from starworks.models.repeat_purchase import repeat_chances
 from starworks.models.segments import segment_customers
-from starworks.plans.star import FeedStar
+from starworks.plans.stored import open_star
 from starworks.reports.customers import buying_habits
 from starworks.reports.queries import REPORT_DAY
 
@@ -26,7 +26,7 @@ def customer_segments(
     For addressing groups that the data suggests instead of fixed grades. The numbers of the
     segments carry no order.
     """
-    return segment_customers(buying_habits(FeedStar(spark, data_dir).lines, report_day))
+    return segment_customers(buying_habits(open_star(spark, data_dir).lines, report_day))
 
 
 def repeat_purchase_model(
@@ -36,7 +36,7 @@ def repeat_purchase_model(
 
     For spotting customers who are about to lapse. The model sees only orders before ``cutoff``.
     """
-    return repeat_chances(FeedStar(spark, data_dir).lines, cutoff, horizon_days)
+    return repeat_chances(open_star(spark, data_dir).lines, cutoff, horizon_days)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -45,7 +45,7 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = C
     Offers are products that the customer had not bought by ``cutoff``, chosen from what people with
     similar purchases buy.
     """
-    return recommend(FeedStar(spark, data_dir).lines, cutoff)
+    return recommend(open_star(spark, data_dir).lines, cutoff)
 
 
 def category_demand_forecast(
@@ -56,7 +56,7 @@ def category_demand_forecast(
     For planning stock. Trend and seasons are learned from the three years before ``cutoff``, which
     should be a Monday.
     """
-    star = FeedStar(spark, data_dir)
+    star = open_star(spark, data_dir)
     return forecast_demand(star.lines, star.products, cutoff)
 
 
@@ -66,4 +66,4 @@ def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     For filling in missing categories. Compare ``predicted`` with ``label`` in the 'test' rows to
     see how far the 'unlabelled' ones can be trusted.
     """
-    return predict_categories(FeedStar(spark, data_dir).products, F.col("product_id") % 5 == 0)
+    return predict_categories(open_star(spark, data_dir).products, F.col("product_id") % 5 == 0)

@@ -17,17 +17,33 @@ def near_pairs(rows: DataFrame, id_column: str, text: str, within: Sequence[str]
     Matching runs on distinct texts, whose rows are only paired afterwards. Ids must be unique, and
     no column may be null.
     """
-    entry = F.struct(F.struct(*within).alias("scope"), F.col(text).alias("text"))
-    members = materialized(rows.select(F.col(id_column).alias("id"), entry.alias("entry")))
-    entries = materialized(
-        members.groupBy("entry").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
-    )
+    members, entries = _distinct_entries(rows, id_column, text, within)
     repeated = entries.where(F.col("rows") > 1)
     equal = repeated.select("entry", F.col("entry").alias("other"), F.lit(0).alias("distance"))
-    similar = _one_edit_apart(entries.select("id", "entry")).withColumn("distance", F.lit(1))
+    similar = _one_edit_apart(entries).select("entry", "other", F.lit(1).alias("distance"))
     return _member_pairs(stacked([equal, similar]), members, entries)
 
 
+def near_links(rows: DataFrame, id_column: str, text: str, within: Sequence[str]) -> DataFrame:
+    """Return fewer pairs than :func:`near_pairs` that still connect the same rows.
+
+    Each row is linked to the first with its text, and only those first rows to each other.
+    """
+    members, entries = _distinct_entries(rows, id_column, text, within)
+    equal = lookup(members, entries.withColumnRenamed("id", "other_id"), ["entry"], "inner")
+    return stacked(links.select("id", "other_id") for links in (equal, _one_edit_apart(entries)))
+
+
+def _distinct_entries(
+    rows: DataFrame, id_column: str, text: str, within: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Return each row's ``entry`` of scope and text, and each entry's first id and row count."""
+    entry = F.struct(F.struct(*within).alias("scope"), F.col(text).alias("text"))
+    members = materialized(rows.select(F.col(id_column).alias("id"), entry.alias("entry")))
+    entries = members.groupBy("entry").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
+    return members, materialized(entries)
+
+
 def _one_edit_apart(entries: DataFrame) -> DataFrame:
     """Pair distinct entries once each, through the texts left by deleting one code point.
 
@@ -35,6 +51,7 @@ def _one_edit_apart(entries: DataFrame) -> DataFrame:
     insertion if a deletion from one gives the other. Apart from hash collisions, which the final
     check removes, only true matches meet in the join.
     """
+    entries = entries.select("id", "entry")
     variants = materialized(_deletions(entries))
     shared = materialized(variants.groupBy("variant").count().where(F.col("count") > 1))
     variants = variants.join(shared, "variant", "left_semi")
@@ -48,7 +65,7 @@ def _one_edit_apart(entries: DataFrame) -> DataFrame:
     pairs = lookup(met, entries, ["id"], "inner")
     pairs = lookup(pairs, entries.toDF("other_id", "other"), ["other_id"], "inner")
     is_match = _without("entry", "gap") == _without("other", "other_gap")
-    return pairs.where(is_match).select("entry", "other")
+    return pairs.where(is_match).select("id", "entry", "other_id", "other")
 
 
 def _without(entry: str, gap: str) -> Column:

@@ -1,33 +1,31 @@
 """The silver layer: every bronze row, typed and with derived columns, without rescued data."""
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from starworks.functions.dates import day_of, parse_day
+from starworks.functions.dates import day_of, parse_day, time_from_micros
 from starworks.functions.rules import discounted_price
 from starworks.functions.text import email_domain, full_name
-from starworks.schemas import INGEST_STAMPS, RESCUED
-from starworks.sources.tables import Snapshot, Table
+from starworks.operators.joins import lookup
+from starworks.schemas import ENTITIES, INGEST_STAMPS, RESCUED
+from starworks.sources.scratch import materialized
+from starworks.sources.tables import Mark, Snapshot, Table
 
-_FROM_FILE_TIME = {
-    "record_id": "unix_micros(source_time)",
-    "changed_at": "timestampadd(MICROSECOND, unix_micros(source_time), TIMESTAMP_NTZ '1970-01-01')",
-}
+# For some bronze columns, the SQL expression that cleans them before anything is derived.
+CleaningRules = Mapping[str, str]
 
 
-def _business_columns(bronze: DataFrame, *sequence: str) -> DataFrame:
-    """Drop what ingest added. ``sequence`` columns that the feed lacks follow its files' times."""
-    for name in sequence:
-        if name not in bronze.columns:
-            bronze = bronze.withColumn(name, F.expr(_FROM_FILE_TIME[name]))
+def _business_columns(bronze: DataFrame) -> DataFrame:
     return bronze.drop(RESCUED, *INGEST_STAMPS)
 
 
 def clean_orders(bronze: DataFrame) -> DataFrame:
     """Turn ``order_date`` into midnight of that day, or null if unreadable, and add ``year``."""
     to_day = parse_day if bronze.schema["order_date"].dataType == StringType() else day_of
-    dated = _business_columns(bronze, "record_id").withColumn("order_date", to_day("order_date"))
+    dated = _business_columns(bronze).withColumn("order_date", to_day("order_date"))
     return dated.withColumns(
         {"order_date": F.col("order_date").cast("timestamp_ntz"), "year": F.year("order_date")}
     )
@@ -36,14 +34,12 @@ def clean_orders(bronze: DataFrame) -> DataFrame:
 def clean_customers(bronze: DataFrame) -> DataFrame:
     """Add the email's domain as ``domains``, and replace both names by ``full_name``."""
     derived = {"domains": email_domain("email"), "full_name": full_name("first_name", "last_name")}
-    changes = _business_columns(bronze, "record_id", "changed_at")
-    return changes.withColumns(derived).drop("first_name", "last_name")
+    return _business_columns(bronze).withColumns(derived).drop("first_name", "last_name")
 
 
 def clean_products(bronze: DataFrame) -> DataFrame:
     """Add ``discounted_price``."""
-    changes = _business_columns(bronze, "record_id", "changed_at")
-    return changes.withColumn("discounted_price", discounted_price())
+    return _business_columns(bronze).withColumn("discounted_price", discounted_price())
 
 
 def clean_regions(bronze: DataFrame) -> DataFrame:
@@ -59,12 +55,30 @@ CLEANERS = {
 }
 
 
-def replace_silver(entity: str, bronze: DataFrame, silver: Table) -> Snapshot:
-    """Replace an entity's silver table as a whole by the cleaned bronze rows."""
-    return silver.overwrite(CLEANERS[entity](bronze))
+def with_rules(bronze: DataFrame, rules: CleaningRules | None) -> DataFrame:
+    """Apply cleaning rules. Each must name an existing column, which keeps its type."""
+    types = {field.name: field.dataType for field in bronze.schema}
+    if unknown := sorted(set(rules or ()) - set(types)):
+        raise ValueError(f"There are no columns {unknown} to clean.")
+    cleaned = {name: F.expr(rule).cast(types[name]) for name, rule in (rules or {}).items()}
+    return bronze.withColumns(cleaned)
+
 
+def replace_silver(
+    entity: str,
+    bronze: DataFrame,
+    silver: Table,
+    rules: CleaningRules | None = None,
+    mark: Mark | None = None,
+) -> Snapshot:
+    """Replace an entity's silver table as a whole. The gold jobs then restate their tables too."""
+    rows, clock = _sequenced(entity, with_rules(bronze, rules), 0)
+    return silver.snapshot().restate(CLEANERS[entity](rows), mark, clock=clock)
 
-def extend_silver(entity: str, bronze: Snapshot, silver: Table) -> Snapshot:
+
+def extend_silver(
+    entity: str, bronze: Snapshot, silver: Table, rules: CleaningRules | None = None
+) -> Snapshot:
     """Append only the bronze rows that the silver table has not seen, exactly once.
 
     Rows whose rescued data is dropped here are counted in the same pass; see :func:`rescued_rows`.
@@ -73,11 +87,40 @@ def extend_silver(entity: str, bronze: Snapshot, silver: Table) -> Snapshot:
     if not bronze.exists:
         return target
     rows, mark = bronze.pending_for(target)
+    if target.has_applied(mark):
+        return target
+    rows, clock = _sequenced(entity, with_rules(rows, rules), target.counters.get("clock", 0))
     rescued = Observation()
     rows = rows.observe(rescued, F.count(RESCUED).alias("rescued_rows"))
-    return target.append(CLEANERS[entity](rows), mark, tally=rescued)
+    return target.append(CLEANERS[entity](rows), mark, tally=rescued, clock=clock)
 
 
 def rescued_rows(silver: Snapshot) -> int:
     """Return how many of the rows appended so far had rescued data in bronze."""
     return silver.counters.get("rescued_rows", 0)
+
+
+def _sequenced(entity: str, bronze: DataFrame, clock: int) -> tuple[DataFrame, int]:
+    """Give a feed the ``record_id`` and ``changed_at`` that it lacks; also return the new clock.
+
+    Rows count one microsecond each, by ingest run, file name and position in the file. A run starts
+    at the time of its newest file, but never before the ``clock`` at which the last one ended.
+    """
+    made = {"record_id": F.col("_moment"), "changed_at": time_from_micros(F.col("_moment"))}
+    lacking = set(made) & set(ENTITIES[entity].names) - set(bronze.columns)
+    if not lacking:
+        return bronze, clock
+    per_file = bronze.groupBy("source_file", "run_no").agg(
+        (F.max("source_row") + 1).alias("rows"), F.unix_micros(F.max("source_time")).alias("time")
+    )
+    files = materialized(per_file)
+    starts, runs = [], files.groupBy("run_no").agg(F.max("time"), F.sum("rows"))
+    for run_no, time, rows in sorted(runs.collect()):
+        starts += [run_no, max(clock, time)]
+        clock = starts[-1] + rows
+    run_start = F.create_map(*map(F.lit, starts)).cast("map<int, bigint>")[F.col("run_no")]
+    through = F.sum("rows").over(Window.partitionBy("run_no").orderBy("source_file"))
+    firsts = files.select("source_file", (run_start + through - F.col("rows")).alias("_moment"))
+    placed = lookup(bronze, firsts, ["source_file"])
+    placed = placed.withColumn("_moment", F.col("_moment") + F.col("source_row"))
+    return placed.withColumns({name: made[name] for name in sorted(lacking)}).drop("_moment"), clock

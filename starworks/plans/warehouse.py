@@ -1,8 +1,8 @@
 """The whole warehouse, and the load that takes new files through bronze, silver and gold."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,38 +10,37 @@ from pyspark.sql.types import StructType
 
 from starworks.functions.dates import wall_time
 from starworks.functions.rules import register_discount
-from starworks.plans.customers import load_dim_customers
-from starworks.plans.facts import backfill_year, fact_rows, load_fact, repair_fact
-from starworks.plans.silver import extend_silver, replace_silver, rescued_rows
+from starworks.plans import facts
+from starworks.plans.customers import load_dim_customers, restate_dim_customers
+from starworks.plans.erasure import blanked, erase_from, list_for_erasure
+from starworks.plans.silver import (
+    CleaningRules,
+    extend_silver,
+    replace_silver,
+    rescued_rows,
+    with_rules,
+)
+from starworks.plans.stored import STAR_TABLES, WarehouseTables
 from starworks.quality.validation import validate_star
 from starworks.schemas import ENTITIES
 from starworks.session import side_by_side
 from starworks.sources.catalog import ensure_namespace
+from starworks.sources.files import DATA_FILES
 from starworks.sources.folders import Folder
-from starworks.sources.tables import Snapshot, Table
+from starworks.sources.tables import Mark, Snapshot
 from starworks.streaming.ingest import Drift, ingest_into
 from starworks.streaming.products import apply_product_changes, stage_products, violations
 
 
-class GoldStar(NamedTuple):
-    """The three gold tables as one load left them."""
-
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    fact_orders: DataFrame
-
-
-_STAR = [f"gold.{name}" for name in GoldStar._fields]
-
-
-class Warehouse:
-    """The tables under one folder. Opening it names them ``<prefix><layer>.<table>`` in SQL.
+class Warehouse(WarehouseTables):
+    """The jobs that write a warehouse. Opening it names its tables ``<prefix><layer>.<table>``.
 
     Every step reads only what was added since it last ran, and stores how far it got together with
-    its result. A load that failed at any point is therefore restarted by running it again.
+    its result. A load, rebuild or erasure that failed at any point is completed by the next one.
 
     ``schemas`` declares the feeds; that of an entity not named there is inferred from its first
-    files. ``drift`` says what ingest does with files that differ from it.
+    files. ``drift`` says what ingest does with files that differ from it, and the glob
+    ``file_filter`` which files it takes.
     """
 
     def __init__(
@@ -51,30 +50,17 @@ class Warehouse:
         prefix: str = "",
         schemas: Mapping[str, StructType] = ENTITIES,
         drift: Drift = "rescue",
+        file_filter: str = DATA_FILES,
     ):
-        self.spark = spark
-        self.path = Folder(spark, path).path
-        self.prefix = prefix
+        super().__init__(spark, path, prefix)
         self.schemas = schemas
         self.drift = drift
+        self.file_filter = file_filter
         register_discount(spark)
         for layer in ("bronze", "silver", "gold"):
             ensure_namespace(spark, f"{prefix}{layer}", f"{self.path}/_namespaces/{layer}")
-
-        self._tables: dict[str, Table] = {}
-        self.bronze = {entity: self._open(f"bronze.{entity}") for entity in ENTITIES}
-        self.silver = {entity: self._open(f"silver.{entity}") for entity in ENTITIES}
-        self.dim_customers = self._open("gold.dim_customers")
-        self.product_stage = self._open("gold.product_stage")
-        self.dim_products = self._open("gold.dim_products")
-        self.fact_orders = self._open("gold.fact_orders", partition_by="year")
-        self.load_log = self._open("gold.load_log")
-
-    def _open(self, name: str, partition_by: str | None = None) -> Table:
-        path = f"{self.path}/{name.replace('.', '/')}"
-        table = self._tables[name] = Table(self.spark, path, self.prefix + name, partition_by)
-        table.snapshot().register()
-        return table
+        for table in self.tables.values():
+            table.snapshot().register()
 
     def load(self, source_dir: str, run_time: datetime) -> DataFrame:
         """Run every layer on the files that are new in ``source_dir``, and return the report.
@@ -82,24 +68,31 @@ class Warehouse:
         That is one row with the gold tables' sizes, the fact's null foreign keys, and the totals so
         far of broken product expectations and of rows with rescued data.
         """
+        self.start_load(source_dir, run_time)
+        return self.finish_load(run_time)
 
-        def customers() -> None:
-            self.refine("customers", source_dir)
-            self.load_customers(run_time)
+    def start_load(self, source_dir: str | None, run_time: datetime) -> None:
+        """Ingest ``source_dir``, if given, and bring silver and both dimensions up to date."""
 
-        def products() -> None:
-            self.refine("products", source_dir)
-            self.load_products()
+        def run(entity: str, *gold_steps: Callable[[], object]) -> None:
+            if source_dir is not None:
+                self.ingest(entity, source_dir)
+            self.refine(entity)
+            for step in gold_steps:
+                step()
 
         side_by_side(
             self.spark,
-            products,
-            customers,
-            lambda: self.refine("orders", source_dir),
-            lambda: self.refine("regions", source_dir),
+            partial(run, "products", self.load_products),
+            partial(run, "customers", partial(self.load_customers, run_time), self._apply_erasures),
+            partial(run, "orders"),
+            partial(run, "regions"),
         )
+
+    def finish_load(self, run_time: datetime) -> DataFrame:
+        """Load the fact, let readers of the star see the new tables, and return the report."""
         self.load_orders()
-        return self._publish(run_time, *self._tables)
+        return self._publish(run_time, *self.tables)
 
     def ingest(self, entity: str, source_dir: str) -> Snapshot:
         """Append the new files in ``source_dir/<entity>`` to bronze.
@@ -108,26 +101,29 @@ class Warehouse:
         """
         if not Folder(self.spark, source_dir).exists():
             raise FileNotFoundError(f"There is no source folder {source_dir}.")
-        folder = f"{source_dir}/{entity}"
-        return ingest_into(self.bronze[entity], folder, self.drift, self.schemas.get(entity))
-
-    def refine(self, entity: str, source_dir: str) -> Snapshot:
-        """Take an entity's new files through bronze into silver."""
-        return extend_silver(entity, self.ingest(entity, source_dir), self.silver[entity])
-
-    def rebuild_silver(self, entity: str) -> Snapshot:
-        """Replace a silver table as a whole, for example after a cleaning rule changed.
-
-        Pending rows are appended first, because the gold jobs follow appends and skip rewrites.
-        """
-        bronze = self.bronze[entity].snapshot()
-        extend_silver(entity, bronze, self.silver[entity])
-        return replace_silver(entity, bronze.read(), self.silver[entity])
+        run = partial(ingest_into, self.bronze[entity], f"{source_dir}/{entity}", self.drift)
+        if entity == "customers":
+            run = partial(run, screen=partial(blanked, erased=self.erased_customers.snapshot()))
+        return run(self.schemas.get(entity), self.file_filter)
+
+    def refine(self, entity: str) -> Snapshot:
+        """Clean an entity's new bronze rows into silver, or all of them if a rebuild is due."""
+        bronze, stored = self.bronze[entity].snapshot(), self.cleaning_rules.snapshot()
+        rules = _rules_by_entity(stored).get(entity)
+        silver = extend_silver(entity, bronze, self.silver[entity], rules)
+        rebuild = Mark("cleaning_rules", stored.counters.get(entity, 0))
+        if rebuild.position and bronze.exists and not silver.has_applied(rebuild):
+            return replace_silver(entity, bronze.read(), self.silver[entity], rules, rebuild)
+        return silver
 
     def load_customers(self, run_time: datetime) -> Snapshot:
         """Merge new silver customers into the type 1 dimension."""
-        rows, mark = self.silver["customers"].snapshot().pending_for(self.dim_customers.snapshot())
-        return load_dim_customers(rows, self.dim_customers, run_time, mark)
+        silver = self.silver["customers"].snapshot()
+        rows, mark = silver.pending_for(self.dim_customers.snapshot())
+        loaded = load_dim_customers(rows, self.dim_customers, run_time, mark)
+        if missed := loaded.missed_restatement(silver):
+            return restate_dim_customers(silver.read(), self.dim_customers, run_time, missed)
+        return loaded
 
     def load_products(self) -> Snapshot:
         """Take new silver products through the expectations into the type 2 dimension."""
@@ -136,45 +132,81 @@ class Warehouse:
 
     def load_orders(self) -> Snapshot:
         """Merge new silver orders into the fact, and fill keys whose members have now arrived."""
-        fact = self.fact_orders.snapshot()
-        rows, mark = self.silver["orders"].snapshot().pending_for(fact)
-        dimensions = self.dim_customers.read(), self.dim_products.read()
-        if fact.has_applied(mark):
-            return repair_fact(*dimensions, self.fact_orders)
-        return load_fact(rows, *dimensions, self.fact_orders, mark=mark)
+        silver, products = self.silver["orders"].snapshot(), self.dim_products.snapshot()
+        rows, mark = silver.pending_for(self.fact_orders.snapshot())
+        dimensions = self.dim_customers.read(), products.read()
+        if self.fact_orders.snapshot().has_applied(mark):
+            loaded = facts.repair_fact(*dimensions, self.fact_orders)
+        else:
+            loaded = facts.load_fact(rows, *dimensions, self.fact_orders, mark=mark)
+        if missed := loaded.missed_restatement(silver, products):
+            return loaded.restate(facts.fact_rows(silver.read(), *dimensions), missed)
+        return loaded
 
     def backfill(self, year: int, run_time: datetime) -> DataFrame:
         """Reload one year of the fact from all silver orders, and return the report."""
         dimensions = self.dim_customers.read(), self.dim_products.read()
-        backfill_year(fact_rows(self.silver["orders"].read(), *dimensions), self.fact_orders, year)
-        return self._publish(run_time, *_STAR)
+        lines = facts.fact_rows(self.silver["orders"].read(), *dimensions)
+        facts.backfill_year(lines, self.fact_orders, year)
+        return self._publish(run_time, *STAR_TABLES)
+
+    def rebuild(self, changed: Mapping[str, CleaningRules], run_time: datetime) -> DataFrame:
+        """Rebuild these entities' silver tables from bronze, restate gold, and return the report.
+
+        The changed rules are stored beside those for other columns, and later loads apply them too.
+        Customers keep their keys and create dates.
+        """
+        for entity, rules in changed.items():
+            # A rule that fails must do so now, and not in every later load.
+            with_rules(self.bronze[entity].read(), rules).write.format("noop").mode("append").save()
+        stored = self.cleaning_rules.snapshot()
+        known = _rules_by_entity(stored)
+        rows = [
+            (entity, *rule)
+            for entity in ENTITIES
+            for rule in {**known.get(entity, {}), **changed.get(entity, {})}.items()
+        ]
+        rules = self.spark.createDataFrame(rows, "entity string, column_name string, rule string")
+        stored.overwrite(rules.coalesce(1), **dict.fromkeys(changed, stored.version + 1))
+        self.start_load(None, run_time)
+        return self.finish_load(run_time)
+
+    def erase(self, requests: DataFrame, run_time: datetime) -> list[str]:
+        """Erase the personal data of each requested ``customer_id``, now and in later deliveries.
+
+        Earlier versions of the customer tables, and so earlier loads, can no longer be read. Their
+        folders are returned: the erasure is complete once those and the source files are deleted.
+        """
+        list_for_erasure(requests, self.erased_customers)
+        self.start_load(None, run_time)
+        self.finish_load(run_time)
+        return [
+            folder
+            for table in self.customer_tables
+            for folder in table.unused_folders(table.snapshot().counters["readable_from"])
+        ]
+
+    def _apply_erasures(self) -> None:
+        erased = self.erased_customers.snapshot()
+        for table in self.customer_tables if erased.exists else ():
+            erase_from(table, erased)
 
     def _publish(self, run_time: datetime, *finished: str) -> DataFrame:
         """Validate the gold tables, and log that with the versions of the ``finished`` tables."""
         rescued = {entity: rescued_rows(table.snapshot()) for entity, table in self.silver.items()}
-        report = validate_star(*(self._tables[name].read() for name in _STAR)).select(
+        report = validate_star(*(self.tables[name].read() for name in STAR_TABLES)).select(
             wall_time(run_time).alias("run_time"),
             "*",
             _as_map(violations(self.product_stage.snapshot())).alias("product_violations"),
             _as_map(rescued).alias("rescued_rows"),
         )
-        versions = {name: self._tables[name].snapshot().version for name in finished}
+        versions = {name: self.tables[name].snapshot().version for name in finished}
         log = self.load_log.snapshot().append(report, **versions)
         return log.read_appended(log.version - 1)
 
-    def star(self, load_no: int | None = None) -> GoldStar:
-        """Return the gold tables of the last or a given finished load, even while one is running.
-
-        Loads and backfills are numbered together, from 1.
-        """
-        log = self.load_log.snapshot(load_no)
-        if not log.exists:
-            raise FileNotFoundError(f"No load has finished at {self.path}.")
-        return GoldStar(*(self._tables[name].read(log.counters[name]) for name in _STAR))
-
     def compact(self) -> None:
-        """Rewrite the small files of the tables that each load appends to."""
-        gold = self.product_stage, self.fact_orders
+        """Rewrite small files into large ones, and fold replaced rows out of the gold tables."""
+        gold = self.product_stage, *(self.tables[name] for name in STAR_TABLES)
         for table in (*self.bronze.values(), *self.silver.values(), *gold):
             table.snapshot().compact()
 
@@ -186,11 +218,18 @@ class Warehouse:
         if keep_loads < 1:
             raise ValueError("At least the last load must be kept.")
         oldest = self.load_log.snapshot(max(0, self.load_log.snapshot().version - keep_loads + 1))
-        return [
-            folder
-            for name, version in oldest.counters.items()
-            for folder in self._tables[name].unused_folders(version)
-        ]
+        unresolved = facts.unresolved_lines(self.fact_orders)
+        needed = {self.tables[name]: version for name, version in oldest.counters.items()}
+        needed[unresolved] = unresolved.snapshot().version
+        return [name for table, version in needed.items() for name in table.unused_folders(version)]
+
+
+def _rules_by_entity(stored: Snapshot) -> dict[str, dict[str, str]]:
+    """Read the stored cleaning rules, of which each column has at most one."""
+    rules = {}
+    for entity, column, rule in stored.read().collect() if stored.exists else ():
+        rules.setdefault(entity, {})[column] = rule
+    return rules
 
 
 def _as_map(counts: Mapping[str, int]) -> Column:

@@ -1,14 +1,21 @@
-"""The checks and audits, run on a folder of feed exports."""
+"""The checks and audits, run on a loaded warehouse or a folder of feed exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starworks.operators.expectations import Rules, rule_metrics
 from starworks.plans.facts import fact_rows
-from starworks.plans.star import CUSTOMER_KEY, PRODUCT_RULES, FeedStar
+from starworks.plans.star import (
+    CUSTOMER_KEY,
+    PRODUCT_RULES,
+    current_customers,
+    current_products,
+    order_lines,
+)
+from starworks.plans.stored import open_star
 from starworks.quality import audits, profiles, quarantine, rescued, validation
 from starworks.schemas import ENTITIES, RESCUED
-from starworks.sources.feeds import read_export, read_feed
+from starworks.sources.feeds import read_export
 from starworks.sources.scratch import scratch_folder
 from starworks.sources.tables import Table
 
@@ -16,13 +23,15 @@ from starworks.sources.tables import Table
 def star_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the three gold tables, and the fact's null foreign keys.
 
-    The check that follows every load, here on the star that the exports would give. Missing keys
-    are reported and do not stop the job.
+    The check that follows every load, on a stored star or on the one that exports would give.
+    Missing keys are reported and do not stop the job.
     """
-    star = FeedStar(spark, data_dir)
-    # The counts do not depend on which key a customer has, so no keys are handed out here.
-    customers = star.customers.withColumn(CUSTOMER_KEY, F.col("customer_id"))
-    fact = fact_rows(star.silver("orders"), customers, star.product_versions)
+    star = open_star(spark, data_dir)
+    customers, fact = star.customers, star.lines
+    if CUSTOMER_KEY not in fact.columns:
+        # The counts do not depend on which key a customer has, so no keys are handed out here.
+        customers = customers.withColumn(CUSTOMER_KEY, F.col("customer_id"))
+        fact = fact_rows(star.silver("orders"), customers, star.product_versions)
     return validation.validate_star(customers, star.product_versions, fact)
 
 
@@ -33,7 +42,7 @@ def product_expectation_metrics(
 
     Shows what the stage table would drop, so that a new rule can be tried before it is enforced.
     """
-    return rule_metrics(read_feed(spark, data_dir, "products"), rules)
+    return rule_metrics(open_star(spark, data_dir).bronze("products"), rules)
 
 
 def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +53,7 @@ def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = scratch_folder(spark)
     accepted, held = Table(spark, f"{folder}/accepted"), Table(spark, f"{folder}/quarantine")
-    orders = read_feed(spark, data_dir, "orders")
+    orders = open_star(spark, data_dir).bronze("orders")
     quarantine.screen(orders, quarantine.order_rules(), accepted, held)
     return held.read().drop("landed_at", "unit_price", RESCUED)
 
@@ -55,8 +64,8 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     Tells the owners of the master data which gaps to close first. Lines without a customer id share
     one row with a null ``natural_key``.
     """
-    star = FeedStar(spark, data_dir)
-    return validation.orphan_keys(star.lines, star.customers, star.products)
+    star = open_star(spark, data_dir)
+    return validation.orphan_keys(order_lines(star.silver("orders")), star.customers, star.products)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +74,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     Explains why the fact is smaller than the feed: a row is a 'copy', has 'no_key', is 'superseded'
     by a correction or is 'loaded'. Counts and amounts add up to those of the feed.
     """
-    return validation.reconcile(FeedStar(spark, data_dir).silver("orders"))
+    return validation.reconcile(open_star(spark, data_dir).silver("orders"))
 
 
 def extended_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +83,7 @@ def extended_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Discounts show up as 'under' and slipped decimal points as large gaps. A line that lacks one of
     the three values is 'incomplete'.
     """
-    return validation.amount_gaps(FeedStar(spark, data_dir).lines)
+    return validation.amount_gaps(open_star(spark, data_dir).lines)
 
 
 def fact_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +92,9 @@ def fact_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     For tracing a disputed figure back to its deliveries. ``source_records`` counts how often the
     line was sent under a new number, and ``last_input`` is when the last record in use landed.
     """
-    star = FeedStar(spark, data_dir)
-    return validation.trace_lines(star.silver("orders"), star.customers, star.products)
+    star = open_star(spark, data_dir)
+    members = current_customers(star.silver("customers")), current_products(star.silver("products"))
+    return validation.trace_lines(star.silver("orders"), *members)
 
 
 def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +103,7 @@ def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     A plain merge would reject or double these keys. A 'copy' repeats one record, a line that was
     'resent' has equal values under new numbers, and a 'conflict' has values that differ.
     """
-    return audits.line_conflicts(read_feed(spark, data_dir, "orders"))
+    return audits.line_conflicts(open_star(spark, data_dir).bronze("orders"))
 
 
 def product_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +112,7 @@ def product_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Both make history fragile: a clash is settled only by the order of delivery, and a late record
     rewrites versions that reports have already used.
     """
-    return audits.sequence_faults(read_feed(spark, data_dir, "products"))
+    return audits.sequence_faults(open_star(spark, data_dir).bronze("products"))
 
 
 def customer_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +130,7 @@ def order_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     Catches slipped decimal points. The usual amount is the exact median, which the outliers cannot
     drag along; returns and products with fewer than five lines are left out.
     """
-    return audits.amount_outliers(FeedStar(spark, data_dir).lines)
+    return audits.amount_outliers(open_star(spark, data_dir).lines)
 
 
 def rescued_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +139,8 @@ def rescued_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows what silver is about to drop, and so which columns a schema should gain. Text that is not
     a JSON object counts under a null ``field_name``.
     """
-    return rescued.rescued_fields({name: read_feed(spark, data_dir, name) for name in ENTITIES})
+    star = open_star(spark, data_dir)
+    return rescued.rescued_fields({name: star.bronze(name) for name in ENTITIES})
 
 
 def orders_recover_rescued(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +149,7 @@ def orders_recover_rescued(spark: SparkSession, data_dir: str) -> DataFrame:
     Only text that is plainly a number is used, so '3 pcs' and '12,50' stay null. Values that are
     present never change.
     """
-    return rescued.recover_order_values(read_feed(spark, data_dir, "orders")).select(
+    return rescued.recover_order_values(open_star(spark, data_dir).bronze("orders")).select(
         "record_id", "order_id", "product_id", "quantity", "total_amount", "recovered"
     )
 
@@ -149,10 +160,8 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     All figures are exact. A ``top_count`` close to the row count warns of a default value or of a
     key that would be hot in a join.
     """
-    entities = ("orders", "customers", "products")
-    return profiles.column_profiles(
-        {entity: read_export(spark, data_dir, f"raw_{entity}") for entity in entities}
-    )
+    star, entities = open_star(spark, data_dir), ("orders", "customers", "products")
+    return profiles.column_profiles({entity: star.bronze(entity) for entity in entities})
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,4 +181,5 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An early warning of skew and of shared accounts, from one scan without shuffling the rows.
     """
-    return profiles.hot_keys(read_feed(spark, data_dir, "orders"), ["customer_id", "product_id"])
+    orders = open_star(spark, data_dir).bronze("orders")
+    return profiles.hot_keys(orders, ["customer_id", "product_id"])

@@ -1,17 +1,19 @@
 """Splitting exported history into deliveries."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starworks.functions.dates import wall_time
 from starworks.plans.silver import CLEANERS
 from starworks.plans.warehouse import Warehouse
+from starworks.schemas import ENTITIES
 from starworks.session import side_by_side
 from starworks.sources.feeds import read_feed
 from starworks.sources.scratch import scratch_folder
@@ -57,6 +59,18 @@ def deliveries(spark: SparkSession, data_dir: str) -> Iterator[Delivery]:
     yield Delivery(spark, data_dir, 2, LAST_RUN)
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
+def scratch_warehouse(
+    spark: SparkSession, schemas: Mapping[str, StructType] = ENTITIES
+) -> Warehouse:
     """Return an empty warehouse whose folder and SQL names nothing else uses."""
-    return Warehouse(spark, scratch_folder(spark), prefix=f"replay_{uuid.uuid4().hex[:12]}_")
+    return Warehouse(spark, scratch_folder(spark), f"replay_{uuid.uuid4().hex[:12]}_", schemas)
+
+
+def loaded_warehouse(spark: SparkSession, data_dir: str, at_once: bool = False) -> Warehouse:
+    """Return a scratch warehouse that was loaded after each delivery, or only after the last."""
+    warehouse, source_dir = scratch_warehouse(spark), scratch_folder(spark)
+    for delivery in deliveries(spark, data_dir):
+        delivery.land(source_dir, *ENTITIES)
+        if delivery.run_time == LAST_RUN or not at_once:
+            warehouse.load(source_dir, delivery.run_time)
+    return warehouse

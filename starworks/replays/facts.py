@@ -11,6 +11,7 @@ from starworks.operators.joins import lookup, stacked
 from starworks.plans import facts
 from starworks.plans.customers import load_customer_history, load_dim_customers
 from starworks.plans.facts import FOREIGN_KEYS, UNKNOWN_MEMBER
+from starworks.plans.history_star import HistoryStar
 from starworks.plans.products import load_keyed_versions
 from starworks.plans.sample import write_sample
 from starworks.plans.star import LINE_KEY, FeedStar, order_lines, product_versions
@@ -19,9 +20,13 @@ from starworks.plans.warehouse import Warehouse
 from starworks.replays.deliveries import Delivery, deliveries, scratch_warehouse
 from starworks.session import side_by_side
 from starworks.sources.feeds import read_feed
+from starworks.sources.merged import MergedTable
 from starworks.sources.scratch import scratch_folder
 from starworks.sources.tables import Table
 
+_MEASURES = ["quantity", "unit_price", "extended_amount"]
+_HISTORY_FACT = [*LINE_KEY, *FOREIGN_KEYS, "order_date", *_MEASURES]
+
 
 def _dimensions(warehouse: Warehouse, *so_far: Delivery) -> list[DataFrame]:
     """Bring both dimensions up to the last of these deliveries, and return them."""
@@ -52,7 +57,7 @@ def gold_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
             partial(warehouse.silver["orders"].append, delivery.silver("orders")),
         )
         warehouse.load_orders()
-    values = ["order_date", "year", "quantity", "unit_price", "extended_amount", "total_amount"]
+    values = ["order_date", "year", *_MEASURES, "total_amount"]
     return warehouse.fact_orders.read().select(*LINE_KEY, *FOREIGN_KEYS, *values)
 
 
@@ -68,7 +73,21 @@ def fact_orders_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(load_customer_history, changes, warehouse.dim_customers),
         partial(load_keyed_versions, star.silver("products"), warehouse.dim_products),
     )
-    return facts.with_history_keys(star.lines, customers.read(), products.read())
+    keyed = facts.with_history_keys(star.lines, customers.read(), products.read())
+    return keyed.select(*_HISTORY_FACT)
+
+
+def history_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact of a type 2 star, after a second load that brought late changes to history.
+
+    Versions that survive keep their keys, new ones continue them, and stored lines move to the
+    version that their order day now falls into.
+    """
+    stored = HistoryStar(spark, scratch_folder(spark))
+    for delivery in deliveries(spark, data_dir):
+        changes = delivery.bronze("customers"), delivery.silver("products")
+        star = stored.load(delivery.silver("orders"), *changes)
+    return star.fact_orders.select(*_HISTORY_FACT)
 
 
 def fact_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +120,7 @@ def fact_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     only sent again do not appear.
     """
     root = scratch_folder(spark)
-    fact = Table(spark, f"{root}/fact", partition_by="year")
+    fact = MergedTable(spark, f"{root}/fact", partition_by="year")
     change_log = Table(spark, f"{root}/changes")
     first, second = deliveries(spark, data_dir)
     fact.overwrite(facts.delivered_lines(first.bronze("orders")))
@@ -116,7 +135,7 @@ def fact_backfill_year(spark: SparkSession, data_dir: str, year: int = 2023) ->
     For reopening one year while the others stay as they were reported.
     """
     columns = [*LINE_KEY, "record_id", day_of("order_date"), "year", "quantity", "total_amount"]
-    fact = Table(spark, scratch_folder(spark), partition_by="year")
+    fact = MergedTable(spark, scratch_folder(spark), partition_by="year")
     first, _ = deliveries(spark, data_dir)
     fact.overwrite(order_lines(first.silver("orders")).select(*columns))
     return facts.backfill_year(FeedStar(spark, data_dir).lines.select(*columns), fact, year).read()

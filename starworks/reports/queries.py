@@ -1,4 +1,4 @@
-"""The reports, run on a folder of feed exports."""
+"""The reports, run on a loaded warehouse or a folder of feed exports."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from starworks.functions.rules import UPPER_CASE_RULE, register_text_rule
 from starworks.operators.ordering import preview, rank_within
 from starworks.plans.facts import with_version_at_order
-from starworks.plans.star import CUSTOMER_VALUES, LINE_KEY, FeedStar, current_customers
+from starworks.plans.star import CUSTOMER_VALUES, LINE_KEY, current_customers
+from starworks.plans.stored import open_star
 from starworks.reports import customers, products, revenue
 from starworks.schemas import RESCUED
-from starworks.sources.feeds import read_feed
 from starworks.sources.scratch import scratch_folder
 from starworks.sources.tables import Table
 
@@ -26,7 +26,7 @@ def fact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     The first figures to look at after a load. Every line counts once, whatever its date; lines of
     unknown products fall under the null category, and only known customers are counted.
     """
-    star = FeedStar(spark, data_dir)
+    star = open_star(spark, data_dir)
     return revenue.category_summary(star.lines, star.customers, star.products)
 
 
@@ -37,7 +37,7 @@ def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     date are left out. Revenue adds up across levels; order counts need not, as an order can span
     states.
     """
-    star = FeedStar(spark, data_dir)
+    star = open_star(spark, data_dir)
     return revenue.regional_rollup(star.lines, star.customers, star.silver("regions"))
 
 
@@ -47,7 +47,7 @@ def revenue_by_state_then_and_now(spark: SparkSession, data_dir: str) -> DataFra
     Shows how much history the type 1 dimension shifts when it moves a customer's old orders to
     their new state. A change made on the order's day already counts for that order.
     """
-    star = FeedStar(spark, data_dir)
+    star = open_star(spark, data_dir)
     return revenue.by_state_then_and_now(star.lines, star.silver("customers"))
 
 
@@ -57,7 +57,7 @@ def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     A buyer is new in the month of their first line. ``yoy_growth`` compares with the same month a
     year earlier, and is null if that month had no revenue.
     """
-    return revenue.kpis_by_month(FeedStar(spark, data_dir).lines)
+    return revenue.kpis_by_month(open_star(spark, data_dir).lines)
 
 
 def orders_rank_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def orders_rank_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     Amounts 10, 10 and 5 get ``flag`` 1, 1, 2, ``rank_flag`` 1, 1, 3 and ``row_flag`` 1, 2, 3. Null
     amounts come last, and rows without a year are ranked among themselves.
     """
-    orders = FeedStar(spark, data_dir).silver("orders")
+    orders = open_star(spark, data_dir).silver("orders")
     orders = orders.select("record_id", "order_id", "year", "total_amount")
     return rank_within(orders, ["year"], "total_amount", ["record_id"]).withColumnsRenamed(
         {"dense_rank": "flag", "rank": "rank_flag", "row_number": "row_flag"}
@@ -79,7 +79,7 @@ def orders_top_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     For checking the biggest sales by hand. An order whose lines fall into two years competes in
     each with that year's lines.
     """
-    return revenue.largest_orders(FeedStar(spark, data_dir).lines)
+    return revenue.largest_orders(open_star(spark, data_dir).lines)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives thresholds for alerts and order-size bands in one scan. Each estimate is an amount that
     occurs, well within a thousandth of the year's rows of its exact rank.
     """
-    return revenue.amount_percentiles(FeedStar(spark, data_dir).silver("orders"))
+    return revenue.amount_percentiles(open_star(spark, data_dir).silver("orders"))
 
 
 def fact_orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def fact_orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     Keeps later price or category changes out of past sales. The version is the one valid when the
     order day began; a line without one stays, with nulls.
     """
-    star = FeedStar(spark, data_dir)
+    star = open_star(spark, data_dir)
     history = star.product_versions.select("product_id", "start_at", "end_at", "category", "price")
     return with_version_at_order(star.lines, history).select(
         *LINE_KEY,
@@ -114,7 +114,7 @@ def customers_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows what the dimension load will keep. All values come from that one row, so a null in it is
     not filled from an older one.
     """
-    rows = read_feed(spark, data_dir, "customers").drop("landed_at", RESCUED)
+    rows = open_star(spark, data_dir).bronze("customers").drop("landed_at", RESCUED)
     return current_customers(rows, dropped_rows=F.count("*") - 1)
 
 
@@ -123,7 +123,7 @@ def customers_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A quick look at the cleaned data that shows the same rows on every run.
     """
-    current = FeedStar(spark, data_dir).customers
+    current = open_star(spark, data_dir).customers
     return preview(current.select("customer_id", *CUSTOMER_VALUES), ["customer_id"])
 
 
@@ -133,7 +133,7 @@ def customer_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows which mail providers matter and how many addresses are malformed. It counts rows with a
     customer id, so a customer with several changes counts several times.
     """
-    return customers.domain_counts(FeedStar(spark, data_dir).silver("customers"))
+    return customers.domain_counts(open_star(spark, data_dir).silver("customers"))
 
 
 def customers_by_domain(
@@ -143,7 +143,7 @@ def customers_by_domain(
 
     For work that concerns one mail provider. The domain must match exactly, in case and spacing.
     """
-    rows = customers.in_domains(FeedStar(spark, data_dir).silver("customers"), domains)
+    rows = customers.in_domains(open_star(spark, data_dir).silver("customers"), domains)
     return rows.select("record_id", "customer_id", "email", "full_name", "domains")
 
 
@@ -155,7 +155,7 @@ def customer_value_scores(
     For choosing whom to reward or win back. A grade is the fifth of all buyers that the customer
     lies in, 5 being the best; equal values get equal grades.
     """
-    habits = customers.buying_habits(FeedStar(spark, data_dir).lines, report_day)
+    habits = customers.buying_habits(open_star(spark, data_dir).lines, report_day)
     return customers.value_scores(habits)
 
 
@@ -165,7 +165,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     Separates growth from loyalty. ``age_months`` counts calendar months since the cohort's month,
     and ``retention`` is the share of the cohort that bought at that age.
     """
-    return customers.retention_by_cohort(FeedStar(spark, data_dir).lines)
+    return customers.retention_by_cohort(open_star(spark, data_dir).lines)
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     A measure of activity without the swings of single days. Days without orders appear too, as long
     as their window holds a line.
     """
-    return customers.rolling_buyers(FeedStar(spark, data_dir).lines)
+    return customers.rolling_buyers(open_star(spark, data_dir).lines)
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     Distinct counts cannot be added up, but sketches can be merged, so years and all time need no
     second pass over the lines. Estimates are typically within one percent.
     """
-    star = FeedStar(spark, data_dir)
+    star = open_star(spark, data_dir)
     sketches = Table(spark, scratch_folder(spark))
     sketches.overwrite(customers.buyer_sketches(star.lines, star.products))
     return customers.estimated_buyers(sketches.read())
@@ -197,7 +197,7 @@ def products_brand_upper(spark: SparkSession, data_dir: str) -> DataFrame:
     register_text_rule(spark, "upper_case", UPPER_CASE_RULE)
     return spark.sql(
         "SELECT record_id, product_id, brand, upper_case(brand) AS brand_upper FROM {products}",
-        products=read_feed(spark, data_dir, "products"),
+        products=open_star(spark, data_dir).bronze("products"),
     )
 
 
@@ -206,7 +206,7 @@ def products_brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Shows which brands a report by brand would split, and the spelling to standardise on.
     """
-    return products.brand_spellings(FeedStar(spark, data_dir).products)
+    return products.brand_spellings(open_star(spark, data_dir).products)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +215,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     ``share`` is the product's part of its category's revenue in that year, and shows how much a
     category depends on a few products. Products count under their current category.
     """
-    star = FeedStar(spark, data_dir)
+    star = open_star(spark, data_dir)
     return products.best_sellers(star.lines, star.products)
 
 
@@ -225,7 +225,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     For stocking decisions: the best sellers that make up 80% of revenue are 'A', those up to 95%
     'B' and the rest 'C'. Products without any line are 'unsold'.
     """
-    star = FeedStar(spark, data_dir)
+    star = open_star(spark, data_dir)
     return products.abc_classes(star.lines, star.products)
 
 
@@ -235,7 +235,7 @@ def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     A first view of how demand reacts to price. The day of the change counts in neither period, and
     changes from or to a missing price are left out.
     """
-    star = FeedStar(spark, data_dir)
+    star = open_star(spark, data_dir)
     return products.price_change_effects(star.silver("products"), star.lines)
 
 
@@ -250,5 +250,5 @@ def catalogue_at_month_end(
     Tracks the growth and the price level of the range. It goes by when changes were made, so one
     that is delivered late corrects the months that it belongs to.
     """
-    changes = FeedStar(spark, data_dir).silver("products")
+    changes = open_star(spark, data_dir).silver("products")
     return products.catalogue_by_month(changes, first_month, last_month)

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import threading
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -10,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from starworks import cli
 from starworks.operators.history import current
+from starworks.plans.silver import replace_silver
 from starworks.plans.warehouse import Warehouse, load_warehouse
 from starworks.reports.revenue import category_summary
+from starworks.session import side_by_side
 from tests.helpers import Outage, bag, deliver, fail_next_write, feed, rows_of, unique_name
 
 FIRST_RUN, SECOND_RUN = datetime(2024, 1, 1), datetime(2024, 2, 1)
@@ -61,6 +64,36 @@ def test_a_load_that_fails_at_each_step_in_turn_ends_like_one_that_did_not(
     assert rows_of(warehouse.star(load_no=1).fact_orders, "dim_customer_key") == bag((None,))
 
 
+def test_readers_by_name_see_whole_tables_while_each_is_being_written(spark, monkeypatch, tmp_path):
+    source, warehouse = tmp_path / "source", Warehouse(spark, str(tmp_path / "w"), unique_name())
+    deliver_night(source, 1, member=9, ordered=5)
+    warehouse.load(str(source), FIRST_RUN)
+    deliver_night(source, 2, member=5, ordered=9)
+
+    def read_during_write(table):
+        """Hold the table's write between its last file and its new version, and read meanwhile."""
+        before, claim, meeting = rows_of(table.read()), table.folder.claim, threading.Barrier(2)
+
+        def held(*names):
+            meeting.wait(120)
+            meeting.wait(120)
+            return claim(*names)
+
+        def read():
+            meeting.wait(120)
+            seen = rows_of(spark.table(table.name))
+            meeting.wait(120)
+            assert seen == before
+
+        monkeypatch.setattr(table.folder, "claim", held)
+        return read
+
+    gold = warehouse.dim_customers, warehouse.dim_products, warehouse.fact_orders
+    readers = map(read_during_write, gold)
+    side_by_side(spark, *readers, lambda: warehouse.load(str(source), SECOND_RUN))
+    assert [spark.table(table.name).count() for table in gold] == [2, 2, 2]
+
+
 def test_a_mistyped_source_folder_is_not_taken_for_an_empty_delivery(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), unique_name())
     with pytest.raises(FileNotFoundError, match="no source folder"):
@@ -89,19 +122,24 @@ def test_upkeep_between_loads_loses_and_doubles_nothing(spark, monkeypatch, caps
     deliver(source / "orders", pa.table({**drifted, "channel": ["web"]}))
     run("ingest", source, "orders", "--drift", "evolve")
     run("compact")
-    run("rebuild", "orders")
-    delete_unused()
+    deleted = delete_unused()
+    run("rebuild", "orders", "--rule", "channel", "upper(channel)")
+    deleted += delete_unused()
     run("load", source)
     run("backfill", 2023)
-    assert {folder.split("/warehouse/")[1].split("/_")[0] for folder in delete_unused()} == {
+    deleted += delete_unused()
+    assert {folder.split("/warehouse/")[1].split("/_")[0] for folder in deleted} >= {
         "bronze/orders",
         "silver/orders",
         "gold/fact_orders",
     }
 
-    assert rows_of(spark.table(f"{prefix}silver.orders"), "channel") == bag((None,), ("web",))
+    assert rows_of(spark.table(f"{prefix}silver.orders"), "channel") == bag((None,), ("WEB",))
     assert spark.table(f"{prefix}gold.product_stage").count() == 1
     assert str(2**40 + 1) in run("sql", f"SELECT sum(quantity) FROM {prefix}gold.fact_orders")
+    run("sql", f"SELECT * FROM {prefix}gold.fact_orders", "--rows", 1, "--output", tmp_path / "all")
+    assert spark.read.parquet(str(tmp_path / "all")).count() == 2
+    assert "missing_line" in run("validate")
 
 
 def test_feeds_with_text_ids_and_no_sequence_columns_go_by_the_time_of_their_files(spark, tmp_path):
@@ -127,3 +165,19 @@ def test_feeds_with_text_ids_and_no_sequence_columns_go_by_the_time_of_their_fil
     assert rows_of(star.fact_orders, "dim_customer_key", "year") == bag((1, 2024))
     summary = category_summary(star.fact_orders, star.dim_customers, current(star.dim_products))
     assert rows_of(summary) == bag(("Home", 1, 1, 1, 1, 3, 3))
+
+
+def test_unsequenced_rows_go_by_delivery_then_file_name_then_position(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), unique_name(), schemas={})
+    product = {"product_id": "P1", "product_name": "Lamp", "category": "Home", "brand": "Acme"}
+    for files in [[1.0, 2.0, 2.0], [1.0, 3.0]], [[4.0]]:
+        for prices in files:
+            changes = pa.Table.from_pylist([{**product, "price": price} for price in prices])
+            # Each file looks older than the one before.
+            os.utime(deliver(tmp_path / "source" / "products", changes), (0, 10**9 - prices[-1]))
+        warehouse.ingest("products", str(tmp_path / "source"))
+        silver = warehouse.refine("products")
+    history = warehouse.load_products().read().orderBy("start_at").collect()
+    assert [version.price for version in history] == [1.0, 2.0, 1.0, 3.0, 4.0]
+    rebuilt = replace_silver("products", warehouse.bronze["products"].read(), silver.table)
+    assert rows_of(rebuilt.read()) == rows_of(silver.read())

@@ -5,6 +5,13 @@ import pytest
 from starworks.queries import all_queries
 
 QUERIES = list(all_queries().values())
+# Replays start from exports, and these two read exports that no warehouse holds.
+ON_A_WAREHOUSE = [
+    query
+    for name, query in all_queries().items()
+    if "replays" not in query.__module__
+    and name not in ("customer_key_audit", "schema_drift_report")
+]
 ALL_FOLDERS = ("sample_dir", "odd_dir", "empty_dir")
 
 

@@ -1,14 +1,49 @@
 """Running each query once per folder of exports, for all tests that look at its result."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from starworks.replays.deliveries import loaded_warehouse
 from tests.helpers import plan_of
 
 
 @pytest.fixture(scope="package")
-def started(request, spark):
+def recorded_plans(spark):
+    """The plan of everything that is written or checkpointed, and so missing from a result's."""
+    plans, frame_type = [], type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frame_type.checkpoint
+
+    def recording_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        return write(writer, *arguments, **options)
+
+    def recording_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording_write)
+        patch.setattr(frame_type, "checkpoint", recording_checkpoint)
+        yield plans
+
+
+@pytest.fixture
+def write_plans(started, recorded_plans):
+    """The plans of all writes of the selected queries."""
+    wait(started.values())
+    return recorded_plans
+
+
+@pytest.fixture(scope="package")
+def warehouse_dir(spark, odd_dir):
+    """A warehouse that was loaded from the odd exports."""
+    return loaded_warehouse(spark, odd_dir).path
+
+
+@pytest.fixture(scope="package")
+def started(request, spark, recorded_plans):
     """Start the selected queries side by side, since on small data each leaves most cores idle."""
 
     def run(query, data_dir):
@@ -18,7 +53,7 @@ def started(request, spark):
     futures = {}
     pool = ThreadPoolExecutor(8)
     for item in request.session.items:
-        if "started" in item.fixturenames:
+        if "started" in item.fixturenames and request.node in item.listchain():
             query, folder = item.callspec.params["query"], item.callspec.params["folder"]
             if (query, folder) not in futures:
                 futures[query, folder] = pool.submit(run, query, request.getfixturevalue(folder))

@@ -12,7 +12,6 @@ from starworks.plain_sql import with_star_terms
 from starworks.quality.queries import approx_hot_keys
 from starworks.replays.bronze import bronze_rescue_drift
 from starworks.replays.facts import star_sample
-from starworks.replays.warehouse import star_reads_during_load
 from starworks.reports.queries import (
     approx_amount_quantiles,
     approx_distinct_buyers,
@@ -149,10 +148,3 @@ def test_sample_holds_a_tenth_of_the_customers_with_all_their_lines(result, data
     everyone = exact(data_dir, statement)
     assert {tuple(row.values()) for row in result.to_pylist()} <= set(everyone)
     assert abs(result.num_rows - len(everyone) / 10) <= 1.5 * math.sqrt(len(everyone)) + 1
-
-
-@on([star_reads_during_load], ["sample_dir"])
-def test_readers_see_only_tables_that_a_load_finished(result):
-    seen = [(row["table_name"], row["load_no"], row["complete"]) for row in result.to_pylist()]
-    tables = ("dim_customers", "dim_products", "fact_orders")
-    assert Counter(seen) == Counter((table, load, True) for table in tables for load in (1, 2))

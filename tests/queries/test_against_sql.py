@@ -2,9 +2,14 @@
 
 from starworks.plain_sql import has_plain_sql, plain_sql
 from tests.helpers import assert_same_table, run_sql
-from tests.queries.cases import QUERIES, on
+from tests.queries.cases import ON_A_WAREHOUSE, QUERIES, on
 
 
 @on([query for query in QUERIES if has_plain_sql(query)])
 def test_query_equals_its_plain_sql(query, result, data_dir):
     assert_same_table(result, run_sql(data_dir, plain_sql(query)))
+
+
+@on([query for query in ON_A_WAREHOUSE if has_plain_sql(query)], ["warehouse_dir"])
+def test_a_warehouse_gives_the_same_as_the_exports_it_was_loaded_from(query, result, odd_dir):
+    assert_same_table(result, run_sql(odd_dir, plain_sql(query)))

@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starworks.operators.merge import stored_matches
+from starworks.replays.warehouse import warehouse_full_load
 from starworks.reports.queries import orders_top_per_year
 from starworks.sources.scratch import staged
 from starworks.sources.tables import Table
@@ -22,6 +23,13 @@ def test_no_cross_join_no_python_per_row_and_no_sort_in_one_task(plan):
     assert not SORT_IN_ONE_TASK.search(plan)
 
 
+@on([warehouse_full_load], ["sample_dir"])
+def test_the_same_holds_for_all_that_any_query_writes_on_its_way(query, folder, write_plans):
+    assert any("Window" in plan for plan in write_plans)
+    assert [plan for plan in write_plans if ROW_BY_ROW.search(plan)] == []
+    assert [plan for plan in write_plans if SORT_IN_ONE_TASK.search(plan)] == []
+
+
 def test_those_patterns_recognise_bad_plans(spark):
     rows = spark.range(9)
     assert ROW_BY_ROW.search(plan_of(rows.join(rows.toDF("other"), F.expr("id < other"))))
