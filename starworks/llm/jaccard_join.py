@@ -11,7 +11,8 @@ Spark's part is to bring every linked pair into one small tile, which a prefix t
 5. Large buckets are cut into blocks of bounded size, and each pair of blocks is a tile.
 
 A pair is joined only in the first bucket that it shares. A tile returns one row for each linked
-set and never the pairs, so the output stays linear in a group of near copies.
+set and never the pairs, so the output stays linear in a group of near copies. Counting all its links
+is still quadratic in the group's distinct sets; that work is spread over as many tiles as it needs.
 """
 
 import numpy as np
@@ -41,12 +42,12 @@ def similarity_groups(
 
     Two rows link if their sets of ``width``-word shingles overlap in at least ``percent`` of their
     union. ``component_id`` is the smallest ``doc_id`` that links lead to. Null and wordless texts
-    link with nothing. Rows without ``doc_id`` cannot be named and are left out. A repeated row
-    links with its repeats, and different texts under one id are put into one component.
+    link with nothing, and neither do rows with a null id. A repeated row links with its repeats,
+    and different texts under one id are put into one component.
     """
     if not 10 <= percent <= 100:
         raise ValueError("The similarity must be from 10 to 100 percent.")
-    docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    docs = docs.select("doc_id", "text")
     order = docs.sparkSession.sparkContext.broadcast(RareFirst(docs, width))
 
     with releasing_shuffles(docs.sparkSession):
@@ -62,7 +63,7 @@ def similarity_groups(
     roots = component_roots(links.select("node", "connected"))
     counts = links.groupBy("digest").agg(F.sum("links").alias("links"))
     groups = lookup(lookup(sets, roots, ["node"]), counts, ["digest"]).drop("size")
-    return lookup(rows, groups, ["digest"]).select(
+    return lookup(rows, groups, ["digest"], condition=F.isnotnull("doc_id")).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "node", "doc_id").alias("component_id"),
@@ -73,13 +74,14 @@ def similarity_groups(
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each of the :func:`similarity_groups`: the one with the smallest id.
 
-    Of several rows with that id, the one with the smallest text stays.
+    Of several rows with that id, the one with the smallest text stays. Rows with a null id all do.
     """
     groups = similarity_groups(docs, width, percent)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     rows = docs.select("doc_id", F.struct("*").alias("row"), place.alias("place"))
-    return rows.where(F.col("place") == 1).join(firsts, "doc_id", "left_semi").select("row.*")
+    kept = rows.where(F.col("place") == 1).join(firsts, "doc_id", "left_semi").select("row.*")
+    return kept.union(docs.where(F.isnull("doc_id")))
 
 
 def _prefix_length(size: int, percent: int) -> int:
@@ -102,7 +104,7 @@ def _outlines(docs: DataFrame, order: Broadcast, percent: int) -> DataFrame:
 
 def _distinct_sets(outlines: DataFrame) -> DataFrame:
     """Return each non-empty set once, with the smallest id that has it as its ``node``."""
-    equal = outlines.where(F.col("size") > 0).groupBy("digest", "size")
+    equal = outlines.where((F.col("size") > 0) & F.isnotnull("doc_id")).groupBy("digest", "size")
     return equal.agg(
         F.min("doc_id").alias("node"),
         F.count("*").alias("copies"),

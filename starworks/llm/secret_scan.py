@@ -179,14 +179,19 @@ def _redacted(parts: Column, threshold: float) -> Column:
 
 
 def _spans(parts: Column, threshold: float) -> Column:
-    """Walk through the parts, adding up their lengths and noting where the secrets are."""
+    def span(part: Column, end: Column) -> Column:
+        return _struct(start=end - F.length(part.value), end=end, probability=part.probability)
 
-    def step(so_far: Column, part: Column) -> Column:
-        start = so_far.offset + F.length(part.before)
-        end = start + F.length(part.value)
-        span = _struct(start=start, end=end, probability=part.probability)
-        noted = F.when(part.probability >= threshold, F.concat(so_far.spans, F.array(span)))
-        return _struct(offset=end, spans=noted.otherwise(so_far.spans))
+    lengths = F.transform(parts, lambda part: F.length(part.before) + F.length(part.value))
+    spans = F.zip_with(parts, _running_sums(lengths.cast("array<long>")), span)
+    return F.filter(spans, lambda found: found.probability >= threshold)
 
-    none = F.array().cast("array<struct<start: long, end: long, probability: double>>")
-    return F.aggregate(parts, _struct(offset=F.lit(0).cast("long"), spans=none), step).spans
+
+def _running_sums(numbers: Column) -> Column:
+    """Add to each element those before it, in steps of doubling reach."""
+
+    def step(sums: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers)))), numbers, step)

@@ -29,14 +29,15 @@ def brute_force(sets, percent, may_meet=lambda a, b: True):
 
 
 def expected_groups(rows, percent=80):
-    rows = sorted((row for row in rows if row[0] is not None), key=lambda row: row[0])
-    sets = []
-    for _, text in rows:
+    ids, sets = [], []
+    for doc_id, text in sorted(rows, key=lambda row: row[0] or 0):
         words = plain_words(lowered(text))
+        ids.append(doc_id)
         sets.append({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()})
+    found = brute_force(sets, percent, lambda a, b: None not in (ids[a], ids[b]))
     return [
-        (row[0], len(own), rows[root][0], len(partners))
-        for row, own, partners, root in zip(rows, sets, *brute_force(sets, percent), strict=True)
+        (doc_id, len(own), ids[root], len(partners))
+        for doc_id, own, partners, root in zip(ids, sets, *found, strict=True)
     ]
 
 
@@ -96,7 +97,9 @@ def test_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = without_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept, "doc_id", "text") == bag((3, text), (5, None), (6, None), (7, "a b c"))
+    assert rows_of(kept, "doc_id", "text") == bag(
+        (3, text), (5, None), (6, None), (7, "a b c"), (None, other)
+    )
 
 
 def test_query_equals_its_plain_sql(spark, sample_dir):

@@ -10,7 +10,7 @@ import corpus_pipeline
 from starworks.llm.corpus import read_table
 from starworks.llm.secret_scan import MASK
 from starworks.sources.scratch import materialized
-from tests.helpers import frame
+from tests.helpers import bag, frame
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 # A made-up insult, test question and credential.
@@ -19,6 +19,7 @@ QUESTION = prose(900, 30)
 TOKEN = hashlib.sha1(b"made up").hexdigest()
 
 CLEAN = {doc_id: prose(doc_id, 90) for doc_id in range(100)} | dict(enumerate(ODD_TEXTS, 100))
+CLEAN[None] = "a text without an id"
 TOXIC = {id_: f"{prose(id_, id_ % 40)} {INSULT} {prose(-id_ - 999, 50)}" for id_ in range(200, 240)}
 COPIES = {300: CLEAN[1], 301: f"{CLEAN[2]} and more"}
 LEAKS = {400: f"{prose(400, 50)}\n{QUESTION}"}
@@ -42,12 +43,12 @@ def write_corpus(spark, folder, rows):
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory):
     rows = list((CLEAN | TOXIC | COPIES | LEAKS | WITH_SECRET).items())
-    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), [*rows, rows[0], (None, "a")])
+    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), [*rows, rows[0]])
 
 
 def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus_dir):
     left_after = {
-        "toxicity": CLEAN | COPIES | LEAKS | WITH_SECRET | {None: "a"},
+        "toxicity": CLEAN | COPIES | LEAKS | WITH_SECRET,
         "near_duplicates": CLEAN | LEAKS | WITH_SECRET,
         "decontamination": CLEAN | WITH_SECRET,
         "secrets": CLEAN | MASKED,
@@ -67,7 +68,7 @@ def test_the_result_decodes_to_the_clean_documents(spark, corpus_dir, library):
         text = library.decode(ids, skip_special_tokens=False)
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
         decoded.append((row.doc_id, text))
-    assert sorted(decoded) == [(doc_id, text or "") for doc_id, text in (CLEAN | MASKED).items()]
+    assert bag(*decoded) == bag(*((id_, text or "") for id_, text in (CLEAN | MASKED).items()))
 
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
