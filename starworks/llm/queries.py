@@ -140,3 +140,17 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+QUERIES = (
+    lattice_scores,
+    near_duplicate_groups,
+    token_counts,
+    benchmark_leaks,
+    compression_quality,
+    toxicity_scores,
+    bpe_round_trip,
+    secret_findings,
+    token_file_index,
+    license_notices,
+)
