@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 from starworks.llm.corpus import whole_text
 from starworks.session import ship_library
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
+# For work that is done once for each distinct word of a block, and so falls as blocks grow.
+LARGE_BLOCK_BYTES = 8 << 20
 
 # What a row weighs besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 16
@@ -30,7 +32,9 @@ def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]
     return [slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
-def text_function(spark: SparkSession, measure: Measure, columns: str) -> Callable[..., Column]:
+def text_function(
+    spark: SparkSession, measure: Measure, columns: str, block_bytes: int = BLOCK_BYTES
+) -> Callable[..., Column]:
     """Make a column function from non-null texts or binary values to structs of ``columns``."""
     ship_library(spark)
     schema = StructType.fromDDL(columns)
@@ -38,31 +42,40 @@ def text_function(spark: SparkSession, measure: Measure, columns: str) -> Callab
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for block in block_slices(texts):
+            for block in block_slices(texts, block_bytes):
                 yield _as_batch(measure(texts[block]), arrow_schema).to_struct_array()
+        _release_memory()
 
     return F.arrow_udf(run, schema)
 
 
-def per_document(docs: DataFrame, measure: Measure, columns: str) -> DataFrame:
+def per_document(
+    docs: DataFrame, measure: Measure, columns: str, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Return each row's ``doc_id`` and the ``columns`` that ``measure`` finds for its text."""
-    found = text_function(docs.sparkSession, measure, columns)(whole_text())
+    found = text_function(docs.sparkSession, measure, columns, block_bytes)(whole_text())
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
-def per_block(docs: DataFrame, summarize: Measure, columns: str, block_bytes: int) -> DataFrame:
+def per_block(docs: DataFrame, summarize: Measure, columns: str) -> DataFrame:
     """Return any number of rows for each block of texts, such as partial counts."""
     ship_library(docs.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in block_slices(batch["text"], block_bytes):
+            for block in block_slices(batch["text"], LARGE_BLOCK_BYTES):
                 yield _as_batch(summarize(batch["text"][block]), arrow_schema)
+        _release_memory()
 
     return docs.select(whole_text().alias("text")).mapInArrow(run, columns)
 
 
+def _release_memory() -> None:
+    """Return Arrow's freed memory, since the worker lives on and its next task may need none."""
+    pa.default_memory_pool().release_unused()
+
+
 def _as_batch(results: Mapping[str, Sequence] | list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     if isinstance(results, Mapping):
         return pa.RecordBatch.from_pydict(results, schema)

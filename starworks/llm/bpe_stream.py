@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from starworks.llm.blocks import per_document, text_function
 from starworks.llm.byte_bpe import BREAK, ByteBpe
-from starworks.llm.memo import WordMemo
 
 ID_BYTES = 4
 
@@ -25,6 +24,7 @@ ID_BYTES = 4
 _FEED = 1 << 16
 # Whether a piece starts somewhere depends on up to three characters from there on.
 _SPLIT_CONTEXT_BYTES = 12
+_MAX_REMEMBERED_BYTES = 40
 
 
 def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -86,14 +86,14 @@ def sufficient_lookahead(bpe: ByteBpe) -> int:
 
 
 class Codec:
-    """What all streams of one vocabulary share."""
+    """What all streams of one vocabulary share. A remembered piece takes about 200 bytes."""
 
-    def __init__(self, bpe: ByteBpe):
+    def __init__(self, bpe: ByteBpe, remembered_pieces: int = 1 << 18):
         self.bpe = bpe
         self.lookahead = max(sufficient_lookahead(bpe), _SPLIT_CONTEXT_BYTES)
         self.undecided = max(map(len, bpe.specials), default=0) + _SPLIT_CONTEXT_BYTES
         self.spellings = pa.array(bpe.spellings)
-        self.piece_ids = _PieceIds(self)
+        self.piece_ids = _PieceIds(self, remembered_pieces)
         self._window = 2 * self.lookahead + max(map(len, bpe.spellings))
 
     def encode(self, text: str) -> bytes:
@@ -124,19 +124,27 @@ class Codec:
         return stable, done
 
 
-class _PieceIds(WordMemo):
-    """The packed ids of complete pieces, worked out when first asked for."""
+class _PieceIds(dict):
+    """The packed ids of complete pieces, worked out when first asked for.
 
-    def __init__(self, codec: Codec):
+    Frequent pieces are met early, so when it is full it forgets the newest quarter.
+    """
+
+    def __init__(self, codec: Codec, capacity: int):
         super().__init__()
-        self._codec = codec
+        self._codec, self._capacity = codec, capacity
 
     def __missing__(self, piece: bytes) -> bytes:
         bpe = self._codec.bpe
         if piece in bpe.specials:
             return _packed([bpe.specials[piece]])
-        stable, done = self._codec.stable_tokens(piece)
-        return self.remember(piece, _packed(stable + bpe.merge(piece[done:])))
+        if len(piece) > _MAX_REMEMBERED_BYTES:
+            stable, done = self._codec.stable_tokens(piece)
+            return _packed(stable + bpe.merge(piece[done:]))
+        for _ in range(self._capacity // 4 if len(self) >= self._capacity else 0):
+            self.popitem()
+        self[piece] = ids = _packed(bpe.merge(piece))
+        return ids
 
 
 def _packed(ids: list[int]) -> bytes:

@@ -16,14 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starworks.llm.blocks import block_slices, per_block, text_function
+from starworks.llm.blocks import LARGE_BLOCK_BYTES, block_slices, per_block, text_function
 from starworks.llm.corpus import whole_text
 from starworks.llm.lattice import Lattice, PieceModel
 from starworks.llm.words import offsets_of, plain_words
 from starworks.operators.joins import lookup
 from starworks.sources.scratch import materialized, staged
 
-_COUNT_BLOCK_BYTES = 8 << 20
 # A lattice takes some 300 bytes for each byte of its words.
 _LATTICE_BYTES = 256 << 10
 _MAX_COMMON_WORD_BYTES = 32
@@ -102,8 +101,7 @@ def _word_counts(training: DataFrame, held_out: DataFrame) -> DataFrame:
         return {"word": words.distinct, "seen": np.bincount(words.ids)}
 
     trained, other = (
-        per_block(texts, count, "word string, seen long", _COUNT_BLOCK_BYTES)
-        for texts in (training, held_out)
+        per_block(texts, count, "word string, seen long") for texts in (training, held_out)
     )
     partial = trained.withColumn("trained", F.col("seen")).union(other.select("*", F.lit(0)))
     return partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("seen", "trained")))
@@ -175,7 +173,8 @@ def _sum_common_words(texts: DataFrame, common: DataFrame) -> DataFrame:
         return {"n_words": words.counts, **sums, "rare_words": rare_words}
 
     columns = "n_words long, n_known long, base_score double, score double"
-    summed = text_function(spark, measure, f"{columns}, rare_words array<string>")(whole_text())
+    columns += ", rare_words array<string>"
+    summed = text_function(spark, measure, columns, LARGE_BLOCK_BYTES)(whole_text())
     rows = texts.select("doc_id", "held_out", summed.alias("summed"))
     row = F.monotonically_increasing_id().alias("row")
     return rows.select(row, "doc_id", "held_out", "summed.*")

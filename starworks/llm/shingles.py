@@ -13,7 +13,6 @@ from starworks.llm.words import plain_words, utf8
 # A shingle is a hash of 63 bits, whose upper bits choose the cell in which it is counted.
 _CELL_BITS = 22
 _REST_BITS = 63 - _CELL_BITS
-_COUNT_BLOCK_BYTES = 8 << 20
 # 2**64 divided by the golden ratio, the usual odd multiplier for mixing bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,7 +60,7 @@ class RareFirst:
             cells, counts = np.unique(again >> _REST_BITS, return_counts=True)
             return {"cell": cells, "count": counts}
 
-        partial = per_block(docs, recurring, "cell int, count long", _COUNT_BLOCK_BYTES)
+        partial = per_block(docs, recurring, "cell int, count long")
         sketch = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
         counts = np.zeros(1 << _CELL_BITS, np.float32)
         counts[sketch["cell"].to_numpy()] = sketch["count"].to_numpy()

@@ -1,11 +1,13 @@
 """Toxicity: a recurrent network, fitted on a bounded labelled sample, scores every window."""
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starworks.llm.blocks import text_function
+from starworks.llm.blocks import block_slices, text_function
 from starworks.llm.corpus import whole_text
 from starworks.llm.shingles import shingle_sets
 from starworks.llm.window_classifier import Settings, WindowClassifier
@@ -91,7 +93,8 @@ def _within_budget(examples: DataFrame, budget: int) -> Column:
 def _first_of_their_kind(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """Mark the texts that are no near copy of an earlier one, lest all its words look toxic."""
     seen, first = set(), []
-    for shingles, label in zip(shingle_sets(texts, _SIGNATURE_WORDS), toxic, strict=True):
+    blocks = (shingle_sets(texts[block], _SIGNATURE_WORDS) for block in block_slices(texts))
+    for shingles, label in zip(chain.from_iterable(blocks), toxic, strict=True):
         signature = {(label, shingle) for shingle in shingles[:_SIGNATURE_HASHES]}
         first.append(seen.isdisjoint(signature))
         seen |= signature

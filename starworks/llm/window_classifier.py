@@ -6,7 +6,7 @@ every window of a negative text is negative, and a positive text is represented
 windows looks the most suspicious so far.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -108,6 +108,7 @@ class WindowClassifier:
     def __init__(self, texts: pa.Array, labels: np.ndarray, settings: Settings = Settings()):
         self._settings, self._weights = settings, None
         words = _words_of(texts)
+        pa.default_memory_pool().release_unused()
         if len(set(labels[words.counts > 0])) == 2:
             self._train(words, labels)
 
@@ -166,10 +167,10 @@ class WindowClassifier:
 
     def _choose_embeddings(self, words: Words, grams: _Grams, labels: np.ndarray) -> None:
         """Make embeddings that start with their lean. Row 0 stands for all other words."""
-        held = [np.unique(ids) for ids in words.by_text(np.arange(len(words.distinct)))]
-        chosen, word_leans = _telling(held, labels, self._settings)
-        held = [np.unique(grams.take(ids).cells) for ids in held]
-        cells, gram_leans = _telling(held, labels, self._settings)
+        texts = np.split(words.ids, words.bounds[1:-1])
+        chosen, word_leans = _telling(texts, len(words.distinct), labels, self._settings)
+        spelt = (grams.take(ids).cells for ids in texts)
+        cells, gram_leans = _telling(spelt, 1 << _GRAM_BITS, labels, self._settings)
         self._vocabulary = words.distinct.take(chosen)
         self._gram_rows = np.full(1 << _GRAM_BITS, -1, np.min_scalar_type(-len(cells) - 1))
         self._gram_rows[cells] = np.arange(len(cells))
@@ -206,14 +207,16 @@ def _summed(rows: np.ndarray, slots: np.ndarray, count: int) -> np.ndarray:
     return np.array([np.bincount(slots, column, count) for column in rows.T], np.float32).T
 
 
-def _telling(held: list[np.ndarray], labels: np.ndarray, settings: Settings) -> tuple:
-    """Given each text's distinct features, return those that tell the classes apart, and leans."""
-    features, is_positive = np.concatenate(held), labels.repeat([len(own) for own in held])
-    texts = np.bincount(features)
-    seen = np.flatnonzero(texts > 1)
-    positive = np.bincount(features[is_positive], minlength=len(texts))[seen]
-    observed = np.stack([positive, texts[seen] - positive])
-    expected = np.outer([labels.mean(), 1 - labels.mean()], texts[seen])
+def _telling(
+    texts: Iterable[np.ndarray], n_features: int, labels: np.ndarray, settings: Settings
+) -> tuple[np.ndarray, np.ndarray]:
+    """Given each text's features, return those that tell the classes apart, and their leans."""
+    holders = np.zeros((2, n_features), np.int32)
+    for features, is_positive in zip(texts, labels, strict=True):
+        holders[0 if is_positive else 1, features] += 1  # A repeated index is added to once.
+    seen = np.flatnonzero(holders[0] + holders[1] > 1)
+    observed = holders[:, seen]
+    expected = np.outer([labels.mean(), 1 - labels.mean()], observed.sum(0))
     evidence = (observed * np.log(np.maximum(observed, 1) / expected)).sum(0)
 
     best = np.argsort(-evidence, kind="stable")[: settings.max_embeddings]

@@ -11,7 +11,6 @@ from starworks.llm import queries
 from starworks.llm.bpe_stream import Codec, Decoder, Encoder, decode, encode, sufficient_lookahead
 from starworks.llm.byte_bpe import BREAK, ByteBpe
 from starworks.llm.corpus import tokenizer_file
-from starworks.llm.memo import WordMemo
 from starworks.llm.token_counts import TokenCounter, count_tokens
 from tests.helpers import bag, frame, plan_of, rows_of
 from tests.llm.texts import documents, odd_rows
@@ -94,12 +93,10 @@ def test_counts_do_not_depend_on_chunks_or_restarts(cramped_counter, library, te
     assert cramped_counter.count(texts).tolist() == [len(ids_of(library, text)) for text in texts]
 
 
-def test_a_full_memo_keeps_its_earliest_words():
-    memo = WordMemo(capacity=4)
-    for number in range(100):
-        memo.remember(bytes([number]), b"")
-    assert len(memo) <= 4
-    assert b"\0" in memo
+def test_only_so_many_pieces_are_remembered(bpe, library):
+    codec, text = Codec(bpe, remembered_pieces=8), " ".join(map(str, range(100)))
+    assert codec.encode(text) == packed(ids_of(library, text))
+    assert len(codec.piece_ids) <= 8
 
 
 def test_other_kinds_of_vocabulary_are_refused():
