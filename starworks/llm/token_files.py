@@ -15,18 +15,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from starworks.llm.blocks import per_document
-from starworks.llm.memo import WordMemo
-from starworks.llm.words import offsets_of, plain_words, utf8
+from starworks.llm.blocks import LARGE_BLOCK_BYTES, per_document
+from starworks.llm.words import offsets_of, plain_words
 from starworks.operators.ordering import running_total
 from starworks.sources.folders import literal_path
 from starworks.sources.scratch import materialized
 
 _WORDS_PER_CALL = 256
+_MEMO_BYTES = 64 << 20
 
 
 def write_token_files(
@@ -66,7 +67,7 @@ def write_token_files(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    encoded = per_document(rows, measure, "n_tokens long, token_ids array<int>")
+    encoded = per_document(rows, measure, "n_tokens long, token_ids array<int>", LARGE_BLOCK_BYTES)
     encoded.write.options(**options).orc(path)
 
 
@@ -106,12 +107,12 @@ class _Encoder:
     """A tokenizer that travels as its file's content.
 
     One that drops white space gives a text the ids of its words, so it is asked about each distinct
-    word once. Any other is given whole texts.
+    word once, as long as a memo of bounded size holds it. Any other is given whole texts.
     """
 
     def __init__(self, path: str):
         self._saved = Path(path).read_text(encoding="utf-8")
-        self._memo = WordMemo()
+        self._memo = pa.schema({"word": pa.string(), "ids": pa.large_binary()}).empty_table()
         self._by_word = self._drops_white_space()
 
     def _load(self) -> Tokenizer:
@@ -148,23 +149,34 @@ class _Encoder:
             each = [self._library_ids([text]) for text in texts.to_pylist()]
             return np.concatenate(each), offsets_of([len(ids) for ids in each])
         words = plain_words(texts)
-        packed = pa.array(self._word_ids(utf8(words.distinct)), pa.large_binary()).take(words.ids)
+        packed = self._word_ids(words.distinct).take(words.ids)
         _, offsets, content = packed.buffers()
         bounds = np.frombuffer(offsets, np.int64)[words.bounds] // 4
         return np.frombuffer(content, np.int32, bounds[-1]), bounds
 
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._memo.get, words))
-        new = [number for number, ids in enumerate(found) if ids is None]
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        lines = [b"\n".join([*map(words.__getitem__, call), b""]).decode() for call in calls]
-        ids = self._library_ids(lines)
-        separators = np.flatnonzero(ids == self._tokenizer.token_to_id("\n")) * 4
-        content, start = ids.tobytes(), 0
-        for number, end in zip(new, separators.tolist(), strict=True):
-            found[number] = self._memo.remember(words[number], content[start:end])
-            start = end + 4
-        return found
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Return the packed ids of distinct words, from the memo or else from the library."""
+        places = pc.index_in(self._memo["word"], words)
+        known = places.drop_null().to_numpy()
+        remembered = self._memo["ids"].filter(places.is_valid())
+        new = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
+        learnt = pa.table({"word": words.take(new), "ids": self._ask_library(words.take(new))})
+        # Frequent words are met early, so a full memo forgets its newer half.
+        if self._memo.nbytes > _MEMO_BYTES:
+            batches = self._memo.to_batches()
+            self._memo = pa.Table.from_batches(batches[: len(batches) // 2], self._memo.schema)
+        self._memo = pa.concat_tables([self._memo, learnt])
+        found = pa.concat_arrays([*remembered.chunks, *learnt["ids"].chunks])
+        return found.take(np.argsort(np.append(known, new)))
+
+    def _ask_library(self, words: pa.Array) -> pa.Array:
+        bounds = [*range(0, len(words), _WORDS_PER_CALL), len(words)]
+        calls = pc.binary_join(pa.ListArray.from_arrays(bounds, words), "\n")
+        ids = self._library_ids([f"{lines}\n" for lines in calls.to_pylist()])
+        is_end = ids == self._tokenizer.token_to_id("\n")
+        ends = np.flatnonzero(is_end) - np.arange(len(words))
+        buffers = map(pa.py_buffer, (np.append(0, ends) * ids.itemsize, ids[~is_end]))
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, *buffers])
 
     def _library_ids(self, texts: list[str]) -> np.ndarray:
         encode = self._tokenizer.encode_batch_fast
