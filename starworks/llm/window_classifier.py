@@ -39,8 +39,8 @@ class Settings:
     hidden: int = 8
     min_evidence: float = 8.0
     max_embeddings: int = 1 << 14
-    rounds: int = 4
-    steps_per_round: int = 100
+    epochs: int = 4
+    steps_per_epoch: int = 100
     batch: int = 256
     rate: float = 0.01
     seed: int = 7
@@ -158,10 +158,10 @@ class WindowClassifier:
         suspicion = np.concatenate([leans[ids].max(0) for ids in windows.batches()])
         negatives, quarter = np.flatnonzero(~labels[windows.text]), settings.batch // 4
         targets = np.arange(4 * quarter) < quarter
-        for finished in range(settings.rounds):
+        for finished in range(settings.epochs):
             best = windows.best(self._logits(word_rows, grams, windows) if finished else suspicion)
             pools = best[labels & (words.counts > 0)], best[~labels], best[~labels], negatives
-            for _ in range(settings.steps_per_round):
+            for _ in range(settings.steps_per_epoch):
                 ids = windows.ids(np.concatenate([random.choice(pool, quarter) for pool in pools]))
                 optimizer.step(self._gradients(ids, targets, word_rows, grams))
 

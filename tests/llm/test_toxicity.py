@@ -37,7 +37,7 @@ def labelled(spark):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_toxicity(*labelled(spark), settings=Settings(rounds=2))
+    return fit_toxicity(*labelled(spark), settings=Settings(epochs=2))
 
 
 @pytest.fixture
