@@ -8,18 +8,20 @@ Spark's part is to bring every linked pair into one small tile, which a prefix t
    sets thus meet in a few buckets instead of once for every common shingle.
 4. Prefixes are a little longer than needed, so that each set may ignore the buckets that only a few
    of its shingles lead to. That removes chance encounters and still loses no link.
-5. Large buckets are cut into blocks of bounded size, and each pair of blocks is a tile.
+5. In a large bucket, the sets that lie close to its centre must all link with each other. They form
+   a clique, whose links are counted without any comparison.
+6. Large buckets are cut into blocks of bounded size, and two blocks that must meet are a tile.
 
-A pair is joined only in the first bucket that it shares. A tile returns one row for each linked
-set and never the pairs, so the output stays linear in a group of near copies. Counting all its links
-is still quadratic in the group's distinct sets; that work is spread over as many tiles as it needs.
+A pair is joined only in the first bucket that it shares, and a tile returns one row for each linked
+set, never the pairs. Work is thus linear in a group of exact or close copies. Only for sets near
+the threshold does it grow with their number times the group's size, spread over as many tiles.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starworks.llm.blocks import per_document, text_function
@@ -57,8 +59,10 @@ def similarity_groups(
         ):
             rows, sets = (materialized(table.drop("prefix")) for table in (outlines, prefixes))
             members = _bucket_members(prefixes)
-        tiles = _tiles(docs, _with_blocks(members, block_sets), order)
-        links = materialized(_join_tiles(tiles, percent))
+        with staged(_candidates(docs, members, order, block_sets)) as candidates:
+            cliques = materialized(_cliques(candidates, percent))
+            tiles = _tiles(lookup(candidates, cliques, ["digest"]), block_sets)
+            links = materialized(_join_tiles(tiles, percent).union(_clique_links(sets, cliques)))
 
     roots = component_roots(links.select("node", "connected"))
     counts = links.groupBy("digest").agg(F.sum("links").alias("links"))
@@ -125,17 +129,19 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
         return materialized(members.drop("count", "ignored"))
 
 
-def _with_blocks(members: DataFrame, block_sets: int) -> DataFrame:
-    """Return each set that meets another, with its ``buckets`` and their numbers of blocks."""
-    blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / _BLOCK_SHINGLES))
-    buckets = members.groupBy("anchor").agg(blocks.alias("blocks"), F.count("*").alias("sets"))
-    visits = lookup(members, buckets.where(F.col("sets") > 1), ["anchor"], "inner")
-    own = F.collect_list(F.struct("anchor", "blocks")).alias("buckets")
-    return visits.groupBy(F.col("node").alias("doc_id"), "digest", "copies").agg(own)
-
+def _candidates(
+    docs: DataFrame, members: DataFrame, order: Broadcast, block_sets: int
+) -> DataFrame:
+    """Return each set that meets another with its ``shingles`` and the ``anchors`` of its buckets.
 
-def _tiles(docs: DataFrame, visitors: DataFrame, order: Broadcast) -> DataFrame:
-    """Shingle the visiting sets again, and return each once for every tile that it is part of."""
+    Its ``crowd`` is the largest of those buckets, if that has more sets than one block.
+    """
+    buckets = members.groupBy("anchor").count().where(F.col("count") > 1)
+    visits = lookup(members, buckets, ["anchor"], "inner")
+    crowded = F.when(F.col("count") > block_sets, F.struct("count", "anchor"))
+    visitors = visits.groupBy(F.col("node").alias("doc_id"), "digest", "copies", "size").agg(
+        F.collect_list("anchor").alias("anchors"), F.max(crowded).anchor.alias("crowd")
+    )
 
     def whole_set(texts: pa.Array) -> list[tuple]:
         return [(set_digest(own), own) for own in order.value.ordered_sets(texts)]
@@ -144,41 +150,91 @@ def _tiles(docs: DataFrame, visitors: DataFrame, order: Broadcast) -> DataFrame:
     sets = lookup(docs, visitors, ["doc_id"], "inner").withColumn("own", shingled(whole_text()))
     # An id may have further rows, with the same text or with another.
     is_its_text = F.col("own.digest") == F.col("digest")
-    sets = sets.groupBy(F.col("doc_id").alias("node"), "digest", "copies").agg(
-        F.any_value("buckets").alias("buckets"),
+    return sets.groupBy(F.col("doc_id").alias("node"), "digest", "copies", "size", "crowd").agg(
+        F.any_value("anchors").alias("anchors"),
         F.any_value(F.when(is_its_text, F.col("own.shingles")), True).alias("shingles"),
     )
 
-    visits = sets.select("*", F.inline("buckets"))
-    visits = visits.withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
-    visits = visits.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return visits.select(
-        "anchor",
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        "block",
-        _earlier_anchors().alias("earlier"),
-        "node",
-        "digest",
-        "copies",
-        "shingles",
+
+def _cliques(candidates: DataFrame, percent: int) -> DataFrame:
+    """Return the ``digest`` and ``clique`` of the sets that are close to their crowd's centre.
+
+    The centre is what most of the crowd holds. Two sets overlap in all of it that neither lacks, so
+    they link if each by itself, with twice its own losses, would link with a set of its own size.
+    """
+    crowded = candidates.where(F.isnotnull("crowd"))
+    holders = crowded.select("crowd", F.explode("shingles").alias("shingle"))
+    halves = crowded.groupBy("crowd").agg((F.count("*") / 2).alias("half"))
+    usual = lookup(holders.groupBy("crowd", "shingle").count(), halves, ["crowd"], "inner")
+    usual = usual.where(F.col("count") > F.col("half"))
+    centres = usual.groupBy("crowd").agg(F.collect_list("shingle").alias("centre"))
+
+    certain = F.size("centre") - 2 * F.size(F.array_except("centre", "shingles")).cast("long")
+    is_close = (100 + percent) * certain >= percent * 2 * F.col("size")
+    close = lookup(crowded, centres, ["crowd"], "inner").where(is_close)
+    return close.select("digest", F.col("crowd").alias("clique"))
+
+
+def _clique_links(sets: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Return for each set of a clique its number of ``links`` in it and a ``connected`` node."""
+    members = sets.join(cliques, "digest")
+    totals = members.groupBy("clique").agg(
+        F.sum("copies").alias("total"), F.min("node").alias("connected")
     )
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return lookup(members, totals, ["clique"], "inner").select("node", "digest", links, "connected")
+
 
+def _tiles(candidates: DataFrame, block_sets: int) -> DataFrame:
+    """Return each set once for every tile that it is part of, with its ``marks`` there.
 
-def _earlier_anchors() -> Column:
-    return F.filter(F.col("buckets.anchor"), lambda anchor: anchor < F.col("anchor"))
+    Sets with a mark in common, a clique or an earlier bucket, have met already. Those with a large
+    bucket's commonest mark fill its inner blocks, which need to meet only the outer ones.
+    """
+    earlier = F.filter("anchors", lambda anchor: anchor < F.col("anchor"))
+    marks = F.transform(earlier, lambda anchor: F.concat(F.lit("bucket "), anchor))
+    marks = F.array_compact(F.array_append(marks, F.concat(F.lit("clique "), "clique")))
+    visits = candidates.withColumn("anchor", F.explode("anchors")).withColumn("marks", marks)
+    visits = lookup(visits, _block_plans(visits, block_sets), ["anchor"])
+
+    outer, inner = F.coalesce("outer", F.lit(1)), F.zeroifnull("inner")
+    is_inner, spread = F.array_contains("marks", F.col("mark")), F.xxhash64("digest")
+    block = F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
+    last_partner = F.when(is_inner, outer).otherwise(outer + inner) - 1
+    other = F.explode(F.sequence(F.lit(0), last_partner))
+    visits = visits.where(outer > 0).withColumn("block", block).withColumn("other", other)
+    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    sets = "node", "digest", "copies", "shingles"
+    return visits.select("anchor", low, high, "block", "marks", *sets)
+
+
+def _block_plans(visits: DataFrame, block_sets: int) -> DataFrame:
+    """Return each large bucket's commonest ``mark``, and its ``inner`` and ``outer`` blocks."""
+    load = F.greatest("size", F.lit(_BLOCK_SHINGLES // block_sets)).alias("load")
+    # A null mark stands for the whole bucket.
+    mark = F.explode(F.array_append("marks", F.lit(None).cast("string"))).alias("mark")
+    loads = visits.select("anchor", mark, load).groupBy("anchor", "mark")
+    marked = F.max(F.when(F.isnotnull("mark"), F.struct("load", "mark")))
+    buckets = loads.agg(F.sum("load").alias("load")).groupBy("anchor")
+    plans = buckets.agg(
+        marked.mark.alias("mark"),
+        F.ceil(marked.load / _BLOCK_SHINGLES).alias("inner"),
+        F.ceil((F.max("load") - F.zeroifnull(marked.load)) / _BLOCK_SHINGLES).alias("outer"),
+        (F.max("load") > _BLOCK_SHINGLES).alias("is_large"),
+    )
+    return plans.where("is_large")
 
 
 def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
     """Return for each tile and linked set its number of ``links`` and a ``connected`` node."""
 
     def join(tile: pa.Table) -> pa.Table:
-        shingles, earlier = (tile[name].combine_chunks() for name in ("shingles", "earlier"))
+        shingles, named = (tile[name].combine_chunks() for name in ("shingles", "marks"))
         sets = Members(pc.list_parent_indices(shingles).to_numpy(), shingles.flatten().to_numpy())
-        # Sets meet in another tile if they share an earlier bucket, or one of two blocks.
-        owners = pc.list_parent_indices(earlier).to_numpy()
-        marks = earlier.flatten().dictionary_encode().indices.to_numpy()
+        owners = pc.list_parent_indices(named).to_numpy()
+        marks = named.flatten().dictionary_encode().indices.to_numpy()
         if tile["low"][0] != tile["high"][0]:
+            # The sets of one block meet in that block's own tile, so it marks them too.
             owners = np.append(owners, np.arange(len(tile)))
             marks = np.append(marks, -1 - tile["block"].to_numpy())
         copies = tile["copies"].to_numpy()

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from starworks.llm import jaccard_join
 from starworks.llm.jaccard_join import similarity_groups, without_near_duplicates
 from starworks.llm.prefix_tree import Members, join_sets
 from starworks.llm.queries import near_duplicate_groups
@@ -85,6 +86,21 @@ def test_no_link_is_lost_or_doubled_however_buckets_are_cut(spark, percent, bloc
     assert rows_of(groups) == bag(*expected_groups(rows, percent))
 
 
+def test_a_huge_group_of_close_copies_is_counted_without_comparing_them(spark, monkeypatch):
+    join_tiles, tile_rows = jaccard_join._join_tiles, []
+
+    def counting(tiles, percent):
+        tile_rows.append(tiles.count())
+        return join_tiles(tiles, percent)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", counting)
+    page = prose(1, 100).split()
+    texts = (" ".join([*page[: at % 100], str(at), *page[at % 100 :]]) for at in range(6000))
+    groups = similarity_groups(documents(spark, list(enumerate(texts))), block_sets=50)
+    assert rows_of(groups, "component_id", "n_links") == {(0, 5999): 6000}
+    assert tile_rows == [0]
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows(spark, rows):
     assert rows_of(similarity_groups(documents(spark, rows))) == bag(*expected_groups(rows))
