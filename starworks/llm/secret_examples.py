@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_FINDING = "struct<before: string, value: string, after: string, is_secret: boolean>"
 _SECRET_NAMES = (
     "token api_key apiKey secret client_secret password passwd access_token auth_token private_key"
     " SECRET_KEY DB_PASSWORD credential Authorization"
@@ -42,7 +43,7 @@ _PATHS = (
 def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
     """Return ``path``, ``before``, ``value``, ``after`` and ``is_secret`` of typical findings.
 
-    Secrets are random keys and passwords under telling names, and prefixed keys anywhere. False
+    Secrets are random keys and passwords in telling places, and prefixed keys anywhere. False
     positives are hashes and ids under other names, numbers, identifiers and placeholders.
     """
     draw = _Draws()
@@ -52,36 +53,43 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
     random = draw.one_of([draw.hex(), F.upper(draw.hex()), draw.base64(20, 64)])
     word, other_word, joint = draw.one_of(_WORDS), draw.one_of(_WORDS), draw.one_of("_-")
     digits = F.translate(draw.hex(), "abcdef", "").substr(F.lit(1), draw.number(12, 20))
+    password = F.concat(draw.base64(4, 9), draw.one_of(["", *"!#%*"]), draw.base64(4, 9))
+    placeholder = F.concat(draw.one_of(_PLACEHOLDERS), joint, word, joint, other_word)
+    variable = F.concat(F.lit("${"), F.upper(F.concat_ws("_", word, other_word)), F.lit("}"))
+    web_token = F.concat(F.lit("eyJ"), F.concat_ws(".", *(draw.base64(20, 64) for _ in range(3))))
+    key_block = F.concat_ws("\n", *(draw.base64(64, 64) for _ in range(4)))
+
+    def named(name: Column) -> tuple[Column, Column]:
+        return F.concat(name, draw.one_of(_ASSIGNMENTS)), draw.one_of(_ENDINGS)
+
+    address = F.lit("scheme://user:"), F.lit("@host/data")
+    private_key = F.lit("PRIVATE KEY-----\n"), F.lit("\n-----END")
     kinds = [
-        (True, secret, random),
-        (True, secret, F.concat(draw.base64(4, 9), draw.one_of("!#%@*"), draw.base64(4, 9))),
-        (True, any_name, F.concat(draw.one_of(_KEY_PREFIXES), draw.base64(24, 48))),
-        (True, secret, draw.hex()),
-        (False, harmless, random),
-        (False, neutral, draw.hex()),
-        (False, any_name, digits),
-        (False, secret, F.concat(draw.one_of(_PLACEHOLDERS), joint, word, joint, other_word)),
-        (False, secret, F.repeat(draw.one_of("xX0*"), draw.number(8, 40))),
-        (False, secret, F.concat(F.lit("${"), F.upper(F.concat_ws("_", word, word)), F.lit("}"))),
-        (False, any_name, F.concat(word, F.initcap(other_word), draw.number(1, 256))),
-        (False, any_name, F.concat_ws("/", word, draw.number(1, 2030), other_word)),
+        (True, named(secret), random),
+        (True, named(secret), draw.hex()),
+        (True, named(secret), password),
+        (True, named(any_name), F.concat(draw.one_of(_KEY_PREFIXES), draw.base64(24, 48))),
+        (True, named(any_name), web_token),
+        (True, address, password),
+        (True, private_key, key_block),
+        (False, named(harmless), random),
+        (False, named(neutral), random),
+        (False, named(any_name), digits),
+        (False, named(secret), draw.one_of([placeholder, variable])),
+        (False, named(secret), F.repeat(draw.one_of("xX0*"), draw.number(8, 40))),
+        (False, address, draw.one_of([placeholder, variable, word])),
+        (False, named(any_name), F.concat(word, F.initcap(other_word), draw.number(1, 256))),
+        (False, named(any_name), F.concat_ws("/", word, draw.number(1, 2030), other_word)),
+    ]
+    structs = [
+        F.struct(before, value, after, F.lit(is_secret)).cast(_FINDING)
+        for is_secret, (before, after), value in kinds
     ]
-    kind = draw.one_of(
-        [
-            F.struct(F.lit(label).alias("is_secret"), name.alias("name"), value.alias("value"))
-            for label, name, value in kinds
-        ]
-    )
-    examples = spark.range(count, numPartitions=1).select("id", kind.alias("kind"))
+    chosen = F.inline(F.array(draw.one_of(structs)))
+    examples = spark.range(count, numPartitions=1).select("id", chosen)
     # Real secrets are rarer in documentation, tests and lock files, which the list ends with.
-    path = F.when(F.col("kind.is_secret") & (draw.number(0, 3) > 0), draw.one_of(_PATHS[:-3]))
-    return examples.select(
-        path.otherwise(draw.one_of(_PATHS)).alias("path"),
-        F.concat("kind.name", draw.one_of(_ASSIGNMENTS)).alias("before"),
-        "kind.value",
-        draw.one_of(_ENDINGS).alias("after"),
-        "kind.is_secret",
-    )
+    path = F.when(F.col("is_secret") & (draw.number(0, 3) > 0), draw.one_of(_PATHS[:-3]))
+    return examples.select(path.otherwise(draw.one_of(_PATHS)).alias("path"), "*").drop("id")
 
 
 class _Draws:

@@ -28,10 +28,16 @@ DICTIONARY = tuple(
 
 _CANDIDATE = "|".join(
     [
+        # The body of a private key block.
+        r"(?<=\n)(?<=PRIVATE KEY-----\r?\n)[\w+/=\r\n]*[\w+/=]",
         # A quoted value that is assigned to something.
         r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])""",
         # A bare value after a name and an equals sign, up to the next parameter.
         r"""(?<=\w=)[^\s"'=&;,]{8,}+={0,2}""",
+        # The password in an address.
+        r"(?<=:)(?<=://[\w.-]{1,64}:)[^\s/@]++(?=@)",
+        # A JSON web token.
+        r"(?<![\w-])eyJ[\w-]++\.[\w-]++\.[\w-]++",
         # A long run of key characters that has a digit or a change to upper case.
         r"(?<![\w+/-])(?=[\w+/-]{12})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))"
         r"[\w+/-]++(?:={1,2}(?![\w\"']))?+",
@@ -61,7 +67,7 @@ class SecretFilter:
         findings: DataFrame,
         dictionary: Sequence[str] = DICTIONARY,
         trees: int = 15,
-        depth: int = 7,
+        depth: int = 8,
     ):
         longest_first = sorted(dictionary, key=len, reverse=True)
         self._dictionary = "|".join(f"\\Q{word.lower()}\\E" for word in longest_first)
@@ -98,11 +104,12 @@ class SecretFilter:
             "symbol_changes": rate(r"[^\W_](?=[\W_])|[\W_](?=[^\W_])"),
             "repeats": rate(r"(.)(?=\1)"),
             "digits": rate(r"\d"),
-            "has_prefix": value.rlike("^[a-z]{2,4}[_-]"),
+            "has_prefix": value.rlike("^([a-z]{2,4}[_-]|eyJ)"),
             "dictionary_coverage": 1 - uncovered / length,
             "config_path": F.lower(path).rlike(_CONFIG_PATHS),
             "example_path": F.lower(path).rlike(_EXAMPLE_PATHS),
             "assigned": before.rlike(r"""[=:]\s*["']?$"""),
+            "in_address": before.rlike(":$") & after.startswith("@"),
             "secret_name": before.rlike(rf"({_SECRET_WORDS})\w*\W*$"),
             "harmless_name": before.rlike(rf"({_HARMLESS_WORDS})\w*\W*$"),
             "secret_nearby": F.concat_ws(" ", before, after).rlike(_SECRET_WORDS),
