@@ -10,6 +10,7 @@ maps. No chunk waits for the one before it, so one long text is as fast as many
 """
 
 from functools import cached_property
+from itertools import count
 from os.path import commonprefix
 
 import numpy as np
@@ -22,10 +23,12 @@ from starworks.llm.byte_bpe import BREAK, ByteBpe
 from starworks.llm.words import offsets_of
 
 _START = 0
-# A table entry is a state and, in its lower bits, a count. A negative one is not compiled yet.
+# A table entry is a state and, in its lower bits, a count plus one. Zero means not compiled yet.
 _COUNT_BITS = 10
 # A chunk's likely entry state is found by reading so many bytes before it.
 _LOOKBACK = 16
+# Ordinary text has corrected every wrong guess after so many attempts.
+_SINGLE_ATTEMPTS = 2
 # An entry of a chunk's map is named by the chunk and, in the lower bits, the entry state.
 _STATE_BITS = 32
 
@@ -48,7 +51,8 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 class CountingTransducer:
     """The transducer from bytes and breaks to counts.
 
-    A corpus visits a tiny part of its states, so a transition is compiled when first taken.
+    A corpus visits a tiny part of its states, so a transition is compiled when first taken. A state
+    has few of them, so its upper half-bytes point to rows for the lower ones, or to empty row 0.
     """
 
     def __init__(self, bpe: ByteBpe):
@@ -59,53 +63,69 @@ class CountingTransducer:
     def restart(self, pending: bytes) -> int:
         """Forget all that was compiled, and return the new state for these pending bytes."""
         self.pending, self._numbers = [b""], {b"": _START}
-        self._table = np.full(256, -1, np.int32)
+        self._rows, self._entries = np.zeros((2, 16), np.int32)
+        self._row_count = 1
         return self._state(pending)
 
     def _state(self, pending: bytes) -> int:
         number = self._numbers.setdefault(pending, len(self.pending))
         if number == len(self.pending):
             self.pending.append(pending)
-            if number * 256 >= len(self._table):
-                self._table = np.pad(self._table, (0, (number // 2 + 1) * 256), constant_values=-1)
+            self._rows = _with_room(self._rows, number)
         return number
 
-    def _compile(self, state: int, symbol: bytes) -> int:
+    def _compile(self, state: int, symbol: int) -> None:
+        onward, emitted = self._transition(state, bytes([symbol]))
+        if not self._rows[state << 4 | symbol >> 4]:
+            self._rows[state << 4 | symbol >> 4] = self._row_count
+            self._entries = _with_room(self._entries, self._row_count)
+            self._row_count += 1
+        row = int(self._rows[state << 4 | symbol >> 4])
+        self._entries[row << 4 | symbol & 15] = onward << _COUNT_BITS | emitted + 1
+
+    def _transition(self, state: int, symbol: bytes) -> tuple[int, int]:
         text = self.pending[state]
         if symbol == BREAK:
-            return _START << _COUNT_BITS | len(self._bpe.merge(text))
+            return _START, len(self._bpe.merge(text))
         # The token that covers the next byte starts at one of these places, and the tokens before
         # it are those of the text up to there. What all places agree on is certain.
         text += symbol
         places = [at for at in range(len(text) + 1) if text[at:] in self._unfinished]
         certain = commonprefix([self._bpe.merge(text[:at]) for at in places]) if places[0] else []
         done = sum(len(self._bpe.spellings[token]) for token in certain)
-        return self._state(text[done:]) << _COUNT_BITS | len(certain)
+        return self._state(text[done:]), len(certain)
 
     def run(self, states: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read each row of ``chunks`` from its state, and return exit states and counts."""
-        counts = np.zeros(len(states), np.int32)
+        counts = np.full(len(states), -chunks.shape[1], np.int32)
         for symbols in np.ascontiguousarray(chunks.T):
-            transitions = states << 8 | symbols
-            entries = self._table.take(transitions)
-            if entries.min() < 0:
-                for new in set(transitions[entries < 0].tolist()):
-                    entry = self._compile(new >> 8, bytes([new & 0xFF]))
-                    self._table[new] = entry
-                entries = self._table.take(transitions)
+            entries = self._look_up(states, symbols)
+            if not entries.all():
+                new = np.flatnonzero(entries == 0)
+                for taken in set(zip(states[new].tolist(), symbols[new].tolist(), strict=True)):
+                    self._compile(*taken)
+                entries[new] = self._look_up(states[new], symbols[new])
             states = entries >> _COUNT_BITS
             counts += entries & (1 << _COUNT_BITS) - 1
         return states, counts
 
+    def _look_up(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        return self._entries.take(self._rows.take(states << 4 | symbols >> 4) << 4 | symbols & 15)
+
+
+def _with_room(table: np.ndarray, row: int) -> np.ndarray:
+    """Double a table with rows of 16 if it lacks this row."""
+    return table if row << 4 < len(table) else np.pad(table, (0, len(table)))
+
 
 class TokenCounter:
     """Counts the tokens of many texts, ``lanes`` chunks at a time.
 
-    The compiled table takes 1 KB for each state and is dropped when it outgrows ``max_states``.
+    The compiled table takes some 300 bytes a state and is dropped when it outgrows ``max_states``.
     """
 
     def __init__(
-        self, bpe: ByteBpe, chunk_bytes: int = 64, lanes: int = 4096, max_states: int = 1 << 17
+        self, bpe: ByteBpe, chunk_bytes: int = 64, lanes: int = 4096, max_states: int = 1 << 18
     ):
         self._bpe, self._chunk_bytes = bpe, chunk_bytes
         self._lanes, self._max_states = lanes, max_states
@@ -140,7 +160,7 @@ class TokenCounter:
         # One more entry stands for the end and maps to itself.
         onward = np.append(np.searchsorted(entries, exits), len(entries))
         counts = np.append(counts, 0)
-        path, before = np.zeros(1, np.int64), np.zeros(1, np.int64)
+        path, before = np.searchsorted(entries, [state]), np.zeros(1, np.int64)
         while len(path) <= len(chunks):
             path, before = np.append(path, onward[path]), np.append(before, before + counts[path])
             onward, counts = onward[onward], counts + counts[onward]
@@ -155,11 +175,22 @@ class TokenCounter:
         likely, _ = self._transducer.run(np.full(len(chunks), _START), chunks[:, -_LOOKBACK:])
         missing = np.arange(len(chunks)) << _STATE_BITS | np.append(state, likely[:-1])
         maps = np.empty((3, 0), np.int64)
-        while len(missing):
+        for attempt in count():
             numbers, states = np.divmod(missing, 1 << _STATE_BITS)
             states, counts = self._transducer.run(states, chunks[numbers])
             exits = numbers + 1 << _STATE_BITS | states
             maps = np.hstack([maps, [missing, exits, counts]])
             wanted = exits[numbers + 1 < len(chunks)]
             missing = np.unique(wanted[~np.isin(wanted, maps[0])])
-        return tuple(maps[:, np.argsort(maps[0])])
+            if not len(missing):
+                return tuple(maps[:, np.argsort(maps[0])])
+            if attempt >= _SINGLE_ATTEMPTS:
+                missing = np.setdiff1d(_in_equal_chunks(missing, chunks), maps[0])
+
+
+def _in_equal_chunks(entries: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    """Repeat entries for all chunks of equal content, so a periodic run needs few attempts."""
+    contents = np.unique(chunks.view(f"V{chunks.shape[1]}").ravel(), return_inverse=True)[1]
+    numbers, states = np.divmod(entries, 1 << _STATE_BITS)
+    wanted = set(zip(contents[numbers], states, strict=True))
+    return np.hstack([np.flatnonzero(contents == own) << _STATE_BITS | at for own, at in wanted])

@@ -133,3 +133,19 @@ def test_queries_match_the_library_without_a_shuffle(spark, sample_dir, sample_t
         assert "Exchange" not in plan_of(result)
         assert plan_of(result).count("ArrowEvalPython") == 1
         assert rows_of(result) == bag(*expected)
+
+
+def test_long_periodic_runs_are_counted_with_few_passes(monkeypatch, bpe, library):
+    counter, passes = TokenCounter(bpe), []
+    run = counter._transducer.run
+    monkeypatch.setattr(counter._transducer, "run", lambda *given: passes.append(1) or run(*given))
+    text = "-" * 100_000 + " " + "abc" * 30_000
+    assert counter.count([text]).tolist() == [len(ids_of(library, text))]
+    assert len(passes) < 20
+
+
+@pytest.mark.parametrize("unit", ["0", "ab", "語"])
+def test_a_run_keeps_its_phase_from_one_scan_to_the_next(bpe, library, unit):
+    texts = [unit * length for length in range(290, 310)]
+    counts = TokenCounter(bpe, chunk_bytes=7, lanes=20).count(texts)
+    assert counts.tolist() == [len(ids_of(library, text)) for text in texts]
