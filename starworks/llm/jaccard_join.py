@@ -24,6 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starworks.functions.text import quoted
 from starworks.llm.blocks import per_document, text_function
 from starworks.llm.corpus import whole_text
 from starworks.llm.prefix_tree import Members, join_sets
@@ -81,10 +82,12 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80)
     Of several rows with that id, the one with the smallest text stays. Rows with a null id all do.
     """
     groups = similarity_groups(docs, width, percent)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"), place.alias("place"))
-    kept = rows.where(F.col("place") == 1).join(firsts, "doc_id", "left_semi").select("row.*")
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("component_id")
+    # Being longer than all their names, this one clashes with no column.
+    place = f"_{max(docs.columns, key=len)}"
+    rows = docs.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+    distinct = rows.where(F.col(quoted(place)) == 1).drop(place)
+    kept = distinct.join(firsts, F.col("doc_id") == firsts["component_id"], "left_semi")
     return kept.union(docs.where(F.isnull("doc_id")))
 
 

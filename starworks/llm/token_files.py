@@ -162,10 +162,8 @@ class _Encoder:
         new = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
         learnt = pa.table({"word": words.take(new), "ids": self._ask_library(words.take(new))})
         # Frequent words are met early, so a full memo forgets its newer half.
-        if self._memo.nbytes > _MEMO_BYTES:
-            batches = self._memo.to_batches()
-            self._memo = pa.Table.from_batches(batches[: len(batches) // 2], self._memo.schema)
-        self._memo = pa.concat_tables([self._memo, learnt])
+        kept = len(self._memo) // 2 if self._memo.nbytes > _MEMO_BYTES else len(self._memo)
+        self._memo = pa.concat_tables([self._memo[:kept], learnt]).combine_chunks()
         found = pa.concat_arrays([*remembered.chunks, *learnt["ids"].chunks])
         return found.take(np.argsort(np.append(known, new)))
 

@@ -3,12 +3,15 @@
 import struct
 import zlib
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyarrow import orc
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starworks.llm import queries
+from starworks.llm import queries, token_files
 from starworks.llm.corpus import tokenizer_file
 from starworks.llm.token_files import read_token_files, token_index, write_token_files
 from tests.helpers import bag, rows_of
@@ -39,6 +42,23 @@ def test_odd_rows_come_back_from_the_files(spark, tmp_path, vocabulary, rows):
     assert rows_of(index) == bag(*expected_index(rows, vocabulary))
 
 
+def test_words_encode_like_whole_texts_while_the_memo_overflows(monkeypatch):
+    monkeypatch.setattr(token_files, "_MEMO_BYTES", 500)
+    path = tokenizer_file(queries.WORD_VOCABULARY)
+    encoder, tokenizer = token_files._Encoder(path), Tokenizer.from_file(path)
+    parts = st.sampled_from([*" \n\u00a0\u0301Σ1", "'s", "word", "<|endoftext|>"]) | st.characters(
+        codec="utf-8"
+    )
+
+    @given(st.lists(st.lists(parts).map("".join), min_size=1))
+    def agrees(texts):
+        ids, bounds = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert pa.ListArray.from_arrays(bounds, ids).to_pylist() == expected
+
+    agrees()
+
+
 def test_query_matches_the_library(spark, sample_dir, sample_texts):
     expected = expected_index(sample_texts.items(), queries.WORD_VOCABULARY)
     assert rows_of(queries.token_file_index(spark, sample_dir)) == bag(*expected)

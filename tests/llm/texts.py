@@ -41,7 +41,7 @@ def odd_rows():
 
 def documents(spark, rows):
     """Build documents in several partitions, with columns named like those that operators add."""
-    clashing = "found score row key word digest size place node n_words n_tokens held_out origin"
+    clashing = "found score row key word digest size node n_words held_out origin component_id"
     extras = (f"'mine' AS {name}" for name in clashing.split())
     return frame(spark, "doc_id long, text string", rows).repartition(3).selectExpr("*", *extras)
 
