@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from starworks.operators.joins import lookup
-from starworks.sources.scratch import checkpointed, materialized
+from starworks.sources.scratch import checkpointed
 
 Order = Sequence[Column | str]
 
@@ -68,26 +68,54 @@ def rank_within(
 ) -> DataFrame:
     """Add ``dense_rank``, ``rank`` and ``row_number`` by descending ``value`` within each group.
 
-    Null values come last and null is a group. All rows are numbered once; each rank then follows
-    from the numbers at which the row's group and its run of equal values begin.
+    Null values come last and null is a group. Each range ranks its part of a group by itself. One
+    row per part then tells what came before it, and whether a tie reaches across its beginning.
     """
-    numbered = number_rows(rows, [*group_by, F.desc(value), *tie_break], "_row")
-    runs = numbered.groupBy(*group_by, value).agg(F.min("_row").alias("_run_row"))
-    runs = number_rows(runs, ["_run_row"], "_run").withColumn("_group", F.struct(*group_by))
-    groups = runs.groupBy("_group").agg(
-        (F.min("_run_row") - 1).alias("_rows_before"), (F.min("_run") - 1).alias("_runs_before")
+    ranges = _sorted_ranges(rows, [*group_by, F.desc(value), *tie_break])
+    part = Window.partitionBy("_range", "_group")
+    local = ranges.withColumn("_group", F.struct(*group_by)).withColumns(
+        {
+            "row_number": F.row_number().over(part.orderBy(F.desc(value), "_position")),
+            "rank": F.rank().over(part.orderBy(F.desc(value))),
+            "dense_rank": F.dense_rank().over(part.orderBy(F.desc(value))),
+        }
     )
-    run_key = F.struct(*group_by, value)
-    ranks = lookup(runs, groups, ["_group"], "inner").select(
-        run_key.alias("_run_key"),
-        (F.col("_run") - F.col("_runs_before")).alias("dense_rank"),
-        (F.col("_run_row") - F.col("_rows_before")).alias("rank"),
+    ranked = local.join(_rank_offsets(local, value), ["_range", "_group"])
+    carried_rank = F.when(F.col("rank") == 1, F.col("_tie_rank"))
+    return ranked.select(
+        *rows.columns,
+        (F.col("_values_before") + F.col("dense_rank")).alias("dense_rank"),
+        F.coalesce(carried_rank, F.col("_rows_before") + F.col("rank")).alias("rank"),
+        (F.col("_rows_before") + F.col("row_number")).alias("row_number"),
+    )
+
+
+def _rank_offsets(local: DataFrame, value: str) -> DataFrame:
+    """For each part of a group: the rows and values before it, and the rank of a tie into it."""
+    parts = local.groupBy("_range", "_group").agg(
+        F.count("*").alias("rows"),
+        F.max("dense_rank").alias("values"),
+        F.max("rank").alias("last_rank"),
+        F.struct(F.min_by(value, "_position")).alias("first"),
+        F.struct(F.max_by(value, "_position")).alias("last"),
+    )
+    so_far = Window.partitionBy("_group").orderBy("_range")
+    rows, values, goes_on = F.col("rows"), F.col("values"), F.col("goes_on")
+    parts = parts.withColumns(
+        {
+            "goes_on": F.lag("last").over(so_far).eqNullSafe(F.col("first")),
+            "_rows_before": F.sum(rows).over(so_far) - rows,
+        }
+    )
+    new_last_rank = F.when(~goes_on | (values > 1), F.col("_rows_before") + F.col("last_rank"))
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    return parts.select(
+        "_range",
+        "_group",
         "_rows_before",
+        (F.sum(values - goes_on.cast("int")).over(so_far) - values).alias("_values_before"),
+        F.when(goes_on, F.max(new_last_rank).over(earlier)).alias("_tie_rank"),
     )
-    keyed = numbered.withColumn("_run_key", run_key)
-    ranked = lookup(keyed, materialized(ranks), ["_run_key"], "inner")
-    row_number = (F.col("_row") - F.col("_rows_before")).alias("row_number")
-    return ranked.select(*rows.columns, "dense_rank", "rank", row_number)
 
 
 def top_ranked(

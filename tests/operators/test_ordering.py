@@ -6,6 +6,7 @@ from decimal import Decimal
 from itertools import accumulate
 from statistics import median_low
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,9 @@ def test_three_ranks_differ_only_at_ties(spark):
     )
 
 
-def test_ranks_equal_window_functions_with_nulls_copies_and_long_ties(spark):
+@pytest.mark.parametrize("ranges", [3, 40])
+def test_ranks_equal_window_functions_with_nulls_copies_and_long_ties(spark, configure, ranges):
+    configure({"spark.sql.shuffle.partitions": ranges})
     draw = random.Random(2)
     years, amounts = [None, 2023, 2024, 2024, 2024], [None, -1, 3, 8, *[5] * 12]
     rows = [(n, draw.choice(years), draw.choice(amounts)) for n in range(400)]
