@@ -16,11 +16,6 @@ from starworks.functions.text import quoted
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def partition_folder(column: str, value: int | None) -> str:
-    """Return the name of the folder that holds a partition."""
-    return f"{column}={NULL_PARTITION if value is None else value}"
-
-
 def ensure_namespace(spark: SparkSession, name: str, path: str) -> None:
     """Create a namespace unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(path)}")

@@ -1,12 +1,13 @@
 """Tables in which a batch can replace rows without rewriting the files that hold them.
 
 A batch is appended like any other, and the keys of the rows that it replaces go to a plain side
-table. Reading is an anti join of the two. A merge thus costs what its batch costs, and the rewrite
-that all merges since then have put off happens once, when the table is compacted.
+table. The partitions that lost a row are read through an anti join with it. A merge thus costs what
+its batch costs, and the rewrite that many merges have put off happens once, at compaction.
 """
 
 from __future__ import annotations
 
+import dataclasses
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
@@ -22,7 +23,7 @@ class MergedTable(Table):
     @cached_property
     def replaced(self) -> Table:
         """Keys whose rows from versions before ``_before`` no longer count."""
-        return Table(self.spark, f"{self.path}/_replaced")
+        return Table(self.spark, f"{self.path}/_replaced", partition_by=self.partition_by)
 
     def _open(self, version: int) -> MergedSnapshot:
         return MergedSnapshot(**vars(super()._open(version)))
@@ -45,22 +46,39 @@ class MergedSnapshot(Snapshot):
         equal = (f"stored.{key} = replaced.{key}" for key in map(quoted, sorted(keys)))
         return " AND ".join([*equal, "stored._version < replaced._before"])
 
+    def _divided(self, side: Snapshot) -> tuple[Snapshot, Snapshot]:
+        """Return this version as two plain ones: the partitions that lost rows, and the others."""
+
+        def partition(folder: str) -> tuple[str, ...]:
+            return tuple(folder.split("/")[2:])
+
+        touched, plain = set(map(partition, side.folders)), Snapshot(**vars(self))
+        affected = tuple(folder for folder in self.folders if partition(folder) in touched)
+        intact = tuple(folder for folder in self.folders if partition(folder) not in touched)
+        return tuple(dataclasses.replace(plain, folders=own) for own in (affected, intact))
+
+    def _survivors(self, affected: Snapshot, side: Snapshot) -> DataFrame:
+        stored = self._scan(self.table.spark.read, affected.folders).alias("stored")
+        is_replaced = F.expr(self._is_replaced(side))
+        return self._columns(stored.join(side.read().alias("replaced"), is_replaced, "left_anti"))
+
     def read(self) -> DataFrame:
         """Read the rows that have not been replaced."""
         side = self._side()
         if side is None:
             return super().read()
-        stored = self._scan(self.table.spark.read, self.folders).alias("stored")
-        is_replaced = F.expr(self._is_replaced(side))
-        return self._columns(stored.join(side.read().alias("replaced"), is_replaced, "left_anti"))
+        affected, intact = self._divided(side)
+        survivors = self._survivors(affected, side)
+        return survivors.union(intact.read()) if intact.folders else survivors
 
     def as_sql(self, name: str) -> str:
         """Return the same rows as a SQL relation."""
-        side, stored = self._side(), super().as_sql(name)
+        side = self._side()
         if side is None:
-            return stored
-        replaced = side.as_sql(name)
-        return f"{stored} AS stored ANTI JOIN {replaced} AS replaced ON {self._is_replaced(side)}"
+            return super().as_sql(name)
+        affected, intact, replaced = (part.as_sql(name) for part in (*self._divided(side), side))
+        survivors = f"{affected} stored ANTI JOIN {replaced} replaced ON {self._is_replaced(side)}"
+        return f"(SELECT * FROM {survivors} UNION ALL {intact})"
 
     def replace(
         self,
@@ -93,15 +111,11 @@ class MergedSnapshot(Snapshot):
 
     def fold(self) -> MergedSnapshot:
         """Rewrite the partitions that hold replaced rows, so that reading needs no join."""
-        side, column = self._side(), self.table.partition_by
+        side = self._side()
         if side is None:
             return self
-        if column is None:
-            return self.overwrite(self.read())
-        # One value per partition folder.
-        touched = [value for (value,) in side.read().select(column).distinct().collect()]
-        is_touched = F.col(column).isin(touched) | (F.isnull(column) & F.lit(None in touched))
-        return self.replace_partitions(self.read().where(is_touched), touched, replaced=0)
+        affected, intact = self._divided(side)
+        return self.rewrite(self._survivors(affected, side), intact.folders, replaced=0)
 
     def compact(self, file_bytes: int = FILE_BYTES) -> Snapshot:
         """Fold the replaced rows out, and rewrite small files into large ones."""

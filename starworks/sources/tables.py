@@ -210,12 +210,8 @@ class Snapshot:
         """
         return self._write(rows, _APPEND, self.folders, mark, counters, tally)
 
-    def replace_partitions(
-        self, rows: DataFrame, values: Collection[int | None], **counters: int
-    ) -> Snapshot:
-        """Drop the partitions with these values and add ``rows``; the others keep their files."""
-        replaced = {catalog.partition_folder(self.table.partition_by, value) for value in values}
-        kept = [folder for folder in self.folders if folder.rpartition("/")[2] not in replaced]
+    def rewrite(self, rows: DataFrame, kept: Collection[str], **counters: int) -> Snapshot:
+        """Replace all but the ``kept`` folders by ``rows``."""
         return self._write(rows, _REWRITE, kept, None, counters)
 
     def compact(self, file_bytes: int = FILE_BYTES) -> Snapshot:
@@ -230,7 +226,7 @@ class Snapshot:
         if files >= sum(usage.files for usage in small.values()):
             return self
         rows = self._read(small).coalesce(files)
-        return self._write(rows, _REWRITE, [name for name in usages if name not in small], None, {})
+        return self.rewrite(rows, [name for name in usages if name not in small])
 
     def note(self, mark: Mark | None = None, **counters: int) -> Snapshot:
         """Add a version with the same rows, to record a mark or counters."""

@@ -77,7 +77,8 @@ def test_partitions_are_replaced_alone_and_pruned_through_the_name(spark, tmp_pa
     table = Table(spark, str(tmp_path), unique_name(), partition_by="year")
     columns = "year int, id int"
     first = table.overwrite(frame(spark, columns, [(None, 1), (2023, 2), (2024, 3)]))
-    first.replace_partitions(frame(spark, columns, [(None, 4)]), [None, 2023])
+    kept = [folder for folder in first.folders if folder.endswith("year=2024")]
+    first.rewrite(frame(spark, columns, [(None, 4)]), kept)
     assert rows_of(spark.table(table.name)) == rows_of(table.read()) == bag((None, 4), (2024, 3))
     assert "DataFilters: []" in plan_of(spark.table(table.name).where("year = 2024"))
     with pytest.raises(ValueError, match="partition_by='year'"):
