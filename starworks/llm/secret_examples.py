@@ -21,7 +21,7 @@ _HARMLESS_NAMES = (
 _NEUTRAL_NAMES = "value see use with data item export and".split()
 _ASSIGNMENTS = (' = "', "='", "=", ": ", '": "', " ")
 _ENDINGS = ('"', '",', "'", " ", "\n", "")
-_KEY_PREFIXES = ("key_", "sk-", "tok_live_", "pat_")
+_KEY_PREFIXES = ("key_", "sk-", "tok_live_", "pat_", "AIza")
 _PLACEHOLDERS = "your example dummy sample test changeme placeholder insert".split()
 _WORDS = (
     "api key token secret password here value user name default access config client server"
@@ -70,6 +70,7 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         (True, named(secret), password),
         (True, named(any_name), F.concat(draw.one_of(_KEY_PREFIXES), draw.base64(24, 48))),
         (True, named(any_name), web_token),
+        (True, named(any_name), F.concat(F.lit("AKIA"), F.upper(draw.base64(16, 16)))),
         (True, address, password),
         (True, private_key, key_block),
         (False, named(harmless), random),

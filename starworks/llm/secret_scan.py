@@ -43,6 +43,8 @@ _CANDIDATE = "|".join(
         r"[\w+/-]++(?:={1,2}(?![\w\"']))?+",
     ]
 )
+# How keys commonly begin: a short tag, encoded JSON, or the fixed letters of cloud access keys.
+_KEY_PREFIX = "^([a-z]{2,4}[_-]|eyJ|AKIA|ASIA|AIza)"
 # How many characters on either side of a candidate are searched for these words.
 _NEIGHBOURHOOD = 32
 _SECRET_WORDS = "token|secret|passw|pwd|key|credential|auth(?!or\\b)|bearer"
@@ -104,7 +106,7 @@ class SecretFilter:
             "symbol_changes": rate(r"[^\W_](?=[\W_])|[\W_](?=[^\W_])"),
             "repeats": rate(r"(.)(?=\1)"),
             "digits": rate(r"\d"),
-            "has_prefix": value.rlike("^([a-z]{2,4}[_-]|eyJ)"),
+            "has_prefix": value.rlike(_KEY_PREFIX),
             "dictionary_coverage": 1 - uncovered / length,
             "config_path": F.lower(path).rlike(_CONFIG_PATHS),
             "example_path": F.lower(path).rlike(_EXAMPLE_PATHS),
