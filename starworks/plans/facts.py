@@ -153,7 +153,7 @@ def backfill_year(newest_lines: DataFrame, fact: MergedTable, year: int) -> Snap
     """Bring every line that lies in ``year``, as stored or by its newest row, up to date.
 
     ``newest_lines`` has the fact's columns. A line that changes its year leaves one partition and
-    enters the other in the same write; years without such a line keep their files.
+    enters the other in the same write. Lines that are stored as they should be are not written.
     """
     target = fact.snapshot()
     stored = target.read().where(F.col("year") == year)
@@ -161,7 +161,17 @@ def backfill_year(newest_lines: DataFrame, fact: MergedTable, year: int) -> Snap
     affected = newest_lines.join(stored, LINE_KEY, "left").where(
         (F.col("year") == year) | F.col("_was_in_year")
     )
-    return upsert_lines(target, affected.select(*target.schema.names)).fold()
+    columns = target.schema.names
+    return upsert_lines(target, affected.select(*columns), derived=columns)
+
+
+def compact_fact(fact: MergedTable) -> Snapshot:
+    """Compact the fact. That changes no line, so a current copy of the unresolved ones stays so."""
+    before, copy = fact.snapshot(), unresolved_lines(fact).snapshot()
+    after = before.compact()
+    if copy.counters.get("fact") == before.version:
+        copy.note(Mark("fact", after.version))
+    return after
 
 
 def delivered_lines(bronze: DataFrame) -> DataFrame:

@@ -177,7 +177,8 @@ class Warehouse(WarehouseTables):
         Earlier versions of the customer tables, and so earlier loads, can no longer be read. Their
         folders are returned: the erasure is complete once those and the source files are deleted.
         """
-        list_for_erasure(requests, self.erased_customers)
+        id_type = self.dim_customers.read().schema["customer_id"].dataType
+        list_for_erasure(requests.select(F.col("customer_id").cast(id_type)), self.erased_customers)
         self.start_load(None, run_time)
         self.finish_load(run_time)
         return [
@@ -206,9 +207,10 @@ class Warehouse(WarehouseTables):
 
     def compact(self) -> None:
         """Rewrite small files into large ones, and fold replaced rows out of the gold tables."""
-        gold = self.product_stage, *(self.tables[name] for name in STAR_TABLES)
+        gold = self.product_stage, self.dim_customers, self.dim_products
         for table in (*self.bronze.values(), *self.silver.values(), *gold):
             table.snapshot().compact()
+        facts.compact_fact(self.fact_orders)
 
     def unused_folders(self, keep_loads: int = 2) -> list[str]:
         """List the folders that neither the last ``keep_loads`` loads nor any later one needs.

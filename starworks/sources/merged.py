@@ -80,6 +80,12 @@ class MergedSnapshot(Snapshot):
         survivors = f"{affected} stored ANTI JOIN {replaced} replaced ON {self._is_replaced(side)}"
         return f"(SELECT * FROM {survivors} UNION ALL {intact})"
 
+    def stream_appends(self, start: int, max_files_per_batch: int) -> DataFrame:
+        """Stream the rows of version ``start``, then every new row and every replacement."""
+        if self.table._open(start).counters.get("replaced"):
+            raise ValueError(f"Compact {self.table.path} before a new reader follows it.")
+        return super().stream_appends(start, max_files_per_batch)
+
     def replace(
         self,
         outdated: DataFrame,

@@ -83,8 +83,9 @@ class Table:
         if version == 0:
             return Snapshot(self, 0, StructType(), (), {})
         contents = json.loads(self.folder.read_text(f"_version={version}/{_CONTENTS}"))
-        if contents["partition_by"] != self.partition_by:
-            raise ValueError(f"Open {self.path} with partition_by={contents['partition_by']!r}.")
+        kind, partition_by = contents.get("kind", "Table"), contents["partition_by"]
+        if (kind, partition_by) != (type(self).__name__, self.partition_by):
+            raise ValueError(f"Open {self.path} as a {kind} with {partition_by=}.")
         schema = StructType.fromJson(contents["schema"])
         return Snapshot(self, version, schema, tuple(contents["folders"]), contents["counters"])
 
@@ -303,6 +304,7 @@ class Snapshot:
         counters = {**self.counters, **dict([mark] if mark else [])}
         published = replace(self, version=self.version + 1, counters=counters)
         contents = {
+            "kind": type(self.table).__name__,
             "schema": self.schema.jsonValue(),
             "partition_by": self.table.partition_by,
             "folders": self.folders,

@@ -22,13 +22,15 @@ def following(
     if not newest.exists:
         raise FileNotFoundError(f"No table has been written at {source.path}.")
     progress = log.snapshot()
-    progress = progress if progress.exists else progress.note(start=newest.version)
-    start, finished = progress.counters["start"], progress.counters.get("finished")
+    start = progress.counters.get("start", newest.version)
+    finished = progress.counters.get("finished")
     needed = newest.appended_folders(finished or start)
     needed += () if finished else source.snapshot(start).folders
     if gone := [name for name in needed if not source.folder.exists(name)]:
         raise FileNotFoundError(f"{reader.path} has not read {gone} of {source.path}; reset it.")
-    yield newest.stream_appends(start, max_files_per_batch)
+    stream = newest.stream_appends(start, max_files_per_batch)
+    progress = progress.note(Mark("start", start))
+    yield stream
     progress.note(Mark("finished", newest.version))
 
 

@@ -8,6 +8,7 @@ from starworks.operators.ledger import plus_totals, post
 from starworks.operators.merge import merge_rows, upsert
 from starworks.sources.merged import MergedTable
 from starworks.sources.tables import Mark, Table
+from starworks.streaming.batches import following, run_batches
 from tests.helpers import Outage, bag, fail_next_write, frame, plan_of, rows_of, unique_name
 
 ROW = "id long, seq int, year int, value string"
@@ -55,6 +56,18 @@ def test_a_failed_merge_replaces_nothing_now_or_later(spark, monkeypatch, tmp_pa
     assert rows_of(table.read(before.version)) == bag((1, "b"), (2, "a"), (3, "a"))
 
 
+def test_replaced_rows_cannot_be_read_by_mistake(spark, tmp_path):
+    table, reader = MergedTable(spark, f"{tmp_path}/merged"), Table(spark, f"{tmp_path}/reader")
+    merged = upsert(table.overwrite(spark.range(3)), spark.range(2), ["id"])
+    with pytest.raises(ValueError, match="as a MergedTable"):
+        Table(spark, table.path).read()
+    with pytest.raises(ValueError, match="Compact"), following(table, reader):
+        pass
+    merged.compact()
+    with following(table, reader) as stream:
+        assert run_batches(stream, reader, reader.append).read().count() == 3
+
+
 def test_without_an_order_the_batch_wins(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path))
     for row in [(1, 5, 2022, "first"), (1, 4, 2022, "second")]:

@@ -75,6 +75,7 @@ def test_a_repair_does_not_read_the_stored_lines(spark, fact):
     lines = line(1, 1), line(2, 2, customer_id=2), line(3, 3, customer_id=2)
     facts.load_fact(silver(spark, "orders", *lines), *dimensions(spark, 1), fact)
     facts.load_fact(silver(spark, "orders", line(4, 3)), *dimensions(spark, 1), fact)
+    facts.compact_fact(fact)
     files = Path(fact.path.removeprefix("file:")).glob("_version=*/**/*.parquet")
     contents = {file: file.read_bytes() for file in files}
     for file in contents:
@@ -104,7 +105,9 @@ def test_backfill_moves_lines_into_and_out_of_its_year_and_leaves_the_rest(spark
     assert rows_of(after.read(), "order_id", "record_id", "year") == bag(
         (0, 1, 2021), (1, 2, 2023), (2, 2, 2024), (3, 2, 2023)
     )
-    assert [folder[-4:] for folder in set(before.folders) & set(after.folders)] == ["2021"]
+    repeated = facts.backfill_year(after.read(), fact, 2023)
+    assert repeated.folders == after.folders
+    assert [name[-4:] for name in set(before.folders) & set(repeated.fold().folders)] == ["2021"]
 
 
 def test_a_delivery_is_logged_once_even_if_the_fact_write_fails(spark, monkeypatch, tmp_path, fact):
