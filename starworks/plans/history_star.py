@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starworks.functions.dates import day_of
 from starworks.operators.joins import lookup, stacked
@@ -20,65 +21,78 @@ from starworks.streaming.orders import unseen_records
 _LINE = [*LINE_KEY, *DELIVERY_ORDER, "customer_id", "order_date", "year", "quantity", "unit_price"]
 
 
+class _Dimension:
+    """The versions of one kind of member, and the log of changes that they are made from."""
+
+    def __init__(self, spark: SparkSession, path: str, kind: str, store: Callable[..., Snapshot]):
+        self.kind, self.member, self._store = kind, f"{kind}_id", store
+        self.versions = MergedTable(spark, f"{path}/dim_{kind}s")
+        self._log = Table(spark, f"{path}/{kind}_changes")
+
+    def update(self, changes: DataFrame) -> Snapshot:
+        """Log the changes that are new, and work out the versions of their members again."""
+        logged = self._log.create(changes.schema)
+        with staged(unseen_records(changes, logged)) as new:
+            logged = logged if new.isEmpty() else logged.append(new)
+        pending, mark = logged.pending_for(self.versions.snapshot())
+        touched = pending.select(self.member).distinct()
+        histories = lookup(logged.read(), touched, [self.member], "left_semi")
+        return self._store(histories, self.versions, mark)
+
+    def known_to(self, fact: Snapshot) -> Snapshot:
+        """Return the versions that the fact was keyed against."""
+        return self.versions.snapshot(fact.counters[self.kind])
+
+    def news_for(self, fact: Snapshot) -> DataFrame:
+        """Return the members that changed after that, with the day ``since`` which they differ."""
+        changes, _ = self._log.snapshot().pending_for(self.known_to(fact))
+        return changes.groupBy(self.member).agg(F.min(day_of("changed_at")).alias("since"))
+
+
 class HistoryStar:
-    """The three tables under one folder, and the changes that the dimensions were built from.
+    """Both dimensions and the fact, under one folder.
 
     A version keeps its key for as long as it exists. A late change can end, split or remove it, so
-    each load looks up the stored lines of changed members again, and replaces those that moved.
+    each load looks up the stored lines from that change on again, and replaces those that moved.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.dim_customers = MergedTable(spark, f"{path}/dim_customers")
-        self.dim_products = MergedTable(spark, f"{path}/dim_products")
         self.fact_orders = MergedTable(spark, f"{path}/fact_orders", partition_by="year")
-        self._customer_changes = Table(spark, f"{path}/customer_changes")
-        self._product_changes = Table(spark, f"{path}/product_changes")
+        self._dimensions = (
+            _Dimension(spark, path, "customer", load_customer_history),
+            _Dimension(spark, path, "product", load_keyed_versions),
+        )
+        self.dim_customers, self.dim_products = (own.versions for own in self._dimensions)
 
     def load(self, orders: DataFrame, customers: DataFrame, products: DataFrame) -> GoldStar:
         """Apply silver orders, bronze customers and silver products, whole or only their new rows.
 
         A load that failed is completed by repeating it, and repeating one changes nothing.
         """
-        customer_job = self._customer_changes, self.dim_customers, load_customer_history
-        product_job = self._product_changes, self.dim_products, load_keyed_versions
-        dimensions = side_by_side(
-            self.fact_orders.spark,
-            partial(_update_dimension, "customer_id", customers, *customer_job),
-            partial(_update_dimension, "product_id", products, *product_job),
-        )
-        self._update_fact(orders, *dimensions)
+        feeds = zip(self._dimensions, (customers, products), strict=True)
+        updates = (partial(dimension.update, changes) for dimension, changes in feeds)
+        dim_customers, dim_products = side_by_side(self.fact_orders.spark, *updates)
+
+        fact = self.fact_orders.snapshot()
+        rows = orders.withColumn("order_date", day_of("order_date")).select(*_LINE)
+        rows = rows.unionByName(self._doubtful_lines(fact)) if fact.exists else rows
+        keyed = with_history_keys(order_lines(rows), dim_customers.read(), dim_products.read())
+        versions = {"customer": dim_customers.version, "product": dim_products.version}
+        upsert_lines(fact, keyed, derived=FOREIGN_KEYS, **versions)
         return self.read()
 
     def read(self) -> GoldStar:
         """Return the fact with the dimensions that it was keyed against, even during a load."""
         fact = self.fact_orders.snapshot()
         lines = fact.read()
-        customers = self.dim_customers.read(fact.counters["customers"])
-        return GoldStar(customers, self.dim_products.read(fact.counters["products"]), lines)
-
-    def _update_fact(self, orders: DataFrame, customers: Snapshot, products: Snapshot) -> None:
-        fact = self.fact_orders.snapshot()
-
-        def lines_of_changed(member: str, dimension: Snapshot, counter: str) -> DataFrame:
-            changed = dimension.read_appended(fact.counters[counter]).select(member).distinct()
-            return lookup(fact.read().select(*_LINE), changed, [member], "left_semi")
-
-        rows = [orders.withColumn("order_date", day_of("order_date")).select(*_LINE)]
-        if fact.exists:
-            rows.append(lines_of_changed("customer_id", customers, "customers"))
-            rows.append(lines_of_changed("product_id", products, "products"))
-        keyed = with_history_keys(order_lines(stacked(rows)), customers.read(), products.read())
-        versions = {"customers": customers.version, "products": products.version}
-        upsert_lines(fact, keyed, derived=FOREIGN_KEYS, **versions)
-
-
-def _update_dimension(
-    member: str, changes: DataFrame, log: Table, dimension: MergedTable, load: Callable
-) -> Snapshot:
-    """Log the changes that are new, and work out the versions of their members again."""
-    logged = log.create(changes.schema)
-    with staged(unseen_records(changes, logged)) as new:
-        logged = logged if new.isEmpty() else logged.append(new)
-    pending, mark = logged.pending_for(dimension.snapshot())
-    touched = pending.select(member).distinct()
-    return load(lookup(logged.read(), touched, [member], "left_semi"), dimension, mark)
+        return GoldStar(*(dimension.known_to(fact).read() for dimension in self._dimensions), lines)
+
+    def _doubtful_lines(self, fact: Snapshot) -> DataFrame:
+        """Return the stored lines that new changes may have moved; earlier years are not read."""
+        news = {dimension.member: dimension.news_for(fact) for dimension in self._dimensions}
+        first_year = stacked(news.values()).agg(F.year(F.min("since"))).first()[0]
+        lines = fact.read().where(F.col("year") >= F.lit(first_year))
+        for member, changed in news.items():
+            lines = lookup(lines, changed.withColumnRenamed("since", f"{member}_since"), [member])
+        since = F.least(*(f"{member}_since" for member in news))
+        return lines.where(F.col("order_date") >= since).select(*_LINE)

@@ -113,15 +113,14 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of a bronze table that was compacted between two ingest runs.
 
-    The first delivery comes as many small files, which leaves bronze fragmented.
+    The first delivery comes as separate files for each month, which leaves bronze fragmented.
     """
     source_dir, bronze_dir = _folders(spark)
     first, second = deliveries(spark, data_dir)
     landed_month = month_start(day_of("landed_at")).alias("landed_month")
-    files = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fragmented = first.bronze("orders").repartitionByRange(files, "landed_at", "record_id")
-    fragmented.write.parquet(f"{source_dir}/orders")
-    ingest(spark, "orders", source_dir, bronze_dir, schema=ENTITIES["orders"]).compact()
+    monthly = first.bronze("orders").select("*", landed_month)
+    monthly.write.parquet(f"{source_dir}/orders", partitionBy="landed_month")
+    ingest(spark, "orders", source_dir, bronze_dir, schema=monthly.schema).compact()
     second.land(source_dir, "orders")
     return (
         ingest(spark, "orders", source_dir, bronze_dir)
