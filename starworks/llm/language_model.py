@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 
 from starworks.llm.blocks import LARGE_BLOCK_BYTES, block_slices, per_block, text_function
 from starworks.llm.corpus import whole_text
-from starworks.llm.lattice import Lattice, PieceModel
+from starworks.llm.lattice import SLAB_NODES, Lattice, PieceModel
 from starworks.llm.words import offsets_of, plain_words
 from starworks.operators.joins import lookup
 from starworks.sources.scratch import materialized, staged
 
-# A lattice takes some 300 bytes for each byte of its words.
-_LATTICE_BYTES = 256 << 10
 _MAX_COMMON_WORD_BYTES = 32
 _SUMS = ("n_known", "base_score", "score")
 
@@ -136,7 +134,7 @@ def _expected_uses(counts: DataFrame, model: PieceModel) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(shared.value.pieces))
         for batch in batches:
-            for block in block_slices(batch["word"], _LATTICE_BYTES):
+            for block in block_slices(batch["word"], SLAB_NODES):
                 lattice = Lattice(shared.value, batch["word"][block])
                 uses += lattice.expected_uses(batch["trained"][block].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
@@ -150,7 +148,7 @@ def _word_score(counts: DataFrame, model: PieceModel) -> Column:
     shared = counts.sparkSession.sparkContext.broadcast(model)
 
     def measure(words: pa.Array) -> dict:
-        blocks = block_slices(words, _LATTICE_BYTES)
+        blocks = block_slices(words, SLAB_NODES)
         log_probs = [Lattice(shared.value, words[block]).log_probs() for block in blocks]
         return {"score": np.concatenate(log_probs) / math.log(10)}
 

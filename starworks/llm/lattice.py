@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import cached_property
 from itertools import pairwise
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,10 @@ from starworks.llm.words import offsets_of, utf8
 END = b""
 # The offset of the Zipf-Mandelbrot law that turns ranks into weights.
 _RANK_OFFSET = 2.7
+# The edges that start at so many nodes are held at once. They take some 300 bytes a node.
+SLAB_NODES = 1 << 18
+# An extra node of probability one, from which every stretch of a lattice begins.
+_FRESH = -1
 
 
 class PieceModel:
@@ -79,51 +83,73 @@ class PieceModel:
         return tuple(np.hstack(found))
 
 
+class _Edges(NamedTuple):
+    """Pieces between nodes. Those between two offsets of ``layers`` do not depend on each other."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
+    weights: np.ndarray
+    layers: list[int]
+
+
 class Lattice:
-    """All segmentations of some words. A node is a place between bytes, and an edge is a piece."""
+    """All segmentations of some words. A node is a place between bytes, and an edge is a piece.
 
-    def __init__(self, model: PieceModel, words: pa.Array):
+    Every path visits the nodes that no edge passes over. The stretches between these cuts are
+    independent, so the recursion runs in all of them at once, even within one word. Edges exist for
+    one slab of nodes at a time, which lets a text without any space fit into memory too.
+    """
+
+    def __init__(self, model: PieceModel, words: pa.Array, slab_nodes: int = SLAB_NODES):
         # The second space is never read; it gives each word a last node of its own.
         spelt = [b" " + word + b" " for word in utf8(words)]
-        bounds = offsets_of([len(word) for word in spelt])
-        self._first, self._last = bounds[:-1], bounds[1:] - 1
-        self._word = np.repeat(np.arange(len(spelt)), np.diff(bounds))
-        nodes = np.arange(bounds[-1])
-        data = np.frombuffer(b"".join(spelt), np.uint8)
-        starts, ends, pieces = model.matches(data, self._last[self._word] - nodes)
-
-        # Edges that start equally deep in their words do not depend on each other.
-        depths = (nodes - self._first[self._word])[starts]
-        order = np.argsort(depths, kind="stable")
-        self._starts, self._ends, self._pieces = starts[order], ends[order], pieces[order]
-        self._layers = offsets_of(np.bincount(depths))
-        self._weights = model.log_probs[self._pieces]
-        self._piece_count = len(model.pieces)
+        self._model, self._slab_nodes = model, slab_nodes
+        self._bounds = offsets_of([len(word) for word in spelt])
+        self._data = np.frombuffer(b"".join(spelt), np.uint8)
+        self._slabs = range(0, len(self._data) - 1, slab_nodes)
+        self._is_cut = np.ones(len(self._data) + 1, bool)
+        self._forward = np.full(len(self._data) + 1, -np.inf)
+        self._forward[self._bounds[:-1]] = self._forward[_FRESH] = 0
+        for first in self._slabs:
+            self._last_edges = starts, ends, _, weights, layers = self._edges(first)
+            for low, high in pairwise(layers):
+                arriving = self._forward[starts[low:high]] + weights[low:high]
+                np.logaddexp.at(self._forward, ends[low:high], arriving)
 
     def log_probs(self) -> np.ndarray:
         """Return the natural logarithm of each word's probability, over all its segmentations."""
-        return self._forward()[self._last]
+        return np.add.reduceat(np.where(self._is_cut, self._forward, 0), self._bounds[:-1])
 
     def expected_uses(self, word_counts: np.ndarray) -> np.ndarray:
         """Return how often each piece is used, if each segmentation counts by its probability."""
-        forward, backward = self._forward(), self._backward()
-        words = self._word[self._starts]
-        through = forward[self._starts] + self._weights + backward[self._ends]
-        shares = np.exp(through - forward[self._last][words])
-        return np.bincount(self._pieces, shares * word_counts[words], self._piece_count)
-
-    def _forward(self) -> np.ndarray:
-        mass = np.full(len(self._word), -np.inf)
-        mass[self._first] = 0
-        for low, high in pairwise(self._layers):
-            arriving = mass[self._starts[low:high]] + self._weights[low:high]
-            np.logaddexp.at(mass, self._ends[low:high], arriving)
-        return mass
-
-    def _backward(self) -> np.ndarray:
-        mass = np.full(len(self._word), -np.inf)
-        mass[self._last] = 0
-        for high, low in pairwise(self._layers[::-1]):
-            leaving = mass[self._ends[low:high]] + self._weights[low:high]
-            np.logaddexp.at(mass, self._starts[low:high], leaving)
-        return mass
+        uses = np.zeros(len(self._model.pieces))
+        # Going back from the inverse of a stretch's probability makes its paths sum to one.
+        backward = np.where(self._is_cut, -self._forward, -np.inf)
+        for first in reversed(self._slabs):
+            edges = self._last_edges if first == self._slabs[-1] else self._edges(first)
+            starts, ends, pieces, weights, layers = edges
+            for high, low in pairwise(reversed(layers)):
+                leaving = backward[ends[low:high]] + weights[low:high]
+                np.logaddexp.at(backward, starts[low:high], leaving)
+            shares = np.exp(self._forward[starts] + weights + backward[ends])
+            words = np.searchsorted(self._bounds, ends, side="right") - 1
+            uses += np.bincount(pieces, shares * word_counts[words], len(uses))
+        return uses
+
+    def _edges(self, first: int) -> _Edges:
+        """Find the edges of the slab that begins at a node, and note which nodes they pass over."""
+        nodes = np.arange(first, min(first + self._slab_nodes, len(self._data)))
+        room = self._bounds[np.searchsorted(self._bounds, nodes, side="right")] - 1 - nodes
+        starts, ends, pieces = self._model.matches(self._data[first:], room)
+        closing = np.bincount(ends)
+        is_cut = self._is_cut[first : first + len(closing)]
+        is_cut &= np.cumsum(np.bincount(starts + 1, minlength=len(closing)) - closing) == 0
+
+        places = np.arange(len(is_cut))
+        depths = (places - np.maximum.accumulate(places * is_cut))[starts]
+        order = np.argsort(depths, kind="stable")
+        starts, ends, pieces = starts[order], ends[order], pieces[order]
+        starts = np.where(is_cut[starts], _FRESH, starts + first)
+        layers = offsets_of(np.bincount(depths)).tolist()
+        return _Edges(starts, ends + first, pieces, self._model.log_probs[pieces], layers)

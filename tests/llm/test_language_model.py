@@ -1,6 +1,8 @@
 """Lattice scores equal sums over enumerated segmentations, and the baseline equals plain counts."""
 
 import math
+import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starworks.llm.corpus import fold, read_table, tokenizer_file
 from starworks.llm.language_model import score_texts
-from starworks.llm.lattice import END, Lattice, PieceModel
+from starworks.llm.lattice import END, SLAB_NODES, Lattice, PieceModel
 from starworks.llm.queries import PIECE_VOCABULARY, lattice_scores
 from tests.llm.texts import documents, lowered, odd_rows, plain_words
 
@@ -50,9 +52,10 @@ def assert_baseline(scored, rows, is_held_out):
         assert row.base_score == pytest.approx(sum(math.log10((c + 0.1) / mass) for c in own))
 
 
+@pytest.mark.parametrize("slab_nodes", [2, 5, SLAB_NODES])
 @given(words=st.lists(st.text("abé", min_size=1, max_size=7), min_size=1, max_size=4))
-def test_probabilities_and_uses_sum_over_all_segmentations(words):
-    lattice, uses = Lattice(MODEL, pa.array(words)), Counter()
+def test_probabilities_and_uses_sum_over_all_segmentations(slab_nodes, words):
+    lattice, uses = Lattice(MODEL, pa.array(words), slab_nodes), Counter()
     for word, log_prob in zip(words, lattice.log_probs(), strict=True):
         ways = list(segmentations(f" {word}".encode()))
         weights = [math.exp(sum(map(LOG_PROBS.get, way))) for way in ways]
@@ -64,6 +67,20 @@ def test_probabilities_and_uses_sum_over_all_segmentations(words):
     assert lattice.expected_uses(np.full(len(words), 2)) == pytest.approx(expected)
 
 
+def test_a_text_without_spaces_is_scored_whole_in_little_memory():
+    word = "".join(random.Random(1).choices("ab", k=100_000))
+    tracemalloc.start()
+    try:
+        lattice = Lattice(MODEL, pa.array([word]), slab_nodes=1000)
+        (log_prob,), uses = lattice.log_probs(), lattice.expected_uses(np.ones(1))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * len(word)
+    assert (log_prob + LOG_PROBS[END]) / math.log(10) == pytest.approx(whole_text_score(word))
+    assert uses @ [len(piece) for piece in MODEL.pieces] == pytest.approx(len(word) + 1)
+
+
 @pytest.mark.parametrize("max_broadcast_words", [0, 300, 10**6])
 def test_odd_rows_score_alike_however_many_words_are_broadcast(spark, max_broadcast_words):
     rows, held_out = odd_rows(), F.col("doc_id") % 4 == 1
