@@ -3,9 +3,11 @@
 Repeated lines and templates shrink far more than prose, and encoded data hardly shrinks. The ratio
 is taken over the whole text, which sees distant repeats, and over chunks of a fixed size, which see
 bad parts that average out. It falls as a text grows, so the limits depend on the length.
+The default bands are wide enough for any prose; :func:`fit_bands` narrows them to one corpus.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from statistics import median
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +16,18 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starworks.llm.blocks import per_document
+from starworks.llm.blocks import per_document, text_function
+from starworks.llm.corpus import whole_text
 from starworks.llm.words import plain_words, utf8
 
 _SYMBOLS = b"#*$%&|<>"
 # The magic number, frame header and block header that zstandard adds to any input.
 _FRAME_BYTES = 9
+_CLASSES_PER_DOUBLING = 4
+# A fitted limit is the median of those of its length class and of so many classes on either side.
+_NEIGHBOURS = 2
+# How many standard deviations lie between the quartiles of a normal distribution.
+_QUARTILE_SPAN = 1.349
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
     " ratio double, lowest_ratio double, highest_ratio double,"
@@ -54,6 +62,55 @@ class Bands:
         place, scale = np.log(max(length, 1)), np.log(lengths)
         return float(np.interp(place, scale, lowest)), float(np.interp(place, scale, highest))
 
+    def compressor(self) -> zstandard.ZstdCompressor:
+        """Return the compressor whose ratios the limits are meant for."""
+        return zstandard.ZstdCompressor(level=self.level, write_content_size=False)
+
+
+def fit_bands(
+    docs: DataFrame, bands: Bands = Bands(), deviations: float = 4.0, min_texts: int = 30
+) -> Bands:
+    """Raise the lower limits to ``deviations`` below what is usual for each length in a corpus.
+
+    All distinct texts count once; null ones are empty. Centre and spread come from quartiles, which
+    junk hardly moves, and neighbouring lengths outvote one that a group of near copies dominates.
+    Lengths with fewer than ``min_texts`` texts take their limits from the lengths around them, and
+    a corpus that is too small or empty leaves ``bands`` as they are. Fit each script by itself: a
+    rare one that compresses better than the rest would look repetitive.
+    """
+
+    def measure(texts: pa.Array) -> dict:
+        compressor = bands.compressor()
+        return {"ratio": [_ratio(data, compressor) for data in utf8(texts)]}
+
+    text = whole_text()
+    ratio = text_function(docs.sparkSession, measure, "ratio double")(text).ratio
+    length_class = F.round(_CLASSES_PER_DOUBLING * F.log2(F.octet_length(text) + 1)).alias("class")
+    # Rounding bounds the histogram from which exact quartiles are taken.
+    ratios = docs.select(length_class, F.round(ratio, 3).alias("ratio"), F.xxhash64(text))
+    quartiles = F.percentile("ratio", [0.25, 0.5, 0.75])
+    classes = sorted(ratios.distinct().groupBy("class").agg(F.count("*"), quartiles).collect())
+
+    lengths, fences = [], []
+    for number, count, (low, middle, high) in classes:
+        if count >= min_texts:
+            lengths.append(round(2 ** (number / _CLASSES_PER_DOUBLING)))
+            fences.append(middle - deviations * (high - low) / _QUARTILE_SPAN)
+    fitted = {
+        lengths[at]: median(fences[at - _NEIGHBOURS : at + _NEIGHBOURS + 1])
+        for at in range(_NEIGHBOURS, len(lengths) - _NEIGHBOURS)
+    }
+    return _raised(bands, fitted) if fitted else bands
+
+
+def _raised(bands: Bands, fitted: dict[int, float]) -> Bands:
+    """Return bands whose lower limits are at least the fitted ones, within their lengths."""
+    limits = [limit for limit in bands.limits if not min(fitted) <= limit[0] <= max(fitted)]
+    for length, fence in fitted.items():
+        lowest, highest = bands.at(length)
+        limits.append((length, min(max(lowest, fence), highest), highest))
+    return replace(bands, limits=tuple(sorted(limits)))
+
 
 def quality_verdicts(
     docs: DataFrame, bands: Bands = Bands(), min_words: int = 50, max_repeat_percent: int = 50
@@ -67,8 +124,7 @@ def quality_verdicts(
     """
 
     def measure(texts: pa.Array) -> list[tuple]:
-        compressor = zstandard.ZstdCompressor(level=bands.level, write_content_size=False)
-        words = plain_words(texts)
+        compressor, words = bands.compressor(), plain_words(texts)
         lengths = pc.utf8_length(words.distinct).to_numpy()
         sequences = words.by_text(np.arange(len(lengths)))
         return [
@@ -98,17 +154,18 @@ def quality_verdicts(
     return per_document(docs, measure, _MEASURES).withColumns(verdict)
 
 
-def _compression(data: bytes, bands: Bands, compressor: zstandard.ZstdCompressor) -> tuple:
-    def ratio(part: bytes) -> float:
-        return (len(compressor.compress(part)) - _FRAME_BYTES) / len(part) if part else 1.0
+def _ratio(data: bytes, compressor: zstandard.ZstdCompressor) -> float:
+    return (len(compressor.compress(data)) - _FRAME_BYTES) / len(data) if data else 1.0
 
+
+def _compression(data: bytes, bands: Bands, compressor: zstandard.ZstdCompressor) -> tuple:
     # The last chunk ends with the text and overlaps the one before it, so all have the same size.
     size = min(bands.chunk_bytes, len(data))
     starts = [*range(0, len(data) - size, bands.chunk_bytes), len(data) - size]
-    chunks = [ratio(data[start : start + size]) for start in starts]
+    chunks = [_ratio(data[start : start + size], compressor) for start in starts]
     lowest, highest = bands.at(size)
     outside = sum(chunk < lowest for chunk in chunks), sum(chunk > highest for chunk in chunks)
-    return ratio(data), *bands.at(len(data)), len(chunks), *outside
+    return _ratio(data, compressor), *bands.at(len(data)), len(chunks), *outside
 
 
 def _repeated_lines(data: bytes) -> int:

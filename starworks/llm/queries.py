@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starworks.llm.bpe_stream import ID_BYTES, round_trip
-from starworks.llm.compression import quality_verdicts
+from starworks.llm.compression import fit_bands, quality_verdicts
 from starworks.llm.corpus import fold, read_table, tokenizer_file
 from starworks.llm.decontamination import find_leaks
 from starworks.llm.jaccard_join import similarity_groups
@@ -66,8 +66,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reject texts that are short, repetitive or incompressible, and give the reason."""
-    verdicts = quality_verdicts(read_table(spark, data_dir, "documents"))
+    """Reject texts that are short, repetitive for this corpus or incompressible, and say why."""
+    docs = read_table(spark, data_dir, "documents")
+    verdicts = quality_verdicts(docs, fit_bands(docs))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 

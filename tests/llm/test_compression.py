@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from starworks.llm.compression import Bands, _repeated_words, quality_verdicts
+from starworks.llm.compression import Bands, _repeated_words, fit_bands, quality_verdicts
 from starworks.llm.queries import compression_quality
 from tests.helpers import bag, rows_of
 from tests.llm.texts import documents, odd_rows, plain_words, prose
@@ -53,6 +53,31 @@ def test_bands_reject_junk_that_passes_the_word_rules(spark):
     assert all(row.lowest_ratio < row.ratio < row.highest_ratio for row in verdicts[5::2])
 
 
+def varied_prose():
+    return [(number, prose(number, round(60 * 2 ** (number / 200)))) for number in range(800)]
+
+
+def test_fitted_bands_reject_padding_that_the_default_ones_accept(spark):
+    # Made-up junk: prose with markup after every word.
+    padded = prose(1, 80).replace(" ", " &nbsp;|&nbsp; ")
+    docs = documents(spark, [*varied_prose(), (-1, padded + prose(2, 80))])
+    assert quality_verdicts(docs).where("NOT kept").isEmpty()
+    rejected = quality_verdicts(docs, fit_bands(docs)).where("NOT kept")
+    assert rows_of(rejected, "doc_id", "reason") == bag((-1, "repetitive"))
+
+
+def test_large_groups_of_copies_do_not_turn_the_bands_against_prose(spark):
+    exact = [(-1, prose(1, 150))] * 1000
+    near = [(-2, f"{prose(2, 300)} {number}") for number in range(1000)]
+    docs = documents(spark, [*varied_prose(), *exact, *near])
+    assert quality_verdicts(docs, fit_bands(docs)).where("NOT kept").isEmpty()
+
+
+@pytest.mark.parametrize("rows", [odd_rows(), [(1, None)], []], ids=["odd", "wordless", "empty"])
+def test_too_few_texts_leave_the_bands_as_they_are(spark, rows):
+    assert fit_bands(documents(spark, rows)) == Bands()
+
+
 def test_limits_fall_with_length():
     limits = np.array([Bands().at(length) for length in (100, 700, 3000, 10**5)])
     assert (np.diff(limits, axis=0) < 0).all()
