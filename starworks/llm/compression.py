@@ -7,7 +7,7 @@ The default bands are wide enough for any prose; :func:`fit_bands` narrows them
 """
 
 from dataclasses import dataclass, replace
-from statistics import median
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +18,14 @@ from pyspark.sql import functions as F
 
 from starworks.llm.blocks import per_document, text_function
 from starworks.llm.corpus import whole_text
+from starworks.llm.ratio_curve import CLASSES_PER_DOUBLING, RatioCurve
 from starworks.llm.words import plain_words, utf8
 
 _SYMBOLS = b"#*$%&|<>"
 # The magic number, frame header and block header that zstandard adds to any input.
 _FRAME_BYTES = 9
-_CLASSES_PER_DOUBLING = 4
-# A fitted limit is the median of those of its length class and of so many classes on either side.
-_NEIGHBOURS = 2
-# How many standard deviations lie between the quartiles of a normal distribution.
-_QUARTILE_SPAN = 1.349
+# A string in Spark has fewer than 2 ** 31 bytes.
+_DOUBLINGS = 31
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
     " ratio double, lowest_ratio double, highest_ratio double,"
@@ -56,10 +54,15 @@ class Bands:
     chunk_share: float = 0.3
     level: int = 3
 
+    @cached_property
+    def _arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lengths, lowest, highest = zip(*self.limits, strict=True)
+        return np.log(lengths), np.array(lowest), np.array(highest)
+
     def at(self, length: int) -> tuple[float, float]:
         """Return the lowest and the highest ratio for a text of this many bytes."""
-        lengths, lowest, highest = zip(*self.limits, strict=True)
-        place, scale = np.log(max(length, 1)), np.log(lengths)
+        scale, lowest, highest = self._arrays
+        place = np.log(max(length, 1))
         return float(np.interp(place, scale, lowest)), float(np.interp(place, scale, highest))
 
     def compressor(self) -> zstandard.ZstdCompressor:
@@ -68,48 +71,54 @@ class Bands:
 
 
 def fit_bands(
-    docs: DataFrame, bands: Bands = Bands(), deviations: float = 4.0, min_texts: int = 30
+    docs: DataFrame,
+    bands: Bands = Bands(),
+    deviations: float = 4.0,
+    min_texts: int = 30,
+    max_repeat_percent: int = 50,
 ) -> Bands:
     """Raise the lower limits to ``deviations`` below what is usual for each length in a corpus.
 
-    All distinct texts count once; null ones are empty. Centre and spread come from quartiles, which
-    junk hardly moves, and neighbouring lengths outvote one that a group of near copies dominates.
-    Lengths with fewer than ``min_texts`` texts take their limits from the lengths around them, and
-    a corpus that is too small or empty leaves ``bands`` as they are. Fit each script by itself: a
-    rare one that compresses better than the rest would look repetitive.
+    Every length gets a limit: rare ones are pooled with their neighbours up to ``min_texts`` texts,
+    and the trend goes on past the shortest and the longest text. Distinct texts count once; null
+    ones are empty. Evident junk, which is outside ``bands`` or has more than ``max_repeat_percent``
+    of repeated words, does not count as usual. Only a corpus with fewer than ``min_texts`` other
+    texts in all leaves ``bands`` as they are. Fit each script by itself: a rare one that compresses
+    better than the rest would look repetitive.
     """
 
     def measure(texts: pa.Array) -> dict:
-        compressor = bands.compressor()
-        return {"ratio": [_ratio(data, compressor) for data in utf8(texts)]}
+        compressor, words = bands.compressor(), plain_words(texts)
+        vocabulary = len(words.distinct)
+        ratios = []
+        for data, ids in zip(utf8(texts), words.by_text(np.arange(vocabulary)), strict=True):
+            ratio, (lowest, highest) = _ratio(data, compressor), bands.at(len(data))
+            repeats = 100 * _repeated_words(ids, vocabulary) > max_repeat_percent * len(ids)
+            ratios.append(ratio if lowest <= ratio <= highest and not repeats else None)
+        return {"ratio": ratios}
 
     text = whole_text()
     ratio = text_function(docs.sparkSession, measure, "ratio double")(text).ratio
-    length_class = F.round(_CLASSES_PER_DOUBLING * F.log2(F.octet_length(text) + 1)).alias("class")
-    # Rounding bounds the histogram from which exact quartiles are taken.
-    ratios = docs.select(length_class, F.round(ratio, 3).alias("ratio"), F.xxhash64(text))
-    quartiles = F.percentile("ratio", [0.25, 0.5, 0.75])
-    classes = sorted(ratios.distinct().groupBy("class").agg(F.count("*"), quartiles).collect())
-
-    lengths, fences = [], []
-    for number, count, (low, middle, high) in classes:
-        if count >= min_texts:
-            lengths.append(round(2 ** (number / _CLASSES_PER_DOUBLING)))
-            fences.append(middle - deviations * (high - low) / _QUARTILE_SPAN)
-    fitted = {
-        lengths[at]: median(fences[at - _NEIGHBOURS : at + _NEIGHBOURS + 1])
-        for at in range(_NEIGHBOURS, len(lengths) - _NEIGHBOURS)
-    }
-    return _raised(bands, fitted) if fitted else bands
-
-
-def _raised(bands: Bands, fitted: dict[int, float]) -> Bands:
-    """Return bands whose lower limits are at least the fitted ones, within their lengths."""
-    limits = [limit for limit in bands.limits if not min(fitted) <= limit[0] <= max(fitted)]
-    for length, fence in fitted.items():
+    length_class = F.round(CLASSES_PER_DOUBLING * F.log2(F.octet_length(text) + 1)).alias("class")
+    # Rounding bounds the histogram, whatever the size of the corpus.
+    rounded = (F.ceil(ratio * 1000) / 1000).alias("ratio")
+    ratios = docs.select(length_class, rounded, F.xxhash64(text))
+    cells = ratios.distinct().groupBy("class", "ratio").count().collect()
+    histogram = [tuple(cell) for cell in cells if cell.ratio is not None]
+    if not histogram or sum(count for *_, count in histogram) < min_texts:
+        return bands
+    return _raised(bands, RatioCurve(histogram, min_texts), deviations)
+
+
+def _raised(bands: Bands, curve: RatioCurve, deviations: float) -> Bands:
+    """Return bands whose lower limits are at least the fitted ones, at every possible length."""
+    classes = range(_DOUBLINGS * CLASSES_PER_DOUBLING + 1)
+    lengths = {round(2 ** (number / CLASSES_PER_DOUBLING)) for number in classes}
+    limits = []
+    for length in sorted(lengths.union(limit[0] for limit in bands.limits)):
         lowest, highest = bands.at(length)
-        limits.append((length, min(max(lowest, fence), highest), highest))
-    return replace(bands, limits=tuple(sorted(limits)))
+        limits.append((length, min(max(lowest, curve.fence(length, deviations)), highest), highest))
+    return replace(bands, limits=tuple(limits))
 
 
 def quality_verdicts(

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starworks.llm.compression import Bands, _repeated_words, fit_bands, quality_verdicts
 from starworks.llm.queries import compression_quality
@@ -66,6 +67,29 @@ def test_fitted_bands_reject_padding_that_the_default_ones_accept(spark):
     assert rows_of(rejected, "doc_id", "reason") == bag((-1, "repetitive"))
 
 
+def padded_prose(n_words):
+    """Return made-up junk: prose with markup after every other word."""
+    return re.sub(r"(\S+ \S+) ", r"\1 &nbsp;|&nbsp; ", prose(-n_words, n_words))
+
+
+@pytest.mark.parametrize("step", [1, 4, 16], ids=["800 rows", "200 rows", "50 rows"])
+def test_padding_is_rejected_at_rare_lengths_and_in_small_tables(spark, step):
+    junk = [(-n_words, padded_prose(n_words)) for n_words in (400, 900, 30_000)]
+    docs = documents(spark, [*varied_prose()[::step], (800, prose(800, 20_000)), *junk])
+    assert quality_verdicts(docs).where("NOT kept").isEmpty()
+    rejected = quality_verdicts(docs, fit_bands(docs)).where("NOT kept")
+    is_low = F.col("ratio") < F.col("lowest_ratio")
+    assert rows_of(rejected, "doc_id", "reason") == bag(*((id_, "repetitive") for id_, _ in junk))
+    assert rejected.where(~is_low).isEmpty()
+
+
+def test_evident_junk_does_not_set_the_limits_of_the_lengths_that_it_fills(spark):
+    # Made-up junk: texts that say everything twice, longer than all the prose.
+    twice = [(-1, f"{prose(number, 500 + 10 * number)} " * 2) for number in range(200)]
+    clean, mixed = (documents(spark, varied_prose() + rows) for rows in ([], twice))
+    assert fit_bands(mixed) == fit_bands(clean)
+
+
 def test_large_groups_of_copies_do_not_turn_the_bands_against_prose(spark):
     exact = [(-1, prose(1, 150))] * 1000
     near = [(-2, f"{prose(2, 300)} {number}") for number in range(1000)]
