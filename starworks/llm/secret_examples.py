@@ -19,7 +19,7 @@ _HARMLESS_NAMES = (
     " public_key file class url"
 ).split()
 _NEUTRAL_NAMES = "value see use with data item export and".split()
-_ASSIGNMENTS = (' = "', "='", "=", ": ", '": "', " ")
+_ASSIGNMENTS = (' = "', "='", "=", " = ", ": ", '": "', " ")
 _ENDINGS = ('"', '",', "'", " ", "\n", "")
 _KEY_PREFIXES = ("key_", "sk-", "tok_live_", "pat_", "AIza")
 _PLACEHOLDERS = "your example dummy sample test changeme placeholder insert".split()
@@ -44,7 +44,7 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
     """Return ``path``, ``before``, ``value``, ``after`` and ``is_secret`` of typical findings.
 
     Secrets are random keys and passwords in telling places, and prefixed keys anywhere. False
-    positives are hashes and ids under other names, numbers, identifiers and placeholders.
+    positives are hashes and ids under other names, numbers, words, code and placeholders.
     """
     draw = _Draws()
     secret, harmless = draw.one_of(_SECRET_NAMES), draw.one_of(_HARMLESS_NAMES)
@@ -58,6 +58,13 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
     variable = F.concat(F.lit("${"), F.upper(F.concat_ws("_", word, other_word)), F.lit("}"))
     web_token = F.concat(F.lit("eyJ"), F.concat_ws(".", *(draw.base64(20, 64) for _ in range(3))))
     key_block = F.concat_ws("\n", *(draw.base64(64, 64) for _ in range(4)))
+    short_password = F.concat(draw.base64(2, 3), draw.number(0, 9), draw.base64(3, 3))
+    plain, other_plain = draw.letters(), draw.one_of([draw.letters(), word])
+    number = F.left(digits, draw.number(1, 6))
+    setting = draw.one_of([plain, F.initcap(plain), F.upper(plain), number])
+    joined = F.concat(plain, draw.one_of("._-(["), other_plain)
+    camel = F.concat(draw.one_of([plain, F.initcap(plain)]), F.initcap(other_plain))
+    ending = draw.one_of(["", "", "", "()", *"()[:?!"])
 
     def named(name: Column) -> tuple[Column, Column]:
         return F.concat(name, draw.one_of(_ASSIGNMENTS)), draw.one_of(_ENDINGS)
@@ -68,6 +75,7 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         (True, named(secret), random),
         (True, named(secret), draw.hex()),
         (True, named(secret), password),
+        (True, named(secret), short_password),
         (True, named(any_name), F.concat(draw.one_of(_KEY_PREFIXES), draw.base64(24, 48))),
         (True, named(any_name), web_token),
         (True, named(any_name), F.concat(F.lit("AKIA"), F.upper(draw.base64(16, 16)))),
@@ -76,6 +84,9 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         (False, named(harmless), random),
         (False, named(neutral), random),
         (False, named(any_name), digits),
+        (False, named(secret), F.concat(setting, ending)),
+        (False, named(secret), F.concat(joined, ending)),
+        (False, named(any_name), F.concat(camel, ending)),
         (False, named(secret), draw.one_of([placeholder, variable])),
         (False, named(secret), F.repeat(draw.one_of("xX0*"), draw.number(8, 40))),
         (False, address, draw.one_of([placeholder, variable, word])),
@@ -111,5 +122,8 @@ class _Draws:
     def hex(self) -> Column:
         return F.left(self._digest(), 8 * self.number(3, 8))
 
+    def letters(self) -> Column:
+        return F.translate(F.left(self._digest(), self.number(1, 13)), "0123456789", "iotnsrlump")
+
     def base64(self, shortest: int, longest: int) -> Column:
         return F.left(F.base64(F.unhex(self._digest())), self.number(shortest, longest))

@@ -26,23 +26,6 @@ DICTIONARY = tuple(
     " update url user util value version view word write your".split()
 )
 
-_CANDIDATE = "|".join(
-    [
-        # The body of a private key block.
-        r"(?<=\n)(?<=PRIVATE KEY-----\r?\n)[\w+/=\r\n]*[\w+/=]",
-        # A quoted value that is assigned to something.
-        r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])""",
-        # A bare value after a name and an equals sign, up to the next parameter.
-        r"""(?<=\w=)[^\s"'=&;,]{8,}+={0,2}""",
-        # The password in an address.
-        r"(?<=:)(?<=://[\w.-]{1,64}:)[^\s/@]++(?=@)",
-        # A JSON web token.
-        r"(?<![\w-])eyJ[\w-]++\.[\w-]++\.[\w-]++",
-        # A long run of key characters that has a digit or a change to upper case.
-        r"(?<![\w+/-])(?=[\w+/-]{12})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))"
-        r"[\w+/-]++(?:={1,2}(?![\w\"']))?+",
-    ]
-)
 # How keys commonly begin: a short tag, encoded JSON, or the fixed letters of cloud access keys.
 _KEY_PREFIX = "^([a-z]{2,4}[_-]|eyJ|AKIA|ASIA|AIza)"
 # How many characters on either side of a candidate are searched for these words.
@@ -56,6 +39,41 @@ _EXAMPLE_WORDS = "example|sample|dummy|placeholder|changeme|your|insert|fake|tes
 _CONFIG_PATHS = "env|config|settings|secret|credential|deploy"
 _EXAMPLE_PATHS = "test|fixture|example|sample|doc|readme|lock"
 
+_SECRET_NAME = rf"(?i:{_SECRET_WORDS})\w{{0,{_NEIGHBOURHOOD}}}"
+_GAP = rf"[ \t]{{0,{_NEIGHBOURHOOD}}}"
+# Where a scheme, an address or another secret name comes first, the secret lies further on.
+_LEAD_IN = rf"""(?i:bearer|basic|token) \S|[^\s"']*?(?:://|{_SECRET_NAME}["']?{_GAP}[:=])"""
+# A value of any length, quoted or not, that a colon or an equals sign gives to a secret name.
+_NAMED_VALUE = (
+    # The cheap tests come first, since searching backwards for the name is slow.
+    rf"""(?<=[:= \t"'])(?=[^\s"'=:])(?<!\w[ "'])(?<=[:=]{_GAP}["']?)"""
+    rf"""(?<={_SECRET_NAME}["']?{_GAP}(?::=?|=){_GAP}["']?)"""
+    rf"""(?!{_LEAD_IN})(?:(?<=\w=)[^\s"'&;,]++|(?<=["'])[^\s"']++|[^\s"']*[^\s"'.,;])"""
+)
+_CANDIDATE = "|".join(
+    [
+        # The body of a private key block.
+        r"(?<=\n)(?<=PRIVATE KEY-----\r?\n)[\w+/=\r\n]*[\w+/=]",
+        # A quoted value that is assigned to something.
+        r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])""",
+        # A bare value after a name and an equals sign, up to the next parameter.
+        r"""(?<=\w=)[^\s"'=&;,]{8,}+={0,2}""",
+        # The password in an address, but not a port and a path.
+        r"(?<=:)(?<=://[\w.-]{1,64}:)(?!\d++/)(?:[^\s/@]++|(?<!:)/)++(?=@)",
+        _NAMED_VALUE,
+        # A value after a secret name and a space, unless it is a plain word or number.
+        r"""(?<=\w )(?![=:])(?=[^\s"']*?(?:[A-Za-z]\d|\d[A-Za-z]|[a-z][A-Z]|[!#%*]\w))"""
+        rf"""(?<={_SECRET_NAME} )(?!{_LEAD_IN}|[\w.-]++[:=(][^=\s])[^\s"']*[^\s"'.,;]""",
+        # A JSON web token, in either alphabet of base64.
+        r"(?<![\w-])eyJ[\w+/-]++\.[\w+/-]++\.[\w+/-]++",
+        # A long run of key characters with a cloud prefix, a digit or a change to upper case.
+        r"(?<![\w+/-])(?=[\w+/-]{12})(?=A[KS]IA[\w+/]{16}|[\w+/-]*?(?:\d|[a-z][A-Z]))"
+        r"[\w+/-]++(?:={1,2}(?![\w\"']))?+",
+    ]
+)
+# All that stands between a name and its value.
+_ASSIGNMENT = r"""^["']?[ \t]*(?::=?|=|[ \t])[ \t]*["']?\z"""
+
 
 class SecretFilter:
     """A random forest, trained on construction from findings that people have labelled.
@@ -166,8 +184,11 @@ def _judged_parts(model: SecretFilter, path_column: str | None) -> Column:
     def judged(between: Column, values: Column) -> Column:
         def part(before: Column, number: Column) -> Column:
             value, after = F.get(values, number), F.get(between, number + 1)
-            probability = F.when(value.isNotNull(), model.probability(path, before, value, after))
-            return _struct(before=before, value=value, probability=probability)
+            # A long name such as clientSecret is itself a candidate, yet still names this value.
+            name = F.when(before.rlike(_ASSIGNMENT), F.get(values, number - 1))
+            context = F.concat_ws("", name, before)
+            judge = _let(context, lambda context: model.probability(path, context, value, after))
+            return _struct(before=before, value=value, probability=F.when(value.isNotNull(), judge))
 
         return F.transform(between, part)
 
