@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starworks.operators.joins import lookup, stacked
+from starworks.operators.joins import lookup, spread, stacked
 from starworks.operators.ordering import rank_within, top_ranked
 from starworks.plans.star import dated, with_customer
 from starworks.sources.scratch import materialized
@@ -26,6 +26,7 @@ _PRIOR_PURCHASES = 10
 _FULL_VOTE = 1_000_000
 
 _PLACES_PER_PAGE = 1000
+_CANDIDATES_PER_TASK = 1_000_000
 
 
 def recommend(
@@ -42,8 +43,9 @@ def recommend(
     scored = lookup(places, listed, ["group", "row_number"], "inner").select(
         "customer_id", "product_id", (F.col("buyers") * F.col("taste")).alias("score")
     )
+    tasks = history.count() * offers // _CANDIDATES_PER_TASK
     unbought = (
-        stacked([scored, history])
+        spread(stacked([scored, history]), "customer_id", "product_id", at_least=tasks)
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
         .where("is_new")
@@ -134,8 +136,6 @@ def _places_to_score(history: DataFrame, products: DataFrame, offers: int) -> Da
     page_starts = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_PAGE))
     pages = bought.withColumn("page", F.explode(page_starts))
     places = F.sequence("page", F.least(F.col("page") + _PLACES_PER_PAGE - 1, depth))
-    # The number is fixed, or Spark would merge these small partitions just before they grow.
-    tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pages.repartition(tasks, "customer_id", "page").select(
+    return spread(pages, "customer_id", "page").select(
         "customer_id", "group", taste.alias("taste"), F.explode(places).alias("row_number")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starworks.functions.amounts import money_sum, unit_sum
-from starworks.operators.joins import lookup, stacked
+from starworks.operators.joins import stacked
 from starworks.plans.star import CUSTOMER_KEY, LINE_KEY, PRODUCT_KEY, GoldStar, order_lines
 from starworks.plans.stored import STAR_TABLES, WarehouseTables
 from starworks.quality.validation import validate_star
@@ -50,19 +50,27 @@ def _key_checks(star: GoldStar) -> DataFrame:
         "customer": star.dim_customers.select(CUSTOMER_KEY),
         "product": star.dim_products.select(F.col("product_id").alias(PRODUCT_KEY)),
     }
-    rows, checks = star.fact_orders, {}
+    results = []
     for name, keys in members.items():
         (key,) = keys.columns
-        rows = lookup(rows, keys.distinct().withColumn(f"has_{name}", F.lit(True)), [key])
-        faults = {"null": F.isnull(key), "dangling": F.isnotnull(key) & F.isnull(f"has_{name}")}
-        for kind, fails in faults.items():
-            checks[f"{kind}_{name}_fk"] = fails, F.when(fails, F.col("total_amount"))
-    return _totals(rows, checks)
+        used = star.fact_orders.groupBy(key).agg(
+            F.count("*").alias("lines"), F.sum("total_amount").alias("amount")
+        )
+        used = used.join(keys.distinct().withColumn("is_member", F.lit(True)), key, "left")
+        faults = {"null": F.isnull(key), "dangling": F.isnotnull(key) & F.isnull("is_member")}
+        checks = {
+            f"{kind}_{name}_fk": (F.when(fails, F.col("lines")), F.when(fails, F.col("amount")))
+            for kind, fails in faults.items()
+        }
+        results.append(_totals(used, checks))
+    return stacked(results)
 
 
 def _line_checks(fact: DataFrame, orders: DataFrame) -> DataFrame:
     counted = F.zeroifnull(F.max_by("total_amount", F.struct("record_id", "total_amount")))
-    stored = fact.groupBy(*LINE_KEY).agg(
+    # Hardly any line is repeated, so the lines are smaller to shuffle than their partial totals.
+    by_line = fact.repartition(*LINE_KEY).groupBy(*LINE_KEY)
+    stored = by_line.agg(
         (F.count("*") - 1).alias("extra_rows"), (F.sum("total_amount") - counted).alias("extra")
     )
     lines = order_lines(orders).select(*LINE_KEY, "total_amount").join(stored, LINE_KEY, "full")
