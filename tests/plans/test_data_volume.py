@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starworks.operators import sieve
+from starworks.operators.merge import upsert
 from starworks.plans.customers import load_dim_customers, restate_dim_customers
 from starworks.plans.star import order_lines
 from starworks.sources.merged import MergedTable
@@ -102,3 +103,14 @@ def test_restated_customers_are_shuffled_once_and_keep_their_keys(spark, tmp_pat
         *((id, id, "NORTH", then, now) for id in range(1, 100)),
         (100, 100, "north", then, then),
     )
+
+
+def test_a_merge_by_text_keys_shuffles_only_rows_with_a_partner(spark, tmp_path, traffic):
+    def valued(value, ids):
+        return frame(spark, "id string, value int", [(f"O{id:05}", value) for id in ids])
+
+    stored = MergedTable(spark, str(tmp_path)).overwrite(valued(1, range(LINES)))
+    batch = valued(2, [0, 900, *range(LINES, 2 * LINES)])
+    merged = upsert(stored, batch, ["id"], known_unique=True)
+    assert traffic.shuffled["id"] < 10
+    assert rows_of(merged.read(), "value") == {(1,): LINES - 2, (2,): LINES + 2}
