@@ -1,7 +1,7 @@
 """How many rows the jobs shuffle and sort. All orders, names and places are made up."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from starworks.operators import sieve
 from starworks.operators.merge import upsert
 from starworks.plans.customers import load_dim_customers, restate_dim_customers
-from starworks.plans.star import order_lines
+from starworks.plans.star import order_lines, product_versions
 from starworks.sources.merged import MergedTable
 from tests.helpers import bag, frame, rows_of, silver
 
@@ -114,3 +114,22 @@ def test_a_merge_by_text_keys_shuffles_only_rows_with_a_partner(spark, tmp_path,
     merged = upsert(stored, batch, ["id"], known_unique=True)
     assert traffic.shuffled["id"] < 10
     assert rows_of(merged.read(), "value") == {(1,): LINES - 2, (2,): LINES + 2}
+
+
+@pytest.mark.parametrize("longest", [6, 1200])
+def test_only_long_product_histories_take_several_shuffles(spark, traffic, longest):
+    lengths = dict(enumerate([longest, *[6] * 100]))
+    times = [datetime(2023, 1, 1, 23, 58) + timedelta(seconds=0.3 * n) for n in range(longest)]
+    changes = [
+        {"record_id": sent, "product_id": id, "changed_at": times[n], "price": sent * (n // 3)}
+        for id, length in lengths.items()
+        for n in range(length)
+        for sent in (0, 1)
+    ]
+    history = product_versions(silver(spark, "products", *changes))
+    assert traffic.run(history.select("product_id", "price", "start_at", "end_at")) == Counter(
+        (id, n // 3, times[n], times[n + 3] if n + 3 < length else None)
+        for id, length in lengths.items()
+        for n in range(0, length, 3)
+    )
+    assert traffic.shuffled["price"] <= len(changes) + 3 * longest
