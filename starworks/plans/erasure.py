@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starworks.operators.joins import lookup
+from starworks.operators.sieve import sift
 from starworks.schemas import RESCUED
 from starworks.sources.scratch import staged
 from starworks.sources.tables import Mark, Snapshot, Table
@@ -23,13 +24,15 @@ def list_for_erasure(requests: DataFrame, erased: Table) -> Snapshot:
 
 
 def blanked(rows: DataFrame, erased: Snapshot) -> DataFrame:
-    """Null the personal columns in the rows of listed customers."""
+    """Null the personal columns in the rows of listed customers. Other rows stay where they are."""
     if not erased.exists:
         return rows
     flags = erased.read().withColumn("_erased", F.lit(True))
     personal = (name for name in PERSONAL_COLUMNS if name in rows.columns)
     kept = {name: F.when(F.isnull("_erased"), F.col(name)) for name in personal}
-    return lookup(rows, flags, ["customer_id"]).withColumns(kept).drop("_erased")
+    suspects, others = sift(rows, flags, ["customer_id"])
+    checked = lookup(suspects, flags, ["customer_id"]).withColumns(kept).drop("_erased")
+    return others.unionByName(checked)
 
 
 def erase_from(table: Table, erased: Snapshot) -> Snapshot:

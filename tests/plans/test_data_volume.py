@@ -5,12 +5,15 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from starworks.operators import sieve
 from starworks.operators.merge import upsert
 from starworks.plans.customers import load_dim_customers, restate_dim_customers
+from starworks.plans.erasure import blanked
 from starworks.plans.star import order_lines, product_versions
 from starworks.sources.merged import MergedTable
+from starworks.sources.tables import Table
 from tests.helpers import bag, frame, rows_of, silver
 
 LINES = 2000
@@ -133,3 +136,11 @@ def test_only_long_product_histories_take_several_shuffles(spark, traffic, longe
         for n in range(0, length, 3)
     )
     assert traffic.shuffled["price"] <= len(changes) + 3 * longest
+
+
+def test_erasure_shuffles_only_the_listed_customers(spark, tmp_path, traffic):
+    listed = Table(spark, str(tmp_path)).overwrite(frame(spark, "customer_id long", [(3,)]))
+    rows = silver(spark, "customers", *({"customer_id": id} for id in [None, *range(500)]))
+    result = traffic.run(blanked(rows, listed).select("customer_id", F.isnull("email")))
+    assert result == bag(*((id, id == 3) for id in [None, *range(500)]))
+    assert traffic.shuffled["email"] < 10
