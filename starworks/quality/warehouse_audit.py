@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from starworks.functions.amounts import money_sum, unit_sum
 from starworks.operators.joins import stacked
+from starworks.operators.sieve import sift
 from starworks.plans.star import CUSTOMER_KEY, LINE_KEY, PRODUCT_KEY, GoldStar, order_lines
 from starworks.plans.stored import STAR_TABLES, WarehouseTables
 from starworks.quality.validation import validate_star
+from starworks.sources.scratch import materialized
 
 
 class Audit(NamedTuple):
@@ -66,11 +68,19 @@ def _key_checks(star: GoldStar) -> DataFrame:
     return stacked(results)
 
 
+def _faulty_lines(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    """Return the keys of both tables that the fact does not hold exactly once."""
+    keys = stacked([fact.select(*LINE_KEY, F.lit(1).alias("stored")), orders.select(*LINE_KEY)])
+    # Within a task hardly any key is repeated, so counting before the shuffle would save nothing.
+    counts = keys.repartition(*LINE_KEY).groupBy(*LINE_KEY).agg(F.count("stored").alias("stored"))
+    return counts.where(F.col("stored") != 1)
+
+
 def _line_checks(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    faulty = materialized(_faulty_lines(fact, orders))
+    fact, orders = (sift(rows, faulty, LINE_KEY)[0] for rows in (fact, orders))
     counted = F.zeroifnull(F.max_by("total_amount", F.struct("record_id", "total_amount")))
-    # Hardly any line is repeated, so the lines are smaller to shuffle than their partial totals.
-    by_line = fact.repartition(*LINE_KEY).groupBy(*LINE_KEY)
-    stored = by_line.agg(
+    stored = fact.groupBy(*LINE_KEY).agg(
         (F.count("*") - 1).alias("extra_rows"), (F.sum("total_amount") - counted).alias("extra")
     )
     lines = order_lines(orders).select(*LINE_KEY, "total_amount").join(stored, LINE_KEY, "full")

@@ -12,6 +12,8 @@ from starworks.operators.merge import upsert
 from starworks.plans.customers import load_dim_customers, restate_dim_customers
 from starworks.plans.erasure import blanked
 from starworks.plans.star import order_lines, product_versions
+from starworks.plans.stored import WarehouseTables
+from starworks.quality.warehouse_audit import audit_warehouse
 from starworks.sources.merged import MergedTable
 from starworks.sources.tables import Table
 from tests.helpers import bag, frame, rows_of, silver
@@ -144,3 +146,23 @@ def test_erasure_shuffles_only_the_listed_customers(spark, tmp_path, traffic):
     result = traffic.run(blanked(rows, listed).select("customer_id", F.isnull("email")))
     assert result == bag(*((id, id == 3) for id in [None, *range(500)]))
     assert traffic.shuffled["email"] < 10
+
+
+def members(spark):
+    """Return the customers and products that :func:`records` name."""
+    customers = spark.range(50).selectExpr("id customer_id", "id dim_customer_key", "'North' state")
+    products = spark.range(7).selectExpr("id product_id", "'Tools' category", "date(null) end_at")
+    return customers, products
+
+
+def test_an_audit_shuffles_the_amounts_of_faulty_lines_only(spark, tmp_path, traffic):
+    stored, (customers, products) = WarehouseTables(spark, str(tmp_path)), members(spark)
+    orders = stored.silver["orders"].overwrite(silver(spark, "orders", *records())).read()
+    lines = orders.selectExpr("*", "customer_id dim_customer_key", "product_id dim_product_key")
+    stored.dim_customers.overwrite(customers)
+    stored.dim_products.overwrite(products)
+    stored.fact_orders.overwrite(lines.where("order_id > 1").union(lines.where("order_id = 9")))
+    checks = traffic.run(audit_warehouse(spark, stored.path).checks.where("failed > 0"))
+    assert checks == bag(("missing_line", 2, 20), ("repeated_line", 1, 10))
+    assert traffic.shuffled["total_amount"] < 10
+    assert traffic.shuffled["order_id"] < 2.1 * LINES
