@@ -1,6 +1,7 @@
 """A stored type 2 star: every line points at the customer and product versions of its order day."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starworks.functions.dates import day_of
 from starworks.operators.joins import lookup, stacked
+from starworks.operators.sieve import flag_listed, sift
 from starworks.plans.customers import load_customer_history
 from starworks.plans.facts import FOREIGN_KEYS, upsert_lines, with_history_keys
 from starworks.plans.products import load_keyed_versions
@@ -36,8 +38,11 @@ class _Dimension:
             logged = logged if new.isEmpty() else logged.append(new)
         pending, mark = logged.pending_for(self.versions.snapshot())
         touched = pending.select(self.member).distinct()
-        histories = lookup(logged.read(), touched, [self.member], "left_semi")
-        return self._store(histories, self.versions, mark)
+        if not self.versions.snapshot().exists:
+            return self._store(pending, self.versions, mark)
+        suspects, _ = sift(logged.read(), touched, [self.member])
+        with staged(lookup(suspects, touched, [self.member], "left_semi")) as histories:
+            return self._store(histories, self.versions, mark)
 
     def known_to(self, fact: Snapshot) -> Snapshot:
         """Return the versions that the fact was keyed against."""
@@ -75,10 +80,12 @@ class HistoryStar:
 
         fact = self.fact_orders.snapshot()
         rows = orders.withColumn("order_date", day_of("order_date")).select(*_LINE)
-        rows = rows.unionByName(self._doubtful_lines(fact)) if fact.exists else rows
-        keyed = with_history_keys(order_lines(rows), dim_customers.read(), dim_products.read())
         versions = {"customer": dim_customers.version, "product": dim_products.version}
-        upsert_lines(fact, keyed, derived=FOREIGN_KEYS, **versions)
+        with ExitStack() as scratch:
+            if fact.exists:
+                rows = rows.unionByName(scratch.enter_context(staged(self._doubtful_lines(fact))))
+            keyed = with_history_keys(order_lines(rows), dim_customers.read(), dim_products.read())
+            upsert_lines(fact, keyed, derived=FOREIGN_KEYS, **versions)
         return self.read()
 
     def read(self) -> GoldStar:
@@ -92,6 +99,16 @@ class HistoryStar:
         news = {dimension.member: dimension.news_for(fact) for dimension in self._dimensions}
         first_year = stacked(news.values()).agg(F.year(F.min("since"))).first()[0]
         lines = fact.read().where(F.col("year") >= F.lit(first_year))
+        # Only late changes reach back past the newest lines, so older ones are sifted by those.
+        # Any border gives the same result; this one leaves few lines to shuffle.
+        border = lines.agg(F.percentile_approx(F.unix_date("order_date"), 0.99, 500)).first()[0]
+        border = F.date_from_unix_date(F.lit(border).cast("int"))
+        may_move = F.col("order_date") > border
+        for member, changed in news.items():
+            late = changed.where(F.col("since") <= border)
+            lines = flag_listed(lines, late, [member], f"{member}_late")
+            may_move |= F.col(f"{member}_late")
+        lines = lines.where(may_move)
         for member, changed in news.items():
             lines = lookup(lines, changed.withColumnRenamed("since", f"{member}_since"), [member])
         since = F.least(*(f"{member}_since" for member in news))

@@ -11,12 +11,14 @@ from starworks.operators import sieve
 from starworks.operators.merge import upsert
 from starworks.plans.customers import load_dim_customers, restate_dim_customers
 from starworks.plans.erasure import blanked
+from starworks.plans.history_star import HistoryStar
 from starworks.plans.star import order_lines, product_versions
 from starworks.plans.stored import WarehouseTables
 from starworks.quality.warehouse_audit import audit_warehouse
+from starworks.schemas import ENTITIES
 from starworks.sources.merged import MergedTable
 from starworks.sources.tables import Table
-from tests.helpers import bag, frame, rows_of, silver
+from tests.helpers import bag, feed, frame, rows_of, silver
 
 LINES = 2000
 
@@ -166,3 +168,20 @@ def test_an_audit_shuffles_the_amounts_of_faulty_lines_only(spark, tmp_path, tra
     assert checks == bag(("missing_line", 2, 20), ("repeated_line", 1, 10))
     assert traffic.shuffled["total_amount"] < 10
     assert traffic.shuffled["order_id"] < 2.1 * LINES
+
+
+def test_recent_changes_do_not_shuffle_old_lines(spark, tmp_path, traffic):
+    def customers(name, time, ids):
+        values = {"first_name": name, "changed_at": time}
+        rows = ({"record_id": time.month * 100 + id, "customer_id": id, **values} for id in ids)
+        return spark.createDataFrame(feed("customers", *rows), ENTITIES["customers"])
+
+    star, orders = HistoryStar(spark, str(tmp_path)), silver(spark, "orders", *records())
+    products = silver(spark, "products", {"record_id": 1, "product_id": 1})
+    star.load(orders, customers("Ada", datetime(2023, 1, 1), range(50)), products)
+    traffic.reset()
+    late = customers("Bea", datetime(2023, 5, 1), [0])
+    recent = customers("Cleo", datetime(2023, 9, 1), range(50))
+    lines = star.load(orders.limit(0), late.union(recent), products).fact_orders
+    assert traffic.shuffled["quantity"] < LINES / 5
+    assert rows_of(lines, "dim_customer_key") == {(key,): LINES // 50 for key in range(2, 52)}
