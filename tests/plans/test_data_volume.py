@@ -15,6 +15,7 @@ from starworks.plans.history_star import HistoryStar
 from starworks.plans.star import order_lines, product_versions
 from starworks.plans.stored import WarehouseTables
 from starworks.quality.warehouse_audit import audit_warehouse
+from starworks.reports import revenue
 from starworks.schemas import ENTITIES
 from starworks.sources.merged import MergedTable
 from starworks.sources.tables import Table
@@ -185,3 +186,9 @@ def test_recent_changes_do_not_shuffle_old_lines(spark, tmp_path, traffic):
     lines = star.load(orders.limit(0), late.union(recent), products).fact_orders
     assert traffic.shuffled["quantity"] < LINES / 5
     assert rows_of(lines, "dim_customer_key") == {(key,): LINES // 50 for key in range(2, 52)}
+
+
+def test_the_dashboard_sorts_no_lines(spark, traffic):
+    report = revenue.by_year_state_category(silver(spark, "orders", *records()), *members(spark))
+    assert traffic.run(report) == bag((2023, "North", "Tools", LINES, 10 * LINES))
+    assert traffic.steps["Sort"] == 0
