@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -192,3 +193,17 @@ def test_the_dashboard_sorts_no_lines(spark, traffic):
     report = revenue.by_year_state_category(silver(spark, "orders", *records()), *members(spark))
     assert traffic.run(report) == bag((2023, "North", "Tools", LINES, 10 * LINES))
     assert traffic.steps["Sort"] == 0
+
+
+def test_a_merge_stages_its_batch_as_compactly_as_it_stores_it(spark, monkeypatch, tmp_path):
+    stored = MergedTable(spark, str(tmp_path)).overwrite(spark.range(1))
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measuring_write(writer, path, **options):
+        write(writer, path, **options)
+        files = Path(path.removeprefix("file:")).glob("*.parquet")
+        sizes.append(sum(file.stat().st_size for file in files))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measuring_write)
+    upsert(stored, spark.range(1, 100_000), ["id"], known_unique=True)
+    assert 0 < sizes[0] < 2 * sizes[-1]
