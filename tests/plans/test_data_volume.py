@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starworks.operators import sieve
 from starworks.operators.merge import upsert
+from starworks.plans import facts
 from starworks.plans.customers import load_dim_customers, restate_dim_customers
 from starworks.plans.erasure import blanked
 from starworks.plans.history_star import HistoryStar
@@ -207,3 +208,13 @@ def test_a_merge_stages_its_batch_as_compactly_as_it_stores_it(spark, monkeypatc
     monkeypatch.setattr(DataFrameWriter, "parquet", measuring_write)
     upsert(stored, spark.range(1, 100_000), ["id"], known_unique=True)
     assert 0 < sizes[0] < 2 * sizes[-1]
+
+
+def test_waiting_lines_are_tracked_without_shuffling_the_batch_again(spark, tmp_path, traffic):
+    fact = MergedTable(spark, str(tmp_path), partition_by="year")
+    waiting = ({"record_id": -1, "order_id": id, "customer_id": 99} for id in (-1, 1))
+    facts.load_fact(silver(spark, "orders", *waiting), *members(spark), fact)
+    traffic.reset()
+    facts.load_fact(silver(spark, "orders", *records()), *members(spark), fact)
+    assert traffic.shuffled["order_id"] < 1.1 * LINES
+    assert rows_of(facts.unresolved_lines(fact).read(), "order_id") == bag((-1,))
