@@ -126,7 +126,7 @@ def as_of(rows: DataFrame, periods: DataFrame, key: str, day: str) -> DataFrame:
     lists = F.array_distinct(F.array(list_of(first_day), between, list_of(last_day)))
     periods = lookup(periods, crowded, [key]).withColumn("_list", F.explode(lists)).drop("_crowded")
     rows = lookup(rows, crowded, [key]).withColumn("_list", list_of(F.col(day))).drop("_crowded")
-    rows = lookup(rows, periods, [key, "_list"], condition=covers)
+    rows = hash_lookup(rows, periods, [key, "_list"], condition=covers)
     rows = rows.withColumns({name: F.col("_found")[name] for name in names})
     return rows.drop("_found", "_list", "from_day", "until_day")
 

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starworks.functions.dates import day_of, wall_time
-from starworks.operators.dedupe import latest
-from starworks.operators.history import record_status, versions
+from starworks.operators.history import feed_versions, record_status
 from starworks.operators.joins import stacked
 from starworks.operators.keys import max_key, merge_dimension, store_versions
 from starworks.operators.merge import merge_rows
@@ -138,8 +137,7 @@ def load_customer_history(
     """
     timed = with_customer(customers).where(F.col("changed_at").isNotNull())
     timed = timed.withColumn("day", day_of("changed_at"))
-    days = latest(timed, ["customer_id", "day"], CHANGE_ORDER)
-    history = versions(days, ["customer_id"], "day", _IDENTITY).select(
+    history = feed_versions(timed, "customer_id", "day", CHANGE_ORDER, _IDENTITY).select(
         "customer_id",
         *_IDENTITY,
         F.col("start_at").alias("effective_date"),

@@ -218,3 +218,13 @@ def test_waiting_lines_are_tracked_without_shuffling_the_batch_again(spark, tmp_
     facts.load_fact(silver(spark, "orders", *records()), *members(spark), fact)
     assert traffic.shuffled["order_id"] < 1.1 * LINES
     assert rows_of(facts.unresolved_lines(fact).read(), "order_id") == bag((-1,))
+
+
+def test_lines_find_their_versions_without_being_sorted(spark, traffic):
+    customers, products = members(spark)
+    customers = customers.selectExpr("*", "DATE '2023-01-01' effective_date", "date(null) end_date")
+    products = products.selectExpr("*", "product_id dim_product_key", "DATE '2023-01-01' start_at")
+    keyed = facts.with_history_keys(silver(spark, "orders", *records()), customers, products)
+    found = traffic.run(keyed.select(*facts.FOREIGN_KEYS))
+    assert found == bag(*((n % 50, n % 7) for n in range(LINES)))
+    assert traffic.steps["Sort"] == 0
