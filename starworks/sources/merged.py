@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starworks.functions.text import quoted
+from starworks.operators.sieve import sift
 from starworks.sources.tables import FILE_BYTES, Mark, Snapshot, Table
 
+# Spark broadcasts a side table of this size by itself.
+_FEW_KEYS_BYTES = 128 * 1024
+
 
 class MergedTable(Table):
     """A table with a side table of replaced keys."""
@@ -41,9 +45,11 @@ class MergedSnapshot(Snapshot):
         version = self.counters.get("replaced")
         return self.table.replaced.snapshot(version) if version else None
 
+    def _keys(self, side: Snapshot) -> list[str]:
+        return sorted(set(side.schema.names) - {"_before", self.table.partition_by})
+
     def _is_replaced(self, side: Snapshot) -> str:
-        keys = set(side.schema.names) - {"_before", self.table.partition_by}
-        equal = (f"stored.{key} = replaced.{key}" for key in map(quoted, sorted(keys)))
+        equal = (f"stored.{key} = replaced.{key}" for key in map(quoted, self._keys(side)))
         return " AND ".join([*equal, "stored._version < replaced._before"])
 
     def _divided(self, side: Snapshot) -> tuple[Snapshot, Snapshot]:
@@ -58,9 +64,16 @@ class MergedSnapshot(Snapshot):
         return tuple(dataclasses.replace(plain, folders=own) for own in (affected, intact))
 
     def _survivors(self, affected: Snapshot, side: Snapshot) -> DataFrame:
-        stored = self._scan(self.table.spark.read, affected.folders).alias("stored")
-        is_replaced = F.expr(self._is_replaced(side))
-        return self._columns(stored.join(side.read().alias("replaced"), is_replaced, "left_anti"))
+        stored = self._scan(self.table.spark.read, affected.folders)
+        replaced, is_replaced = side.read().alias("replaced"), F.expr(self._is_replaced(side))
+
+        def kept(rows: DataFrame) -> DataFrame:
+            return self._columns(rows.alias("stored").join(replaced, is_replaced, "left_anti"))
+
+        if sum(side.table.folder.usage(name).bytes for name in side.folders) <= _FEW_KEYS_BYTES:
+            return kept(stored)
+        suspects, others = sift(stored, replaced, self._keys(side))
+        return self._columns(others).union(kept(suspects))
 
     def read(self) -> DataFrame:
         """Read the rows that have not been replaced."""

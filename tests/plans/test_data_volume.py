@@ -228,3 +228,10 @@ def test_lines_find_their_versions_without_being_sorted(spark, traffic):
     found = traffic.run(keyed.select(*facts.FOREIGN_KEYS))
     assert found == bag(*((n % 50, n % 7) for n in range(LINES)))
     assert traffic.steps["Sort"] == 0
+
+
+def test_many_replaced_keys_do_not_make_readers_shuffle_the_table(spark, tmp_path, traffic):
+    stored, batch = (spark.range(n).select(F.xxhash64("id").alias("id")) for n in (150_000, 20_000))
+    merged = MergedTable(spark, str(tmp_path)).overwrite(stored).replace(batch, batch)
+    assert traffic.run(merged.read()) == rows_of(stored)
+    assert traffic.shuffled["id"] < 65_000
