@@ -235,3 +235,12 @@ def test_many_replaced_keys_do_not_make_readers_shuffle_the_table(spark, tmp_pat
     merged = MergedTable(spark, str(tmp_path)).overwrite(stored).replace(batch, batch)
     assert traffic.run(merged.read()) == rows_of(stored)
     assert traffic.shuffled["id"] < 65_000
+
+
+def test_lines_are_sorted_neither_by_line_nor_by_customer_to_get_their_keys(spark, traffic):
+    orders = silver(spark, "orders", *records(), {"order_id": -1, "customer_id": 99})
+    lines = facts.fact_rows(orders, *members(spark), facts.UNKNOWN_MEMBER)
+    found = traffic.run(lines.select(*facts.FOREIGN_KEYS))
+    assert found == bag((facts.UNKNOWN_MEMBER, 1), *((n % 50, n % 7) for n in range(LINES)))
+    assert traffic.steps["Window"] == 0
+    assert traffic.steps["ShuffledHashJoin"] == 1
