@@ -244,3 +244,11 @@ def test_lines_are_sorted_neither_by_line_nor_by_customer_to_get_their_keys(spar
     assert found == bag((facts.UNKNOWN_MEMBER, 1), *((n % 50, n % 7) for n in range(LINES)))
     assert traffic.steps["Window"] == 0
     assert traffic.steps["ShuffledHashJoin"] == 1
+
+
+def test_two_loads_shuffle_each_line_once(spark, tmp_path, traffic):
+    fact = MergedTable(spark, str(tmp_path), partition_by="year")
+    for numbers in range(LINES), [*range(0, LINES, 100), *range(LINES, 2 * LINES)]:
+        facts.load_fact(silver(spark, "orders", *records(numbers)), *members(spark), fact)
+    assert traffic.shuffled["order_id"] < 2.1 * LINES
+    assert rows_of(fact.read(), "order_id") == bag(*zip(range(2 * LINES)))
