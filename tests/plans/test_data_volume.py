@@ -252,3 +252,13 @@ def test_two_loads_shuffle_each_line_once(spark, tmp_path, traffic):
         facts.load_fact(silver(spark, "orders", *records(numbers)), *members(spark), fact)
     assert traffic.shuffled["order_id"] < 2.1 * LINES
     assert rows_of(fact.read(), "order_id") == bag(*zip(range(2 * LINES)))
+
+
+def test_distinct_orders_and_buyers_are_held_apart_from_the_sums(spark, traffic):
+    stranger = {"order_id": 1, "customer_id": 99, "product_id": 99}
+    lines = silver(spark, "orders", *records(), {"order_id": 0}, stranger)
+    assert traffic.run(revenue.category_summary(lines, *members(spark))) == bag(
+        ("Tools", LINES + 1, LINES, 50, LINES + 1, 10 * LINES + 10, 10 * LINES + 10),
+        (None, 1, 1, 0, 1, 10, 10),
+    )
+    assert traffic.steps["Expand"] == traffic.steps["Sort"] == 0
