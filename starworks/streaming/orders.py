@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starworks.functions.amounts import money_sum, unit_sum
 from starworks.functions.dates import day_of, parse_day, week_start
-from starworks.operators.joins import lookup, within_range
+from starworks.operators.joins import hash_lookup, within_range
 from starworks.operators.ledger import plus_totals, post
 from starworks.plans.facts import upsert_lines
 from starworks.plans.silver import clean_orders
@@ -55,8 +55,8 @@ def maintain_flat_orders(
     ):
 
         def upsert_enriched(batch: DataFrame, mark: Mark) -> None:
-            lines = lookup(order_lines(batch), states, ["customer_id"])
-            upsert_lines(flat.snapshot(), lookup(lines, labels, ["product_id"]), mark)
+            lines = hash_lookup(order_lines(batch), states, ["customer_id"])
+            upsert_lines(flat.snapshot(), hash_lookup(lines, labels, ["product_id"]), mark)
 
         return run_batches(orders, flat, upsert_enriched)
 

@@ -19,9 +19,11 @@ from starworks.plans.stored import WarehouseTables
 from starworks.quality.warehouse_audit import audit_warehouse
 from starworks.reports import revenue
 from starworks.schemas import ENTITIES
+from starworks.sources.files import stream_rows
 from starworks.sources.merged import MergedTable
 from starworks.sources.tables import Table
-from tests.helpers import bag, feed, frame, rows_of, silver
+from starworks.streaming.orders import maintain_flat_orders
+from tests.helpers import bag, deliver, feed, frame, rows_of, silver
 
 LINES = 2000
 
@@ -262,3 +264,15 @@ def test_distinct_orders_and_buyers_are_held_apart_from_the_sums(spark, traffic)
         (None, 1, 1, 0, 1, 10, 10),
     )
     assert traffic.steps["Expand"] == traffic.steps["Sort"] == 0
+
+
+def test_streamed_lines_are_shuffled_once_per_dimension(spark, tmp_path, traffic):
+    deliver(tmp_path / "orders", feed("orders", *records()))
+    stream = stream_rows(spark, str(tmp_path / "orders"), ENTITIES["orders"])
+    flat = MergedTable(spark, str(tmp_path / "flat"), partition_by="year")
+    customers, products = members(spark)
+    products = products.withColumn("brand", F.lit("A"))
+    stored = maintain_flat_orders(stream, customers, products, flat).read()
+    assert rows_of(stored, "state", "category") == {("North", "Tools"): LINES}
+    assert traffic.shuffled["total_amount"] == 2 * LINES
+    assert traffic.steps["SortMergeJoin"] == 0
