@@ -276,3 +276,16 @@ def test_streamed_lines_are_shuffled_once_per_dimension(spark, tmp_path, traffic
     assert rows_of(stored, "state", "category") == {("North", "Tools"): LINES}
     assert traffic.shuffled["total_amount"] == 2 * LINES
     assert traffic.steps["SortMergeJoin"] == 0
+
+
+def test_the_rollup_sorts_each_line_once_and_without_copies_of_its_cell(spark, traffic):
+    regions = frame(spark, "state string, region_name string", [("North", "Coast")])
+    lines = silver(spark, "orders", *records(), {"order_id": 0}, {"order_id": 0, "customer_id": 99})
+    report = revenue.regional_rollup(lines, members(spark)[0], regions)
+    assert traffic.run(report.select("level", "order_count")) == bag(
+        *((level, LINES) for level in ("state", "region", "year", "total")),
+        ("state", 1),
+        ("region", 1),
+    )
+    carried = {name for name, count in traffic.shuffled.items() if count >= LINES}
+    assert carried == {"_our_key", "order_id", "year", "region_name", "state"}
