@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starworks.operators.joins import lookup, spread, stacked
+from starworks.operators.joins import hash_lookup, spread, stacked
 from starworks.operators.ordering import rank_within, top_ranked
 from starworks.plans.star import dated, with_customer
 from starworks.sources.scratch import materialized
@@ -27,6 +27,7 @@ _FULL_VOTE = 1_000_000
 
 _PLACES_PER_PAGE = 1000
 _CANDIDATES_PER_TASK = 1_000_000
+_PURCHASES_PER_TASK = 500_000
 
 
 def recommend(
@@ -34,19 +35,26 @@ def recommend(
 ) -> DataFrame:
     """Rank, for each buyer before ``cutoff``, the best products that were still new to them."""
     history = with_customer(dated(lines)).where(F.col("day") < cutoff)
-    history = materialized(history.select("customer_id", "product_id").distinct())
+    pair = ["customer_id", "product_id"]
+    history = materialized(spread(history.select(*pair), *pair).distinct())
     products = _taste_groups(history, groups, passes)
 
     listed = products.withColumn("group", F.explode(F.array("group", F.lit(_EVERYTHING))))
     listed = rank_within(listed.dropna(), ["group"], "buyers", ["product_id"])
     places = _places_to_score(history, products, offers)
-    scored = lookup(places, listed, ["group", "row_number"], "inner").select(
+    slot, on_first_page = ["group", "row_number"], F.col("row_number") <= _PLACES_PER_PAGE
+    # Nearly all places lie on a list's first page, and there is only one of those per group.
+    near = places.where("page = 1").join(F.broadcast(listed.where(on_first_page)), slot)
+    far = hash_lookup(places.where("page > 1"), listed, slot, "inner")
+    scored = stacked([near, far]).select(
         "customer_id", "product_id", (F.col("buyers") * F.col("taste")).alias("score")
     )
-    tasks = history.count() * offers // _CANDIDATES_PER_TASK
+    tasks = history.count() * offers // _CANDIDATES_PER_TASK + 1
+    # Ranges keep a customer's candidates together, so that only the best go on to the last shuffle.
     unbought = (
-        spread(stacked([scored, history]), "customer_id", "product_id", at_least=tasks)
-        .groupBy("customer_id", "product_id")
+        stacked([scored, history])
+        .repartitionByRange(max(tasks, lines.sparkSession.sparkContext.defaultParallelism), *pair)
+        .groupBy(*pair)
         .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
         .where("is_new")
     )
@@ -69,7 +77,7 @@ def _taste_groups(history: DataFrame, groups: int, passes: int) -> DataFrame:
 def _purchases_by_group(purchases: DataFrame, groups: int) -> DataFrame:
     counts = F.array(*(F.count_if(F.col("group") == group) for group in range(groups)))
     return purchases.groupBy("customer_id").agg(
-        counts.alias("bought_in"), F.count("*").alias("bought")
+        counts.alias("bought_in"), F.count("product_id").alias("bought")
     )
 
 
@@ -82,7 +90,11 @@ def _regroup(
     say than any other. The product's own purchase votes only if ``keeps_own_vote``, which lets the
     best sellers hold on to their groups while no other product has one.
     """
-    purchases = lookup(history, products, ["product_id"])
+    # A task holds one number per group for each buyer and product, so its rows are limited.
+    # A buyer has each product once, and so brings no more rows than the catalogue has.
+    tasks = history.count() // _PURCHASES_PER_TASK
+    purchases = hash_lookup(history, products, ["product_id"])
+    purchases = spread(purchases, "customer_id", at_least=tasks)
     tastes = _purchases_by_group(purchases, groups)
 
     def votes(group: int) -> Column:
@@ -91,7 +103,7 @@ def _regroup(
         return F.sum(F.floor(share * _FULL_VOTE))
 
     polled = materialized(
-        lookup(purchases, tastes, ["customer_id"], "inner")
+        purchases.join(tastes.hint("shuffle_hash"), "customer_id")
         .groupBy("product_id")
         .agg(F.count("*").alias("buyers"), F.array(*map(votes, range(groups))).alias("votes"))
     )
@@ -123,7 +135,7 @@ def _places_to_score(history: DataFrame, products: DataFrame, offers: int) -> Da
         "group", (F.col("buyers") / products.agg(F.sum("buyers")).scalar()).alias("share")
     )
     bought = (
-        lookup(history, products, ["product_id"])
+        hash_lookup(history, products, ["product_id"])
         .withColumn("group", F.explode(F.array("group", F.lit(_EVERYTHING))))
         .dropna()
         .groupBy("customer_id", "group")
@@ -137,5 +149,5 @@ def _places_to_score(history: DataFrame, products: DataFrame, offers: int) -> Da
     pages = bought.withColumn("page", F.explode(page_starts))
     places = F.sequence("page", F.least(F.col("page") + _PLACES_PER_PAGE - 1, depth))
     return spread(pages, "customer_id", "page").select(
-        "customer_id", "group", taste.alias("taste"), F.explode(places).alias("row_number")
+        "customer_id", "group", "page", taste.alias("taste"), F.explode(places).alias("row_number")
     )

@@ -1,13 +1,14 @@
 """How many rows the jobs shuffle and sort. All orders, names and places are made up."""
 
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from starworks.models import recommendations
 from starworks.operators import sieve
 from starworks.operators.merge import upsert
 from starworks.plans import facts
@@ -23,7 +24,7 @@ from starworks.sources.files import stream_rows
 from starworks.sources.merged import MergedTable
 from starworks.sources.tables import Table
 from starworks.streaming.orders import maintain_flat_orders
-from tests.helpers import bag, deliver, feed, frame, rows_of, silver
+from tests.helpers import bag, deliver, feed, frame, plan_of, rows_of, silver
 
 LINES = 2000
 
@@ -289,3 +290,20 @@ def test_the_rollup_sorts_each_line_once_and_without_copies_of_its_cell(spark, t
     )
     carried = {name for name, count in traffic.shuffled.items() if count >= LINES}
     assert carried == {"_our_key", "order_id", "year", "region_name", "state"}
+
+
+def test_candidates_are_scored_where_they_are_made_whatever_the_page(spark, monkeypatch, traffic):
+    bought = ({"order_id": n, "customer_id": n // 4, "product_id": n % 37} for n in range(400))
+    lines = silver(spark, "orders", *bought)
+
+    def offers():
+        return recommendations.recommend(lines, date(2024, 1, 1), offers=3, groups=4, passes=1)
+
+    paged = offers()
+    traffic.reset()
+    found = traffic.run(paged)
+    assert found.total() == 300
+    assert "rangepartitioning(customer_id" in plan_of(paged)
+    assert traffic.shuffled["taste"] < 600
+    monkeypatch.setattr(recommendations, "_PLACES_PER_PAGE", 2)
+    assert rows_of(offers()) == found
