@@ -15,6 +15,7 @@ from starworks.plans import facts
 from starworks.plans.customers import load_dim_customers, restate_dim_customers
 from starworks.plans.erasure import blanked
 from starworks.plans.history_star import HistoryStar
+from starworks.plans.sample import write_sample
 from starworks.plans.star import order_lines, product_versions
 from starworks.plans.stored import WarehouseTables
 from starworks.quality.warehouse_audit import audit_warehouse
@@ -307,3 +308,12 @@ def test_candidates_are_scored_where_they_are_made_whatever_the_page(spark, monk
     assert traffic.shuffled["taste"] < 600
     monkeypatch.setattr(recommendations, "_PLACES_PER_PAGE", 2)
     assert rows_of(offers()) == found
+
+
+def test_a_sample_shuffles_only_the_lines_that_it_takes(spark, tmp_path, traffic):
+    customers, products = members(spark)
+    lines = order_lines(silver(spark, "orders", *records()))
+    sample = write_sample(customers, lines, products, str(tmp_path), rate=0.2)
+    taken = sample.customers.count() * LINES // 50
+    assert 0 < taken == sample.lines.count() < LINES / 2
+    assert traffic.shuffled["total_amount"] == taken
