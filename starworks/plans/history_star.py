@@ -29,7 +29,7 @@ class _Dimension:
     def __init__(self, spark: SparkSession, path: str, kind: str, store: Callable[..., Snapshot]):
         self.kind, self.member, self._store = kind, f"{kind}_id", store
         self.versions = MergedTable(spark, f"{path}/dim_{kind}s")
-        self._log = Table(spark, f"{path}/{kind}_changes")
+        self._log = Table(spark, f"{path}/{kind}_changes", packed=True)
 
     def update(self, changes: DataFrame) -> Snapshot:
         """Log the changes that are new, and work out the versions of their members again."""

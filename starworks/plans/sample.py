@@ -38,7 +38,7 @@ def write_sample(
     """Write the chosen customers, all their lines and the products on those lines."""
 
     def written(name: str, rows: DataFrame) -> DataFrame:
-        return Table(rows.sparkSession, f"{path}/{name}").overwrite(rows).read()
+        return Table(rows.sparkSession, f"{path}/{name}", packed=True).overwrite(rows).read()
 
     chosen = is_chosen(rate, seed)
     customers = written("customers", customers.where(chosen))
