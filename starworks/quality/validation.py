@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starworks.functions.amounts import extended_amount, money_sum
 from starworks.functions.dates import day_of, month_start
-from starworks.operators.joins import lookup, stacked
+from starworks.operators.joins import hash_lookup, stacked
 from starworks.plans.star import CUSTOMER_KEY, LINE_KEY, PRODUCT_KEY, has_line_key, order_lines
 
 
@@ -124,7 +124,7 @@ def trace_lines(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
             F.col("record_id").alias(f"{name}_record"),
             F.col("landed_at").alias(f"{name}_landed"),
         )
-        lines = lookup(lines, origins, [f"{name}_id"])
+        lines = hash_lookup(lines, origins, [f"{name}_id"])
     return lines.select(
         *LINE_KEY,
         F.col("record_id").alias("order_record"),

@@ -18,6 +18,7 @@ from starworks.plans.history_star import HistoryStar
 from starworks.plans.sample import write_sample
 from starworks.plans.star import order_lines, product_versions
 from starworks.plans.stored import WarehouseTables
+from starworks.quality.validation import trace_lines
 from starworks.quality.warehouse_audit import audit_warehouse
 from starworks.reports import revenue
 from starworks.schemas import ENTITIES
@@ -317,3 +318,11 @@ def test_a_sample_shuffles_only_the_lines_that_it_takes(spark, tmp_path, traffic
     taken = sample.customers.count() * LINES // 50
     assert 0 < taken == sample.lines.count() < LINES / 2
     assert traffic.shuffled["total_amount"] == taken
+
+
+def test_tracing_sorts_the_records_only_once(spark, traffic):
+    origins = (own.selectExpr("*", "5L record_id", "null landed_at") for own in members(spark))
+    traced = trace_lines(silver(spark, "orders", *records(), *records()), *origins)
+    found = traffic.run(traced.select("source_records", "customer_record", "product_record"))
+    assert found == {(1, 5, 5): LINES}
+    assert traffic.steps["Sort"] == 1
