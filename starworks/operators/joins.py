@@ -1,9 +1,10 @@
 """Joins from a large, skewed table to a table with one match per key.
 
-No side is broadcast by hint: Spark broadcasts it only if its size is below the session's
+No dimension is broadcast by hint: Spark broadcasts it only if its size is below the session's
 threshold, and otherwise shuffles and splits the partitions of hot keys.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import pairwise
@@ -19,6 +20,9 @@ _CROWDED_ABOVE = 8
 _OTHER_BLOCKS = -(2**31)
 _RANGE_CELLS = 1024
 _MAX_RANGES = 16
+_ROWS_PER_TASK = 1_000_000
+_SHARES_PER_TASK = 50
+_DRAWS_PER_SHARE = 20
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -36,6 +40,12 @@ def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     return rows.repartition(max(tasks, at_least), *keys)
 
 
+def tasks_to_hold(rows: DataFrame) -> int:
+    """Count the rows. Return 1 if they fit a task, else one per million, at least one per core."""
+    tasks = math.ceil(rows.count() / _ROWS_PER_TASK)
+    return max(tasks, rows.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else 1
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
@@ -77,6 +87,44 @@ def hash_lookup(
     return lookup(rows, dimension.hint("shuffle_hash"), keys, how, condition)
 
 
+def even_lookup(
+    rows: DataFrame, dimension: DataFrame, key: str, source: DataFrame, deal_by: Sequence[str]
+) -> DataFrame:
+    """Like :func:`hash_lookup`, for rows that each task must then hold, as a sorted write does.
+
+    Adaptive execution goes by compressed bytes, and leaves many millions of a hot key's rows in one
+    task. Here the tasks grow in number with the rows, and those of a frequent or null key are dealt
+    out by their columns ``deal_by``. ``source`` has about the keys of ``rows`` and should be cheap
+    to read. A sample of it tells the frequent keys, which decides only where a row is joined.
+    """
+    tasks = tasks_to_hold(source)
+    if tasks == 1 or len({side.schema[key].dataType for side in (rows, dimension, source)}) > 1:
+        return hash_lookup(rows, dimension, [key])
+    tasks = max(tasks, tasks_to_hold(dimension))
+    frequent, shares = F.broadcast(_frequent_keys(source, key)), F.coalesce("_shares", F.lit(1))
+    draw = F.hash(*deal_by)
+    own_share = F.when(F.isnull(key), draw).otherwise(F.pmod(draw, shares))
+    every_share = F.explode(F.sequence(F.lit(0), shares - 1))
+
+    def dealt(side: DataFrame, share: Column) -> DataFrame:
+        shared = side.join(frequent, key, "left").select(*side.columns, share.alias("_share"))
+        return shared.repartition(tasks, key, "_share")
+
+    # Renamed after the shuffle, or Spark would give both sides the session's number of partitions.
+    theirs = {key: "_their_key", "_share": "_their_share"}
+    copies = dealt(dimension, every_share).withColumnsRenamed(theirs).hint("shuffle_hash")
+    matches = [F.col(our) == F.col(their) for our, their in theirs.items()]
+    return dealt(rows, own_share).join(copies, matches, "left").drop("_share", *theirs.values())
+
+
+def _frequent_keys(rows: DataFrame, key: str) -> DataFrame:
+    """List the keys whose rows make several ``_shares``. There are at most a few dozen per task."""
+    rate = min(1.0, _DRAWS_PER_SHARE * _SHARES_PER_TASK / _ROWS_PER_TASK)
+    shares = F.ceil(F.count("*") / _DRAWS_PER_SHARE).cast("int").alias("_shares")
+    drawn = rows.select(key).sample(fraction=rate, seed=0)
+    return materialized(drawn.groupBy(key).agg(shares).where("_shares > 1"))
+
+
 def _fresh_copy(column: str) -> Column:
     return F.explode(F.array(column))
 

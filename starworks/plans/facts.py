@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starworks.functions.amounts import MONEY, extended_amount
 from starworks.functions.dates import day_of, first_midnight, parse_day
 from starworks.operators.history import current
-from starworks.operators.joins import as_of, hash_lookup, with_membership
+from starworks.operators.joins import as_of, even_lookup, with_membership
 from starworks.operators.merge import later_rows, stored_key, stored_matches, upsert, write_merged
 from starworks.operators.sieve import sift
 from starworks.plans.star import (
@@ -52,9 +52,11 @@ def lacks_member(unknown_key: int | None) -> Column:
 
 
 def _with_customer_key(
-    lines: DataFrame, dim_customers: DataFrame, unknown_key: int | None
+    lines: DataFrame, source: DataFrame, dim_customers: DataFrame, unknown_key: int | None
 ) -> DataFrame:
-    keyed = hash_lookup(lines, dim_customers.select("customer_id", CUSTOMER_KEY), ["customer_id"])
+    """Key lines taken from ``source`` by their customer, in tasks small enough to sort them."""
+    keys = dim_customers.select("customer_id", CUSTOMER_KEY)
+    keyed = even_lookup(lines, keys, "customer_id", source, LINE_KEY)
     return keyed.withColumn(CUSTOMER_KEY, F.coalesce(CUSTOMER_KEY, F.lit(unknown_key)))
 
 
@@ -76,7 +78,7 @@ def fact_rows(
 ) -> DataFrame:
     """Reduce silver orders to lines with both dimension keys and the extended amount."""
     lines = order_lines(orders.select(*_LINE_COLUMNS))
-    keyed = _with_customer_key(lines, dim_customers, unknown_key)
+    keyed = _with_customer_key(lines, orders, dim_customers, unknown_key)
     keyed = _with_product_key(keyed, orders, dim_products, unknown_key)
     return keyed.withColumn("extended_amount", extended_amount().cast(MONEY))
 
@@ -127,7 +129,7 @@ def _repairs(
     # Lines that go on waiting for nothing but their product need not be shuffled by customer.
     found_product = ~F.col(PRODUCT_KEY).eqNullSafe(F.col("_stored_keys")[PRODUCT_KEY])
     retried = retried.where(found_product | _awaits_customer(unknown_key))
-    retried = _with_customer_key(retried.drop(CUSTOMER_KEY), dim_customers, unknown_key)
+    retried = _with_customer_key(retried.drop(CUSTOMER_KEY), unresolved, dim_customers, unknown_key)
     return retried.where(keys != F.col("_stored_keys")).select(*fact.schema.names)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starworks.functions.amounts import money_sum, unit_sum
 from starworks.functions.dates import day_of
 from starworks.operators.joins import lookup, stacked
+from starworks.operators.sieve import sift
 from starworks.plans import facts
 from starworks.plans.customers import load_customer_history, load_dim_customers
 from starworks.plans.facts import FOREIGN_KEYS, UNKNOWN_MEMBER
@@ -106,11 +107,9 @@ def fact_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     unresolved = loaded.read().where(facts.lacks_member(UNKNOWN_MEMBER))
     before = unresolved.select(*LINE_KEY, F.struct(*FOREIGN_KEYS).alias("before"))
     changed = sum((F.col(key) != F.col("before")[key]).cast("int") for key in FOREIGN_KEYS)
-    return (
-        repaired.read()
-        .join(before, LINE_KEY)
-        .select(*LINE_KEY, "customer_id", *FOREIGN_KEYS, changed.alias("repaired"))
-    )
+    after, _ = sift(repaired.read(), before, LINE_KEY)
+    compared = after.join(before, LINE_KEY)
+    return compared.select(*LINE_KEY, "customer_id", *FOREIGN_KEYS, changed.alias("repaired"))
 
 
 def fact_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starworks.models import recommendations
-from starworks.operators import sieve
+from starworks.operators import joins, sieve
 from starworks.operators.merge import upsert
 from starworks.plans import facts
 from starworks.plans.customers import load_dim_customers, restate_dim_customers
@@ -20,6 +20,7 @@ from starworks.plans.star import order_lines, product_versions
 from starworks.plans.stored import WarehouseTables
 from starworks.quality.validation import trace_lines
 from starworks.quality.warehouse_audit import audit_warehouse
+from starworks.replays.facts import fact_late_dimension_repair
 from starworks.reports import revenue
 from starworks.schemas import ENTITIES
 from starworks.sources.files import stream_rows
@@ -326,3 +327,43 @@ def test_tracing_sorts_the_records_only_once(spark, traffic):
     found = traffic.run(traced.select("source_records", "customer_record", "product_record"))
     assert found == {(1, 5, 5): LINES}
     assert traffic.steps["Sort"] == 1
+
+
+def test_no_task_sorts_all_lines_of_a_frequent_or_missing_customer(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", LINES // 10)
+    buyers = [(7, None, 99, n % 50)[n % 4] for n in range(LINES)]
+    bought = (row | {"customer_id": buyer} for row, buyer in zip(records(), buyers, strict=True))
+    lines = facts.fact_rows(silver(spark, "orders", *bought), *members(spark), -1)
+    keys = [-1 if buyer in (None, 99) else buyer for buyer in buyers]
+    assert rows_of(lines, "order_id", "dim_customer_key") == bag(*enumerate(keys))
+    per_task = rows_of(lines.select(F.spark_partition_id()))
+    assert max(per_task.values()) < LINES / 5
+    assert len(per_task) == 10
+
+
+@pytest.mark.parametrize("kind", ["bigint", "int"])
+def test_dealing_a_key_out_changes_no_match(spark, monkeypatch, kind):
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", 100)
+    rows = frame(spark, "line int, id bigint", [(n, (1, 2, None, n)[n % 4]) for n in range(400)])
+    names = frame(spark, f"id {kind}, name string", [(1, "a"), (1, "b"), (None, "c"), (3, "d")])
+    found = joins.even_lookup(rows, names, "id", rows.where("line < 200"), ["line"])
+    assert found.columns == ["line", "id", "name"]
+    assert rows_of(found) == rows_of(rows.join(names, "id", "left"), *found.columns)
+
+
+def test_a_repair_is_reported_without_shuffling_other_lines(spark, tmp_path, monkeypatch, traffic):
+    monkeypatch.setattr("starworks.sources.merged._FEW_KEYS_BYTES", 0)
+    early, late = ({"landed_at": datetime(year, 6, 1)} for year in (2023, 2024))
+    arrivals = enumerate([late, *[early] * 49])
+    feeds = {
+        "orders": [row | early for row in records()],
+        "customers": [{"record_id": n, "customer_id": n, **landed} for n, landed in arrivals],
+        "products": [{"record_id": n, "product_id": n, **early} for n in range(7)],
+    }
+    for entity, rows in feeds.items():
+        deliver(tmp_path / f"raw_{entity}.parquet", feed(entity, *rows))
+    report = fact_late_dimension_repair(spark, str(tmp_path))
+    traffic.reset()
+    found = traffic.run(report.select("customer_id", "dim_customer_key", "repaired"))
+    assert found == {(0, 50, 1): LINES // 50}
+    assert traffic.shuffled["order_id"] < LINES / 5
