@@ -23,6 +23,7 @@ _MAX_RANGES = 16
 _ROWS_PER_TASK = 1_000_000
 _SHARES_PER_TASK = 50
 _DRAWS_PER_SHARE = 20
+_FEW_KEYS = 1_000_000
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -135,13 +136,16 @@ def with_membership(
     """Add as ``name`` whether a row's key is among the distinct ``members``; null never is.
 
     ``source`` has at least the keys of ``rows`` and should be cheap to read. If fewer of them are
-    strangers than there are members, the rows are joined with those instead. They are usually few
-    enough to broadcast, so that the rows stay where they are, however many members there are.
+    strangers than there are members, the rows are joined with those instead. Up to a million bare
+    keys are broadcast, so that the rows stay where they are, however many members there are.
     """
     members = members.select(key)
     strangers = materialized(source.select(key).distinct().join(members, key, "left_anti"))
-    by_strangers = strangers.count() < members.count()
+    stranger_count, member_count = strangers.count(), members.count()
+    by_strangers = stranger_count < member_count
     listed = (strangers if by_strangers else members).withColumn(name, F.lit(True))
+    if min(stranger_count, member_count) <= _FEW_KEYS:
+        listed = F.broadcast(listed)
     is_member = F.isnull(name) & F.isnotnull(key) if by_strangers else F.isnotnull(name)
     return lookup(rows, listed, [key]).withColumn(name, is_member)
 

@@ -11,6 +11,7 @@ from starworks.operators.history import feed_versions, record_status
 from starworks.operators.joins import stacked
 from starworks.operators.keys import max_key, merge_dimension, store_versions
 from starworks.operators.merge import merge_rows
+from starworks.operators.sieve import sift
 from starworks.plans.star import (
     CHANGE_ORDER,
     CUSTOMER_KEY,
@@ -57,12 +58,11 @@ def _merge_members(
 
     if not target.exists:
         return target.append(merged(None, members), mark, keys_given, last_key=last_key)
-    with (
-        staged(members) as batch,
-        staged(target.read().join(batch, "customer_id", "left_semi")) as known,
-    ):
-        outdated, rows = known.select("customer_id"), merged(known, batch)
-        return target.replace(outdated, rows, mark, keys_given, last_key=last_key)
+    with staged(members) as batch:
+        suspects, _ = sift(target.read(), batch, ["customer_id"])
+        with staged(suspects.join(batch, "customer_id", "left_semi")) as known:
+            outdated, rows = known.select("customer_id"), merged(known, batch)
+            return target.replace(outdated, rows, mark, keys_given, last_key=last_key)
 
 
 def load_dim_customers(

@@ -34,7 +34,12 @@ _log = logging.getLogger(__name__)
 FILE_BYTES = 256 * 1024 * 1024
 
 # Version 2 of Parquet stores rising numbers, such as ids and times, as their differences.
-COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+# Order ids repeat just often enough to get a dictionary instead, which takes more room.
+COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#order_id": "false",
+}
 
 _CONTENTS = "_contents.json"
 _APPEND, _REWRITE = "_write=append", "_write=rewrite"

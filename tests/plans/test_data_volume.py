@@ -367,3 +367,25 @@ def test_a_repair_is_reported_without_shuffling_other_lines(spark, tmp_path, mon
     found = traffic.run(report.select("customer_id", "dim_customer_key", "repaired"))
     assert found == {(0, 50, 1): LINES // 50}
     assert traffic.shuffled["order_id"] < LINES / 5
+
+
+def test_unknown_products_do_not_make_a_load_shuffle_its_lines_again(spark, traffic):
+    customers, products = members(spark)
+    orders = silver(spark, "orders", *records())
+    lines = facts.fact_rows(orders, customers, products.where("product_id > 1"))
+    found = traffic.run(lines.select(*facts.FOREIGN_KEYS, "total_amount"))
+    assert found == bag(*((n % 50, n % 7 if n % 7 > 1 else None, 10) for n in range(LINES)))
+    assert traffic.shuffled["total_amount"] == LINES
+
+
+def test_a_customer_merge_shuffles_only_the_members_of_its_batch(spark, tmp_path, traffic):
+    def living_in(state, record, ids):
+        rows = ({"record_id": record + id, "customer_id": id, "state": state} for id in ids)
+        return silver(spark, "customers", *rows)
+
+    table, now = MergedTable(spark, str(tmp_path)), datetime(2024, 1, 1)
+    load_dim_customers(living_in("North", 0, range(LINES)), table, now)
+    traffic.reset()
+    merged = load_dim_customers(living_in("South", LINES, [3, LINES]), table, now)
+    assert traffic.shuffled["email"] < 20
+    assert rows_of(merged.read(), "state") == {("North",): LINES - 1, ("South",): 2}
