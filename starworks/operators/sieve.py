@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from starworks.operators.joins import tasks_to_hold
+
 # A fingerprint's upper 21 bits choose one of two million words, and its lower 18 three bits in it.
 _WORD_BITS, _PLACE_BITS = 21, 18
 
@@ -58,8 +60,13 @@ def sift(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataF
 def sift_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Return the rows whose key may occur again, and those whose key does not.
 
-    Only fingerprints are shuffled. The rows are read three times, so they should come from files.
+    Only fingerprints are shuffled. The rows are counted at once and read three more times, so they
+    should come from files.
     """
     fingerprint = _fingerprint(rows, rows, keys)
-    repeated = rows.groupBy(fingerprint.alias("_print")).count().where(F.col("count") > 1)
+    prints, tasks = rows.select(fingerprint.alias("_print")), tasks_to_hold(rows)
+    if tasks > 1:
+        # Nearly all differ, so grouping them before the shuffle would only hold a whole split.
+        prints = prints.repartition(tasks, "_print")
+    repeated = prints.groupBy("_print").count().where(F.col("count") > 1)
     return _parted(_flagged(rows, fingerprint, repeated, "_passes"))

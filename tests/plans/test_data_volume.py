@@ -1,5 +1,6 @@
 """How many rows the jobs shuffle and sort. All orders, names and places are made up."""
 
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -389,3 +390,13 @@ def test_a_customer_merge_shuffles_only_the_members_of_its_batch(spark, tmp_path
     merged = load_dim_customers(living_in("South", LINES, [3, LINES]), table, now)
     assert traffic.shuffled["email"] < 20
     assert rows_of(merged.read(), "state") == {("North",): LINES - 1, ("South",): 2}
+
+
+@pytest.mark.parametrize("count", [LINES // 4, LINES])
+def test_the_search_for_repeated_lines_gets_more_tasks_as_they_grow(spark, monkeypatch, count):
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", 100)
+    orders = silver(spark, "orders", *records(range(count - 10)), *records(range(10)))
+    lines, traffic = order_lines(orders).select("record_id"), Traffic()
+    assert traffic.run(lines) == bag(*zip(range(count - 10)))
+    assert "count" not in traffic.shuffled
+    assert re.search(rf"hashpartitioning\(_print#\w+, {count // 100}\)", plan_of(lines))
